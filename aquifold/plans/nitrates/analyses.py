@@ -86,9 +86,9 @@ def nitrates_within(analyses: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def nitrate_facts(nitrates: DataFrame, sites: DataFrame, codes: DataFrame) -> DataFrame:
-    """The distinct analyses in the fact layout. Unknown codes give null ids."""
+    """The distinct analyses that have a result, in the fact layout. Unknown codes give null ids."""
     keyed = resolve_keys(
-        with_site(nitrates, sites, "code_bss", "site_id"),
+        with_site(nitrates.where("result IS NOT NULL"), sites, "code_bss", "site_id"),
         codes,
         {"network_id": ("rdd", "network_code"), "remark_id": ("remarque", "remark_code")},
     )
