@@ -1,11 +1,10 @@
--- Each delivered position with each shape that contains it, by a ray test against all edges at its height.
-WITH points AS (SELECT * FROM {{given_points}} JOIN {{positions}} USING (epsg, given_x, given_y)),
-rings AS (
+-- Each delivered position with each shape that contains it, by counting the edges that an eastward ray crosses.
+WITH rings AS (
     SELECT epsg, given_x, given_y, feature_id, part, ring_no,
-           bool_or((x2 - x1) * (y - y1) = (x - x1) * (y2 - y1)
-                   AND x BETWEEN least(x1, x2) AND greatest(x1, x2)) AS on_border,
+           bool_or((x2 - x1) * (y - y1) = (x - x1) * (y2 - y1) AND x BETWEEN least(x1, x2) AND greatest(x1, x2)
+                   AND y BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_border,
            count(*) FILTER ((y1 > y) <> (y2 > y) AND x < x1 + (y - y1) / (y2 - y1) * (x2 - x1)) & 1 = 1 AS enclosed
-    FROM points JOIN {{shape_edges}} ON y BETWEEN least(y1, y2) AND greatest(y1, y2)
+    FROM {{points_and_edges}}
     GROUP BY ALL
 ),
 polygons AS (
