@@ -12,6 +12,7 @@ from aquifold.functions.arguments import ColumnOrName, as_column
 _DECIMAL = r"^ *([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?) *\z"
 _WHITE_SPACE = r"(?U)\s"
 _SIGNIFICANT_DIGITS = 15
+_HUGE = 10.0 ** (_SIGNIFICANT_DIGITS - 1)
 
 
 def parse_number(text: ColumnOrName, *, grouped: bool = False, decimal_comma: bool = False) -> Column:
@@ -34,21 +35,15 @@ def parse_integer(text: ColumnOrName) -> Column:
 def plain_decimal(number: ColumnOrName, mark: str = ".") -> Column:
     """A number as text with at most 15 significant digits, no exponent and no trailing decimal zeros."""
     number = as_column(number).cast("double") + 0.0
-    shortest = number.cast("string")
-    already_plain = (F.length(shortest) <= _SIGNIFICANT_DIGITS + 1) & ~shortest.contains("E")
-    text = F.when(~already_plain, _without_exponent(number)).otherwise(shortest)
-    text = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
+    size = F.abs(number)
+    decimals = F.greatest(_SIGNIFICANT_DIGITS - 1 - F.floor(F.log10(size)), F.lit(1)).cast("int")
+    # A huge number has too many digits before the point, and is first cut down in scientific notation.
+    shortened = F.format_string(f"%.{_SIGNIFICANT_DIGITS - 1}e", number).cast("double")
+    grouped = F.call_function("format_number", F.when(size >= _HUGE, shortened).otherwise(number), decimals)
+    text = F.rtrim(F.rtrim(F.replace(grouped, F.lit(",")), F.lit("0")), F.lit("."))
     return text if mark == "." else F.replace(text, F.lit("."), F.lit(mark))
 
 
-def _without_exponent(number: Column) -> Column:
-    """Round through scientific notation, then print as many decimals as that exponent calls for."""
-    scientific = F.format_string(f"%.{_SIGNIFICANT_DIGITS - 1}e", number)
-    exponent = F.substring_index(scientific, "e", -1).cast("int")
-    decimals = F.greatest(_SIGNIFICANT_DIGITS - 1 - exponent, F.lit(1))
-    return F.printf(F.format_string("%%.%df", decimals), scientific.cast("double"))
-
-
 def two_sided_normal_tail(z: ColumnOrName) -> Column:
     """P(|Z| > z) for a standard normal Z and z >= 0, to about thirteen significant digits.
 

@@ -44,21 +44,22 @@ def collapse(df: DataFrame, measure: str, aggregate: Callable[[Column], Column])
     return df.groupBy(*others).agg(strict(aggregate, measure).alias(measure))
 
 
-def _one_per_key(df: DataFrame, keys: Sequence[str], choose: str, order: Sequence[str]) -> DataFrame:
-    others = ", ".join(quoted(name) for name in df.columns if name not in keys)
-    chosen = df.groupBy(*keys).agg(F.expr(f"{choose}(struct({others}), struct({', '.join(order)})) AS _row"))
+def _one_per_key(df: DataFrame, keys: Sequence[str], extreme: str, order: Sequence[str]) -> DataFrame:
+    """Rows are compared as structs that begin with ``order``, so even ties end the same way on a retry."""
+    others = [quoted(name) for name in df.columns if name not in keys and quoted(name) not in order]
+    chosen = df.groupBy(*keys).agg(F.expr(f"{extreme}(struct({', '.join([*order, *others])})) AS _row"))
     return chosen.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes first per key in ascending ``order``, nulls last."""
     terms = [term for name in order for term in (f"{quoted(name)} IS NULL", quoted(name))]
-    return _one_per_key(df, keys, "min_by", terms)
+    return _one_per_key(df, keys, "min", terms)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is greatest per key in ``order``, null being lowest."""
-    return _one_per_key(df, keys, "max_by", [quoted(name) for name in order])
+    return _one_per_key(df, keys, "max", [quoted(name) for name in order])
 
 
 def season_totals(

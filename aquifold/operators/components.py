@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.operators.joins import join_null_safe
-from aquifold.workspace import checkpoint_measured
+from aquifold.workspace import keep_measured, materialize
 
 # Links only ever move to smaller nodes or merge, so a pass that leaves these sums alone changed nothing.
 _PROGRESS = "array(count(*), sum(cast(node AS decimal(28, 0))), sum(cast(other AS decimal(28, 0))))"
@@ -35,9 +35,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each linked ``node`` to the smallest node of its ``component``; that smallest node gets no row."""
     downward = links.selectExpr(f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS other")
-    links, progress = checkpoint_measured(downward.where("node > other").distinct(), _PROGRESS)
+    links, progress = keep_measured(materialize, downward.where("node > other").distinct(), _PROGRESS)
     before = None
     while progress != before and progress[0]:
         before = progress
-        links, progress = checkpoint_measured(_small_star(_large_star(links)), _PROGRESS)
+        links, progress = keep_measured(materialize, _small_star(_large_star(links)), _PROGRESS)
     return links.withColumnRenamed("other", "component")

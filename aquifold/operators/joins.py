@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.functions.arguments import quoted, sql_text
-from aquifold.workspace import checkpoint_measured, task_count
+from aquifold.workspace import checkpoint, keep_measured, task_count
 
 PARTNERS_PER_LANE = 256
 
@@ -86,7 +86,7 @@ def join_many(
     """
     tasks = task_count(df.sparkSession)
     lanes = F.expr(f"cast(least(ceil(count(*) / {partners_per_lane}), {tasks}) AS int) AS _lanes")
-    crowded, crowded_keys = checkpoint_measured(partners.groupBy(*on).agg(lanes).where("_lanes > 1"))
+    crowded, crowded_keys = keep_measured(checkpoint, partners.groupBy(*on).agg(lanes).where("_lanes > 1"))
     if not crowded_keys:
         return join_null_safe(df, partners, on, how)
 

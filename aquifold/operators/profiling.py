@@ -13,7 +13,7 @@ from aquifold.operators.aggregates import count_values, count_where
 from aquifold.operators.joins import join_null_safe
 from aquifold.operators.quantiles import quartiles, rank_values, value_mean
 from aquifold.operators.reshape import to_long
-from aquifold.workspace import checkpoint_measured
+from aquifold.workspace import checkpoint, keep_measured
 
 
 def load_profile(
@@ -104,7 +104,8 @@ def unresolved_report(df: DataFrame, dimensions: Mapping[str, tuple[str, str]])
         for name, (code, id_column) in dimensions.items()
     )
     outcomes = df.selectExpr(f"stack({len(dimensions)}, {checks}) AS (dimension, unresolved, code)")
-    counts, checked_rows = checkpoint_measured(
+    counts, checked_rows = keep_measured(
+        checkpoint,
         outcomes.groupBy(*outcomes.columns).agg(F.count("*").alias("row_count")),
         f"sum(row_count) div {len(dimensions)}",
     )

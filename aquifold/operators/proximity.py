@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aquifold.operators.components import connected_components
 from aquifold.operators.joins import join_null_safe, lookup, unknown_keys
 from aquifold.operators.sets import union_all
-from aquifold.workspace import checkpoint, checkpoint_measured
+from aquifold.workspace import keep_measured, materialize
 
 # A box with at most this many positions is split into them; a fuller one into its quarters.
 _FEW_POSITIONS = 16
@@ -37,7 +37,7 @@ def nearby_groups(points: DataFrame, id_column: str, x: str, y: str, radius: flo
     side = 0.999 * radius / math.sqrt(2)
     cell = F.struct(*keys, F.floor(F.col(x) / side).alias("east"), F.floor(F.col(y) / side).alias("north"))
     placed = points.dropna(subset=[x, y]).withColumn("cell", cell)
-    positions = checkpoint(
+    positions = materialize(
         placed.groupBy("cell", F.col(x).alias("x"), F.col(y).alias("y"))
         .agg(F.min(id_column).alias("position"), F.count("*").alias("points"))
         .withColumn("path", F.to_json("cell"))
@@ -46,7 +46,7 @@ def nearby_groups(points: DataFrame, id_column: str, x: str, y: str, radius: flo
         F.min("position").alias("node"), F.sum("points").alias("points"), F.expr(_BOX)
     )
     components = connected_components(_cell_links(cells, positions, radius), *_ENDS)
-    grouped = checkpoint(
+    grouped = materialize(
         cells.join(components, "node", "left").selectExpr("cell", "points", "coalesce(component, node) AS group_id")
     )
     sizes = grouped.groupBy("group_id").agg(F.sum("points").alias("group_size"))
@@ -60,7 +60,7 @@ def _cell_links(cells: DataFrame, positions: DataFrame, radius: float) -> DataFr
     links = []
     while True:
         in_reach = pairs.where(f"{_NEAREST} <= {radius}D").withColumn("linked", F.expr(f"{_FARTHEST} <= {radius}D"))
-        in_reach, undecided = checkpoint_measured(in_reach, "count_if(NOT linked)")
+        in_reach, undecided = keep_measured(materialize, in_reach, "count_if(NOT linked)")
         links.append(in_reach.where("linked").select(*_ENDS))
         if not undecided:
             return union_all(*links)
@@ -81,7 +81,7 @@ def _split_boxes(pairs: DataFrame, positions: DataFrame) -> tuple[DataFrame, Dat
     boxes = pairs.selectExpr("explode(array(a, b)) AS box").distinct().select("box.*")
     quarter = "int(x - x1 > x2 - x) + 2 * int(y - y1 > y2 - y)"
     part = f"concat(path, '/', IF(positions <= {_FEW_POSITIONS}, position, {quarter}))"
-    positions = checkpoint(
+    positions = materialize(
         positions.join(boxes, "path").selectExpr("path AS parent", f"{part} AS path", "position", "x", "y")
     )
     parts = positions.groupBy("parent", "path").agg(F.expr(_BOX))

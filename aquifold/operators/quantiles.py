@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.operators.joins import join_null_safe
-from aquifold.operators.ranking import ROWS_PER_TASK, running_total
+from aquifold.operators.ranking import ROWS_PER_TASK, running_total, split_by_group_size
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+ROWS_PER_ARRAY = 50_000
 
 
 def rank_values(df: DataFrame, keys: Sequence[str], value: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -35,11 +36,6 @@ def value_mean() -> Column:
     return F.expr("sum(value * copies) / sum(copies)")
 
 
-def nearest_rank(percent: int) -> Column:
-    """The smallest measured value that at least ``percent`` of the values do not exceed."""
-    return F.expr(f"min(value) FILTER (WHERE running_total * 100 >= group_total * {percent})")
-
-
 def interpolated(fraction: float) -> Column:
     """Linear interpolation at position ``fraction * (n - 1)`` of the sorted values, counted from 0."""
     position = f"({fraction}D * (group_total - 1))"
@@ -52,6 +48,42 @@ def quartiles() -> list[Column]:
     return [interpolated(fraction).alias(name) for name, fraction in QUARTILES.items()]
 
 
+def percentile_summary(
+    df: DataFrame, keys: Sequence[str], value: str, percent: int, rows_per_array: int = ROWS_PER_ARRAY
+) -> DataFrame:
+    """Per key, over the distinct rows with a value: ``count``, ``percentile``, ``mean`` and ``max``.
+
+    The percentile is the smallest measured value that at least ``percent`` of the values do not exceed.
+    Groups are counted first. Nearly all are small, and are sorted as one array after a single shuffle; only
+    those over ``rows_per_array`` rows pay for a distributed ranking.
+    """
+    small, large = split_by_group_size(df.where(F.col(value).isNotNull()), keys, rows_per_array)
+    distinct_rows = F.collect_set(F.struct(*(name for name in df.columns if name not in keys)))
+    summary = (
+        small.groupBy(*keys)
+        .agg(F.sort_array(distinct_rows[value]).alias("sorted"))
+        .selectExpr(
+            *keys,
+            "bigint(size(sorted)) AS count",
+            f"sorted[int((size(sorted) * {percent}L - 1) div 100)] AS percentile",
+            "aggregate(sorted, 0D, (total, v) -> total + v) / size(sorted) AS mean",
+            "element_at(sorted, -1) AS max",
+        )
+    )
+    if large is None:
+        return summary
+    return summary.unionByName(
+        rank_values(large.distinct(), keys, value)
+        .groupBy(*keys)
+        .agg(
+            value_count().alias("count"),
+            F.expr(f"min(value) FILTER (WHERE running_total * 100 >= group_total * {percent}) AS percentile"),
+            value_mean().alias("mean"),
+            F.max("value").alias("max"),
+        )
+    )
+
+
 def box_stats(df: DataFrame, keys: Sequence[str], value: str, reach: float = 1.5) -> DataFrame:
     """The numbers of a box plot per key: count, quartiles, whiskers and number of outliers.
 

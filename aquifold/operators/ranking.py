@@ -8,11 +8,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifold.operators.joins import join_null_safe
-from aquifold.workspace import BROADCAST_LIMIT, checkpoint, checkpoint_measured, task_count
+from aquifold.workspace import BROADCAST_LIMIT, checkpoint, keep_measured, materialize, task_count
 
 ROWS_PER_TASK = 1_000_000
 
 
+def split_by_group_size(df: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``limit`` rows, and those of larger groups, if there are any."""
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large, large_groups = keep_measured(checkpoint, sizes.where(f"_rows > {limit}").drop("_rows"))
+    if not large_groups:
+        return df, None
+    if large_groups <= BROADCAST_LIMIT:
+        large = F.broadcast(large)
+    return join_null_safe(df, large, keys, "left_anti"), join_null_safe(df, large, keys, "left_semi")
+
+
 def running_total(
     df: DataFrame, keys: Sequence[str], order: str, weight: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -21,20 +32,12 @@ def running_total(
     ``order`` must be unique within a group. Groups of up to ``rows_per_task`` rows use a plain window;
     larger ones are cut into ranges that are summed side by side. ``df`` is computed only once.
     """
-    df, rows = checkpoint_measured(df)
+    df, rows = keep_measured(materialize, df)
     if not keys:
         return _totals_by_range(df, keys, order, weight)
-    if rows <= rows_per_task:
-        return _totals_by_window(df, keys, order, weight)
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large, large_groups = checkpoint_measured(sizes.where(f"_rows > {rows_per_task}").drop("_rows"))
-    if not large_groups:
-        return _totals_by_window(df, keys, order, weight)
-    if large_groups <= BROADCAST_LIMIT:
-        large = F.broadcast(large)
-    in_small = _totals_by_window(join_null_safe(df, large, keys, "left_anti"), keys, order, weight)
-    in_large = _totals_by_range(join_null_safe(df, large, keys, "left_semi"), keys, order, weight)
-    return in_small.unionByName(in_large)
+    small, large = split_by_group_size(df, keys, rows_per_task) if rows > rows_per_task else (df, None)
+    totals = _totals_by_window(small, keys, order, weight)
+    return totals if large is None else totals.unionByName(_totals_by_range(large, keys, order, weight))
 
 
 def _totals_by_window(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
@@ -47,8 +50,8 @@ def _totals_by_window(df: DataFrame, keys: Sequence[str], order: str, weight: st
 def _totals_by_range(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
     """Sum within ranges, then add the totals of the ranges before: one number per task and group."""
     ranged = df.repartitionByRange(task_count(df.sparkSession), *keys, order)
-    # Range bounds come from a sample, so they are fixed by a checkpoint before two steps rely on them.
-    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    # Range bounds come from a sample, so the ranges are written down before two steps rely on them.
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     in_range = [*keys, "_range"]
     offsets = (
         ranged.groupBy(*in_range)

@@ -27,21 +27,26 @@ def require_same_columns(expected: list[tuple[str, str]], found: list[tuple[str,
         raise ValueError(f"the tables differ in columns or types: {sorted(differing)}")
 
 
-def diff_tables(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The rows whose ``stored_copies`` and ``fresh_copies`` differ, found with a single shuffle."""
+def diff_tables(stored: DataFrame, fresh: DataFrame, *, distinct_fresh: bool = False) -> DataFrame:
+    """The rows whose ``stored_copies`` and ``fresh_copies`` differ, found with a single shuffle.
+
+    With ``distinct_fresh``, equal fresh rows count once, as they would after a load that removes repeats.
+    """
     require_same_columns(stored.dtypes, fresh.dtypes)
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(fresh.withColumn("_stored", F.lit(False)))
+    both = stored.withColumn("_fresh", F.lit(0)).unionByName(fresh.withColumn("_fresh", F.lit(1)))
+    fresh_copies = F.max("_fresh").cast("bigint") if distinct_fresh else F.sum("_fresh")
     return (
         both.groupBy(*map(quoted, stored.columns))
-        .agg(F.expr("count_if(_stored) AS stored_copies"), F.expr("count_if(NOT _stored) AS fresh_copies"))
+        .agg(F.expr("sum(1 - _fresh) AS stored_copies"), fresh_copies.alias("fresh_copies"))
         .where("stored_copies <> fresh_copies")
     )
 
 
 def checksum(df: DataFrame) -> Column:
-    """An aggregate that sums a hash of every row: compares tables in any row order, without a shuffle.
+    """An aggregate that compares tables of distinct rows in any row order, without a shuffle.
 
-    The hash skips nulls, so each value is followed by a flag that tells whether it is one.
+    It is the row count and the exclusive-or of a hash of each row. The hash skips nulls, so each value is
+    followed by a flag that tells whether it is one.
     """
     fields = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in sorted(df.columns))
-    return F.expr(f"cast(sum(cast(xxhash64({fields}) AS decimal(28, 0))) AS string) AS checksum")
+    return F.expr(f"array(count(*), bit_xor(xxhash64({fields}))) AS checksum")

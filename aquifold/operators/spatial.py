@@ -1,9 +1,8 @@
 """Point-in-polygon joins in a plane.
 
-Shapes are cut along a grid of flat cells. A cell keeps, for each ring that reaches it, only the edges that
-an eastward ray from within the cell can meet. A point is then located by one equi-join on its cell and a ray
-test over a few edges, however detailed the shapes are. Points are neither multiplied nor regrouped and, as
-long as the grid is small enough to broadcast, not even shuffled.
+Shapes are cut along a square grid, and a cell keeps only the few edges that touch it. A point is then located
+by one equi-join on its cell and a ray test over those edges, however detailed the shapes are. Points are
+neither multiplied nor regrouped and, as long as the grid is small enough to broadcast, not even shuffled.
 
 Shapes have a unique ``feature_id`` and ``polygons``: polygons of rings of ``struct<x, y>``, each polygon's
 first ring being its outline and the others holes. Borders count as inside. An optional ``buffer`` column
@@ -26,11 +25,12 @@ from aquifold.workspace import broadcast_if_small
 class Grid:
     """Cell size in the unit of the plane, and the most edges that the grid may hold to be broadcast."""
 
-    width: float = 16_000.0
-    height: float = 1_000.0
-    broadcast_edges: int = 2_000_000
+    cell_size: float = 5_000.0
+    broadcast_edges: int = 1_000_000
 
 
+_RING = ("shape", "buffer", "part", "ring_no")
+
 # The edges of a ring, closed if it was not, each running from its lower end to its upper end.
 _EDGES = """
     zip_with(ring, concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)), (a, b) -> IF(a.y <= b.y,
@@ -47,7 +47,8 @@ _ON_EDGE = f"""_x >= least(e.x1, e.x2) - r.buffer AND _x <= greatest(e.x1, e.x2)
     AND IF(r.buffer = 0, {_SIDE} = 0, {_DISTANCE} <= r.buffer)"""
 
 # 0 outside the ring, 1 strictly inside, 2 or 3 on its border.
-_PLACE = f"""aggregate(r.edges, 0, (place, e) -> CASE
+_CROSSINGS_BEYOND = "(r.crossings + size(filter(r.exits, height -> height <= _y))) & 1"
+_PLACE = f"""aggregate(r.edges, {_CROSSINGS_BEYOND}, (place, e) -> CASE
     WHEN _y < e.y1 - r.buffer OR _y > e.y2 + r.buffer THEN place
     WHEN {_ON_EDGE} THEN place | 2
     WHEN _y >= e.y1 AND _y < e.y2 AND {_SIDE} > 0 THEN place ^ 1
@@ -57,36 +58,55 @@ _SHAPES = """array_distinct(filter(_enclosing, outline -> NOT exists(_enclosing,
     other.hole AND other.part = outline.part AND other.shape.feature_id = outline.shape.feature_id)).shape)"""
 
 
-def _grid_index(shapes: DataFrame, grid: Grid) -> DataFrame:
-    """One row per cell that a shape reaches, with the pieces of ring needed to decide any point in it."""
+def _edges_by_cell(shapes: DataFrame, size: str) -> DataFrame:
+    """Each edge ``e`` of each ring, once per cell that its widened bounding box touches."""
     attributes = ", ".join(name for name in shapes.columns if name not in ("polygons", "buffer"))
-    buffer = "cast(buffer AS double)" if "buffer" in shapes.columns else "0D"
-    width, height = f"{grid.width}D", f"{grid.height}D"
-    ring = ("shape", "buffer", "part", "ring_no")
-    edges = (
-        shapes.selectExpr(f"struct({attributes}) AS shape", f"{buffer} AS buffer", "posexplode(polygons) AS (part, rings)")
+    buffer = "double(buffer) AS buffer" if "buffer" in shapes.columns else "0D AS buffer"
+
+    def cells(low: str, high: str) -> str:
+        return f"explode(sequence(floor(({low} - buffer) / {size}), floor(({high} + buffer) / {size})))"
+
+    return (
+        shapes.selectExpr(f"struct({attributes}) AS shape", buffer, "posexplode(polygons) AS (part, rings)")
         .selectExpr("shape", "buffer", "part", "posexplode(rings) AS (ring_no, ring)")
-        .selectExpr(*ring, f"explode({_EDGES}) AS e")
-        .selectExpr(
-            "*", f"explode(sequence(floor((e.y1 - buffer) / {height}), floor((e.y2 + buffer) / {height}))) AS _row"
-        )
+        .selectExpr(*_RING, f"explode({_EDGES}) AS e")
+        .selectExpr("*", f"{cells('e.y1', 'e.y2')} AS _row")
+        .selectExpr("*", f"{cells('least(e.x1, e.x2)', 'greatest(e.x1, e.x2)')} AS touched")
     )
-    strips = (
-        edges.repartition("_row")
-        .groupBy("_row", *ring)
+
+
+def _grid_index(shapes: DataFrame, grid: Grid) -> DataFrame:
+    """One row per cell that a shape reaches, with what each ring needs to decide any point in the cell.
+
+    Beyond its own cell, an eastward ray crosses a ring an odd or even number of times. That parity changes
+    only at the ``exits``, the heights at which the cell's edges end east of it; its starting value,
+    ``crossings``, is summed along the row of cells from the east. Untouched cells with an odd sum are inside.
+    """
+    size = f"{grid.cell_size}D"
+    ends = "array(named_struct('x', e.x1, 'y', e.y1), named_struct('x', e.x2, 'y', e.y2))"
+    below_cell = f"floor(v.x / {size}) = touched AND floor(v.y / {size}) < _row"
+    from_east = "OVER (PARTITION BY _row, shape.feature_id, part, ring_no ORDER BY touched DESC)"
+    swept = (
+        _edges_by_cell(shapes, size)
+        .repartition("_row")
+        .groupBy("_row", "touched", *_RING)
         .agg(
             F.expr("collect_list(e) AS edges"),
-            F.expr(f"floor(min(least(e.x1, e.x2) - buffer) / {width}) AS west"),
-            F.expr(f"floor(max(greatest(e.x1, e.x2) + buffer) / {width}) AS east"),
+            F.expr(f"flatten(collect_list(filter({ends}, v -> floor(v.x / {size}) > touched).y)) AS exits"),
+            F.expr(f"sum(size(filter({ends}, v -> {below_cell}))) AS own"),
         )
+        .selectExpr("*", f"sum(own) {from_east} AS summed", f"lead(touched) {from_east} AS next_touched")
     )
-    reachable = f"filter(edges, e -> floor((greatest(e.x1, e.x2) + buffer) / {width}) >= _column)"
+    piece = """struct(shape, buffer, part, ring_no > 0 AS hole,
+        int(IF(_column = touched, summed - own, summed)) AS crossings,
+        IF(_column = touched, exits, array()) AS exits,
+        IF(_column = touched, edges, array()) AS edges)"""
     cells = (
-        strips.selectExpr("*", "explode(sequence(west, east)) AS _column")
+        swept.selectExpr("*", "explode(sequence(touched, IF(summed & 1 = 1, next_touched + 1, touched))) AS _column")
         .groupBy("_row", "_column")
-        .agg(F.expr(f"collect_list(struct(shape, buffer, part, ring_no > 0 AS hole, {reachable} AS edges)) AS _rings"))
+        .agg(F.expr(f"collect_list({piece}) AS _rings"))
     )
-    return broadcast_if_small(cells, "sum(size(flatten(_rings.edges)))", grid.broadcast_edges)
+    return broadcast_if_small(cells, "sum(size(_rings) + size(flatten(_rings.edges)))", grid.broadcast_edges)
 
 
 def locate(
@@ -95,8 +115,9 @@ def locate(
     """Add the array ``name``: the attributes of each shape that contains the point, possibly none."""
     missing = F.lit(None).cast("double")
     placed = points.withColumns({"_x": F.nanvl(x, missing), "_y": F.nanvl(y, missing)})
-    same_cell = F.expr(f"floor(_y / {grid.height}D) = _row AND floor(_x / {grid.width}D) = _column")
-    tested = placed.join(_grid_index(shapes, grid), same_cell, "left").withColumn("_enclosing", F.expr(_ENCLOSING_RINGS))
+    same_cell = F.expr(f"floor(_y / {grid.cell_size}D) = _row AND floor(_x / {grid.cell_size}D) = _column")
+    in_cells = placed.join(_grid_index(shapes, grid), same_cell, "left")
+    tested = in_cells.withColumn("_enclosing", F.expr(_ENCLOSING_RINGS))
     located = with_costly_column(tested, name, F.expr(f"coalesce({_SHAPES}, array())"))
     return located.drop("_x", "_y", "_row", "_column", "_rings", "_enclosing")
 

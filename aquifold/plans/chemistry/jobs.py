@@ -171,12 +171,12 @@ def lab_stored_comparison(spark: SparkSession, source: str, *, stored_before: da
     raw = _analyses(spark, source)
     columns = ("date_prelevement", "cd_prelevement", "cd_site", "cd_parametre", "resultat", "lq_analyse")
     stored = raw.where(F.col("date_livraison") < stored_before).select(*columns)
-    return diff_tables(stored, raw.where("resultat IS NOT NULL").select(*columns).distinct())
+    return diff_tables(stored, raw.where("resultat IS NOT NULL").select(*columns), distinct_fresh=True)
 
 
 def quality_annual_q90(spark: SparkSession, source: str, *, years: Sequence[int] | None = None) -> DataFrame:
     """Give the annual 90th percentile of each parameter at each site."""
-    return quality.annual_q90(quality.water_measurements(_analyses(spark, source, years)))
+    return quality.annual_q90(quality.water_results(_analyses(spark, source, years)))
 
 
 def _trends(spark: SparkSession, source: str, years: Sequence[int] | None, alpha: float) -> DataFrame:
@@ -245,7 +245,7 @@ def most_sampled_sites(spark: SparkSession, source: str, *, parameter: str = qua
 
 def daily_series_fill(spark: SparkSession, source: str, *, parameter: str = quality.AMMONIUM) -> DataFrame:
     """Turn each site's irregular samples into a daily series, carrying the last observation forward."""
-    measurements = quality.water_measurements(_analyses(spark, source), parameter)
+    measurements = quality.water_results(_analyses(spark, source), parameter).distinct()
     return fill_days(measurements, ["site_code"], "day", "value").selectExpr("*", "day = observed_on AS observed")
 
 

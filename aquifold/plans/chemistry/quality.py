@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aquifold.operators.aggregates import count_values
 from aquifold.operators.columns import conform
-from aquifold.operators.quantiles import nearest_rank, rank_values, value_count, value_mean
+from aquifold.operators.quantiles import percentile_summary
 from aquifold.operators.ranking import top_with_ties
 from aquifold.operators.trends import FALLING, NOT_SIGNIFICANT, RISING, TOO_SHORT
 from aquifold.plans.sites.register import TERRITORY, expand_territories, with_site
@@ -35,24 +35,14 @@ def water_results(raw: DataFrame, parameter: str | None = None) -> DataFrame:
     return results.where(F.col("parameter_code") == str(parameter)) if parameter else results
 
 
-def water_measurements(raw: DataFrame, parameter: str | None = None) -> DataFrame:
-    """The :func:`water_results` with resent lines counted once; a corrected result is another measurement."""
-    return water_results(raw, parameter).distinct()
+def annual_q90(results: DataFrame) -> DataFrame:
+    """Per site, parameter and year: the exact 90th percentile, beside the count, mean and maximum.
 
-
-def annual_q90(measurements: DataFrame) -> DataFrame:
-    """Per site, parameter and year: the exact 90th percentile, beside the count, mean and maximum."""
-    keys = [*SERIES, "year"]
-    return (
-        rank_values(measurements.withColumn("year", F.year("day")), keys, "value")
-        .groupBy(*keys)
-        .agg(
-            value_count().alias("measurements"),
-            nearest_rank(90).alias("q90"),
-            value_mean().alias("mean_result"),
-            F.max("value").alias("max_result"),
-        )
-    )
+    A resent line counts once, whereas a corrected result is another measurement.
+    """
+    summary = percentile_summary(results.withColumn("year", F.year("day")), [*SERIES, "year"], "value", 90)
+    names = {"count": "measurements", "percentile": "q90", "mean": "mean_result", "max": "max_result"}
+    return summary.withColumnsRenamed(names)
 
 
 def most_sampled(results: DataFrame, count: int) -> DataFrame:

@@ -11,7 +11,7 @@ from aquifold.operators.sets import union_all
 from aquifold.plans.bathing.workbooks import BATHING_FAMILY
 from aquifold.plans.groundwater.bulletins import CUMULATIVE, MONTHLY
 from aquifold.sinks.store import Store
-from aquifold.sources.api import audit_requests, parse_pages
+from aquifold.sources.api import audit_requests, missing_pages, parse_pages
 from aquifold.sources.deliveries import DELIVERY, IS_LOCK_FILE, usable_files
 from aquifold.sources.tables import RawTables
 from aquifold.sources.workbooks import SheetChoice, read_cells, unreadable_workbooks
@@ -74,3 +74,8 @@ def workbook_cells_read(
 def api_page_audit(spark: SparkSession, source: str) -> DataFrame:
     """Check for each API request whether all the pages and records that it announced have arrived."""
     return audit_requests(parse_pages(RawTables(spark, source)["api_pages"]))
+
+
+def api_missing_pages(spark: SparkSession, source: str) -> DataFrame:
+    """List the pages of all endpoints that have to be fetched again."""
+    return missing_pages(materialize(parse_pages(RawTables(spark, source)["api_pages"])))

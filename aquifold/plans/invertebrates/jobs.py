@@ -28,7 +28,7 @@ from aquifold.sinks.loads import append_missing, append_newer, reload_table
 from aquifold.sinks.store import Store
 from aquifold.sources.deliveries import usable_files
 from aquifold.sources.tables import RawTables
-from aquifold.workspace import checkpoint, checkpoint_measured, materialize
+from aquifold.workspace import checkpoint, keep_measured, materialize
 
 SOURCE = "invertebrate index calculator"
 # Parameter codes of the index, its number of taxa and its five metrics.
@@ -113,7 +113,7 @@ def invertebrate_index_load(spark: SparkSession, source: str, target: str | None
     store = Store(spark, target)
     table = store.table("invertebrate_index")
     named = _at_named_sites(invertebrate_index_read(spark, source), RawTables(spark, source)["monitoring_sites"])
-    results, years = checkpoint_measured(named.select("delivery_year", "site_code", "site_label", *_RESULT), "collect_set(delivery_year)")
+    results, years = keep_measured(materialize, named.select("delivery_year", "site_code", "site_label", *_RESULT), "collect_set(delivery_year)")
     for year in sorted(years):
         with store.transaction():
             offered = results.where(f"delivery_year = {year}")

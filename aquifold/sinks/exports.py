@@ -19,10 +19,10 @@ from aquifold.functions.numbers import plain_decimal
 from aquifold.sinks.store import Store
 
 # Make Spark's CSV reader and writer treat a whole line as one field, and leave it as it is.
-_UNIT_SEPARATOR = "\x1f"
+_FIELD_MARK = "\x1f"
 _WHOLE_LINES = {
     "header": True,
-    "sep": _UNIT_SEPARATOR,
+    "sep": _FIELD_MARK,
     "quote": "",
     "escape": "",
     "comment": "\x1e",
@@ -48,7 +48,10 @@ class CsvFormat:
         return self.sep.join('"' + name.replace('"', '""') + '"' if self.quote else name for name in df.columns)
 
     def line(self, df: DataFrame) -> Column:
-        return F.array_join(F.array(*map(self._field, df.schema)), self.sep, self.null_text)
+        line = F.array_join(F.array(*map(self._field, df.schema)), self.sep, self.null_text)
+        for control in ("\r", "\n", _FIELD_MARK):
+            line = F.replace(line, F.lit(control), F.lit(" "))
+        return line
 
     def _field(self, column: StructField) -> Column:
         name = quoted(column.name)
@@ -56,10 +59,9 @@ class CsvFormat:
             return plain_decimal(name, self.decimal_mark)
         if not isinstance(column.dataType, StringType):
             return F.expr(f"upper(cast({name} AS string))")
-        text = rf"regexp_replace({name}, '[\\r\\n\\x1e\\x1f]+', ' ')"
-        in_quotes = f"""concat('"', replace({text}, '"', '""'), '"')"""
+        in_quotes = f"""concat('"', replace({name}, '"', '""'), '"')"""
         awkward = f"""contains({name}, {sql_text(self.sep)}) OR startswith({name}, '"')"""
-        return F.expr(in_quotes if self.quote else f"IF({awkward}, {in_quotes}, {text})")
+        return F.expr(in_quotes if self.quote else f"IF({awkward}, {in_quotes}, {name})")
 
 
 QUOTED = CsvFormat()

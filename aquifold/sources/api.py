@@ -57,11 +57,11 @@ def parse_pages(pages: DataFrame, endpoint: Endpoint | None = None) -> DataFrame
     wrapped = f"""IF(status IN {SUCCESS}, concat('{{"page":', body, '}}'), NULL)"""
     strict = F.expr(f"from_json({wrapped}, 'page {typed}, rejected string', {_STRICT_JSON})")
     lenient = f"try_cast(try_variant_get(try_parse_json(strict.rejected), '$.page', '{as_text}') AS {typed})"
-    attempts = spread(pages.select(*REQUEST, "page", "page_size", "status", "body"), "request_id", "page")
+    kept = [name for name in pages.columns if name != "body"]
     return (
-        with_costly_column(attempts, "strict", strict)
-        .selectExpr(*REQUEST, "page", "page_size", f"IF(strict.rejected IS NULL, strict.page, {lenient}) AS parsed")
-        .selectExpr(*REQUEST, "page", "page_size", "nvl2(parsed.data, parsed.count, NULL) AS announced", "parsed.data")
+        with_costly_column(spread(pages, "request_id", "page"), "strict", strict)
+        .selectExpr(*kept, f"IF(strict.rejected IS NULL, strict.page, {lenient}) AS parsed")
+        .selectExpr(*kept, "nvl2(parsed.data, parsed.count, NULL) AS announced", "parsed.data")
     )
 
 
@@ -70,9 +70,9 @@ def _page_type(fields: Mapping[str, str]) -> str:
     return f"struct<count bigint, data array<struct<{record}>>>"
 
 
-def page_records(parsed: DataFrame) -> DataFrame:
+def page_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
     """One row per record of the parsed pages; the fields of a nested object become ``<object>_<field>``."""
-    records = parsed.selectExpr("inline(coalesce(data, array()))")
+    records = parsed.selectExpr("inline(coalesce(data, array()))", *page_columns)
     columns = []
     for field in records.schema:
         kind = field.dataType.typeName()

@@ -13,9 +13,12 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from aquifold.functions.arguments import quoted, sql_text
+from aquifold.functions.numbers import plain_decimal
 from aquifold.sources.xlsx import UNREADABLE, Cell, Row, Workbook
 from aquifold.workspace import spread
 
@@ -121,6 +124,27 @@ def read_cells(
     return _decode(files, cells, _CELL_COLUMNS)
 
 
+def sheet_as_table(cells: DataFrame, header_row: int = 1) -> DataFrame:
+    """The data rows among ``cells`` as text, with a column per header, for sheets whose headers vary.
+
+    Only the distinct headers are fetched, to name the columns; a sheet has at most 16,384.
+    """
+    sheet = ["file_path", "sheet_no"]
+    headers = cells.where(f"row_no = {header_row:d}").selectExpr(*sheet, "column_no", "text_value AS header")
+    names = sorted(headers.agg(F.collect_set("header")).first()[0])
+    text = F.coalesce("text_value", plain_decimal("number_value"), F.col("date_value").cast("string"))
+    return (
+        cells.where(f"row_no > {header_row:d}")
+        .join(headers, [*sheet, "column_no"])
+        .groupBy(*sheet, "row_no")
+        .agg(F.sort_array(F.collect_list(F.struct("column_no", "header", text.alias("text")))).alias("row"))
+        .selectExpr("row.header AS headers", "row.text AS texts")
+        .selectExpr(
+            *(f"get(texts, int(array_position(headers, {sql_text(name)})) - 1) AS {quoted(name)}" for name in names)
+        )
+    )
+
+
 def read_sheets(files: DataFrame, *layouts: SheetLayout) -> DataFrame:
     """The data rows of several tables, decoding each workbook once; ``sheet`` names a row's layout."""
 

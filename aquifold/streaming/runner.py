@@ -11,17 +11,12 @@ from aquifold.workspace import shared_folder
 
 
 def run_stream(
-    stream: DataFrame,
-    target: str | None,
-    name: str,
-    apply_batch: Callable[[DataFrame, Store], None],
-    every: str | None = None,
+    stream: DataFrame, target: str | None, name: str, apply_batch: Callable[[DataFrame, Store], None]
 ) -> Store:
-    """Apply each micro-batch to the store at ``target``, and return the store as it then stands.
+    """Apply each micro-batch to the store at ``target`` until the stream has caught up; return the store.
 
-    The stream ends once it has caught up, unless ``every`` gives an interval at which to keep going. Its
-    offsets are kept in the store, under ``name``. A batch's changes are published together with its number,
-    so a batch that Spark replays after a stop is recognised and not applied again.
+    The stream's offsets are kept in the store, under ``name``. A batch's changes are published together with
+    its number, so a batch that Spark replays after a stop is recognised and not applied again.
     """
     spark = stream.sparkSession
     shared_folder(spark)
@@ -39,8 +34,7 @@ def run_stream(
             store.entries[progress] = {"last_batch": batch_no}
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/{progress}")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.foreachBatch(apply_once).start().awaitTermination()
+    writer.trigger(availableNow=True).foreachBatch(apply_once).start().awaitTermination()
     if progress not in Store(spark, root).entries:
         # Nothing has arrived yet. An empty batch still gives readers the tables.
         apply_once(spark.createDataFrame([], stream.schema), -1)

@@ -40,30 +40,33 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_measured(df: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
-    """Checkpoint ``df`` and evaluate the aggregate expression ``measure`` in the same pass."""
-    observation = Observation()
-    kept = checkpoint(df.observe(observation, F.expr(f"{measure} AS measure")))
-    return kept, observation.get["measure"]
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
-    Preferred to a checkpoint for wide fact-sized results, whose readers each need a few columns.
+    Preferred to a checkpoint for fact-sized results, whose readers each need a few columns, and in loops: a
+    table has a true size, whereas a checkpoint keeps an estimate that each join multiplies.
     """
     folder = new_folder(df.sparkSession, "step")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def keep_measured(
+    keep: Callable[[DataFrame], DataFrame], df: DataFrame, measure: str = "count(*)"
+) -> tuple[DataFrame, Any]:
+    """Checkpoint or materialize ``df``, and evaluate the aggregate expression ``measure`` in the same pass."""
+    observation = Observation()
+    kept = keep(df.observe(observation, F.expr(f"{measure} AS measure")))
+    return kept, observation.get["measure"]
+
+
 def broadcast_if_small(df: DataFrame, size: str = "count(*)", limit: int = BROADCAST_LIMIT) -> DataFrame:
     """Measure a derived table, then mark it for broadcast up to ``limit`` and for a shuffle join beyond.
 
     Spark cannot estimate what parsing, exploding or grouping yields, and would shuffle the facts before
     finding out that the other side is tiny. ``size`` counts small entries: rows, unless they hold arrays.
     """
-    kept, measured = checkpoint_measured(df, size)
+    kept, measured = keep_measured(checkpoint, df, size)
     return F.broadcast(kept) if (measured or 0) <= limit else kept.hint("merge")
 
 
