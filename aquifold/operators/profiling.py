@@ -9,29 +9,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from aquifold.functions.arguments import quoted, sql_text
-from aquifold.operators.aggregates import count_values, count_where
-from aquifold.operators.joins import join_null_safe
+from aquifold.operators.joins import join_null_safe, lookup
 from aquifold.operators.quantiles import quartiles, rank_values, value_mean
 from aquifold.operators.reshape import to_long
 from aquifold.workspace import checkpoint, keep_measured
 
 
 def load_profile(
-    df: DataFrame, keys: Sequence[str], day: str, site: str, known: str, distinct: Mapping[str, str]
+    df: DataFrame, keys: Sequence[str], day: str, counted: Mapping[str, str], site: str, register: DataFrame
 ) -> DataFrame:
-    """Per key: rows, distinct values, known and unknown sites, undated rows and the range of dates.
+    """Per key: rows, distinct values, sites in all, known and unknown, undated rows and the range of dates.
 
-    ``known`` flags the rows whose ``site`` is registered. ``distinct`` maps output names to the columns
-    whose values are counted, null being a value.
+    ``counted`` maps the columns whose values are counted, null being a value, to their output names. The
+    facts are first reduced to their distinct values, and only those meet the ``code`` of the register.
     """
-    return df.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        *(count_values(column).alias(name) for name, column in distinct.items()),
-        count_where(known, site).alias("known_sites"),
-        count_where(~F.col(known), site).alias("unknown_sites"),
-        F.count_if(F.isnull(day)).alias("missing_dates"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
+    names = {**counted, site: "sites"}
+    values = (
+        to_long(df, [*keys, day], names, name="_kind", value="_value", as_type="string")
+        .groupBy(*keys, "_kind", "_value")
+        .agg(
+            F.count("*").alias("_rows"),
+            F.count(day).alias("_dated"),
+            F.min(day).alias("_first"),
+            F.max(day).alias("_last"),
+        )
+    )
+    of_sites = "FILTER (WHERE _kind = 'sites')"
+    return (
+        lookup(values, register, {"_value": "code"}, "code AS _registered")
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"sum(_rows) {of_sites} AS row_count"),
+            *(F.expr(f"count_if(_kind = {sql_text(name)}) AS {quoted(name)}") for name in names.values()),
+            F.expr(f"count(_registered) {of_sites} AS known_sites"),
+            F.expr(f"count(IF(_registered IS NULL, _value, NULL)) {of_sites} AS unknown_sites"),
+            F.expr(f"sum(_rows - _dated) {of_sites} AS missing_dates"),
+            F.expr("min(_first) AS first_date"),
+            F.expr("max(_last) AS last_date"),
+        )
     )
 
 

@@ -28,7 +28,9 @@ _FARTHEST = "hypot(greatest(a.x2 - b.x1, b.x2 - a.x1), greatest(a.y2 - b.y1, b.y
 _ENDS = ("a_node", "b_node")
 
 
-def nearby_groups(points: DataFrame, id_column: str, x: str, y: str, radius: float, keys: Sequence[str] = ()) -> DataFrame:
+def nearby_groups(
+    points: DataFrame, id_column: str, x: str, y: str, radius: float, keys: Sequence[str] = ()
+) -> DataFrame:
     """Add ``group_id``, the smallest id of the point's group, and ``group_size``.
 
     Points with equal ``keys`` are linked when at most ``radius`` apart, and a group is everything connected
@@ -69,7 +71,9 @@ def _cell_links(cells: DataFrame, positions: DataFrame, radius: float) -> DataFr
 
 def _neighbouring_cells(cells: DataFrame) -> DataFrame:
     steps = ", ".join(f"{east}, {north}" for east, north in _STEPS)
-    neighbour = F.col("cell").withField("east", F.expr("cell.east + east")).withField("north", F.expr("cell.north + north"))
+    neighbour = F.col("cell")
+    for axis in ("east", "north"):
+        neighbour = neighbour.withField(axis, F.expr(f"cell.{axis} + {axis}"))
     asking = cells.selectExpr("*", f"stack({len(_STEPS)}, {steps}) AS (east, north)").select(
         neighbour.alias("neighbour"), F.col("node").alias("a_node"), F.col("box").alias("a")
     )

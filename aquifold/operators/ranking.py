@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifold.operators.joins import join_null_safe
-from aquifold.workspace import BROADCAST_LIMIT, checkpoint, keep_measured, materialize, task_count
+from aquifold.workspace import BROADCAST_LIMIT, checkpoint, keep_measured, materialize
 
 ROWS_PER_TASK = 1_000_000
 
@@ -33,11 +34,12 @@ def running_total(
     larger ones are cut into ranges that are summed side by side. ``df`` is computed only once.
     """
     df, rows = keep_measured(materialize, df)
+    ranges = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
     if not keys:
-        return _totals_by_range(df, keys, order, weight)
+        return _totals_by_range(df, keys, order, weight, ranges)
     small, large = split_by_group_size(df, keys, rows_per_task) if rows > rows_per_task else (df, None)
     totals = _totals_by_window(small, keys, order, weight)
-    return totals if large is None else totals.unionByName(_totals_by_range(large, keys, order, weight))
+    return totals if large is None else totals.unionByName(_totals_by_range(large, keys, order, weight, ranges))
 
 
 def _totals_by_window(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
@@ -47,9 +49,9 @@ def _totals_by_window(df: DataFrame, keys: Sequence[str], order: str, weight: st
     return df.withColumns({"running_total": F.sum(weight).over(so_far), "group_total": F.sum(weight).over(whole)})
 
 
-def _totals_by_range(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
+def _totals_by_range(df: DataFrame, keys: Sequence[str], order: str, weight: str, ranges: int) -> DataFrame:
     """Sum within ranges, then add the totals of the ranges before: one number per task and group."""
-    ranged = df.repartitionByRange(task_count(df.sparkSession), *keys, order)
+    ranged = df.repartitionByRange(ranges, *keys, order)
     # Range bounds come from a sample, so the ranges are written down before two steps rely on them.
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     in_range = [*keys, "_range"]

@@ -62,9 +62,11 @@ def fill_days(df: DataFrame, keys: Sequence[str], day: str, value: str) -> DataF
         .repartition(task_count(df.sparkSession), *keys)
     )
     eve_of_next = F.lead("observed_on").over(Window.partitionBy(*keys).orderBy("observed_on")) - 1
-    return observations.withColumn("_until", F.coalesce(eve_of_next, "observed_on")).selectExpr(
-        *keys, "explode(sequence(0, datediff(_until, observed_on))) AS _age", value, "observed_on"
-    ).selectExpr(*keys, f"observed_on + _age AS {day}", value, "observed_on")
+    return (
+        observations.withColumn("_until", F.coalesce(eve_of_next, "observed_on"))
+        .selectExpr(*keys, "explode(sequence(0, datediff(_until, observed_on))) AS _age", value, "observed_on")
+        .selectExpr(*keys, f"observed_on + _age AS {day}", value, "observed_on")
+    )
 
 
 def complete_days(df: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:

@@ -57,10 +57,14 @@ def _campaign_season() -> Column:
 
 def monthly_facts(sheets: DataFrame, sites: DataFrame) -> DataFrame:
     """One fact per filled monthly cell, keyed to its site and the end of its month."""
-    return (
-        _with_site_id(_monthly_areas(sheets), sites)
-        .withColumn("date_id", month_end_key(F.expr("make_date(year, month, 1)")))
-        .selectExpr(*SITE, "year", "month", "date_id", "area_ha", f"{AREA_SERIES_ID}L AS series_id", f"{HECTARE_ID}L AS unit_id")
+    return _with_site_id(_monthly_areas(sheets), sites).select(
+        *SITE,
+        "year",
+        "month",
+        month_end_key(F.expr("make_date(year, month, 1)")).alias("date_id"),
+        "area_ha",
+        F.lit(AREA_SERIES_ID).cast("bigint").alias("series_id"),
+        F.lit(HECTARE_ID).cast("bigint").alias("unit_id"),
     )
 
 
@@ -70,22 +74,33 @@ def month_profile(sheets: DataFrame) -> DataFrame:
     return profile.withColumnsRenamed({"total": "total_ha", "mean": "mean_ha_per_year"})
 
 
+def _sandy_totals(sheets: DataFrame) -> DataFrame:
+    pattern = r"(?P<measure>cumul|max)_(?P<surveys>\d+)inv_(?P<year>\d+)"
+    campaigns = null_sentinels(to_long_multi(sheet(sheets, SANDY), ["site_name"], pattern), {"cumul": NOT_MEASURED})
+    return campaigns.selectExpr("site_name", "year", "surveys", "cumul AS total_ha", "cumul / surveys AS mean_ha")
+
+
+def _mudflat_maxima(sheets: DataFrame) -> DataFrame:
+    pattern = r"(?P<measure>max)_(?P<surveys>3)inv_(?P<year>\d+)"
+    return to_long_multi(sheet(sheets, MUDFLATS), ["site_name"], pattern).withColumnRenamed("max", "max_ha")
+
+
+def _summed_seasons(sheets: DataFrame) -> DataFrame:
+    totals = season_totals(_monthly_areas(sheets), ["site_name", "year"], "month", "area_ha", MONTHLY_SEASONS)
+    return totals.selectExpr(
+        "site_name", "year", "season", "int(count) AS surveys", "total AS total_ha", "max AS max_ha", "mean AS mean_ha"
+    )
+
+
 def annual_facts(sheets: DataFrame, sites: DataFrame) -> DataFrame:
     """Totals of sandy sites, maxima of mudflats, and seasons summed from the monthly figures.
 
     The warehouse keys a year to its 31 January.
     """
-    campaigns = to_long_multi(sheet(sheets, SANDY), ["site_name"], r"(?P<measure>cumul|max)_(?P<surveys>\d+)inv_(?P<year>\d+)")
-    sandy = null_sentinels(campaigns, {"cumul": NOT_MEASURED}).selectExpr(
-        "site_name", "year", "surveys", "cumul AS total_ha", "cumul / surveys AS mean_ha"
-    )
-    mudflats = to_long_multi(sheet(sheets, MUDFLATS), ["site_name"], r"(?P<measure>max)_(?P<surveys>3)inv_(?P<year>\d+)")
-    delivered = union_all(sandy, mudflats.withColumnRenamed("max", "max_ha")).withColumn("season", _campaign_season())
-    summed = season_totals(_monthly_areas(sheets), ["site_name", "year"], "month", "area_ha", MONTHLY_SEASONS).selectExpr(
-        "site_name", "year", "season", "int(count) AS surveys", "total AS total_ha", "max AS max_ha", "mean AS mean_ha"
-    )
-    year_key = date_key(F.expr("make_date(year, 1, 31)")).alias("date_id")
-    return _with_site_id(union_all(delivered, summed), sites).select(*SITE, "year", year_key, "season", "surveys", *MEASURES)
+    delivered = union_all(_sandy_totals(sheets), _mudflat_maxima(sheets)).withColumn("season", _campaign_season())
+    facts = _with_site_id(union_all(delivered, _summed_seasons(sheets)), sites)
+    year_key = date_key(F.expr("make_date(year, 1, 31)"))
+    return facts.select(*SITE, "year", year_key.alias("date_id"), "season", "surveys", *MEASURES)
 
 
 def interannual_means(annual: DataFrame) -> DataFrame:
@@ -94,7 +109,8 @@ def interannual_means(annual: DataFrame) -> DataFrame:
     means = running_mean(annual, series, "year", MEASURES, F.max("surveys").alias("surveys"))
     all_years = Window.partitionBy(*series)
     period = build_label("{first}-{year}", first=F.min("year").over(all_years))
-    return means.select(*series, "year", period.alias("period"), F.max("surveys").over(all_years).alias("surveys"), *MEASURES)
+    most_surveys = F.max("surveys").over(all_years)
+    return means.select(*series, "year", period.alias("period"), most_surveys.alias("surveys"), *MEASURES)
 
 
 def delivered_mudflat_means(sheets: DataFrame, sites: DataFrame) -> DataFrame:

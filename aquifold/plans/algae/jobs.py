@@ -38,8 +38,9 @@ def algae_dashboard_publish(
             lambda: reload_table(areas.annual_facts(sheets, sites), store.table("algae_annual"), SOURCE),
         )
         interannual = areas.interannual_means(annual)
+        stacked = publication.long_series(monthly, annual, interannual)
         series, _ = store.publish(
-            lambda: reload_table(publication.long_series(monthly, annual, interannual), store.table("algae_series"), SOURCE),
+            lambda: reload_table(stacked, store.table("algae_series"), SOURCE),
             lambda: _export_map(publication.map_extract(interannual, sites, end_year), store),
         )
         return reload_table(publication.dashboard(series, sites), store.table("algae_dashboard"), SOURCE)

@@ -27,8 +27,9 @@ def _named_series(facts: DataFrame, span: str) -> DataFrame:
 
 def long_series(monthly: DataFrame, annual: DataFrame, interannual: DataFrame) -> DataFrame:
     """All three time scales as distinct rows of site, period, series and result."""
+    month = "concat(year, '_', lpad(month, 2, '0'))"
     return union_distinct(
-        monthly.selectExpr(*SITE, "concat(year, '_', lpad(month, 2, '0')) AS period", "'Surface' AS series", "area_ha AS result"),
+        monthly.selectExpr(*SITE, f"{month} AS period", "'Surface' AS series", "area_ha AS result"),
         _named_series(annual.selectExpr("*", "string(year) AS period"), "annuelle").select(*SITE, *_SERIES),
         _named_series(interannual, "interannuelle").select(*SITE, *_SERIES),
     )
@@ -39,7 +40,8 @@ def dashboard(series: DataFrame, sites: DataFrame) -> DataFrame:
     sites = algae_sites(sites)
     silent = unknown_keys(sites.selectExpr("libelle AS site_name", "site_id"), series, ["site_id"])
     attributes = ("site_code", "site_type", "in_plan", "longitude", "latitude")
-    described = union_all(series, silent).join(sites.selectExpr("site_id", "territoires", *site_columns(*attributes)), "site_id", "left")
+    places = sites.selectExpr("site_id", "territoires", *site_columns(*attributes))
+    described = union_all(series, silent).join(places, "site_id", "left")
     return expand_territories(described.select(*SITE, *attributes, *_SERIES, "territoires"))
 
 

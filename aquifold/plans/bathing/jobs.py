@@ -59,8 +59,9 @@ def bathing_workbook_load(
     )
     site_list = season.clean_site_list(workbooks.rows_of(rows, SITE_SHEET))
     samples = workbooks.rows_of(rows, TOXIN_SHEET)
+    facts = analysis_facts(samples, sites, raw["code_lists"], carried=["file_path"])
     store.publish(
-        lambda: analyses.append(with_provenance(analysis_facts(samples, sites, raw["code_lists"], ["file_path"]), SOURCE)),
+        lambda: analyses.append(with_provenance(facts, SOURCE)),
         lambda: append_missing(site_list, store.table("bathing_sites"), ["file_path"]),
         lambda: _append_seasons(site_list, raw, store),
         lambda: _append_bans(workbooks.rows_of(rows, BAN_SHEET), raw, store),

@@ -82,10 +82,16 @@ def analysis_facts(samples: DataFrame, sites: DataFrame, codes: DataFrame, carri
     ids = [*carried, "site_code", "site_id", "date_id", "sample_code"]
     cells = to_long(wide, ids, MEASURED_SERIES | DERIVED_SERIES, name="series_code", value="cell")
     parameter = recode(F.substring_index("series_code", "_", 1), {"toxine": _UNKNOWN_PARAMETER})
-    facts = cells.withColumns({**decode_censored("cell"), "parameter_code": parameter, **fixed_ids(codes, _FIXED_CODES)})
-    facts = lookup(facts, code_list(codes, "serie"), {"series_code": "code"}, "ref_id AS series_id", "unite_id AS unit_id")
-    facts = resolve_keys(facts, codes, {"parameter_id": ("parametre", "parameter_code"), "remark_id": ("remarque", "remark_code")})
-    return facts.select(*ids, "series_code", "series_id", "parameter_id", "result", "unit_id", "remark_id", "loq", *_FIXED_CODES)
+    decoded = cells.withColumns({**decode_censored("cell"), "parameter_code": parameter})
+    measure = ("series_code", "series_id", "parameter_id", "result", "unit_id", "remark_id", "loq")
+    return _with_ids(decoded, codes).select(*ids, *measure, *_FIXED_CODES)
+
+
+def _with_ids(facts: DataFrame, codes: DataFrame) -> DataFrame:
+    series = code_list(codes, "serie")
+    facts = lookup(facts, series, {"series_code": "code"}, "ref_id AS series_id", "unite_id AS unit_id")
+    coded = {"parameter_id": ("parametre", "parameter_code"), "remark_id": ("remarque", "remark_code")}
+    return resolve_keys(facts, codes, coded).withColumns(fixed_ids(codes, _FIXED_CODES))
 
 
 def alert_summary(samples: DataFrame, sites: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ BLOOM_LIMIT = 100_000
 
 def clean_site_list(rows: DataFrame) -> DataFrame:
     """The listed sites that have a code, with their coordinates as numbers."""
-    return rows.where("site_code IS NOT NULL").withColumns({axis: parse_number(axis, grouped=True) for axis in ("x", "y")})
+    coordinates = {axis: parse_number(axis, grouped=True) for axis in ("x", "y")}
+    return rows.where("site_code IS NOT NULL").withColumns(coordinates)
 
 
 def site_seasons(site_list: DataFrame, sites: DataFrame, codes: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ def exceedance_days(rows: DataFrame, limit: int = BLOOM_LIMIT) -> DataFrame:
 
 def exceedance_series(exceedances: DataFrame) -> DataFrame:
     """Counts and days as two series of one table."""
-    return to_long(exceedances, ["file_path", "site_code", "sample_date"], ["cell_count", "days_above"], as_type="bigint")
+    sample = ["file_path", "site_code", "sample_date"]
+    return to_long(exceedances, sample, ["cell_count", "days_above"], as_type="bigint")
 
 
 def exceedance_summary(exceedances: DataFrame, limit: int = BLOOM_LIMIT) -> DataFrame:
@@ -92,7 +94,8 @@ def ban_coverage(samples: DataFrame, bans: DataFrame) -> DataFrame:
     """
     alerts = samples.where(alert_level() > 0).selectExpr("site_code", "plv_date AS day", "true AS alert")
     _, season_end = BATHING_SEASON.window(F.year("start_date"))
-    starts = bans.select("site_code", F.col("start_date").alias("day"), F.coalesce("end_date", season_end).alias("until"))
+    until = F.coalesce("end_date", season_end)
+    starts = bans.select("site_code", F.col("start_date").alias("day"), until.alias("until"))
     banned_until = F.max("until").over(Window.partitionBy("site_code").orderBy("day"))
     return (
         union_all(alerts, starts)

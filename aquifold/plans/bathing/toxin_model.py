@@ -23,7 +23,7 @@ def _features() -> Column:
     for name in CELL_MEASURES:
         censored = F.regexp_like(name, F.lit(r"(?i)^ *(<|n\.d\.)"))
         amount = F.when(censored, 0.0).otherwise(parse_number(name, grouped=True, decimal_comma=True))
-        features += [F.log1p(F.least(F.greatest(amount, F.lit(0.0)), F.lit(1e15))), amount.isNull().cast("double")]
+        features += [F.log1p(F.greatest(amount, F.lit(0.0))), amount.isNull().cast("double")]
     angle = "2 * pi() * dayofyear(plv_date) / 365.25D"
     return F.array(*features, F.expr(f"sin({angle})"), F.expr(f"cos({angle})"))
 
@@ -33,9 +33,11 @@ def _fit(training: DataFrame) -> Column:
     samples, detections = training.selectExpr("count(*)", "count_if(detected)").first()
     if detections in (0, samples):
         return F.lit((detections + 1) / (samples + 2))
-    labelled = training.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(detected) AS label"))
+    vectors = array_to_vector(F.col("features"))
+    labelled = training.select(vectors.alias("features"), F.expr("double(detected) AS label"))
     model = LogisticRegression(regParam=_REGULARISATION).fit(labelled)
-    terms = " + ".join(f"features[{position}] * {weight!r}D" for position, weight in enumerate(model.coefficients.tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = " + ".join(f"features[{position}] * {weight!r}D" for position, weight in enumerate(weights))
     return F.expr(f"1 / (1 + exp(-({terms} + {model.intercept!r}D)))")
 
 
@@ -54,8 +56,9 @@ def area_under_roc(predictions: DataFrame) -> DataFrame:
     scores = predictions.groupBy("probability").agg(
         F.expr("count_if(detected) AS positives"), F.expr("count_if(NOT detected) AS negatives")
     )
+    outranked = "sum(positives * (running_total - negatives / 2))"
     return running_total(scores, [], "probability", "negatives").selectExpr(
         "sum(positives) AS positives",
         "sum(negatives) AS negatives",
-        "try_divide(sum(positives * (running_total - negatives / 2)), sum(double(positives)) * sum(negatives)) AS area_under_roc",
+        f"try_divide({outranked}, sum(double(positives)) * sum(negatives)) AS area_under_roc",
     )

@@ -131,10 +131,11 @@ def lab_database_transfer(
 def lab_load_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile each year of standardised analyses: rows, distinct codes, unknown sites and dates."""
     raw = RawTables(spark, source)
-    standard = analyses.standardize_analyses(raw["lab_analyses"].select("ligne_id", *analyses.DUPLICATE_KEY, "lq_analyse"))
-    located = with_site(standard, raw["monitoring_sites"], "cd_site", "site_id").selectExpr("*", "site_id IS NOT NULL AS known")
-    distinct = {"samples": "cd_prelevement", "parameters": "cd_parametre", "networks": "cd_rdd", "sites": "cd_site"}
-    return load_profile(located, ["year"], "date_prelevement", "cd_site", "known", distinct).drop("known_sites", "missing_dates")
+    lines = raw["lab_analyses"].select("ligne_id", *analyses.DUPLICATE_KEY, "lq_analyse")
+    standard = analyses.standardize_analyses(lines)
+    counted = {"cd_prelevement": "samples", "cd_parametre": "parameters", "cd_rdd": "networks"}
+    profile = load_profile(standard, ["year"], "date_prelevement", counted, "cd_site", raw["monitoring_sites"])
+    return profile.drop("known_sites", "missing_dates")
 
 
 def lab_profile_approx(spark: SparkSession, source: str) -> DataFrame:
@@ -184,7 +185,12 @@ def _trends(spark: SparkSession, source: str, years: Sequence[int] | None, alpha
 
 
 def quality_trends(
-    spark: SparkSession, source: str, target: str | None = None, *, years: Sequence[int] | None = None, alpha: float = 0.05
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    years: Sequence[int] | None = None,
+    alpha: float = 0.05,
 ) -> DataFrame:
     """Test each site and parameter for a trend in its annual 90th percentile, at significance ``alpha``.
 
@@ -201,7 +207,8 @@ def quality_trends_by_territory(
     spark: SparkSession, source: str, *, years: Sequence[int] | None = None, alpha: float = 0.05
 ) -> DataFrame:
     """Count the sites that rise, fall, show no trend or are too short, per territory and parameter."""
-    return quality.verdicts_by_territory(_trends(spark, source, years, alpha), RawTables(spark, source)["monitoring_sites"])
+    sites = RawTables(spark, source)["monitoring_sites"]
+    return quality.verdicts_by_territory(_trends(spark, source, years, alpha), sites)
 
 
 def quality_open_data_export(
@@ -217,6 +224,7 @@ def quality_open_data_export(
 
 def quality_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each parameter's yearly median and 90th percentile over all sites, to 0.1% of their rank."""
+    quantiles = "percentile_approx(resultat, array(0.5, 0.9), 1000)"
     return (
         _analyses(spark, source)
         .where(f"cd_support = '{quality.WATER}'")
@@ -225,10 +233,10 @@ def quality_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
         .agg(
             F.expr("count(*) AS results"),
             F.expr("min(resultat) AS min_result"),
-            F.expr("percentile_approx(resultat, array(0.5, 0.9), 1000) AS quantiles"),
+            F.expr(f"{quantiles}[0] AS median"),
+            F.expr(f"{quantiles}[1] AS q90"),
             F.expr("max(resultat) AS max_result"),
         )
-        .selectExpr("parameter_code", "year", "results", "min_result", "quantiles[0] AS median", "quantiles[1] AS q90", "max_result")
     )
 
 
@@ -238,7 +246,9 @@ def monitoring_year_runs(spark: SparkSession, source: str) -> DataFrame:
     return consecutive_runs(results.withColumn("year", F.year("day")), quality.SERIES, "year")
 
 
-def most_sampled_sites(spark: SparkSession, source: str, *, parameter: str = quality.AMMONIUM, count: int = 10) -> DataFrame:
+def most_sampled_sites(
+    spark: SparkSession, source: str, *, parameter: str = quality.AMMONIUM, count: int = 10
+) -> DataFrame:
     """Rank the sites most sampled for a parameter, keeping ties."""
     return quality.most_sampled(quality.water_results(_analyses(spark, source), parameter), count)
 

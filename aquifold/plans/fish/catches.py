@@ -54,7 +54,9 @@ def _conform_operations(raw: DataFrame) -> DataFrame:
 
 
 def _conform_lots(raw: DataFrame) -> DataFrame:
-    return raw.withColumnsRenamed({"pas_numero": "pass_number", "esp_code_alternatif": "species_code", "lop_effectif": "head_count"})
+    return raw.withColumnsRenamed(
+        {"pas_numero": "pass_number", "esp_code_alternatif": "species_code", "lop_effectif": "head_count"}
+    )
 
 
 def _position_in(epsg: int) -> tuple[Column, Column]:
@@ -81,7 +83,9 @@ def reprojected_points(raw: DataFrame) -> DataFrame:
     return _points(raw).withColumns(dict(coordinates)).drop("given_x", "given_y")
 
 
-def operations_in_scope(raw: DataFrame, shapes: DataFrame, departments: Sequence[str] = REGION_DEPARTMENTS) -> DataFrame:
+def operations_in_scope(
+    raw: DataFrame, shapes: DataFrame, departments: Sequence[str] = REGION_DEPARTMENTS
+) -> DataFrame:
     """The operations whose point lies in one of the ``departments`` or in any planning area."""
     is_department = (F.col("couche") == DEPARTMENTS) & F.col("code").isin(*map(str, departments))
     scope = shapes.where(is_department | (F.col("couche") == PLANNING_AREAS))

@@ -47,14 +47,15 @@ def fish_atlas_publish(spark: SparkSession, source: str, target: str | None = No
     operations = resume(store.table("regional_operations"), inputs, lambda: _operations(raw))
     population = resume(store.table("regional_population"), inputs, lambda: _population(operations, raw))
     details = catches.operation_details(operations, raw["fish_lots"], sites)
-    atlas, *_ = store.publish(
-        lambda: reload_table(publication.atlas(population, operations, sites, codes), store.table("fish_atlas"), SOURCE),
+    atlas = publication.atlas(population, operations, sites, codes)
+    stored, *_ = store.publish(
+        lambda: reload_table(atlas, store.table("fish_atlas"), SOURCE),
         lambda: export_csv(population, store, "fish_population", DECIMAL_COMMA),
         lambda: export_csv(details, store, "fish_operation_details", DECIMAL_COMMA),
         lambda: export_csv(_metrics(operations, raw), store, "fish_scores", DECIMAL_COMMA),
         lambda: _report_unusable_points(raw, store),
     )
-    return atlas
+    return stored
 
 
 def fish_catches_in_scope(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -116,7 +117,9 @@ def sampling_points_reproject(spark: SparkSession, source: str) -> DataFrame:
     return catches.reprojected_points(RawTables(spark, source)["fish_operations"])
 
 
-def fish_dump_snapshot(spark: SparkSession, source: str, target: str | None = None, *, name: str = "fish_dump") -> DataFrame:
+def fish_dump_snapshot(
+    spark: SparkSession, source: str, target: str | None = None, *, name: str = "fish_dump"
+) -> DataFrame:
     """Save the dump's tables as the snapshot ``name``, restore them from it, and describe their columns."""
     raw, folder = RawTables(spark, source), f"{Store(spark, target).root}/_snapshots/{name}"
     snapshot_tables({table: raw[table] for table in _DUMP}, Store(spark, folder))

@@ -27,7 +27,8 @@ def atlas(population: DataFrame, operations: DataFrame, sites: DataFrame, codes:
     )
     described = with_species(caught, codes, "species_name", "latin_name", "taxon_code", "taxon_link", "red_list")
     linked = sites.where("exists(territoires, t -> t IS NOT NULL)")
-    return expand_territories(with_site(described, linked, "station_code", "site_label", "longitude", "latitude", "territoires"))
+    placed = with_site(described, linked, "station_code", "site_label", "longitude", "latitude", "territoires")
+    return expand_territories(placed)
 
 
 def community(population: DataFrame, scores: DataFrame, sites: DataFrame, codes: DataFrame) -> DataFrame:

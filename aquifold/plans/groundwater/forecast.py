@@ -50,5 +50,7 @@ def forecast_levels(readings: DataFrame, held_out_from: date, min_training_month
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """One row: the held-out months, and the mean absolute error of forecast and baseline."""
     return forecasts.selectExpr(
-        "count(*) AS months", "avg(abs(forecast - actual)) AS forecast_error", "avg(abs(baseline - actual)) AS baseline_error"
+        "count(*) AS months",
+        "avg(abs(forecast - actual)) AS forecast_error",
+        "avg(abs(baseline - actual)) AS baseline_error",
     )

@@ -100,7 +100,8 @@ def groundwater_monthly_means(spark: SparkSession, source: str) -> DataFrame:
 def groundwater_vs_normal(spark: SparkSession, source: str, *, months: int = 12) -> DataFrame:
     """Report each station's recent monthly levels beside the all-history figures of the same calendar month."""
     raw = RawTables(spark, source)
-    report = levels.recent_against_normal(levels.conform_readings(raw["level_readings"]), raw["monitoring_sites"], months)
+    readings = levels.conform_readings(raw["level_readings"])
+    report = levels.recent_against_normal(readings, raw["monitoring_sites"], months)
     return report.orderBy("first_recent_at", "code_bss")
 
 
@@ -113,7 +114,8 @@ def groundwater_latest_month(spark: SparkSession, source: str) -> DataFrame:
 def groundwater_station_check(spark: SparkSession, source: str) -> DataFrame:
     """Reconcile the stations of the readings, the API and the register."""
     raw = RawTables(spark, source)
-    return reconcile_stations(raw["level_readings"], read_records(raw["api_pages"], LEVEL_STATIONS), raw["monitoring_sites"])
+    listed = read_records(raw["api_pages"], LEVEL_STATIONS)
+    return reconcile_stations(raw["level_readings"], listed, raw["monitoring_sites"])
 
 
 def groundwater_request_batches(spark: SparkSession, source: str, *, batch_size: int = 50) -> DataFrame:

@@ -69,7 +69,8 @@ def recent_against_normal(readings: DataFrame, sites: DataFrame, months: int = 1
 
 def latest_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Every reading that a registered station made in the latest month of the table."""
-    latest = latest_month(readings, "measured_at").select(*READING_KEY, "level", "depth", "qualification", "status", "producer")
+    measures = ("level", "depth", "qualification", "status", "producer")
+    latest = latest_month(readings, "measured_at").select(*READING_KEY, *measures)
     return with_site(latest, sites, "code_bss", *_STATION_ATTRIBUTES, how="inner")
 
 
@@ -82,6 +83,7 @@ def latest_versions(readings: DataFrame) -> DataFrame:
 def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """Stored readings overridden and extended by ``corrections``; ``action`` tells what befell each."""
     key, values = [*READING_KEY, "year"], "struct(level, depth, received_at)"
-    both = stored.selectExpr(*key, f"{values} AS old").join(corrections.selectExpr(*key, f"{values} AS new"), key, "full")
+    old, new = stored.selectExpr(*key, f"{values} AS old"), corrections.selectExpr(*key, f"{values} AS new")
+    both = old.join(new, key, "full")
     action = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END AS action"
     return both.selectExpr(*key, "coalesce(new, old) AS winner", action).select(*key, "winner.*", "action")

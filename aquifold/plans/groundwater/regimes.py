@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.operators.aggregates import monthly_normals
-from aquifold.workspace import checkpoint, task_count
+from aquifold.workspace import checkpoint, keep_measured
 
 MONTHS = 12
 # Metres of yearly swing under which a station has no shape to speak of.
 MIN_AMPLITUDE = 0.001
 
 _SEEDS = range(1, 11)
+_MIN_PARTITIONS, _STATIONS_PER_PARTITION = 8, 50_000
 
 Centre = list[float]
 
@@ -34,15 +35,17 @@ def seasonal_profiles(readings: DataFrame) -> DataFrame:
             F.expr("stddev_pop(normal_mean) AS deviation"),
         )
         .where(f"size(normals) = {MONTHS} AND amplitude > {MIN_AMPLITUDE}D")
-        .selectExpr("code_bss", "amplitude", "transform(normals, n -> round(try_divide(n - mean, deviation), 9)) AS profile")
+        .withColumn("profile", F.expr("transform(normals, n -> round(try_divide(n - mean, deviation), 9))"))
+        .select("code_bss", "amplitude", "profile")
     )
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add each profile's k-means ``cluster`` and its ``distance`` to that cluster's mean profile."""
-    # The seeding samples by partition and position, so both are fixed to make the groups repeatable.
-    laid_out = profiles.repartition(task_count(profiles.sparkSession), "code_bss").sortWithinPartitions("code_bss")
-    profiles = checkpoint(laid_out)
+    # The seeding samples by partition and position, so both are made to depend on the data alone.
+    profiles, stations = keep_measured(checkpoint, profiles)
+    partitions = _MIN_PARTITIONS + stations // _STATIONS_PER_PARTITION
+    profiles = checkpoint(profiles.repartition(partitions, "code_bss").sortWithinPartitions("code_bss"))
     few = [row.profile for row in profiles.select("profile").distinct().orderBy("profile").take(clusters + 1)]
     if len(few) <= clusters:
         return _with_distance(_assign(profiles, few), few)

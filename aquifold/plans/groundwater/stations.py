@@ -24,14 +24,24 @@ def station_positions(records: DataFrame) -> DataFrame:
 
 def reconcile_stations(readings: DataFrame, records: DataFrame, sites: DataFrame) -> DataFrame:
     """For each station of the readings or the API: where it is known, and whether the API has ``moved`` it."""
-    measured = readings.select("code_bss").distinct().withColumn("from_api", F.lit(False))
+    measured = readings.select("code_bss", F.lit(False).alias("from_api"))
     listed = records.where("code_bss IS NOT NULL").withColumn("from_api", F.lit(True))
-    sightings = with_site(union_all(measured, listed), sites, "code_bss", "site_id", "longitude", "latitude")
-    shift = "greatest(abs(x - longitude), abs(y - latitude))"
-    return sightings.groupBy("code_bss").agg(
-        F.expr("bool_or(NOT from_api) AS has_readings"),
-        F.expr("bool_or(from_api) AS in_api"),
-        F.expr("count(bss_id) > 0 AS has_api_id"),
-        F.expr("count(site_id) > 0 AS in_register"),
-        F.expr(f"count_if({shift} > {MOVE_TOLERANCE_DEGREES}D) > 0 AS moved"),
+    stations = (
+        union_all(measured, listed)
+        .groupBy("code_bss")
+        .agg(
+            F.expr("bool_or(NOT from_api) AS has_readings"),
+            F.expr("bool_or(from_api) AS in_api"),
+            F.expr("count(bss_id) > 0 AS has_api_id"),
+            F.expr("struct(min(x) AS west, max(x) AS east, min(y) AS south, max(y) AS north) AS box"),
+        )
+    )
+    shift = "greatest(longitude - box.west, box.east - longitude, latitude - box.south, box.north - latitude)"
+    return with_site(stations, sites, "code_bss", "site_id", "longitude", "latitude").selectExpr(
+        "code_bss",
+        "has_readings",
+        "in_api",
+        "has_api_id",
+        "site_id IS NOT NULL AS in_register",
+        f"({shift} > {MOVE_TOLERANCE_DEGREES}D) IS TRUE AS moved",
     )

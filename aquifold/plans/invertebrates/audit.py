@@ -30,8 +30,7 @@ def unknown_sites(records: DataFrame, sites: DataFrame) -> DataFrame:
 
 def record_profile(records: DataFrame, sites: DataFrame) -> DataFrame:
     """Per family: records, known and unknown sites, missing dates and the range of dates."""
-    flagged = with_site(records, sites, "site_code", "site_id").withColumn("known", F.isnotnull("site_id"))
-    return load_profile(flagged, ["family"], "sample_date", "site_code", "known", {"operations": "operation_code"})
+    return load_profile(records, ["family"], "sample_date", {"operation_code": "operations"}, "site_code", sites)
 
 
 def audit_deliveries(records: DataFrame, files: DataFrame, sites: DataFrame) -> DataFrame:

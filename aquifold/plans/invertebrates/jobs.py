@@ -43,7 +43,8 @@ def _at_named_sites(df: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _at_located_sites(df: DataFrame, sites: DataFrame) -> DataFrame:
-    return with_site(df, sites.where("libelle IS NOT NULL AND longitude_wgs84 IS NOT NULL"), "site_code", *_PLACE, how="inner")
+    located = sites.where("libelle IS NOT NULL AND longitude_wgs84 IS NOT NULL")
+    return with_site(df, located, "site_code", *_PLACE, how="inner")
 
 
 def _export_unknown_sites(unknown: DataFrame, store: Store) -> None:
@@ -59,7 +60,8 @@ def invertebrate_open_data_publish(
     """
     raw, store = RawTables(spark, source), Store(spark, target)
     sites = raw["monitoring_sites"]
-    indices, pressures = (store.table(f"invertebrate_{kind}_results", "delivery_year") for kind in ("index", "pressure"))
+    indices = store.table("invertebrate_index_results", partition_by="delivery_year")
+    pressures = store.table("invertebrate_pressure_results", partition_by="delivery_year")
     records = materialize(read_records(raw["delivery_files"], INDICES, PRESSURES, years=years))
     named = with_provenance(_at_named_sites(records, sites), SOURCE)
     with store.transaction():
@@ -113,7 +115,8 @@ def invertebrate_index_load(spark: SparkSession, source: str, target: str | None
     store = Store(spark, target)
     table = store.table("invertebrate_index")
     named = _at_named_sites(invertebrate_index_read(spark, source), RawTables(spark, source)["monitoring_sites"])
-    results, years = keep_measured(materialize, named.select("delivery_year", "site_code", "site_label", *_RESULT), "collect_set(delivery_year)")
+    results = named.select("delivery_year", "site_code", "site_label", *_RESULT)
+    results, years = keep_measured(materialize, results, "collect_set(delivery_year)")
     for year in sorted(years):
         with store.transaction():
             offered = results.where(f"delivery_year = {year}")
@@ -158,7 +161,8 @@ def invertebrate_metrics_wide(spark: SparkSession, source: str, target: str | No
 def invertebrate_unknown_sites(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List and export the station codes of the files that the register lacks."""
     raw = RawTables(spark, source)
-    unknown = checkpoint(audit.unknown_sites(read_records(raw["delivery_files"], INDICES, PRESSURES), raw["monitoring_sites"]))
+    records = read_records(raw["delivery_files"], INDICES, PRESSURES)
+    unknown = checkpoint(audit.unknown_sites(records, raw["monitoring_sites"]))
     _export_unknown_sites(unknown, Store(spark, target))
     return unknown
 
@@ -178,4 +182,5 @@ def invertebrate_histograms(spark: SparkSession, source: str, *, bins: int = 30)
 def pressure_box_stats(spark: SparkSession, source: str) -> DataFrame:
     """Give the quartiles, whiskers and outliers of each pressure's probability per year."""
     dated = read_records(RawTables(spark, source)["delivery_files"], PRESSURES).where("sample_date IS NOT NULL")
-    return box_stats(pressure_results(dated.withColumn("year", F.year("sample_date"))), ["pressure_code", "year"], "result")
+    probabilities = pressure_results(dated.withColumn("year", F.year("sample_date")))
+    return box_stats(probabilities, ["pressure_code", "year"], "result")

@@ -32,6 +32,10 @@ ANALYSES = Endpoint(
         "reseau": "struct<code string, nom string>",
     },
 )
+# Parsing dominates the cost of the indicators, which need only half of the fields.
+_WHERE_AND_WHEN = ("code_bss", "code_param", "date_debut_prelevement", "longitude", "latitude")
+RESULTS = ANALYSES.with_fields(*_WHERE_AND_WHEN, "resultat")
+SAMPLES = ANALYSES.with_fields(*_WHERE_AND_WHEN, "nom_commune_actuel")
 QUALITY_STATIONS = Endpoint(
     "qualite_nappes/stations",
     {
@@ -45,6 +49,7 @@ QUALITY_STATIONS = Endpoint(
 )
 
 NITRATES = "1340"
+STATION_LABEL = "Piézomètre de {libelle_pe} ({nom_commune} - {num_departement})"
 # Concentrations in mg/l: the limit of good status, and the bounds of the quality classes.
 GOOD_STATUS_LIMIT = 50
 CLASS_BREAKS = (-math.inf, 10, 20, 50, 100, math.inf)
@@ -55,28 +60,26 @@ _FIXED_CODES = {"medium_id": ("milieu", "4"), "support_id": ("support", "3"), "p
 
 
 def conform_analyses(records: DataFrame) -> DataFrame:
-    """API records under their stored names. ``sampled_text`` keeps the time as written, for sample codes."""
-    return records.withColumn("sampled_at", parse_time("date_debut_prelevement")).selectExpr(
-        "code_bss",
-        "code_param",
-        "sampled_at",
-        "resultat AS result",
-        "code_remarque AS remark_code",
-        "limite_quantification AS loq",
-        "nom_commune_actuel AS commune",
-        "num_departement AS department",
-        "longitude",
-        "latitude",
-        "reseau_code AS network_code",
-        "reseau_nom AS network_name",
-        "date_debut_prelevement AS sampled_text",
+    """API records, whole or in part, under their stored names. ``sampled_text`` is the time as written."""
+    named = records.withColumnsRenamed(
+        {
+            "date_debut_prelevement": "sampled_at",
+            "resultat": "result",
+            "code_remarque": "remark_code",
+            "limite_quantification": "loq",
+            "nom_commune_actuel": "commune",
+            "num_departement": "department",
+            "reseau_code": "network_code",
+            "reseau_nom": "network_name",
+        }
     )
+    return named.withColumns({"sampled_at": parse_time("sampled_at"), "sampled_text": F.col("sampled_at")})
 
 
 def candidate_stations(records: DataFrame) -> DataFrame:
     """Station records as candidates for the register."""
-    label = build_label("Piézomètre de {libelle_pe} ({nom_commune} - {num_departement})")
-    return records.withColumn("libelle", label).selectExpr("code_bss AS code", "libelle", "longitude AS x", "latitude AS y")
+    labelled = records.withColumn("libelle", build_label(STATION_LABEL))
+    return labelled.selectExpr("code_bss AS code", "libelle", "longitude AS x", "latitude AS y")
 
 
 def nitrates_within(analyses: DataFrame, areas: DataFrame) -> DataFrame:
@@ -94,7 +97,8 @@ def nitrate_facts(nitrates: DataFrame, sites: DataFrame, codes: DataFrame) -> Da
     )
     sample = {"date_id": date_key("sampled_at"), "sample_code": build_label("{code_bss}_{sampled_text}")}
     facts = keyed.withColumns(sample | fixed_ids(codes, _FIXED_CODES))
-    return facts.select("code_bss", "site_id", *sample, "network_id", *_FIXED_CODES, "result", "remark_id", "loq").distinct()
+    columns = ("code_bss", "site_id", *sample, "network_id", *_FIXED_CODES, "result", "remark_id", "loq")
+    return facts.select(*columns).distinct()
 
 
 def sampling_by_year(nitrates: DataFrame) -> DataFrame:

@@ -11,18 +11,21 @@ from aquifold.plans.sites.register import GROUNDWATER, register_new_sites, store
 from aquifold.plans.sites.territories import PLANNING_AREAS, layer
 from aquifold.sinks.loads import append_missing, reload_table, resume
 from aquifold.sinks.store import Store
-from aquifold.sources.api import missing_pages, page_records, parse_pages, read_records
+from aquifold.sources.api import Endpoint, missing_pages, page_records, parse_pages, read_records
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import checkpoint, materialize
 
 SOURCE = "groundwater quality API"
 
 
-def _regional_nitrates(raw: RawTables, parsed: DataFrame | None = None) -> DataFrame:
-    records = read_records(raw["api_pages"], analyses.ANALYSES) if parsed is None else page_records(parsed)
+def _in_planning_areas(records: DataFrame, raw: RawTables) -> DataFrame:
     return analyses.nitrates_within(analyses.conform_analyses(records), layer(raw["territory_shapes"], PLANNING_AREAS))
 
 
+def _regional_nitrates(raw: RawTables, endpoint: Endpoint = analyses.RESULTS) -> DataFrame:
+    return _in_planning_areas(read_records(raw["api_pages"], endpoint), raw)
+
+
 def api_sharded_read(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Read the groundwater analyses, which were requested in overlapping batches, without duplicates.
 
@@ -40,11 +43,10 @@ def nitrate_analyses_load(spark: SparkSession, source: str, target: str | None =
     and ``unregistered_nitrate_stations`` list what needs attention.
     """
     raw, store = RawTables(spark, source), Store(spark, target)
-    table = store.table("nitrate_facts")
-    parsed = resume(
-        store.table("analysis_extract"), raw.fingerprint("api_pages"), lambda: parse_pages(raw["api_pages"], analyses.ANALYSES)
-    )
-    facts = checkpoint(analyses.nitrate_facts(_regional_nitrates(raw, parsed), raw["monitoring_sites"], raw["code_lists"]))
+    table, extract = store.table("nitrate_facts"), store.table("analysis_extract")
+    parsed = resume(extract, raw.fingerprint("api_pages"), lambda: parse_pages(raw["api_pages"], analyses.ANALYSES))
+    nitrates = _in_planning_areas(page_records(parsed), raw)
+    facts = checkpoint(analyses.nitrate_facts(nitrates, raw["monitoring_sites"], raw["code_lists"]))
     unregistered = facts.where("site_id IS NULL").groupBy("code_bss").count()
     store.publish(
         lambda: append_missing(with_provenance(facts, SOURCE), table, facts.columns),
@@ -56,7 +58,8 @@ def nitrate_analyses_load(spark: SparkSession, source: str, target: str | None =
 
 def nitrate_sampling_by_year(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count the yearly sampling effort in the planning areas; the table ``nitrate_communes`` lists where."""
-    samples = checkpoint(_regional_nitrates(RawTables(spark, source)).select("code_bss", "sampled_at", "commune"))
+    nitrates = _regional_nitrates(RawTables(spark, source), analyses.SAMPLES)
+    samples = materialize(nitrates.select("code_bss", "sampled_at", "commune"))
     Store(spark, target).table("nitrate_communes").replace(samples.select("commune").dropna().distinct())
     return analyses.sampling_by_year(samples)
 
@@ -83,4 +86,5 @@ def groundwater_site_registration(spark: SparkSession, source: str, target: str
     raw = RawTables(spark, source)
     stations = analyses.candidate_stations(read_records(raw["api_pages"], analyses.QUALITY_STATIONS))
     register = stored_register(Store(spark, target), raw["monitoring_sites"])
-    return register_new_sites(stations, WGS84, GROUNDWATER, layer(raw["territory_shapes"], PLANNING_AREAS), register, SOURCE)
+    areas = layer(raw["territory_shapes"], PLANNING_AREAS)
+    return register_new_sites(stations, WGS84, GROUNDWATER, areas, register, SOURCE)

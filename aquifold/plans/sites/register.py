@@ -71,9 +71,9 @@ def new_sites(stations: DataFrame, epsg: int, site_type: int, areas: DataFrame,
     """
     given = F.col("x"), F.col("y")
     metres, degrees = (to_lambert93(*given), given) if epsg == WGS84 else (given, to_wgs84(*given))
-    unknown = stations.where("code IS NOT NULL").join(sites, "code", "left_anti")
-    placed = unknown.withColumns(dict(zip(("coord_x", "coord_y"), metres)))
-    candidates = first_per_key(within_region(placed, "coord_x", "coord_y", areas), ["code"], ["libelle", "x", "y"])
+    placed = stations.where("code IS NOT NULL").withColumns(dict(zip(("coord_x", "coord_y"), metres)))
+    regional = first_per_key(within_region(placed, "coord_x", "coord_y", areas), ["code"], ["libelle", "x", "y"])
+    candidates = regional.join(sites, "code", "left_anti")
     last_id = sites.selectExpr("coalesce(max(site_id), 0)").scalar()
     return number_rows(candidates, "code", "number").select(
         (F.col("number") + last_id).alias("site_id"),

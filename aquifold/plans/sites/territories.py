@@ -36,11 +36,13 @@ def describe_shapes(shapes: DataFrame) -> DataFrame:
     """The counts of polygons, holes and vertices and the bounding boxes of shapes held in both systems."""
     axes = {"x": "metres.x", "y": "metres.y"}, {"lon": "degrees.x", "lat": "degrees.y"}
     bounds = [
-        f"array_{end}({values}) AS {end}_{axis}" for system in axes for end in ("min", "max") for axis, values in system.items()
+        f"array_{end}({values}) AS {end}_{axis}"
+        for system in axes
+        for end in ("min", "max")
+        for axis, values in system.items()
     ]
-    return shapes.selectExpr(
-        "*", "flatten(flatten(lambert93)) AS metres", "flatten(flatten(wgs84)) AS degrees"
-    ).selectExpr(
+    vertices = shapes.selectExpr("*", "flatten(flatten(lambert93)) AS metres", "flatten(flatten(wgs84)) AS degrees")
+    return vertices.selectExpr(
         "feature_id",
         "layer",
         "code",

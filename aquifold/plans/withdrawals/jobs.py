@@ -52,7 +52,10 @@ def works_in(records: DataFrame, departments: Sequence[str]) -> DataFrame:
 def withdrawals_between(records: DataFrame, start: date, end: date) -> DataFrame:
     """The distinct withdrawals dated from ``start`` to before ``end``."""
     withdrawals = records.select(
-        F.col("code_ouvrage").alias("works_code"), parse_date("date_prelevement").alias("withdrawal_date"), "volume", "usage_code"
+        F.col("code_ouvrage").alias("works_code"),
+        parse_date("date_prelevement").alias("withdrawal_date"),
+        "volume",
+        "usage_code",
     )
     return withdrawals.where((F.col("withdrawal_date") >= start) & (F.col("withdrawal_date") < end)).distinct()
 

@@ -76,7 +76,7 @@ def export_csv(df: DataFrame, store: Store, name: str, layout: CsvFormat = QUOTE
     with store.transaction():
         draft = store.draft(name)
         lines.write.options(**_WHOLE_LINES, encoding=layout.encoding).csv(draft.path)
-        store.entries[name] = {"folders": [draft.name], "encoding": layout.encoding}
+        store.record(name, folders=[draft.name], encoding=layout.encoding)
 
 
 def export_by_series(
@@ -93,5 +93,5 @@ def export_by_series(
 
 def exported_lines(store: Store, name: str) -> DataFrame:
     """The data lines of a published export, as written."""
-    reader = store.spark.read.schema("line string").options(**_WHOLE_LINES, encoding=store.entries[name]["encoding"])
+    reader = store.spark.read.schema("line string").options(**_WHOLE_LINES, encoding=store.entry(name)["encoding"])
     return reader.csv(store.folders(name))

@@ -163,13 +163,14 @@ def resume(table: StoredTable, fingerprint: str, compute: Callable[[], DataFrame
 def snapshot_tables(tables: Mapping[str, DataFrame], store: Store) -> None:
     """Make the named tables the whole content of ``store``, all at once."""
     with store.transaction():
-        store.entries.clear()
+        for name in store.names():
+            store.withdraw(name)
         store.publish(*(partial(store.table(name).replace, df) for name, df in tables.items()))
 
 
 def restore_snapshot(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables of the last finished snapshot in ``folder``."""
     store = Store(spark, folder)
-    if not store.entries:
+    if not store.names():
         raise LookupError(f"no finished snapshot in {folder}")
-    return {name: store.table(name).read() for name in sorted(store.entries)}
+    return {name: store.table(name).read() for name in store.names()}

@@ -8,7 +8,6 @@ never altered or removed. A target has one writer at a time.
 
 from __future__ import annotations
 
-import copy
 import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -36,15 +35,32 @@ class Store:
         self.files = FileSystem(spark, self.root)
         published = [name for name in self.files.names(f"{self.root}/_manifests") if name.endswith(".json")]
         self._version = int(published[-1].removesuffix(".json")) if published else 0
-        self.entries: dict[str, dict] = json.loads(self.files.read_text(self._manifest())) if published else {}
+        self._entries: dict[str, dict] = json.loads(self.files.read_text(self._manifest())) if published else {}
         self._drafts: list[DraftFolder] | None = None
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
         return StoredTable(self, name, partition_by)
 
+    def names(self) -> list[str]:
+        return sorted(self._entries)
+
+    def entry(self, name: str) -> dict:
+        """What the manifest says about a table, an export or a stream; nothing for an unknown name."""
+        return self._entries.get(name, {})
+
+    def record(self, name: str, **facts: Any) -> None:
+        """Add to or change the manifest's entry for ``name``."""
+        with self.transaction():
+            self._entries[name] = self.entry(name) | facts
+
+    def withdraw(self, name: str) -> None:
+        """Stop publishing ``name``. Its files stay where they are."""
+        with self.transaction():
+            del self._entries[name]
+
     def folders(self, name: str) -> list[str]:
         """The folders that currently make up a table or an export."""
-        return [f"{self.root}/{name}/{folder}" for folder in self.entries[name]["folders"]]
+        return [f"{self.root}/{name}/{folder}" for folder in self._entries[name]["folders"]]
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -55,7 +71,7 @@ class Store:
         if self._drafts is not None:
             yield
             return
-        before, self._drafts = copy.deepcopy(self.entries), []
+        before, self._drafts = dict(self._entries), []
         try:
             yield
         except BaseException:
@@ -63,10 +79,10 @@ class Store:
                 draft.discard()
             raise
         finally:
-            changed, self.entries, self._drafts = self.entries, before, None
+            changed, self._entries, self._drafts = self._entries, before, None
         if changed != before:
             self.files.create_text(self._manifest(step=1), json.dumps(changed, indent=1))
-            self._version, self.entries = self._version + 1, changed
+            self._version, self._entries = self._version + 1, changed
 
     def publish(self, *steps: Callable[[], Any]) -> list[Any]:
         """Run writes to different tables side by side, in one transaction, and return their results."""
@@ -103,7 +119,7 @@ class StoredTable:
 
     @property
     def _entry(self) -> dict:
-        return self.store.entries.get(self.name, {})
+        return self.store.entry(self.name)
 
     @property
     def comment(self) -> str | None:
@@ -149,8 +165,7 @@ class StoredTable:
         return rows
 
     def stamp(self, comment: str) -> None:
-        with self.store.transaction():
-            self.store.entries[self.name] = {**self._entry, "comment": comment}
+        self.store.record(self.name, comment=comment)
 
     def _write(self, df: DataFrame) -> tuple[int, list[str]]:
         draft, counted = self.store.draft(self.name), Observation()
@@ -162,8 +177,8 @@ class StoredTable:
         return rows, [f"{draft.name}/{partition}" for partition in partitions]
 
     def _record(self, df: DataFrame, folders: list[str]) -> None:
-        layout = {"schema": df.schema.toNullable().jsonValue(), "partition_by": self.partition_by, "folders": folders}
-        self.store.entries[self.name] = self._entry | layout
+        schema = df.schema.toNullable().jsonValue()
+        self.store.record(self.name, schema=schema, partition_by=self.partition_by, folders=folders)
 
 
 def _partition_value(folder: str) -> str:

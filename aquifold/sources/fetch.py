@@ -71,8 +71,9 @@ class PagedApi:
             for position, page in enumerate(batch.to_pylist()):
                 query = {**dict(page["parameters"] or ()), "size": page["page_size"], "page": page["page"]}
                 url = f"{self.base_url.rstrip('/')}/{page['endpoint']}?{urllib.parse.urlencode(query)}"
+                asked = batch.select(_PAGE).slice(position, 1)
                 for status, body in self._try(url):
-                    answer = batch.select(_PAGE).slice(position, 1).append_column("status", pa.array([status], pa.int32()))
+                    answer = asked.append_column("status", pa.array([status], pa.int32()))
                     yield answer.append_column("body", pa.array([body], pa.string()))
 
     def _try(self, url: str) -> Iterator[tuple[int, str | None]]:

@@ -83,7 +83,10 @@ def _is_chosen(choice: SheetChoice, sheet_no: int, name: str) -> bool:
     return bool(choice.search(name)) if isinstance(choice, re.Pattern) else choice in (sheet_no, name)
 
 
-def _decode(files: DataFrame, extract: Callable[[Workbook], Iterable[dict]], columns: Mapping[str, pa.DataType]) -> DataFrame:
+def _decode(
+    files: DataFrame, extract: Callable[[Workbook], Iterable[dict]], columns: Mapping[str, pa.DataType]
+) -> DataFrame:
+    """Apply ``extract`` to each workbook. Its records have ``columns``, and are kept only if all are read."""
     carried = [column for column in files.schema if column.name != "content"]
     names = [column.name for column in carried]
     produced = pa.schema({**columns, "error": pa.string()})
@@ -99,15 +102,18 @@ def _decode(files: DataFrame, extract: Callable[[Workbook], Iterable[dict]], col
                 owners += [position] * len(found)
                 records += found
                 if records and (len(records) >= _ROWS_PER_BATCH or position == len(batch) - 1):
-                    own, new = batch.select(names).take(owners), pa.RecordBatch.from_pylist(records, produced)
-                    yield pa.RecordBatch.from_arrays(own.columns + new.columns, names + produced.names)
+                    own, new = batch.select(names).take(owners), pa.array(records, pa.struct(produced))
+                    yield pa.RecordBatch.from_arrays(own.columns + new.flatten(), names + produced.names)
                     owners, records = [], []
 
     return spread(files, *names).mapInArrow(decode_files, StructType([*carried, *from_arrow_schema(produced)]))
 
 
 def read_cells(
-    files: DataFrame, sheets: Sequence[SheetChoice] | None = None, rows: range | None = None, columns: range | None = None
+    files: DataFrame,
+    sheets: Sequence[SheetChoice] | None = None,
+    rows: range | None = None,
+    columns: range | None = None,
 ) -> DataFrame:
     """One row per cell that holds a value, in the chosen ``sheets`` and range; by default everywhere."""
 

@@ -84,8 +84,8 @@ class Workbook:
 
 def _text(item: ElementTree.Element) -> str:
     """The text of a string item, which is either whole or cut into formatted runs."""
-    pieces = item.findall("{*}t") or item.findall("{*}r/{*}t")
-    return "".join(piece.text or "" for piece in pieces)
+    pieces = [child for child in item if child.tag.endswith("}t")] or item.findall("{*}r/{*}t")
+    return "".join([piece.text or "" for piece in pieces])
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:

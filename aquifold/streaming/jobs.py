@@ -51,7 +51,8 @@ def stream_monthly_levels(
     spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the monthly statistics of each groundwater station current, however late readings arrive."""
-    store = run_stream(_readings(spark, source, files_per_batch), target, "monthly_levels", levels.update_monthly_totals)
+    readings = _readings(spark, source, files_per_batch)
+    store = run_stream(readings, target, "monthly_levels", levels.update_monthly_totals)
     statistics = ("readings", "levels", "min_level", "max_level", "try_divide(level_sum, levels) AS mean_level")
     return store.table(levels.MONTHS_TABLE).read().selectExpr(*levels.STATION_MONTH, *statistics, "last_received_at")
 
@@ -106,7 +107,8 @@ def stream_invertebrate_files(
         return last_per_key(results, _RESULT_KEY, ["received_at", "file_path", "line_no"])
 
     def upsert_results(files: DataFrame, store: Store) -> None:
-        results = index_results(read_records(files, INDICES)).select(*_RESULT, "received_at", "line_no", "delivery_year")
+        records = index_results(read_records(files, INDICES))
+        results = records.select(*_RESULT, "received_at", "line_no", "delivery_year")
         fold_into(results, store.table(INDEX_TABLE, partition_by="delivery_year"), _RESULT_KEY, latest)
 
     arrivals = RawTables(spark, source).stream("delivery_files", files_per_batch).where(F.col("family") == INDICES)

@@ -72,7 +72,8 @@ def update_spells(batch: DataFrame, store: Store, max_gap_days: int) -> None:
     """
 
     def join_up(spells: DataFrame) -> DataFrame:
-        return merge_spans(spells, ["code_bss"], "first_date", "last_date", max_gap_days, F.sum("readings").alias("readings"))
+        readings = F.sum("readings").alias("readings")
+        return merge_spans(spells, ["code_bss"], "first_date", "last_date", max_gap_days, readings)
 
     days = (
         batch.where("level IS NOT NULL")

@@ -25,17 +25,17 @@ def run_stream(
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, root)
-        if progress in store.entries and store.entries[progress]["last_batch"] >= batch_no:
+        if store.entry(progress) and store.entry(progress)["last_batch"] >= batch_no:
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         with store.transaction():
             apply_batch(batch, store)
-            store.entries[progress] = {"last_batch": batch_no}
+            store.record(progress, last_batch=batch_no)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/{progress}")
     writer.trigger(availableNow=True).foreachBatch(apply_once).start().awaitTermination()
-    if progress not in Store(spark, root).entries:
+    if not Store(spark, root).entry(progress):
         # Nothing has arrived yet. An empty batch still gives readers the tables.
         apply_once(spark.createDataFrame([], stream.schema), -1)
     return Store(spark, root)

@@ -62,14 +62,15 @@ def test_fewer_distinct_profiles_than_clusters_get_one_each(frame):
 
 
 def test_the_forecast_beats_the_calendar_month_mean_on_held_out_months(spark, folder, target):
-    monthly = levels_by_month(folder).groupby(["code_bss", "year", "month"], as_index=False).level.mean()
+    monthly = levels_by_month(folder).groupby(["code_bss", "year", "month"], as_index=False)["level"].mean()
     is_training = monthly.year * 100 + monthly.month < 202103
     training = dict(iter(monthly[is_training].groupby("code_bss")))
     expected = []
     for code, year, month, level in monthly[~is_training].itertuples(index=False):
         if len(history := training.get(code, ())) >= 24:
             same_month = history[history.month == month]
-            expected.append((code, year, month, level, float((history if same_month.empty else same_month).level.mean())))
+            baseline = (history if same_month.empty else same_month).level.mean()
+            expected.append((code, year, month, level, float(baseline)))
 
     forecasts = groundwater_level_forecast(spark, folder, target)
     assert_rows(forecasts.drop("forecast"), expected)
@@ -95,7 +96,8 @@ def test_the_toxin_model_ranks_held_out_samples_as_well_as_the_best_single_count
     detected = (numbers[list(TOXINS)] > 0).any(axis=1)
 
     predictions = toxin_presence_model(spark, folder, target)
-    assert_rows(predictions.drop("probability"), zip(held_out.site_code, held_out.plv_date, held_out.plv_code, detected))
+    expected = zip(held_out.site_code, held_out.plv_date, held_out.plv_code, detected)
+    assert_rows(predictions.drop("probability"), expected)
     found = predictions.toPandas()
     assert found.probability.between(0, 1).all()
     achieved = area_under_roc(found.detected, found.probability)

@@ -35,9 +35,9 @@ def test_only_decimals_with_a_point_are_numbers(check):
 
 
 def test_grouped_thousands_and_decimal_commas_are_opt_in(check):
-    cases = {"12 000": 12000.0, "1 234,5": 1234.5, "6 789 166": 6789166.0, "1,2,3": None}
+    cases = {"12 000": 12000.0, "1\u00a0234,5": 1234.5, "6\u202f789\u202f166": 6789166.0, "1,2,3": None}
     check(numbers.parse_number("v", grouped=True, decimal_comma=True), "v string", cases)
-    check(numbers.parse_integer("v"), "v string", {"120 000": 120000, "1.5": None, "<100": None, None: None})
+    check(numbers.parse_integer("v"), "v string", {"120\u00a0000": 120000, "1.5": None, "<100": None, None: None})
 
 
 def test_plain_decimals_have_no_exponent_or_trailing_zeros(check):

@@ -50,7 +50,7 @@ def reruns(request, spark, tiny, tmp_path_factory):
         # Without its last manifest, the target is as a stop just before that publication leaves it.
         max(target.glob("_manifests/*.json")).unlink()
         results += [rows_of(job(spark, tiny, str(target))) for _ in range(2)]
-        return results, set(Store(spark, str(target)).entries)
+        return results, set(Store(spark, str(target)).names())
 
     selected = [item.callspec.params["name"] for item in request.session.items if "reruns" in item.fixturenames]
     pool = ThreadPoolExecutor(4)

@@ -78,8 +78,8 @@ def test_sharded_requests_fetch_every_page_and_retry_a_busy_server(frame):
         return 206, json.dumps({"count": len(records), "data": records[(page - 1) * size : page * size]})
 
     stations = ["a/1", "b/2", "c/3"]
-    period = {"date_debut_mesure": "2022-01-01"}
-    requests = landing.sharded_requests(frame("code_bss string", stations), landing.LEVEL_ENDPOINT, "code_bss", 2, period)
+    keys, period = frame("code_bss string", stations), {"date_debut_mesure": "2022-01-01"}
+    requests = landing.sharded_requests(keys, landing.LEVEL_ENDPOINT, "code_bss", 2, period)
     pages = fetch.PagedApi("https://water.invalid", 4, first_pause_seconds=0, transport=serve).fetch(requests)
 
     assert_rows(pages.select("request_id", "page", "status"), [(1, 1, 206), (1, 2, 503), (1, 2, 206), (2, 1, 206)])
@@ -124,7 +124,7 @@ def test_delivered_files_are_found_by_family_sender_and_period(spark, tmp_path):
 
 
 def test_plain_csv_keeps_leading_zeros(spark, tmp_path):
-    (tmp_path / "types.csv").write_text('﻿station;type\n04178000; "B4" \n04178001;\n', encoding="utf-8")
+    (tmp_path / "types.csv").write_text('\ufeffstation;type\n04178000; "B4" \n04178001;\n', encoding="utf-8")
     table = delimited.read_delimited(spark, str(tmp_path), "station string, type string", quote=False, trim=True)
     assert_rows(table, [("04178000", '"B4"'), ("04178001", None)])
 
@@ -132,7 +132,7 @@ def test_plain_csv_keeps_leading_zeros(spark, tmp_path):
 def test_records_follow_the_header_of_their_own_file(frame):
     long_comment = 'a ""quoted"" word; ' * 5000
     files = {
-        "bom": '﻿banner\r\n"A";"B"\r\n01;"x;""y"""\r\n\r\nNA;"NA"\r\n'.encode(),
+        "bom": '\ufeffbanner\r\n"A";"B"\r\n01;"x;""y"""\r\n\r\nNA;"NA"\r\n'.encode(),
         "moved": f'banner\n\nC;B;A\n;"{long_comment}";2\nshort'.encode(),
         "latin": b"banner\nA\n\xe9\n",
         "header only": b"banner\nA;B\n",
@@ -146,7 +146,7 @@ def test_records_follow_the_header_of_their_own_file(frame):
             ("bom", 1, None, None),
             ("moved", 0, "2", long_comment.replace('""', '"')),
             ("moved", 1, None, None),
-            ("latin", 0, "�", None),
+            ("latin", 0, "\ufffd", None),
         ],
     )
 

@@ -33,6 +33,13 @@ MEASURES = (
     "Cylindrospermopsine (µg/L)",
     "Saxitoxine (µg/L)",
 )
+ALERT_LIMITS = {
+    "toxinogenes_mm3_l": 1,
+    "microcystines": 0.3,
+    "anatoxine_a": 0,
+    "cylindrospermopsine": 42,
+    "saxitoxine": 30,
+}
 
 
 def open_workbook(content: bytes) -> dict[str, dict] | None:
@@ -119,8 +126,9 @@ def delivered(request) -> Delivered:
 
 
 def test_cells(spark, delivered, target):
+    kinds = (str, float, date)
     expected = [
-        (file["file_path"], sheet_no, *address, name, *(value if type(value) is t else None for t in (str, float, date)))
+        (file["file_path"], sheet_no, *address, name, *(value if type(value) is kind else None for kind in kinds))
         for file in delivered.files
         for sheet_no, (name, cells) in enumerate((file["tabs"] or {}).items(), start=1)
         for address, value in cells.items()
@@ -190,10 +198,9 @@ def test_exceedance_days(spark, delivered, target):
 
 
 def test_alert_days_covered_by_bans(spark, delivered):
-    limits = {"toxinogenes_mm3_l": 1, "microcystines": 0.3, "anatoxine_a": 0, "cylindrospermopsine": 42, "saxitoxine": 30}
     alerts, bans = defaultdict(set), defaultdict(list)
     for sample in delivered.table("bathing_samples"):
-        alert = any((number(sample[name]) or 0) > limit for name, limit in limits.items())
+        alert = any((number(sample[name]) or 0) > limit for name, limit in ALERT_LIMITS.items())
         if alert and sample["site_code"] and sample["plv_date"]:
             alerts[sample["site_code"], sample["plv_date"].year].add(sample["plv_date"])
     for _, row, start, end in delivered.bans():
