@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aquifold.functions.arguments import quoted, sql_text
 from aquifold.workspace import checkpoint, keep_measured, task_count
 
-PARTNERS_PER_LANE = 256
+PAIRS_PER_LANE = 100_000
 
 
 def lookup(df: DataFrame, dimension: DataFrame, on: Mapping[str, str], *columns: str, how: str = "left") -> DataFrame:
@@ -73,20 +73,19 @@ def join_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) ->
 
 
 def join_many(
-    df: DataFrame,
-    partners: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    partners_per_lane: int = PARTNERS_PER_LANE,
+    df: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner", pairs_per_lane: int = PAIRS_PER_LANE
 ) -> DataFrame:
     """Inner or left many-to-many join, null equal to null, that shares out the output of crowded keys.
 
-    Adaptive execution looks at input sizes, and misses a key whose output is large. Here a key with many
-    partners is given several lanes: each of our rows takes one, and the partners are copied to all.
+    Adaptive execution looks at input sizes, and misses a key whose output is large. Here the output of each
+    key is counted first, so both sides should be stored. A key with many pairs is given several lanes: each
+    of our rows takes one, and the partners are copied to all.
     """
     tasks = task_count(df.sparkSession)
-    lanes = F.expr(f"cast(least(ceil(count(*) / {partners_per_lane}), {tasks}) AS int) AS _lanes")
-    crowded, crowded_keys = keep_measured(checkpoint, partners.groupBy(*on).agg(lanes).where("_lanes > 1"))
+    sides = df.selectExpr(*on, "1 AS _ours").unionByName(partners.selectExpr(*on, "0 AS _ours"))
+    pairs = "double(sum(_ours)) * greatest(sum(1 - _ours), 1)"
+    lanes = F.expr(f"int(least(ceil({pairs} / {pairs_per_lane}), {tasks})) AS _lanes")
+    crowded, crowded_keys = keep_measured(checkpoint, sides.groupBy(*on).agg(lanes).where("_lanes > 1"))
     if not crowded_keys:
         return join_null_safe(df, partners, on, how)
 
@@ -94,7 +93,7 @@ def join_many(
         laid = join_null_safe(side, crowded, on, "left").fillna(1, ["_lanes"])
         return laid.withColumn("_lane", lane).drop("_lanes")
 
-    ours = in_lanes(df, F.pmod(F.hash(*df.columns), F.col("_lanes")))
+    ours = in_lanes(df, F.pmod(F.hash(*map(quoted, df.columns)), F.col("_lanes")))
     theirs = in_lanes(partners, F.expr("explode(sequence(0, _lanes - 1))"))
     lane_key = F.struct(*on, "_lane")
     ours = ours.withColumn("_lane", lane_key).repartition(tasks, "_lane")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquifold.operators.joins import join_null_safe
-from aquifold.workspace import BROADCAST_LIMIT, checkpoint, keep_measured, materialize
+from aquifold.workspace import BROADCAST_LIMIT, checkpoint, keep_measured, materialize, task_count
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000
 
 
 def split_by_group_size(df: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
@@ -30,16 +30,20 @@ def running_total(
 ) -> DataFrame:
     """Add ``running_total``, the sum of ``weight`` up to each row of its group, and ``group_total``.
 
-    ``order`` must be unique within a group. Groups of up to ``rows_per_task`` rows use a plain window;
-    larger ones are cut into ranges that are summed side by side. ``df`` is computed only once.
+    ``order`` must be unique within a group, and without ``keys`` the table is one group. Groups counted at up
+    to ``rows_per_task`` rows use a plain window; larger ones are cut into ranges that are summed side by side.
+    ``df`` is computed only once.
     """
-    df, rows = keep_measured(materialize, df)
-    ranges = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+    columns = [*df.columns, "running_total", "group_total"]
     if not keys:
-        return _totals_by_range(df, keys, order, weight, ranges)
+        df, keys = df.withColumn("_whole_table", F.lit(True)), ["_whole_table"]
+    df, rows = keep_measured(materialize, df)
     small, large = split_by_group_size(df, keys, rows_per_task) if rows > rows_per_task else (df, None)
-    totals = _totals_by_window(small, keys, order, weight)
-    return totals if large is None else totals.unionByName(_totals_by_range(large, keys, order, weight, ranges))
+    totals = _totals_by_window(small, keys, order, weight).select(*columns)
+    if large is None:
+        return totals
+    ranges = min(task_count(df.sparkSession), math.ceil(rows / rows_per_task))
+    return totals.unionByName(_totals_by_range(large, keys, order, weight, ranges).select(*columns))
 
 
 def _totals_by_window(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
@@ -55,22 +59,12 @@ def _totals_by_range(df: DataFrame, keys: Sequence[str], order: str, weight: str
     # Range bounds come from a sample, so the ranges are written down before two steps rely on them.
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     in_range = [*keys, "_range"]
-    offsets = (
-        ranged.groupBy(*in_range)
-        .agg(F.sum(weight).alias("_weight"))
-        .groupBy(*keys)
-        .agg(F.expr("collect_list(struct(_range, _weight)) AS _ranges"))
-        .selectExpr("*", "explode(_ranges._range) AS _range")
-        .selectExpr(
-            *in_range,
-            "aggregate(_ranges, 0L, (total, r) -> total + IF(r._range < _range, r._weight, 0)) AS _before",
-            "aggregate(_ranges, 0L, (total, r) -> total + r._weight) AS group_total",
-        )
-    )
-    local = _totals_by_window(ranged, in_range, order, weight).drop("group_total")
-    return join_null_safe(local, offsets, in_range).select(
-        *df.columns, F.expr("running_total + _before AS running_total"), "group_total"
+    range_weights = ranged.groupBy(*in_range).agg(F.sum(weight).alias("_weight"))
+    offsets = _totals_by_window(range_weights, keys, "_range", "_weight").selectExpr(
+        *in_range, "running_total - _weight AS _before", "group_total"
     )
+    local = _totals_by_window(ranged.repartitionById(ranges, "_range"), in_range, order, weight).drop("group_total")
+    return join_null_safe(local, offsets, in_range).withColumn("running_total", F.expr("running_total + _before"))
 
 
 def number_rows(df: DataFrame, order: str, name: str) -> DataFrame:

@@ -25,7 +25,7 @@ from aquifold.workspace import broadcast_if_small
 class Grid:
     """Cell size in the unit of the plane, and the most edges that the grid may hold to be broadcast."""
 
-    cell_size: float = 5_000.0
+    cell_size: float = 2_500.0
     broadcast_edges: int = 1_000_000
 
 

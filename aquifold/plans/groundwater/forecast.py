@@ -1,19 +1,18 @@
-"""Monthly level forecasts from each station's own seasonal cycle, drift and memory.
+"""Monthly level forecasts from each station's own seasonal cycle and drift.
 
-The model of a station is ``level = calendar-month effect + drift * time + anomaly``, in which an anomaly fades
-by a constant factor each month. All three are closed-form least-squares estimates, computed with windows over
-the station's months; every station is thus fitted at once, and no partition is longer than the calendar.
+The model of a station is ``level = calendar-month effect + drift * time``. The drift is the median change of a
+month from one year to the next, and an effect is the median of its month's levels once the drift is taken out.
+Medians keep a few misfiled readings from tilting the model. Both are windows over the station's months, so all
+stations are fitted at once and no partition is longer than the calendar.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MAX_PERSISTENCE = 0.98
-
 
 def forecast_levels(readings: DataFrame, held_out_from: date, min_training_months: int = 24) -> DataFrame:
     """For each held-out month: the ``actual`` level, the calendar-month ``baseline`` and the ``forecast``."""
@@ -23,25 +22,24 @@ def forecast_levels(readings: DataFrame, held_out_from: date, min_training_month
         .groupBy("code_bss", F.year("day").alias("year"), F.month("day").alias("month"))
         .agg(F.avg("level").alias("actual"))
         .selectExpr("*", f"year * 12 + month - {first_held_out} AS time")
-        .selectExpr("*", "IF(time < 0, actual, NULL) AS known", "IF(time < 0, time, NULL) AS known_time")
+        .selectExpr("*", "IF(time < 0, actual, NULL) AS known")
         .repartition("code_bss")
     )
-    station, same_month = "OVER (PARTITION BY code_bss)", "OVER (PARTITION BY code_bss, month)"
-    in_order = "OVER (PARTITION BY code_bss ORDER BY time)"
-    seasonal = monthly.selectExpr(
-        "*",
-        f"count(known) {station} AS training_months",
-        f"coalesce(avg(known) {same_month}, avg(known) {station}) AS baseline",
-        f"time - coalesce(avg(known_time) {same_month}, avg(known_time) {station}) AS elapsed",
-    ).where(f"training_months >= {min_training_months}")
-    drifting = seasonal.selectExpr(
-        "*", f"baseline + elapsed * coalesce(regr_slope(known - baseline, elapsed) {station}, 0) AS expected"
-    ).selectExpr("*", "known - expected AS anomaly")
-    lagged = drifting.selectExpr("*", f"IF(lag(time) {in_order} = time - 1, lag(anomaly) {in_order}, NULL) AS previous")
-    persistence = f"least(greatest(regr_slope(anomaly, previous) {station}, 0), {_MAX_PERSISTENCE}D)"
-    memory = f"max_by(anomaly, known_time) {station} * pow({persistence}, time - max(known_time) {station})"
+    station, same_month = Window.partitionBy("code_bss"), Window.partitionBy("code_bss", "month")
+
+    def typical(statistic: Column) -> Column:
+        """Over the calendar month or, if it was never measured, over all months."""
+        return F.coalesce(statistic.over(same_month), statistic.over(station))
+
+    def change(name: str) -> Column:
+        return F.col(name) - F.lag(name).over(same_month.orderBy("time"))
+
     return (
-        lagged.selectExpr("*", f"expected + {memory} AS forecast")
+        monthly.withColumns({"slope": change("known") / change("time"), "trained_on": F.count("known").over(station)})
+        .where(F.col("trained_on") >= min_training_months)
+        .withColumn("drifted", F.col("time") * F.zeroifnull(F.median("slope").over(station)))
+        .withColumn("baseline", typical(F.avg("known")))
+        .withColumn("forecast", F.col("drifted") + typical(F.median(F.col("known") - F.col("drifted"))))
         .where("time >= 0")
         .select("code_bss", "year", "month", "actual", "baseline", "forecast")
     )

@@ -44,14 +44,13 @@ class CsvFormat:
     quote: bool = True
     encoding: str = "UTF-8"
 
-    def header(self, df: DataFrame) -> str:
-        return self.sep.join('"' + name.replace('"', '""') + '"' if self.quote else name for name in df.columns)
-
-    def line(self, df: DataFrame) -> Column:
-        line = F.array_join(F.array(*map(self._field, df.schema)), self.sep, self.null_text)
+    def line(self, schema: StructType) -> Column:
+        """The text of a row, in a column whose name is the header line."""
+        line = F.array_join(F.array(*map(self._field, schema)), self.sep, self.null_text)
         for control in ("\r", "\n", _FIELD_MARK):
             line = F.replace(line, F.lit(control), F.lit(" "))
-        return line
+        names = ('"' + name.replace('"', '""') + '"' if self.quote else name for name in schema.names)
+        return line.alias(self.sep.join(names))
 
     def _field(self, column: StructField) -> Column:
         name = quoted(column.name)
@@ -70,13 +69,16 @@ DECIMAL_COMMA = CsvFormat(decimal_mark=",")
 TAB_SEPARATED = CsvFormat(sep="\t", quote=False)
 
 
-def export_csv(df: DataFrame, store: Store, name: str, layout: CsvFormat = QUOTED) -> None:
-    """Write ``df`` as files that each have a header, and publish them in place of the earlier export."""
-    lines = df.select(layout.line(df).alias(layout.header(df)))
+def _publish_lines(lines: DataFrame, store: Store, name: str, encoding: str) -> None:
     with store.transaction():
         draft = store.draft(name)
-        lines.write.options(**_WHOLE_LINES, encoding=layout.encoding).csv(draft.path)
-        store.record(name, folders=[draft.name], encoding=layout.encoding)
+        lines.write.options(**_WHOLE_LINES, encoding=encoding).csv(draft.path)
+        store.record(name, folders=[draft.name], encoding=encoding)
+
+
+def export_csv(df: DataFrame, store: Store, name: str, layout: CsvFormat = QUOTED) -> None:
+    """Write ``df`` as files that each have a header, and publish them in place of the earlier export."""
+    _publish_lines(df.select(layout.line(df.schema)), store, name, layout.encoding)
 
 
 def export_by_series(
@@ -86,9 +88,9 @@ def export_by_series(
 
     Each export filters ``df``, which should therefore be stored or checkpointed.
     """
-    store.publish(
-        *(partial(export_csv, df.where(F.col(column) == value), store, name, layout) for value, name in names.items())
-    )
+    line = layout.line(df.schema)
+    exports = {name: df.where(F.col(column) == value).select(line) for value, name in names.items()}
+    store.publish(*(partial(_publish_lines, lines, store, name, layout.encoding) for name, lines in exports.items()))
 
 
 def exported_lines(store: Store, name: str) -> DataFrame:

@@ -81,7 +81,10 @@ def not_yet_loaded(df: DataFrame, target: Target, keys: Sequence[str]) -> DataFr
 def _rewrite_matching(
     table: StoredTable, rows: DataFrame, keys: Sequence[str], rewrite: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Replace the partitions in which keys of ``rows`` lie by ``rewrite`` of their content."""
+    """Replace the partitions in which keys of ``rows`` lie by ``rewrite`` of their content.
+
+    Only the values of those partitions are fetched, such as a few years.
+    """
     stored, column = table.read(), table.partition_by
     if column is None:
         table.replace(rewrite(stored))

@@ -7,14 +7,18 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from aquifold.filesystem import FileSystem
+
 BROADCAST_LIMIT = 1_000_000
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session falls back to a temporary one."""
@@ -77,9 +81,12 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that are costly to decode over all cores when they come from fewer files than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if len(df.inputFiles()) < cores else df
+    """Deal rows that are costly to decode over all cores, if their files are too few and small to do so."""
+    spark, paths = df.sparkSession, [unquote(path) for path in df.inputFiles()]
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores or sum(FileSystem(spark, path).size(path) for path in paths) >= cores * _ROW_GROUP_BYTES:
+        return df
+    return df.repartition(cores, *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -79,12 +79,13 @@ def test_the_forecast_beats_the_calendar_month_mean_on_held_out_months(spark, fo
     assert errors.forecast_error < errors.baseline_error
 
 
-def test_a_cycle_with_a_drift_is_continued_whatever_the_held_out_levels(frame):
+def test_a_cycle_with_a_drift_is_continued_despite_misfiled_readings_and_whatever_is_held_out(frame):
     def level(year: int, month: int) -> float:
         return 50 + 0.1 * (12 * (year - 2018) + month) + 3 * math.sin(month)
 
     months = [(year, month) for year in range(2018, 2022) for month in range(1, 13)]
     rows = [("a", date(*month, 15), level(*month) if month[0] < 2021 else -1.0) for month in months]
+    rows += [("a", date(2020, 12, 1), 400.0), ("a", date(2019, 5, 1), 2.0)]
     forecasts = forecast_levels(frame("code_bss string, day date, level double", rows), date(2021, 1, 1))
     assert_rows(forecasts.select("month", "forecast"), [(month, level(2021, month)) for month in range(1, 13)])
 

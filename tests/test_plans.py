@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,9 +76,16 @@ def test_hot_keys_are_split_when_nothing_can_be_broadcast(spark, plan_of):
         assert "skew=true" in plan_of(joined)
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+def session_stub(master: str, named: str | None) -> Mock:
+    session = Mock()
+    session.conf.get.return_value = named
+    session.sparkContext.configure_mock(master=master, getCheckpointDir=lambda: None)
+    return session
+
+
+def test_only_a_local_session_may_fall_back_to_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert shared_folder(session_stub("yarn", "hdfs:///scratch/")) == "hdfs:///scratch"
+    assert shared_folder(session_stub("local[2]", None)).startswith(str(tmp_path))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(spark)
+        shared_folder(session_stub("yarn", None))

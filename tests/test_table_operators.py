@@ -85,7 +85,7 @@ def test_childless_parents_stay_and_orphans_go(frame):
 def test_a_crowded_key_is_shared_between_tasks_without_changing_the_result(frame, how):
     ours = frame("k string, a int", [("hot", n // 2) for n in range(200)] + [("cold", 1), ("alone", 2), (None, 3)])
     theirs = frame("k string, b int", [("hot", n) for n in range(40)] + [("cold", 1), (None, 2)])
-    joined = joins.join_many(ours, theirs, ["k"], how, partners_per_lane=4)
+    joined = joins.join_many(ours, theirs, ["k"], how, pairs_per_lane=800)
     assert_rows(joined, joins.join_null_safe(ours, theirs, ["k"], how))
     busiest = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count"))
     assert busiest.first()[0] < 0.6 * 200 * 40
