@@ -15,7 +15,7 @@ from aquifold.operators.joins import join_null_safe
 from aquifold.operators.ranking import ROWS_PER_TASK, running_total, split_by_group_size
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-ROWS_PER_ARRAY = 50_000
+ROWS_PER_ARRAY = 10_000
 
 
 def rank_values(df: DataFrame, keys: Sequence[str], value: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

@@ -81,9 +81,9 @@ def latest_versions(readings: DataFrame) -> DataFrame:
 
 
 def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Stored readings overridden and extended by ``corrections``; ``action`` tells what befell each."""
+    """Stored readings overridden and extended by ``corrections``; ``action`` tells what last befell each."""
     key, values = [*READING_KEY, "year"], "struct(level, depth, received_at)"
-    old, new = stored.selectExpr(*key, f"{values} AS old"), corrections.selectExpr(*key, f"{values} AS new")
-    both = old.join(new, key, "full")
-    action = "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' ELSE 'updated' END AS action"
-    return both.selectExpr(*key, "coalesce(new, old) AS winner", action).select(*key, "winner.*", "action")
+    old, new = stored.selectExpr(*key, f"{values} AS old", "action"), corrections.selectExpr(*key, f"{values} AS new")
+    action = "CASE WHEN new IS NULL THEN action WHEN old IS NULL THEN 'inserted' ELSE 'updated' END AS action"
+    merged = old.join(new, key, "full").selectExpr(*key, "coalesce(new, old) AS winner", action)
+    return merged.select(*key, "winner.*", "action")

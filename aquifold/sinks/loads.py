@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aquifold.operators.columns import with_provenance, without_provenance
 from aquifold.operators.joins import keep_members, lookup, unknown_keys
 from aquifold.sinks.store import Store, StoredTable
-from aquifold.workspace import checkpoint
+from aquifold.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +124,7 @@ def merge_by_key(
     if not table.exists():
         table.replace(rows)
         return
-    rows = checkpoint(rows)
+    rows = materialize(rows)
 
     def merged(stored: DataFrame) -> DataFrame:
         return combine(stored, rows) if combine else unknown_keys(stored, rows, keys).unionByName(rows)

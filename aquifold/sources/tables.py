@@ -70,11 +70,9 @@ class RawTables:
         reader = self._spark.read.schema(schema) if schema else self._spark.read
         return reader.parquet(self._path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its arriving files."""
-        reader = self._spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self._spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         path = self._path(name)
         # A stream accepts a single file only through a pattern.
         is_folder = FileSystem(self._spark, path).is_folder(path)

@@ -22,6 +22,9 @@ from aquifold.sources.tables import RawTables
 from aquifold.streaming import levels
 from aquifold.streaming.runner import run_stream
 
+# A backlog is worked off in batches, so that a stop loses at most one of them.
+FILES_PER_BATCH = 1000
+
 ALERTS_TABLE = "bathing_alert_states"
 INDEX_TABLE = "current_index_results"
 
@@ -29,7 +32,7 @@ _RESULT_KEY = ("operation_code", "parameter_code")
 _RESULT = (*_RESULT_KEY, "site_code", "sample_date", "result", "file_path")
 
 
-def _readings(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+def _readings(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
     return conform_readings(RawTables(spark, source).stream("level_readings", files_per_batch))
 
 
@@ -39,7 +42,7 @@ def stream_level_load(
     target: str | None = None,
     *,
     max_delay_days: int = 90,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Store each groundwater reading once, late ones too; those over ``max_delay_days`` late are set aside."""
     apply_batch = partial(levels.store_first_arrivals, max_delay_days=max_delay_days)
@@ -48,7 +51,7 @@ def stream_level_load(
 
 
 def stream_monthly_levels(
-    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the monthly statistics of each groundwater station current, however late readings arrive."""
     readings = _readings(spark, source, files_per_batch)
@@ -63,7 +66,7 @@ def stream_station_activity(
     target: str | None = None,
     *,
     max_gap_days: int = 31,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each groundwater station's spells of activity current, so that outages show."""
     apply_batch = partial(levels.update_spells, max_gap_days=max_gap_days)
@@ -72,7 +75,7 @@ def stream_station_activity(
 
 
 def stream_cyano_alert_state(
-    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each bathing site's current health alert level up to date.
 
@@ -99,7 +102,7 @@ def stream_cyano_alert_state(
 
 
 def stream_invertebrate_files(
-    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Ingest invertebrate index files as they arrive; a later file overrides the results of an operation."""
 
