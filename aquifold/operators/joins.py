@@ -1,7 +1,7 @@
 """Joins between facts, dimensions and thresholds.
 
-Nothing here forces a broadcast: Spark broadcasts a side that is under its size threshold and shuffles it
-otherwise. The shuffled forms are written so that adaptive execution can split a hot key.
+A side is broadcast only when its size allows, and is shuffled otherwise. The shuffled forms are written so that
+adaptive execution can split a hot key.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.functions.arguments import quoted, sql_text
-from aquifold.workspace import checkpoint, keep_measured, task_count
+from aquifold.workspace import broadcast_dimension, checkpoint, keep_measured, task_count
 
 PAIRS_PER_LANE = 100_000
 
@@ -111,8 +111,8 @@ def join_previous_period(df: DataFrame, history: DataFrame, keys: Sequence[str],
 
 
 def code_list(codes: DataFrame, name: str) -> DataFrame:
-    """One of the small dimensions that the code table holds side by side."""
-    return codes.where(f"liste = {sql_text(name)}")
+    """One of the small dimensions that the code table holds side by side, ready to be joined."""
+    return broadcast_dimension(codes).where(f"liste = {sql_text(name)}")
 
 
 def resolve_keys(df: DataFrame, codes: DataFrame, dimensions: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -42,7 +42,8 @@ def running_total(
     totals = _totals_by_window(small, keys, order, weight).select(*columns)
     if large is None:
         return totals
-    ranges = min(task_count(df.sparkSession), math.ceil(rows / rows_per_task))
+    spark = df.sparkSession
+    ranges = min(task_count(spark), max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task)))
     return totals.unionByName(_totals_by_range(large, keys, order, weight, ranges).select(*columns))
 
 

@@ -18,6 +18,7 @@ from aquifold.operators.reshape import to_long_multi, to_long_split
 from aquifold.operators.sets import union_all
 from aquifold.operators.timeseries import running_mean
 from aquifold.plans.sites.register import ALGAE
+from aquifold.workspace import broadcast_dimension
 
 # Values of feuille.
 SITE_LIST, REINFORCED, SANDY, MUDFLATS = "liste_sites", "suivis_renf", "sableux", "vasieres"
@@ -44,7 +45,7 @@ def algae_sites(sites: DataFrame) -> DataFrame:
 
 def _with_site_id(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Sheets name sites by label, which several sites may share."""
-    return lookup(df, algae_sites(sites), {"site_name": "libelle"}, "site_id")
+    return lookup(df, algae_sites(broadcast_dimension(sites)), {"site_name": "libelle"}, "site_id")
 
 
 def _monthly_areas(sheets: DataFrame) -> DataFrame:
@@ -92,25 +93,30 @@ def _summed_seasons(sheets: DataFrame) -> DataFrame:
     )
 
 
-def annual_facts(sheets: DataFrame, sites: DataFrame) -> DataFrame:
-    """Totals of sandy sites, maxima of mudflats, and seasons summed from the monthly figures.
-
-    The warehouse keys a year to its 31 January.
-    """
+def annual_areas(sheets: DataFrame) -> DataFrame:
+    """Totals of sandy sites, maxima of mudflats, and seasons summed from the monthly figures."""
     delivered = union_all(_sandy_totals(sheets), _mudflat_maxima(sheets)).withColumn("season", _campaign_season())
-    facts = _with_site_id(union_all(delivered, _summed_seasons(sheets)), sites)
+    return union_all(delivered, _summed_seasons(sheets))
+
+
+def annual_facts(sheets: DataFrame, sites: DataFrame) -> DataFrame:
+    """The :func:`annual_areas`, keyed to their site and, as the warehouse does for a year, to 31 January."""
     year_key = date_key(F.expr("make_date(year, 1, 31)"))
+    facts = _with_site_id(annual_areas(sheets), sites)
     return facts.select(*SITE, "year", year_key.alias("date_id"), "season", "surveys", *MEASURES)
 
 
-def interannual_means(annual: DataFrame) -> DataFrame:
-    """Per site and season, the means of the annual facts from the first year up to each year."""
-    series = [*SITE, "season"]
-    means = running_mean(annual, series, "year", MEASURES, F.max("surveys").alias("surveys"))
+def interannual_means(annual: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site and season, the means of the annual areas from the first year up to each year."""
+    series = ["site_name", "season"]
     all_years = Window.partitionBy(*series)
-    period = build_label("{first}-{year}", first=F.min("year").over(all_years))
-    most_surveys = F.max("surveys").over(all_years)
-    return means.select(*series, "year", period.alias("period"), most_surveys.alias("surveys"), *MEASURES)
+    means = running_mean(annual, series, "year", MEASURES, F.max("surveys").alias("surveys")).withColumns(
+        {
+            "period": build_label("{first}-{year}", first=F.min("year").over(all_years)),
+            "surveys": F.max("surveys").over(all_years),
+        }
+    )
+    return _with_site_id(means, sites).select(*SITE, "season", "year", "period", "surveys", *MEASURES)
 
 
 def delivered_mudflat_means(sheets: DataFrame, sites: DataFrame) -> DataFrame:

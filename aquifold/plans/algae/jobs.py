@@ -37,7 +37,7 @@ def algae_dashboard_publish(
             lambda: reload_table(areas.monthly_facts(sheets, sites), store.table("algae_monthly"), SOURCE),
             lambda: reload_table(areas.annual_facts(sheets, sites), store.table("algae_annual"), SOURCE),
         )
-        interannual = areas.interannual_means(annual)
+        interannual = areas.interannual_means(annual, sites)
         stacked = publication.long_series(monthly, annual, interannual)
         series, _ = store.publish(
             lambda: reload_table(stacked, store.table("algae_series"), SOURCE),
@@ -63,7 +63,7 @@ def algae_annual_load(spark: SparkSession, source: str, target: str | None = Non
 def algae_interannual_means(spark: SparkSession, source: str) -> DataFrame:
     """Give the running multi-year means of total, maximum and mean area per site and season."""
     raw = RawTables(spark, source)
-    return areas.interannual_means(areas.annual_facts(raw["algae_sheets"], raw["monitoring_sites"]))
+    return areas.interannual_means(areas.annual_areas(raw["algae_sheets"]), raw["monitoring_sites"])
 
 
 def algae_map_export(

@@ -11,6 +11,7 @@ from aquifold.operators.reshape import to_long
 from aquifold.operators.sets import union_all, union_distinct
 from aquifold.plans.algae.areas import CAMPAIGN_SEASONS, SITE, algae_sites
 from aquifold.plans.sites.register import expand_territories, site_columns
+from aquifold.workspace import broadcast_dimension
 
 # How series names call each measure, and which one the map shows for each type of site.
 KINDS = {"total_ha": "cumulée", "max_ha": "maximale", "mean_ha": "moyenne"}
@@ -40,7 +41,7 @@ def dashboard(series: DataFrame, sites: DataFrame) -> DataFrame:
     sites = algae_sites(sites)
     silent = unknown_keys(sites.selectExpr("libelle AS site_name", "site_id"), series, ["site_id"])
     attributes = ("site_code", "site_type", "in_plan", "longitude", "latitude")
-    places = sites.selectExpr("site_id", "territoires", *site_columns(*attributes))
+    places = broadcast_dimension(sites).selectExpr("site_id", "territoires", *site_columns(*attributes))
     described = union_all(series, silent).join(places, "site_id", "left")
     return expand_territories(described.select(*SITE, *attributes, *_SERIES, "territoires"))
 

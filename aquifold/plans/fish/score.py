@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aquifold.functions.measurements import bin_label
 from aquifold.functions.numbers import plain_decimal
 from aquifold.functions.text import recode
-from aquifold.operators.joins import classify_by_band, code_list, join_previous_period
+from aquifold.operators.joins import classify_by_band, join_previous_period
 from aquifold.operators.periods import every_nth_period
 from aquifold.operators.reshape import to_long
 from aquifold.plans.sites.register import TERRITORY, expand_territories, with_site
@@ -25,8 +25,7 @@ _SCORE_SERIES, _METRIC_PREFIX = "Note IPR", "valeur_"
 def classify_scores(operations: DataFrame, codes: DataFrame) -> DataFrame:
     """The scored operations with their ``score_class``, on the scale that applies at any altitude."""
     scale = (
-        code_list(codes, "indice_poisson")
-        .where("code = 'ipr'")
+        codes.where("liste = 'indice_poisson' AND code = 'ipr'")
         .selectExpr("inline(classes)")
         .where("altitude_max IS NULL")
         .select(

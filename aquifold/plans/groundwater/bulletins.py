@@ -11,6 +11,7 @@ from aquifold.operators.joins import resolve_keys
 from aquifold.operators.reshape import to_long
 from aquifold.plans.sites.register import GROUNDWATER
 from aquifold.sources.workbooks import SheetLayout
+from aquifold.workspace import broadcast_dimension
 
 CUMULATIVE, MONTHLY = "bulletin_cumule", "bulletin_mensuel"
 RATINGS = SheetLayout(
@@ -39,9 +40,8 @@ def bulletin_series(rows: DataFrame, sites: DataFrame, codes: DataFrame) -> Data
             "date_id": month_end_key(F.when(monthly, F.col("period_start")).otherwise(F.col("period"))),
         }
     )
-    stations = sites.where(f"typesite = {GROUNDWATER}").select(
-        clean_code("code", length=_BOREHOLE_CODE_LENGTH).alias("site_code"), "site_id"
-    )
+    groundwater_sites = broadcast_dimension(sites).where(f"typesite = {GROUNDWATER}")
+    stations = groundwater_sites.select(clean_code("code", length=_BOREHOLE_CODE_LENGTH).alias("site_code"), "site_id")
     ids = ["file_path", "site_code", "site_id", "date_id"]
     series = to_long(rated.join(stations, "site_code", "left"), ids, _SERIES, name="series_code")
     keyed = resolve_keys(series, codes, {"series_id": ("serie", "series_code")})

@@ -90,15 +90,16 @@ def nitrates_within(analyses: DataFrame, areas: DataFrame) -> DataFrame:
 
 def nitrate_facts(nitrates: DataFrame, sites: DataFrame, codes: DataFrame) -> DataFrame:
     """The distinct analyses that have a result, in the fact layout. Unknown codes give null ids."""
-    keyed = resolve_keys(
-        with_site(nitrates.where("result IS NOT NULL"), sites, "code_bss", "site_id"),
-        codes,
-        {"network_id": ("rdd", "network_code"), "remark_id": ("remarque", "remark_code")},
-    )
+    coded = {"network_id": ("rdd", "network_code"), "remark_id": ("remarque", "remark_code")}
     sample = {"date_id": date_key("sampled_at"), "sample_code": build_label("{code_bss}_{sampled_text}")}
-    facts = keyed.withColumns(sample | fixed_ids(codes, _FIXED_CODES))
-    columns = ("code_bss", "site_id", *sample, "network_id", *_FIXED_CODES, "result", "remark_id", "loq")
-    return facts.select(*columns).distinct()
+    columns = (*sample, "network_id", *_FIXED_CODES, "result", "remark_id", "loq")
+    facts = (
+        resolve_keys(nitrates.where("result IS NOT NULL"), codes, coded)
+        .withColumns(sample | fixed_ids(codes, _FIXED_CODES))
+        .select("code_bss", *columns)
+        .distinct()
+    )
+    return with_site(facts, sites, "code_bss", "site_id").select("code_bss", "site_id", *columns)
 
 
 def sampling_by_year(nitrates: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from aquifold.operators.ranking import number_rows
 from aquifold.operators.sets import union_all
 from aquifold.operators.spatial import within_region
 from aquifold.sinks.store import Store, StoredTable
+from aquifold.workspace import broadcast_dimension
 
 # Values of typesite.
 RIVER, BATHING, ALGAE, GROUNDWATER = 1, 2, 3, 4
@@ -40,7 +41,7 @@ def site_columns(*attributes: str) -> list[str]:
 
 def with_site(df: DataFrame, sites: DataFrame, code: str, *attributes: str, how: str = "left") -> DataFrame:
     """Add attributes of the site whose code is in the column ``code``; ``inner`` drops unregistered rows."""
-    return lookup(df, sites, {code: "code"}, *site_columns(*attributes), how=how)
+    return lookup(df, broadcast_dimension(sites), {code: "code"}, *site_columns(*attributes), how=how)
 
 
 def expand_territories(df: DataFrame, *, labels: bool = True, keep_unlinked: bool = True) -> DataFrame:
@@ -73,7 +74,7 @@ def new_sites(stations: DataFrame, epsg: int, site_type: int, areas: DataFrame,
     metres, degrees = (to_lambert93(*given), given) if epsg == WGS84 else (given, to_wgs84(*given))
     placed = stations.where("code IS NOT NULL").withColumns(dict(zip(("coord_x", "coord_y"), metres)))
     regional = first_per_key(within_region(placed, "coord_x", "coord_y", areas), ["code"], ["libelle", "x", "y"])
-    candidates = regional.join(sites, "code", "left_anti")
+    candidates = with_site(regional, sites, "code", how="left_anti")
     last_id = sites.selectExpr("coalesce(max(site_id), 0)").scalar()
     return number_rows(candidates, "code", "number").select(
         (F.col("number") + last_id).alias("site_id"),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from aquifold.filesystem import FileSystem
 
 BROADCAST_LIMIT = 1_000_000
+BROADCAST_FILE_BYTES = 16 * 2**20
 
 _ROW_GROUP_BYTES = 128 * 2**20
 
@@ -75,6 +77,20 @@ def broadcast_if_small(df: DataFrame, size: str = "count(*)", limit: int = BROAD
     return F.broadcast(kept) if (measured or 0) <= limit else kept.hint("merge")
 
 
+def broadcast_dimension(df: DataFrame, limit: int = BROADCAST_FILE_BYTES) -> DataFrame:
+    """Mark rows of a stored table for broadcast if all its files hold at most ``limit`` bytes.
+
+    A larger table, or one that is not made of files, is left to Spark and its shuffle joins.
+    """
+    paths = df.inputFiles()
+    return F.broadcast(df) if paths and _within_bytes(df.sparkSession, paths, limit) else df
+
+
+def _within_bytes(spark: SparkSession, paths: Sequence[str], limit: int) -> bool:
+    sizes = (FileSystem(spark, path).size(path) for path in map(unquote, paths))
+    return all(total <= limit for total in accumulate(sizes))
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step that outputs far more than it reads, and so must not be sized by its input."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -82,11 +98,9 @@ def task_count(spark: SparkSession) -> int:
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows that are costly to decode over all cores, if their files are too few and small to do so."""
-    spark, paths = df.sparkSession, [unquote(path) for path in df.inputFiles()]
-    cores = spark.sparkContext.defaultParallelism
-    if len(paths) >= cores or sum(FileSystem(spark, path).size(path) for path in paths) >= cores * _ROW_GROUP_BYTES:
-        return df
-    return df.repartition(cores, *keys)
+    paths, cores = df.inputFiles(), df.sparkSession.sparkContext.defaultParallelism
+    too_few = len(paths) < cores and _within_bytes(df.sparkSession, paths, cores * _ROW_GROUP_BYTES)
+    return df.repartition(cores, *keys) if too_few else df
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

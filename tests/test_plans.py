@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from aquifold.catalogue import jobs
 from aquifold.operators.joins import join_children, unknown_keys
 from aquifold.sinks.store import Store
-from aquifold.workspace import broadcast_if_small, shared_folder
+from aquifold.sources.tables import RawTables
+from aquifold.workspace import broadcast_dimension, broadcast_if_small, shared_folder
 
 
 @pytest.fixture
@@ -63,6 +64,15 @@ def test_a_derived_table_is_broadcast_only_within_its_limit(spark, plan_of):
     assert "Broadcast" not in plan_of(facts.join(broadcast_if_small(derived, limit=9), "id"))
 
 
+def test_a_stored_dimension_is_broadcast_only_within_its_limit(spark, small, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts, sites = session.range(1000).toDF("site_id"), RawTables(session, small)["monitoring_sites"]
+    assert "BroadcastHashJoin" in plan_of(facts.join(broadcast_dimension(sites), "site_id"))
+    assert "Broadcast" not in plan_of(facts.join(broadcast_dimension(sites, limit=1000), "site_id"))
+    assert "Broadcast" not in plan_of(sites.join(broadcast_dimension(facts), "site_id"))
+
+
 def test_hot_keys_are_split_when_nothing_can_be_broadcast(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -204,7 +204,7 @@ def test_an_algae_workbook_becomes_the_wide_table(frame):
     assert_rows(areas.monthly_facts(sheets, sites), [("Anse", 1, 2021, 5, 20210531, 1.5, 53, 782)])
     spans = areas.delivered_mudflat_means(sheets, sites)
     assert_rows(spans, [("Ria", 2, "mai septembre", 2021, "2008-2021", 3, None, 9.0, 5.5)])
-    assert spans.dtypes == areas.interannual_means(areas.annual_facts(sheets, sites)).dtypes
+    assert spans.dtypes == areas.interannual_means(areas.annual_areas(sheets), sites).dtypes
 
 
 def test_geojson_features_become_multipolygons_or_problems(spark, tmp_path):
