@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 
 def latest_month(df: DataFrame, time: str) -> DataFrame:
-    """The rows in the year and month of the table's latest time."""
-    return df.where(F.col(time) >= df.agg(F.date_trunc("month", F.max(time))).scalar())
+    """The rows in the year and month of the table's latest time, a timestamp or epoch milliseconds.
+
+    The column is compared as it is stored, so that the scan can skip all older row groups.
+    """
+    if dict(df.dtypes)[time] == "bigint":
+        month_start = F.unix_millis(F.date_trunc("month", F.timestamp_millis(F.max(time))))
+    else:
+        month_start = F.date_trunc("month", F.max(time))
+    return df.where(F.col(time) >= df.agg(month_start).scalar())
 
 
 def trailing_months(df: DataFrame, time: str, months: int = 12) -> Column:

@@ -61,6 +61,15 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     )
 
 
+def missing_totals(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The nulls of each column, summed from :func:`missing_patterns` without reading the table again."""
+    totals = (
+        f"sum(IF(array_contains(missing_columns, {sql_text(name)}), row_count, 0)) AS {quoted(name)}"
+        for name in columns
+    )
+    return to_long(patterns.selectExpr(*totals), [], columns, name="column_name", value="null_count")
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """One row per column, even of an empty table: its name and position, the rows and the nulls."""
     columns = ", ".join(

@@ -37,7 +37,7 @@ def algae_dashboard_publish(
             lambda: reload_table(areas.monthly_facts(sheets, sites), store.table("algae_monthly"), SOURCE),
             lambda: reload_table(areas.annual_facts(sheets, sites), store.table("algae_annual"), SOURCE),
         )
-        interannual = areas.interannual_means(annual, sites)
+        interannual = checkpoint(areas.interannual_means(annual, sites))
         stacked = publication.long_series(monthly, annual, interannual)
         series, _ = store.publish(
             lambda: reload_table(stacked, store.table("algae_series"), SOURCE),

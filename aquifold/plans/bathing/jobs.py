@@ -16,7 +16,7 @@ from aquifold.sinks.store import Store
 from aquifold.sources.deliveries import ambiguous_deliveries, usable_files
 from aquifold.sources.tables import RawTables
 from aquifold.sources.workbooks import read_sheets
-from aquifold.workspace import checkpoint, materialize
+from aquifold.workspace import checkpoint, materialize, spread
 
 SOURCE = "bathing water health monitoring"
 
@@ -96,7 +96,7 @@ def cyano_series_decode(spark: SparkSession, source: str) -> DataFrame:
 def cyano_analyses_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Append ten facts per sample to the fact table, leaving out those that an earlier run stored."""
     raw, table = RawTables(spark, source), Store(spark, target).table("cyano_facts")
-    facts = analysis_facts(raw["bathing_samples"], raw["monitoring_sites"], raw["code_lists"])
+    facts = analysis_facts(spread(raw["bathing_samples"]), raw["monitoring_sites"], raw["code_lists"])
     append_missing(with_provenance(facts, SOURCE), table, _ANALYSIS_KEY)
     return without_provenance(table.read())
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from aquifold.operators.aggregates import estimate_distinct
 from aquifold.operators.columns import with_provenance, without_provenance
-from aquifold.operators.profiling import column_summary, load_profile, missing_patterns, null_counts, unresolved_report
+from aquifold.operators.profiling import (
+    column_summary,
+    load_profile,
+    missing_patterns,
+    missing_totals,
+    unresolved_report,
+)
 from aquifold.operators.sets import checksum, diff_tables
 from aquifold.operators.timeseries import consecutive_runs, decompose, fill_days
 from aquifold.operators.trends import kendall_trend
@@ -21,6 +27,7 @@ from aquifold.sinks.exports import DECIMAL_COMMA, CsvFormat, export_csv, exporte
 from aquifold.sinks.loads import publish_checked, reload_table
 from aquifold.sinks.store import Store, StoredTable
 from aquifold.sources.tables import RawTables
+from aquifold.workspace import checkpoint
 
 SOURCE = "river chemistry database"
 
@@ -156,8 +163,9 @@ def lab_profile_approx(spark: SparkSession, source: str) -> DataFrame:
 def lab_missing_patterns(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Count the raw analyses per pattern of missing columns; ``analysis_missing_totals`` counts per column."""
     raw = _analyses(spark, source)
-    Store(spark, target).table("analysis_missing_totals").replace(null_counts(raw))
-    return missing_patterns(raw).selectExpr(
+    patterns = checkpoint(missing_patterns(raw))
+    Store(spark, target).table("analysis_missing_totals").replace(missing_totals(patterns, raw.columns))
+    return patterns.selectExpr(
         "array_join(missing_columns, ',') AS missing_columns", "size(missing_columns) AS missing_count", "row_count"
     )
 

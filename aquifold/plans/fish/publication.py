@@ -9,7 +9,7 @@ from aquifold.operators.joins import join_many
 from aquifold.plans.fish.catches import with_species
 from aquifold.plans.fish.score import classify_metrics
 from aquifold.plans.sites.register import TERRITORY, expand_territories, with_site
-from aquifold.workspace import materialize
+from aquifold.workspace import materialize, spread
 
 # Former species codes, with the code that is published in their place.
 SYNONYMS = {"VAN": "VAR"}
@@ -38,7 +38,7 @@ def community(population: DataFrame, scores: DataFrame, sites: DataFrame, codes:
     Catches meet one row per scored operation; metrics and territories multiply the rows only after that join.
     """
     named = with_species(_under_current_codes(population), codes, "species_name")
-    caught = materialize(with_site(named, sites, "station_code", "territoires"))
+    caught = spread(materialize(with_site(named, sites, "station_code", "territoires")))
     scored = scores.where("station_code IS NOT NULL").withColumnRenamed("ope_id", "scored_ope_id")
     return classify_metrics(expand_territories(join_many(caught, scored, ["station_code", "year"]))).select(
         "ope_id",

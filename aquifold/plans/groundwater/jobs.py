@@ -46,7 +46,7 @@ def groundwater_level_load(
     for run, run_date in enumerate(run_dates, start=1):
         offered = readings.where(F.col("received_at") < run_date) if run_date else readings
         with store.transaction():
-            append_newer(with_provenance(offered.withColumn("run", F.lit(run)), LEVEL_SOURCE), table, "measured_at")
+            append_newer(with_provenance(offered.withColumn("run", F.lit(run)), LEVEL_SOURCE), table, "epoch_ms")
     measures = ("level", "depth", "qualification", "qualification_code")
     return table.read().select(*levels.READING_KEY, *measures, "month", "year", "longitude", "latitude", "run")
 

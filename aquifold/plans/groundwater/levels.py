@@ -16,10 +16,14 @@ _STATION_ATTRIBUTES = ("site_label", "commune", "altitude", "water_body")
 
 
 def conform_readings(raw: DataFrame) -> DataFrame:
-    """Raw readings under their stored names, with epoch milliseconds as the time ``measured_at``."""
+    """Raw readings under their stored names, with their time as ``measured_at``.
+
+    ``epoch_ms`` is the same time as delivered. A filter on it reaches the scan of the raw table.
+    """
     return raw.selectExpr(
         "code_bss",
         "timestamp_millis(timestamp_mesure) AS measured_at",
+        "timestamp_mesure AS epoch_ms",
         "date_mesure AS day",
         "niveau_nappe_eau AS level",
         "profondeur_nappe AS depth",
@@ -70,7 +74,7 @@ def recent_against_normal(readings: DataFrame, sites: DataFrame, months: int = 1
 def latest_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Every reading that a registered station made in the latest month of the table."""
     measures = ("level", "depth", "qualification", "status", "producer")
-    latest = latest_month(readings, "measured_at").select(*READING_KEY, *measures)
+    latest = latest_month(readings, "epoch_ms").select(*READING_KEY, *measures)
     return with_site(latest, sites, "code_bss", *_STATION_ATTRIBUTES, how="inner")
 
 

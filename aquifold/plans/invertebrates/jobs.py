@@ -19,6 +19,7 @@ from aquifold.plans.invertebrates.records import (
     PRESSURES,
     index_results,
     labelled_pressures,
+    pressure_records,
     pressure_results,
     read_records,
 )
@@ -28,7 +29,7 @@ from aquifold.sinks.loads import append_missing, append_newer, reload_table
 from aquifold.sinks.store import Store
 from aquifold.sources.deliveries import usable_files
 from aquifold.sources.tables import RawTables
-from aquifold.workspace import checkpoint, keep_measured, materialize
+from aquifold.workspace import checkpoint, keep_measured, materialize, spread
 
 SOURCE = "invertebrate index calculator"
 # Parameter codes of the index, its number of taxa and its five metrics.
@@ -73,7 +74,7 @@ def invertebrate_open_data_publish(
         )
         results = union_distinct(*(table.read().select("site_code", *_RESULT) for table in (indices, pressures)))
         open_data = materialize(_at_located_sites(results, sites).select("site_code", *_PLACE, *_RESULT))
-        export_csv(with_provenance(open_data, SOURCE), store, "invertebrate_open_data", QUOTED)
+        export_csv(with_provenance(spread(open_data), SOURCE), store, "invertebrate_open_data", QUOTED)
     return open_data
 
 
@@ -92,7 +93,7 @@ def invertebrate_checked_publish(spark: SparkSession, source: str, target: str |
         passed = with_provenance(staged.join(verdicts.read().where("published"), delivery, "left_semi"), SOURCE)
         store.publish(
             lambda: append_missing(index_results(passed), indices, ["file_path"]),
-            lambda: append_missing(passed.where(F.col("family") == PRESSURES), pressures, ["file_path"]),
+            lambda: append_missing(pressure_records(passed), pressures, ["file_path"]),
         )
     stored = union_all(indices.read().select(*delivery), pressures.read().select(*delivery))
     counts = stored.groupBy(*delivery).agg(F.count("*").alias("stored_records"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.functions.dates import DAY_FIRST, parse_date
@@ -45,15 +45,20 @@ def index_results(records: DataFrame) -> DataFrame:
     return records.where(f"family = '{INDICES}'").withColumns(columns).drop("header", "fields")
 
 
+def pressure_records(records: DataFrame) -> DataFrame:
+    """The pressure records, each with the ``probabilities`` that are numbers, under their header's code."""
+
+    def probability(header: Column, text: Column) -> Column:
+        return F.struct(header.alias("pressure_code"), parse_number(text).alias("result"))
+
+    delivered = F.slice(F.zip_with("header", "fields", probability), _FIRST_PROBABILITY, F.size("header"))
+    numbers = F.filter(delivered, lambda entry: entry["pressure_code"].isNotNull() & entry["result"].isNotNull())
+    return records.where(f"family = '{PRESSURES}'").withColumn("probabilities", numbers).drop("header", "fields")
+
+
 def pressure_results(records: DataFrame) -> DataFrame:
-    """One row per probability that is a number; its header is the ``pressure_code``."""
-    probabilities = f"slice(arrays_zip(header, fields), {_FIRST_PROBABILITY}, size(header))"
-    return (
-        records.where(f"family = '{PRESSURES}'")
-        .selectExpr("* EXCEPT (header, fields)", f"inline({probabilities}) AS (pressure_code, result)")
-        .withColumn("result", parse_number("result"))
-        .where("pressure_code IS NOT NULL AND result IS NOT NULL")
-    )
+    """One row per probability, with its ``pressure_code`` and ``result``."""
+    return pressure_records(records).selectExpr("* EXCEPT (probabilities)", "inline(probabilities)")
 
 
 def labelled_pressures(records: DataFrame, codes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StringType, StructField
+from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
 from aquifold.functions.arguments import quoted, sql_text
 from aquifold.functions.numbers import plain_decimal
@@ -73,7 +73,7 @@ def _publish_lines(lines: DataFrame, store: Store, name: str, encoding: str) ->
     with store.transaction():
         draft = store.draft(name)
         lines.write.options(**_WHOLE_LINES, encoding=encoding).csv(draft.path)
-        store.record(name, folders=[draft.name], encoding=encoding)
+        store.record(name, folders=[draft.name], encoding=encoding, header=lines.columns[0])
 
 
 def export_csv(df: DataFrame, store: Store, name: str, layout: CsvFormat = QUOTED) -> None:
@@ -95,5 +95,6 @@ def export_by_series(
 
 def exported_lines(store: Store, name: str) -> DataFrame:
     """The data lines of a published export, as written."""
-    reader = store.spark.read.schema("line string").options(**_WHOLE_LINES, encoding=store.entry(name)["encoding"])
-    return reader.csv(store.folders(name))
+    export = store.entry(name)
+    reader = store.spark.read.schema(StructType().add(export["header"], StringType()))
+    return reader.options(**_WHOLE_LINES, encoding=export["encoding"]).csv(store.folders(name)).toDF("line")

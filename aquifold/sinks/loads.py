@@ -54,9 +54,12 @@ def append_newer(
     never loaded. Late rows are skipped; :func:`append_missing` and :func:`merge_by_key` take them.
     """
     moment = F.col(time)
-    accepted = moment.isNotNull() if floor is None else moment >= floor
-    if target.exists():
-        accepted = F.coalesce(moment > target.read().agg(F.max(time)).scalar(), accepted)
+    # As a constant, the mark lets the source skip what is older. Arrow keeps the zone of a timestamp.
+    mark = target.read().agg(F.max(time)).toArrow()[0][0].as_py() if target.exists() else None
+    if mark is not None:
+        accepted = moment > mark
+    else:
+        accepted = moment.isNotNull() if floor is None else moment >= floor
     if ceiling is not None:
         accepted &= moment <= ceiling
     inserted = target.append(df.where(accepted))

@@ -59,7 +59,7 @@ def parse_pages(pages: DataFrame, endpoint: Endpoint | None = None) -> DataFrame
     lenient = f"try_cast(try_variant_get(try_parse_json(strict.rejected), '$.page', '{as_text}') AS {typed})"
     kept = [name for name in pages.columns if name != "body"]
     return (
-        with_costly_column(spread(pages, "request_id", "page"), "strict", strict)
+        with_costly_column(spread(pages), "strict", strict)
         .selectExpr(*kept, f"IF(strict.rejected IS NULL, strict.page, {lenient}) AS parsed")
         .selectExpr(*kept, "nvl2(parsed.data, parsed.count, NULL) AS announced", "parsed.data")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.functions.arguments import sql_text
+from aquifold.operators.columns import with_costly_column
 from aquifold.workspace import spread
 
 
@@ -58,13 +59,13 @@ def delimited_records(
     carried = [name for name in files.columns if name != "content"]
     banner = sql_text(rf"\A\x{{FEFF}}?(?:[^\n]*+\n?){{{banner_lines}}}")
     text = f"regexp_replace(make_valid_utf8(cast(content AS string)), {banner}, '')"
-    return (
-        spread(files, *carried)
+    lines = (
+        spread(files)
         .selectExpr(*carried, rf"array_remove(split({text}, '\\r?\\n'), '') AS lines")
         .selectExpr(*carried, f"{_split_fields('get(lines, 0)', sep, ())} AS header", "lines")
         .selectExpr(*carried, "header", "posexplode(slice(lines, 2, size(lines))) AS (line_no, line)")
-        .selectExpr(*carried, "line_no", "header", f"{_split_fields('line', sep, null_texts)} AS fields")
     )
+    return with_costly_column(lines, "fields", F.expr(_split_fields("line", sep, null_texts))).drop("line")
 
 
 def field(name: str) -> Column:

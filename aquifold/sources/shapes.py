@@ -42,9 +42,8 @@ def parse_polygons(shapes: DataFrame) -> DataFrame:
 
     The problem is null for a Polygon or MultiPolygon with whole positions in Lambert-93 or WGS84.
     """
-    positions = shapes.withColumn("geometry", F.from_json("geometrie", "type string, coordinates string")).withColumn(
-        "positions", F.expr(_AS_MULTIPOLYGON)
-    )
+    geometries = shapes.withColumn("geometry", F.from_json("geometrie", "type string, coordinates string"))
+    positions = geometries.withColumn("positions", F.expr(_AS_MULTIPOLYGON))
     problem = f"""CASE
         WHEN epsg NOT IN ({LAMBERT_93}, {WGS84}) THEN 'unsupported coordinate system'
         WHEN polygons IS NULL THEN 'not a readable polygon'
@@ -57,4 +56,5 @@ def parse_polygons(shapes: DataFrame) -> DataFrame:
 def read_polygons(shapes: DataFrame, to_epsg: int = LAMBERT_93) -> DataFrame:
     """The readable shapes with their attributes, as multipolygons in one coordinate system."""
     readable = parse_polygons(shapes).where("problem IS NULL")
-    return readable.withColumn("polygons", reproject_polygons("polygons", "epsg", to_epsg)).drop("problem", "epsg")
+    converted = with_costly_column(readable, "polygons", reproject_polygons("polygons", "epsg", to_epsg))
+    return converted.drop("problem", "epsg")

@@ -106,7 +106,7 @@ def _decode(
                     yield pa.RecordBatch.from_arrays(own.columns + new.flatten(), names + produced.names)
                     owners, records = [], []
 
-    return spread(files, *names).mapInArrow(decode_files, StructType([*carried, *from_arrow_schema(produced)]))
+    return spread(files).mapInArrow(decode_files, StructType([*carried, *from_arrow_schema(produced)]))
 
 
 def read_cells(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 from typing import Any
@@ -19,6 +19,7 @@ from aquifold.filesystem import FileSystem
 BROADCAST_LIMIT = 1_000_000
 BROADCAST_FILE_BYTES = 16 * 2**20
 
+_BYTES_WORTH_A_TASK = 16 * 2**10
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -83,12 +84,12 @@ def broadcast_dimension(df: DataFrame, limit: int = BROADCAST_FILE_BYTES) -> Dat
     A larger table, or one that is not made of files, is left to Spark and its shuffle joins.
     """
     paths = df.inputFiles()
-    return F.broadcast(df) if paths and _within_bytes(df.sparkSession, paths, limit) else df
+    is_small = paths and all(total <= limit for total in accumulate(_sizes(df.sparkSession, paths)))
+    return F.broadcast(df) if is_small else df
 
 
-def _within_bytes(spark: SparkSession, paths: Sequence[str], limit: int) -> bool:
-    sizes = (FileSystem(spark, path).size(path) for path in map(unquote, paths))
-    return all(total <= limit for total in accumulate(sizes))
+def _sizes(spark: SparkSession, paths: Sequence[str]) -> Iterator[int]:
+    return (FileSystem(spark, path).size(path) for path in map(unquote, paths))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -96,11 +97,17 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows that are costly to decode over all cores, if their files are too few and small to do so."""
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows that are costly to decode, multiply or render over the cores that their files leave idle.
+
+    Spark sizes tasks by bytes, so a few compact files become a few long tasks. A large table is left alone.
+    """
     paths, cores = df.inputFiles(), df.sparkSession.sparkContext.defaultParallelism
-    too_few = len(paths) < cores and _within_bytes(df.sparkSession, paths, cores * _ROW_GROUP_BYTES)
-    return df.repartition(cores, *keys) if too_few else df
+    if len(paths) >= cores:
+        return df
+    size = sum(_sizes(df.sparkSession, paths))
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return df.repartition(tasks) if tasks > max(len(paths), size // _ROW_GROUP_BYTES) else df
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import shutil
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from aquifold.operators.joins import join_children, unknown_keys
 from aquifold.sinks.store import Store
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import broadcast_dimension, broadcast_if_small, shared_folder
+from tests.comparison import assert_rows
 
 
 @pytest.fixture
@@ -52,6 +55,20 @@ def test_filters_and_column_choices_reach_the_scan(spark, small, plan_of):
     assert "lb_station" not in plan
 
 
+def test_older_row_groups_are_skipped_for_the_latest_month(spark, small, tmp_path):
+    readings = pq.read_table(f"{small}/level_readings.parquet").sort_by("timestamp_mesure")
+    path = tmp_path / "level_readings.parquet"
+    pq.write_table(readings, path, row_group_size=5000)
+    # Made up for the test: the oldest levels are overwritten, so that any scan which decodes them fails.
+    oldest = pq.read_metadata(path).row_group(0).column(readings.column_names.index("niveau_nappe_eau"))
+    with path.open("r+b") as file:
+        file.seek(oldest.data_page_offset)
+        file.write(bytes(64))
+    shutil.copy(f"{small}/monitoring_sites.parquet", tmp_path)
+    report = jobs()["groundwater_latest_month"]
+    assert_rows(report(spark, str(tmp_path)), report(spark, small))
+
+
 def test_stored_partitions_are_pruned(spark, frame, target, plan_of):
     table = Store(spark, target).table("facts", partition_by="year")
     table.replace(frame("year int, v int", [(2019, 1), (2020, 2)]))

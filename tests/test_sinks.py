@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -51,6 +51,14 @@ def test_only_rows_strictly_newer_than_the_mark_are_appended(frame, any_table):
     assert_rows(any_table.read().selectExpr("day(day)"), [(1,), (1,), (2,)])
 
 
+def test_a_timestamp_mark_is_exact_to_the_microsecond(frame, store):
+    times = [datetime(2021, 10, 31, 1, 30, 0, microsecond) for microsecond in (1, 2, 3)]
+    table = store.table("readings")
+    table.append(frame("at timestamp", times[1:2]))
+    assert loads.append_newer(frame("at timestamp", times), table, "at") == 1
+    assert table.comment.endswith("1 rows inserted")
+
+
 def test_a_second_load_adds_nothing_even_with_a_null_in_the_key(frame, any_table):
     rows = [(1, None, "a"), (1, None, "a"), (None, 2020, None)]
     assert [loads.append_missing(frame(FACTS, rows), any_table, ["id", "year"]) for _ in range(2)] == [3, 0]
