@@ -13,7 +13,7 @@ from aquifold.sinks.loads import append_missing, reload_table, resume
 from aquifold.sinks.store import Store
 from aquifold.sources.api import Endpoint, missing_pages, page_records, parse_pages, read_records
 from aquifold.sources.tables import RawTables
-from aquifold.workspace import checkpoint, materialize
+from aquifold.workspace import materialize
 
 SOURCE = "groundwater quality API"
 
@@ -46,7 +46,7 @@ def nitrate_analyses_load(spark: SparkSession, source: str, target: str | None =
     table, extract = store.table("nitrate_facts"), store.table("analysis_extract")
     parsed = resume(extract, raw.fingerprint("api_pages"), lambda: parse_pages(raw["api_pages"], analyses.ANALYSES))
     nitrates = _in_planning_areas(page_records(parsed), raw)
-    facts = checkpoint(analyses.nitrate_facts(nitrates, raw["monitoring_sites"], raw["code_lists"]))
+    facts = materialize(analyses.nitrate_facts(nitrates, raw["monitoring_sites"], raw["code_lists"]))
     unregistered = facts.where("site_id IS NULL").groupBy("code_bss").count()
     store.publish(
         lambda: append_missing(with_provenance(facts, SOURCE), table, facts.columns),

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import inspect
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from aquifold import cli
+from aquifold.catalogue import jobs
 
 
 def test_options_are_json_dates_or_text():
@@ -19,6 +22,13 @@ def test_jobs_are_listed_with_their_options(capsys):
     assert "quality_trends(target, years, alpha)" in capsys.readouterr().out
 
 
+def test_every_job_is_documented_and_runs_from_a_source_folder_alone():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    for name, job in jobs().items():
+        inspect.signature(job).bind("spark", "source")
+        assert f"| `{name}` |" in listing
+
+
 def test_a_job_runs_with_options(spark, tiny, target):
     cli.main(["run", "quality_annual_q90", tiny, "years=[2019, 2021]", "--output", target])
     assert {row.year for row in spark.read.parquet(target).collect()} == {2019, 2021}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -64,9 +63,3 @@ def test_a_restart_and_a_further_run_change_nothing(reruns, name):
     assert_rows(restarted, first)
     assert_rows(repeated, first)
     assert published == set(OUTPUTS[name].split())
-
-
-def test_every_job_runs_from_a_source_folder_alone():
-    for job in jobs().values():
-        inspect.signature(job).bind("spark", "source")
-        assert job.__doc__
