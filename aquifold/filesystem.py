@@ -3,10 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class DraftFolder:
+    """A uniquely named folder that this run writes, and therefore the only kind it may discard."""
+
+    name: str
+    path: str
+    discard: Callable[[], object]
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``. Table data never goes through it, only small notes."""
 
@@ -51,16 +62,6 @@ class FileSystem:
 
     def draft_folder(self, parent: str, prefix: str) -> DraftFolder:
         """A folder under ``parent`` with a name that nothing else uses."""
-        return DraftFolder(self, parent, f"{prefix}{uuid.uuid4().hex}")
-
-
-class DraftFolder:
-    """A uniquely named folder that this run writes, and therefore the only kind it may discard."""
-
-    def __init__(self, files: FileSystem, parent: str, name: str):
-        self._files = files
-        self.name = name
-        self.path = f"{parent}/{name}"
-
-    def discard(self) -> None:
-        self._files._hadoop.delete(self._files._path(self.path), True)
+        name = f"{prefix}{uuid.uuid4().hex}"
+        path = f"{parent}/{name}"
+        return DraftFolder(name, path, discard=lambda: self._hadoop.delete(self._path(path), True))

@@ -44,6 +44,10 @@ class CsvFormat:
     quote: bool = True
     encoding: str = "UTF-8"
 
+    def __post_init__(self) -> None:
+        if self.sep == self.decimal_mark:
+            raise ValueError(f"{self.sep!r} cannot be both the separator and the decimal mark")
+
     def line(self, schema: StructType) -> Column:
         """The text of a row, in a column whose name is the header line."""
         line = F.array_join(F.array(*map(self._field, schema)), self.sep, self.null_text)

@@ -22,6 +22,7 @@ def scan_deliveries(spark: SparkSession, root: str, name_pattern: str = "*") ->
     """The table of the files under ``root/<family>/<sender>/`` whose name matches a glob.
 
     The period is the year, or year and month, in the file's name; files without one are not deliveries.
+    Spark does not list empty files.
     """
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern).load(root)
     year, month = (f"try_cast(regexp_extract(parts[0], {sql_text(_PERIOD)}, {group}) AS int)" for group in (1, 2))

@@ -72,7 +72,9 @@ class RawTables:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its arriving files."""
-        reader = self._spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark ignores a new file whose modification time is over a week old.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self._spark.readStream.schema(SCHEMAS[name]).options(**options)
         path = self._path(name)
         # A stream accepts a single file only through a pattern.
         is_folder = FileSystem(self._spark, path).is_folder(path)

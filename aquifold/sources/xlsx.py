@@ -52,12 +52,15 @@ class Workbook:
     def rows(self, part: str) -> Iterator[Row]:
         """The non-empty rows of a sheet, as row number and values by column number, both from 1."""
         row_no = 0
-        for row in self._parse(part).iterfind("{*}sheetData/*"):
+        for _, row in ElementTree.iterparse(self._archive.open(part)):
+            if row.tag.rpartition("}")[2] != "row":
+                continue
             row_no, column_no, values = int(row.get("r", row_no + 1)), 0, {}
             for cell in row:
                 column_no = _column_number(cell.get("r", "")) or column_no + 1
                 if (value := self._value(cell)) != "":
                     values[column_no] = value
+            row.clear()
             if values:
                 yield row_no, values
 

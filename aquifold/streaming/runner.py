@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from aquifold.sinks.store import Store
-from aquifold.workspace import shared_folder
 
 
 def run_stream(
@@ -18,13 +17,10 @@ def run_stream(
     The stream's offsets are kept in the store, under ``name``. A batch's changes are published together with
     its number, so a batch that Spark replays after a stop is recognised and not applied again.
     """
-    spark = stream.sparkSession
-    shared_folder(spark)
-    root = Store(spark, target).root
+    store = Store(stream.sparkSession, target)
     progress = f"_streams/{name}"
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
-        store = Store(batch.sparkSession, root)
         if store.entry(progress) and store.entry(progress)["last_batch"] >= batch_no:
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -33,9 +29,9 @@ def run_stream(
             apply_batch(batch, store)
             store.record(progress, last_batch=batch_no)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/{progress}")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/{progress}")
     writer.trigger(availableNow=True).foreachBatch(apply_once).start().awaitTermination()
-    if not Store(spark, root).entry(progress):
+    if not store.entry(progress):
         # Nothing has arrived yet. An empty batch still gives readers the tables.
-        apply_once(spark.createDataFrame([], stream.schema), -1)
-    return Store(spark, root)
+        apply_once(store.spark.createDataFrame([], stream.schema), -1)
+    return store

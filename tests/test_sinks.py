@@ -207,6 +207,11 @@ def test_every_exported_file_has_a_header_and_the_chosen_format(frame, store, la
     assert_rows(exports.exported_lines(store, "open_data"), zip(lines))
 
 
+def test_a_decimal_comma_needs_another_separator():
+    with pytest.raises(ValueError, match="separator"):
+        exports.CsvFormat(sep=",", decimal_mark=",")
+
+
 def test_each_series_gets_its_own_export(spark, frame, store):
     rows = [("fish", 1.5), ("fish", 2.0), ("diatoms", 3.0), ("other", 4.0)]
     exports.export_by_series(frame("series string, v double", rows), store, "series", {"fish": "f", "plants": "p"})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from pathlib import Path
 
@@ -13,6 +14,8 @@ from aquifold.sinks.store import Store
 from aquifold.streaming import jobs, levels
 from tests.comparison import assert_matches_definition, duckdb_over
 
+# Late files may keep the modification time that they had at their sender's.
+LONG_AGO = 1_500_000_000
 STREAMED_TABLES = {
     "stream_level_load": "level_readings",
     "stream_monthly_levels": "level_readings",
@@ -40,7 +43,7 @@ def test_stops_on_either_side_of_a_publication_neither_lose_nor_double_a_batch(
     assert_matches_definition(run(), name, source)
 
     for arrival in later:
-        shutil.copy(arrival, inbox)
+        os.utime(shutil.copy(arrival, inbox), (LONG_AGO, LONG_AGO))
     publish = FileSystem.create_text
 
     def stop_before(*arguments):
