@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
 from pathlib import Path
@@ -17,8 +18,8 @@ _MENTION = re.compile(r"\{\{(\w+)}}")
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a ``jobs`` module that takes the session and a source folder."""
     found = {}
-    for path in sorted(_PACKAGE.rglob("jobs.py")):
-        module = importlib.import_module(".".join(path.relative_to(_PACKAGE.parent).with_suffix("").parts))
+    names = [module.name for module in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}.")]
+    for module in (importlib.import_module(name) for name in names if name.endswith(".jobs")):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
                 found[name] = function

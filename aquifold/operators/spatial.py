@@ -88,7 +88,7 @@ def _grid_index(shapes: DataFrame, grid: Grid) -> DataFrame:
     from_east = "OVER (PARTITION BY _row, shape.feature_id, part, ring_no ORDER BY touched DESC)"
     swept = (
         _edges_by_cell(shapes, size)
-        .repartition("_row")
+        .repartition(shapes.sparkSession.sparkContext.defaultParallelism, "_row")
         .groupBy("_row", "touched", *_RING)
         .agg(
             F.expr("collect_list(e) AS edges"),

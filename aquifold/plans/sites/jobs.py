@@ -10,7 +10,6 @@ from aquifold.sinks.loads import reload_table
 from aquifold.sinks.store import Store
 from aquifold.sources.shapes import parse_polygons
 from aquifold.sources.tables import RawTables
-from aquifold.workspace import spread
 
 SOURCE = "territory shapes"
 
@@ -21,7 +20,7 @@ def territory_shapes_load(spark: SparkSession, source: str, target: str | None =
     Features that cannot be read are listed in the table ``unreadable_shapes``.
     """
     store = Store(spark, target)
-    parsed = parse_polygons(spread(RawTables(spark, source)["territory_shapes"]))
+    parsed = parse_polygons(RawTables(spark, source)["territory_shapes"])
     stored, _ = store.publish(
         lambda: reload_table(in_both_systems(parsed.where("problem IS NULL")), store.table("territories"), SOURCE),
         lambda: store.table("unreadable_shapes").replace(parsed.where("problem IS NOT NULL").drop("polygons")),

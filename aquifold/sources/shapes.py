@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aquifold.functions.arguments import sql_text
 from aquifold.functions.projection import LAMBERT_93, WGS84, reproject_polygons
 from aquifold.operators.columns import with_costly_column
+from aquifold.workspace import spread
 
 _AS_MULTIPOLYGON = """from_json(
     CASE geometry.type
@@ -42,7 +43,7 @@ def parse_polygons(shapes: DataFrame) -> DataFrame:
 
     The problem is null for a Polygon or MultiPolygon with whole positions in Lambert-93 or WGS84.
     """
-    geometries = shapes.withColumn("geometry", F.from_json("geometrie", "type string, coordinates string"))
+    geometries = spread(shapes).withColumn("geometry", F.from_json("geometrie", "type string, coordinates string"))
     positions = geometries.withColumn("positions", F.expr(_AS_MULTIPOLYGON))
     problem = f"""CASE
         WHEN epsg NOT IN ({LAMBERT_93}, {WGS84}) THEN 'unsupported coordinate system'

@@ -1,7 +1,7 @@
 """A rougher copy of the raw tables, made up for the tests.
 
-Whatever may be null sometimes is, nested values included. Rows repeat, one key holds a third of each table,
-and every table is a folder of several files in random order.
+Whatever may be null sometimes is, nested values included. Rows repeat or are filed under the wrong key, one
+key holds a third of each table, and every table is a folder of several files in random order.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ SHAPES = {
 }
 WITHOUT_UNIQUE_ID = ("level_readings", "bio_results", "bathing_samples", "algae_sheets", "api_pages")
 NULL_SHARE = 0.06
+MISFILED_SHARE = 0.03
 FILES = 3
 
 
@@ -50,7 +51,10 @@ def roughen(source: Path, target: Path, seed: int = 7) -> None:
         hot_values = {column: given[1][column] for column in hot.split()}
         rows = []
         for row in given:
-            row = row | hot_values if chance.random() < 1 / 3 else row
+            if chance.random() < 1 / 3:
+                row = row | hot_values
+            elif chance.random() < MISFILED_SHARE:
+                row = row | {column: chance.choice(given)[column] for column in hot_values}
             row = {key: value if key in required.split() else _punch_holes(value, chance) for key, value in row.items()}
             rows += [row] * (chance.choice([1] * 8 + [2, 3]) if name in WITHOUT_UNIQUE_ID else 1)
         chance.shuffle(rows)

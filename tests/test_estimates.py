@@ -92,7 +92,7 @@ def test_a_cycle_with_a_drift_is_continued_despite_misfiled_readings_and_whateve
 
 def test_the_toxin_model_ranks_held_out_samples_as_well_as_the_best_single_count(spark, folder, target):
     samples = pd.read_parquet(f"{folder}/bathing_samples.parquet").drop_duplicates()
-    held_out = samples[pd.to_datetime(samples.plv_date).dt.year >= 2021].dropna(subset=list(TOXINS), how="all")
+    held_out = samples[samples.plv_date >= date(2021, 1, 1)].dropna(subset=list(TOXINS), how="all")
     numbers = held_out[[*TOXINS, "toxinogenes_cell_ml"]].apply(pd.to_numeric, errors="coerce").fillna(0)
     detected = (numbers[list(TOXINS)] > 0).any(axis=1)
 

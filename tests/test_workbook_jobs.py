@@ -201,7 +201,7 @@ def test_alert_days_covered_by_bans(spark, delivered):
     alerts, bans = defaultdict(set), defaultdict(list)
     for sample in delivered.table("bathing_samples"):
         alert = any((number(sample[name]) or 0) > limit for name, limit in ALERT_LIMITS.items())
-        if alert and sample["site_code"] and sample["plv_date"]:
+        if alert and None not in (sample["site_code"], sample["plv_date"]):
             alerts[sample["site_code"], sample["plv_date"].year].add(sample["plv_date"])
     for _, row, start, end in delivered.bans():
         if start:
