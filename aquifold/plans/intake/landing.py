@@ -46,12 +46,14 @@ def sharded_requests(
     """Requests that together ask for every value of the column ``parameter``, each for ``batch_size`` of them.
 
     APIs cap the records of one request; ``fixed`` parameters, such as a range of dates, go into all of them.
+    A request's id is a hash of its parameters, so the answers of different runs can share a table.
     """
     constants = [F.lit(text) for pair in (fixed or {}).items() for text in pair]
+    names_and_values = [F.lit(parameter), F.col("codes"), *constants]
     return join_codes(keys, parameter, batch_size).select(
-        F.col("batch_no").alias("request_id"),
+        F.xxhash64(*names_and_values).alias("request_id"),
         F.lit(endpoint).alias("endpoint"),
-        F.create_map(F.lit(parameter), F.col("codes"), *constants).alias("parameters"),
+        F.create_map(*names_and_values).alias("parameters"),
     )
 
 

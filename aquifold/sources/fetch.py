@@ -7,8 +7,9 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,32 +57,42 @@ class PagedApi:
         tasks. Answers are saved as they arrive, so that no later step calls the API again.
         """
         first_pages = self._fetch_pages(requests.withColumn("page", F.lit(1)))
-        further = number_pages(announced_pages(parse_pages(first_pages)), first=2).join(requests, list(REQUEST))
-        return first_pages.unionByName(self._fetch_pages(further))
+        further = number_pages(announced_pages(parse_pages(first_pages)), first=2)
+        return first_pages.unionByName(self.fetch_listed(further, requests))
+
+    def fetch_listed(self, pages: DataFrame, requests: DataFrame) -> DataFrame:
+        """Fetch just these pages of ``requests``, such as those that ``missing_pages`` lists."""
+        return self._fetch_pages(pages.join(requests, list(REQUEST)))
 
     def _fetch_pages(self, pages: DataFrame) -> DataFrame:
         wanted = pages.selectExpr(
             "cast(request_id AS bigint)", "endpoint", "page", f"{self.page_size} AS page_size", "parameters"
         )
-        answers = wanted.repartition(self.connections, *REQUEST, "page").mapInArrow(self._answers, _ANSWER)
+        pauses = [0.0, *(self.first_pause_seconds * 2**retry for retry in range(self.attempts - 1))]
+        call_api = partial(_answers, self.base_url.rstrip("/"), self.transport, pauses)
+        answers = wanted.repartition(self.connections, *REQUEST, "page").mapInArrow(call_api, _ANSWER)
         return materialize(answers.select(*_PAGE, "status", F.current_timestamp().alias("fetched_at"), "body"))
 
-    def _answers(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for position, page in enumerate(batch.to_pylist()):
-                query = {**dict(page["parameters"] or ()), "size": page["page_size"], "page": page["page"]}
-                url = f"{self.base_url.rstrip('/')}/{page['endpoint']}?{urllib.parse.urlencode(query)}"
-                asked = batch.select(_PAGE).slice(position, 1)
-                for status, body in self._try(url):
-                    answer = asked.append_column("status", pa.array([status], pa.int32()))
-                    yield answer.append_column("body", pa.array([body], pa.string()))
-
-    def _try(self, url: str) -> Iterator[tuple[int, str | None]]:
-        """Call ``url`` until its answer is final, pausing twice as long before each new attempt."""
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
-            status, body = self.transport(url)
-            yield status, body
-            if status not in (NO_ANSWER, _TOO_MANY_REQUESTS) and status < 500:
-                return
+
+def _answers(
+    base_url: str, transport: Transport, pauses: Sequence[float], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """On an executor: one row per attempt at each page."""
+    for batch in batches:
+        for position, page in enumerate(batch.to_pylist()):
+            query = {**dict(page["parameters"] or ()), "size": page["page_size"], "page": page["page"]}
+            url = f"{base_url}/{page['endpoint']}?{urllib.parse.urlencode(query)}"
+            asked = batch.select(_PAGE).slice(position, 1)
+            for status, body in _attempts(url, transport, pauses):
+                answer = asked.append_column("status", pa.array([status], pa.int32()))
+                yield answer.append_column("body", pa.array([body], pa.string()))
+
+
+def _attempts(url: str, transport: Transport, pauses: Sequence[float]) -> Iterator[tuple[int, str | None]]:
+    """Call ``url`` after each pause, until an answer is final."""
+    for pause in pauses:
+        time.sleep(pause)
+        status, body = transport(url)
+        yield status, body
+        if status not in (NO_ANSWER, _TOO_MANY_REQUESTS) and status < 500:
+            return

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import re
+import subprocess
+import sys
 from datetime import date
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark import cloudpickle
 
 from aquifold.plans.algae import areas
 from aquifold.plans.intake import landing
@@ -82,7 +85,8 @@ def test_sharded_requests_fetch_every_page_and_retry_a_busy_server(frame):
     requests = landing.sharded_requests(keys, landing.LEVEL_ENDPOINT, "code_bss", 2, period)
     pages = fetch.PagedApi("https://water.invalid", 4, first_pause_seconds=0, transport=serve).fetch(requests)
 
-    assert_rows(pages.select("request_id", "page", "status"), [(1, 1, 206), (1, 2, 503), (1, 2, 206), (2, 1, 206)])
+    attempts = pages.join(requests, "request_id").select("parameters.code_bss", "page", "status")
+    assert_rows(attempts, [("a/1,b/2", 1, 206), ("a/1,b/2", 2, 503), ("a/1,b/2", 2, 206), ("c/3", 1, 206)])
     assert pages.dtypes == frame(SCHEMAS["api_pages"], []).dtypes
     readings = landing.level_readings(pages)
     assert readings.dtypes == frame(SCHEMAS["level_readings"], []).dtypes
@@ -90,6 +94,37 @@ def test_sharded_requests_fetch_every_page_and_retry_a_busy_server(frame):
     assert_rows(readings.select("code_bss", "date_mesure", "timestamp_mesure"), expected)
 
 
+def test_a_page_that_was_cut_off_can_be_fetched_again_on_its_own(frame):
+    body = json.dumps({"count": 3, "data": [{}]})
+    requests = frame("request_id bigint, endpoint string, parameters map<string, string>", [(1, "things", None)])
+    flaky = fetch.PagedApi("https://water.invalid", 1, transport=lambda url: (206, body[:9] if "=2" in url else body))
+    pages = flaky.fetch(requests)
+
+    steady = fetch.PagedApi("https://water.invalid", 1, transport=lambda url: (206, body))
+    again = steady.fetch_listed(api.missing_pages(api.parse_pages(pages)), requests)
+    assert_rows(again.select("page"), [(2,)])
+    assert api.audit_requests(api.parse_pages(pages.unionByName(again))).first().complete
+
+
+def test_executors_do_not_need_the_library(frame, monkeypatch):
+    files = frame(FILES, [])
+    shipped, map_in_arrow = [], type(files).mapInArrow
+
+    def record_task(df, task, schema):
+        shipped.append(task)
+        return map_in_arrow(df, task, schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", record_task)
+    workbooks.read_cells(files)
+    workbooks.read_sheets(files, workbooks.SheetLayout("sites", 1, 1, {}))
+    requests = frame("request_id bigint, endpoint string, parameters map<string, string>", [])
+    fetch.PagedApi("https://water.invalid").fetch(requests)
+
+    assert len(shipped) == 4
+    without_library = "import pickle, sys; sys.modules['aquifold'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", without_library], input=cloudpickle.dumps(shipped), check=True)
+
+
 def test_the_default_transport_reports_a_failed_connection(tmp_path):
     (tmp_path / "page.json").write_text("{}")
     assert fetch.http_get((tmp_path / "page.json").as_uri()) == (200, "{}")
