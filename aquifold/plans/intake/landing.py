@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aquifold.functions.arguments import quoted
 from aquifold.functions.numbers import parse_number
 from aquifold.operators.columns import normalize_headers, select_matching
 from aquifold.operators.joins import join_natural
@@ -86,14 +87,17 @@ def algae_sheets(workbooks: DataFrame) -> DataFrame:
     """The four wide tabs of algae workbooks as one table, with whichever campaigns they cover."""
     any_tab = re.compile("|".join(_ALGAE_TABS.values()))
     cells = materialize(read_cells(workbooks.select("file_path", "content"), [any_tab]))
-    sheets = []
-    for name, tab in _ALGAE_TABS.items():
-        table = sheet_as_table(cells.where(F.col("sheet_name").contains(tab)))
-        table = normalize_headers(table.toDF(*map(str.lower, table.columns)), _ALGAE_HEADERS)
-        labels, measures = (select_matching(table, pattern).columns for pattern in (_ALGAE_LABELS, _ALGAE_MEASURES))
-        numbers = [
-            parse_number(measure).cast("int" if measure.startswith("occ") else "double").alias(measure)
-            for measure in measures
-        ]
-        sheets.append(table.select(F.lit(name).alias("feuille"), *labels, *numbers))
-    return union_all(*sheets)
+    texts = union_all(*(_algae_tab(cells, name) for name in _ALGAE_TABS))
+    labels, measures = (select_matching(texts, pattern).columns for pattern in (_ALGAE_LABELS, _ALGAE_MEASURES))
+    numbers = F.transform(F.array(*measures), lambda text: parse_number(text))
+    typed = (
+        f"{'int' if measure.startswith('occ') else 'double'}(numbers[{position}]) AS {quoted(measure)}"
+        for position, measure in enumerate(measures)
+    )
+    return texts.withColumn("numbers", numbers).selectExpr("feuille", *labels, *typed)
+
+
+def _algae_tab(cells: DataFrame, name: str) -> DataFrame:
+    table = sheet_as_table(cells.where(F.col("sheet_name").contains(_ALGAE_TABS[name])))
+    table = normalize_headers(table.toDF(*map(str.lower, table.columns)), _ALGAE_HEADERS)
+    return table.withColumn("feuille", F.lit(name))
