@@ -6,19 +6,22 @@ import importlib
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+WATER_PACKAGES = ("plans", "streaming")
+
 _PACKAGE = Path(__file__).parent
 _MENTION = re.compile(r"\{\{(\w+)}}")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of a ``jobs`` module that takes the session and a source folder."""
+def jobs(packages: Sequence[str] = WATER_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of a ``jobs`` module in these subpackages that takes the session and a source folder."""
     found = {}
-    names = [module.name for module in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}.")]
+    walks = (pkgutil.walk_packages([str(_PACKAGE / package)], f"{__package__}.{package}.") for package in packages)
+    names = [module.name for walk in walks for module in walk]
     for module in (importlib.import_module(name) for name in names if name.endswith(".jobs")):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
-from aquifold.catalogue import jobs
+from aquifold.catalogue import WATER_PACKAGES, jobs
 from aquifold.session import build_session
 
 
@@ -46,8 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser, available = _parser(), jobs()
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = WATER_PACKAGES) -> None:
+    parser, available = _parser(), jobs(packages)
     request = parser.parse_args(arguments)
     if request.command == "list":
         for name, job in available.items():

@@ -32,6 +32,10 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme, which means the same on every machine."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def is_folder(self, path: str) -> bool:
         return self._hadoop.getFileStatus(self._path(path)).isDirectory()
 

@@ -44,7 +44,7 @@ def running_total(
         return totals
     spark = df.sparkSession
     ranges = min(task_count(spark), max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task)))
-    return totals.unionByName(_totals_by_range(large, keys, order, weight, ranges).select(*columns))
+    return totals.unionByName(running_total_by_range(large, keys, order, weight, ranges).select(*columns))
 
 
 def _totals_by_window(df: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
@@ -54,8 +54,11 @@ def _totals_by_window(df: DataFrame, keys: Sequence[str], order: str, weight: st
     return df.withColumns({"running_total": F.sum(weight).over(so_far), "group_total": F.sum(weight).over(whole)})
 
 
-def _totals_by_range(df: DataFrame, keys: Sequence[str], order: str, weight: str, ranges: int) -> DataFrame:
-    """Sum within ranges, then add the totals of the ranges before: one number per task and group."""
+def running_total_by_range(df: DataFrame, keys: Sequence[str], order: str, weight: str, ranges: int) -> DataFrame:
+    """:func:`running_total` with all groups cut into ranges, ``ranges`` in all, whatever their size.
+
+    Rows are summed within their range, and the totals of the ranges before are added: one number per task and group.
+    """
     ranged = df.repartitionByRange(ranges, *keys, order)
     # Range bounds come from a sample, so the ranges are written down before two steps rely on them.
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
