@@ -20,9 +20,20 @@ from aquifold.functions.arguments import quoted
 
 # The arrays derived from this much text still fit in a core's cache.
 PIECE_SIZE = 2**17
+BATCH_BYTES = 8 * 2**20
+
 _ROW_OVERHEAD = 16
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of ``BATCH_BYTES``, unless the session has a setting of its own.
+
+    Spark's default suits narrow rows. Batches lie outside the executor's heap, and each is copied several times.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(BATCH_BYTES)))
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds a dot."""
     return F.col(quoted(name))
@@ -33,10 +44,11 @@ def text_or_empty(name: str) -> Column:
 
 
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[pa.Array]:
-    """Cut texts or lists into runs of whole rows that hold about ``size`` bytes or elements."""
+    """Cut texts or lists into even runs of whole rows, of up to about ``size`` bytes or elements."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
-    piece_of_row = np.cumsum(lengths.astype(np.int64) + _ROW_OVERHEAD) // size
+    weights = lengths.astype(np.int64) + _ROW_OVERHEAD
+    piece_of_row = (np.cumsum(weights) - 1) * (weights.sum() // size + 1) // weights.sum()
     for start, end in pairwise([*run_starts(piece_of_row), len(values)]):
         yield values[start:end]
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquifold.llm.batches import limit_batches
 from aquifold.llm.bpe import encode_documents, load_tokenizer
 from aquifold.llm.language import LanguageIdentifier, fit_language_identifier, identify_languages
 from aquifold.llm.language_model import fit_language_model, score_documents
@@ -34,6 +35,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 

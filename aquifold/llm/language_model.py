@@ -33,7 +33,7 @@ SMOOTHING = 0.1
 _END_WORD = ""
 _ENDING_BYTES = 3
 _LONGEST_FREQUENT_WORD = 64
-_PIECE_BYTES = 8 * 2**20
+_PIECE_BYTES = 12 * 2**20
 _WARM_UP_PASSES = 2
 _WARM_UP_RATE = 0.01
 
