@@ -36,7 +36,7 @@ _TO_BYTE = {0x100 + rank: byte for rank, byte in enumerate(sorted(set(range(0x10
 _WORDS_WITH_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORDS_WITHOUT_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_REMEMBERED_KEYS = 600_000
+_REMEMBERED_KEYS = 500_000
 _LONGEST_REMEMBERED_KEY = 48
 
 

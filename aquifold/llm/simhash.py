@@ -116,7 +116,7 @@ def fingerprint_components(
     points = materialize(prints.select("fingerprint").distinct())
     cells = partial(_cells_around, segment_bits=segment_bits, radius=(max_distance + 1) // 2)
     one_in = max(tile_size // _SAMPLED_PER_TILE, 1)
-    sampled = cells(points.where(f"pmod(hash(fingerprint), {one_in}) = 0"))
+    sampled = cells(points.where(f"pmod(xxhash64(fingerprint, 1), {one_in}) = 0"))
     crowded = sampled.groupBy("cell").agg(F.expr(f"int(ceil(count(*) * {one_in} / {tile_size})) AS slices"))
 
     tiles = _in_tiles(cells(points), broadcast_if_small(crowded.where("slices > 1")))
