@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -43,8 +43,13 @@ class FileSystem:
         """Bytes in a file, or in all files under a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
-    def modified_at(self, path: str) -> int:
-        return self._hadoop.getFileStatus(self._path(path)).getModificationTime()
+    def walk(self, path: str) -> Iterator[tuple[str, int, int]]:
+        """The path, size and modification time of a file, or of every file under a folder."""
+        for status in self._hadoop.listStatus(self._path(path)):
+            if status.isDirectory():
+                yield from self.walk(status.getPath().toString())
+            else:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -54,7 +59,10 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        """Create a file that appears whole or not at all. An existing file is refused.
+
+        Only where renaming is atomic, as on HDFS, does that also hold against a writer in the very same moment.
+        """
         final, draft = self._path(path), self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._hadoop.create(draft, False)
         try:

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.functions.arguments import sql_text
+from aquifold.workspace import new_folder
+
+
+def catalog_schema(spark: SparkSession, name: str | None = None) -> str:
+    """Create the schema ``name`` if it is missing. Without a name, create a fresh one in the shared folder."""
+    location = "" if name else f"LOCATION {sql_text(new_folder(spark, 'schema'))}"
+    name = name or f"water_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({sql_text(name)}) {location}")
+    return name
 
 
 @dataclass(frozen=True)
@@ -34,5 +44,11 @@ class CatalogTable:
 
     def _save(self, df: DataFrame, mode: str) -> int:
         counted = Observation()
-        df.observe(counted, F.expr("count(*) AS rows")).write.saveAsTable(self.name, mode=mode)
+        writer = df.observe(counted, F.expr("count(*) AS rows")).write
+        if mode == "overwrite" or not self.exists():
+            # New content gets a folder of its own, so that what a stopped write left behind is never in the way.
+            schema, _, table = self.name.rpartition(".")
+            schema = catalog_schema(self.spark, schema or self.spark.catalog.currentDatabase())
+            writer.option("path", f"{self.spark.catalog.getDatabase(schema).locationUri}/{table}-{uuid.uuid4().hex}")
+        writer.saveAsTable(self.name, mode=mode)
         return counted.get["rows"]

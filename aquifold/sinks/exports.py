@@ -33,7 +33,7 @@ _WHOLE_LINES = {
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How fields are written. A row is always one line: line breaks within a text become spaces.
+    """How fields are written. A row is one line, and line breaks within a text become spaces, unless ``multi_line``.
 
     Without ``quote``, a text is still quoted if it would otherwise shift the columns of its line.
     """
@@ -43,15 +43,18 @@ class CsvFormat:
     null_text: str = ""
     quote: bool = True
     encoding: str = "UTF-8"
+    multi_line: bool = False
 
     def __post_init__(self) -> None:
         if self.sep == self.decimal_mark:
             raise ValueError(f"{self.sep!r} cannot be both the separator and the decimal mark")
+        if self.multi_line and not self.quote:
+            raise ValueError("only quoted text can hold line breaks")
 
     def line(self, schema: StructType) -> Column:
         """The text of a row, in a column whose name is the header line."""
         line = F.array_join(F.array(*map(self._field, schema)), self.sep, self.null_text)
-        for control in ("\r", "\n", _FIELD_MARK):
+        for control in _FIELD_MARK if self.multi_line else ("\r", "\n", _FIELD_MARK):
             line = F.replace(line, F.lit(control), F.lit(" "))
         names = ('"' + name.replace('"', '""') + '"' if self.quote else name for name in schema.names)
         return line.alias(self.sep.join(names))

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.operators.columns import with_provenance, without_provenance
 from aquifold.operators.joins import keep_members, lookup, unknown_keys
+from aquifold.sinks.catalog import CatalogTable
 from aquifold.sinks.store import Store, StoredTable
 from aquifold.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_CATALOG_PREFIX = "catalog:"
+
 
 class Target(Protocol):
     """A table that can be loaded: in a store, in the session's catalog or in a database."""
@@ -39,6 +43,36 @@ class CheckFailed(Exception):
     """Staged rows did not pass their audit, and were not published."""
 
 
+def open_table(spark: SparkSession, target: Target | str | None, name: str, partition_by: str | None = None) -> Target:
+    """Where a job's one table goes: ``target`` itself, ``catalog:<schema>``, or else the store in that folder."""
+    if hasattr(target, "append"):
+        return target
+    if str(target).startswith(_CATALOG_PREFIX):
+        return CatalogTable(spark, f"{target.removeprefix(_CATALOG_PREFIX)}.{name}")
+    return Store(spark, target).table(name, partition_by)
+
+
+def _partition_column(target: Target) -> str | None:
+    return target.partition_by if isinstance(target, StoredTable) else None
+
+
+def in_few_files(df: DataFrame, target: Target) -> DataFrame:
+    """Gather the rows of each partition, so that files follow the size of the data and not the number of tasks."""
+    return df.hint("rebalance", column) if (column := _partition_column(target)) else df
+
+
+def _atomically(target: Target) -> AbstractContextManager:
+    return target.store.transaction() if isinstance(target, StoredTable) else nullcontext()
+
+
+def report_run(target: Target, inserted: int) -> int:
+    """Log the rows that a run inserted, and add them to a stored table's history of runs."""
+    log.info("%s: %d rows inserted", target.name, inserted)
+    if isinstance(target, StoredTable):
+        target.log_run(inserted)
+    return inserted
+
+
 def reload_table(df: DataFrame, target: Target, source: str) -> DataFrame:
     """Replace the target by ``df``, with its source and load date, and return the stored rows without them."""
     log.info("%s: reloaded with %d rows", target.name, target.replace(with_provenance(df, source)))
@@ -52,62 +86,89 @@ def append_newer(
 
     A missing or empty target takes the rows from ``floor`` on. Rows after ``ceiling`` and undated rows are
     never loaded. Late rows are skipped; :func:`append_missing` and :func:`merge_by_key` take them.
+    A stored table remembers its latest time, so it is not scanned unless something else has written to it.
     """
-    moment = F.col(time)
-    # As a constant, the mark lets the source skip what is older. Arrow keeps the zone of a timestamp.
-    mark = target.read().agg(F.max(time)).toArrow()[0][0].as_py() if target.exists() else None
+    moment, is_stored, newest = F.col(time), isinstance(target, StoredTable), Observation()
+    latest = F.max(time).cast("string").alias("latest")
+    mark = target.noted_maximum(time) if is_stored else None
+    if mark is None and target.exists():
+        mark = target.read().agg(latest).first().latest
     if mark is not None:
-        accepted = moment > mark
+        # As a constant, the mark lets the source skip what is older.
+        accepted = moment > F.lit(mark).cast(df.schema[time].dataType)
     else:
         accepted = moment.isNotNull() if floor is None else moment >= floor
     if ceiling is not None:
         accepted &= moment <= ceiling
-    inserted = target.append(df.where(accepted))
-    log.info("%s: %d newer rows inserted", target.name, inserted)
-    if inserted:
-        target.stamp(f"Updated on {date.today()}: {inserted} rows inserted")
+    with _atomically(target):
+        inserted = report_run(target, target.append(df.where(accepted).observe(newest, latest)))
+        if is_stored:
+            target.note_maximum(time, newest.get["latest"] if inserted else mark)
+        if inserted:
+            target.stamp(f"Updated on {date.today()}: {inserted} rows inserted")
     return inserted
 
 
 def append_missing(df: DataFrame, target: Target, keys: Sequence[str]) -> int:
     """Append the rows whose key is not stored yet. Null equals null, or such rows would return on each run."""
-    inserted = target.append(not_yet_loaded(df, target, keys))
-    log.info("%s: %d missing rows inserted", target.name, inserted)
-    return inserted
+    with _atomically(target):
+        return report_run(target, target.append(in_few_files(not_yet_loaded(df, target, keys), target)))
 
 
 def not_yet_loaded(df: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
     """The rows whose key the target lacks; all of them while it does not exist."""
-    return unknown_keys(df, target.read(), keys) if target.exists() else df
+    return unknown_keys(df, stored_beside(df, target, keys), keys) if target.exists() else df
+
+
+def stored_beside(rows: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that could share a key with ``rows``: if the key decides the partition, just those partitions."""
+    column = _partition_column(target)
+    return _in_partitions(target, _partitions_of(rows, column)) if column in keys else target.read()
+
+
+def _partitions_of(rows: DataFrame, column: str) -> list:
+    """The values of a partition column, such as a few years."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
+
+
+def _in_partitions(table: StoredTable, values: list) -> DataFrame:
+    column = F.col(table.partition_by)
+    return table.read().where(column.isin(values) | (column.isNull() & F.lit(None in values)))
 
 
 def _rewrite_matching(
     table: StoredTable, rows: DataFrame, keys: Sequence[str], rewrite: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Replace the partitions in which keys of ``rows`` lie by ``rewrite`` of their content.
+    """Replace the partitions that already hold keys of ``rows`` by ``rewrite`` of their content.
 
-    Only the values of those partitions are fetched, such as a few years.
+    Rows that ``rewrite`` returns for other partitions are appended to those.
     """
-    stored, column = table.read(), table.partition_by
-    if column is None:
-        table.replace(rewrite(stored))
+    if table.partition_by is None:
+        table.replace(rewrite(table.read()))
         return
-    holders = rows if column in keys else keep_members(stored, rows, keys)
-    touched = [value for (value,) in holders.select(column).distinct().collect()]
-    in_touched = F.col(column).isin(touched) | (F.col(column).isNull() & F.lit(None in touched))
-    table.replace_partitions(rewrite(stored.where(in_touched)), touched)
+    touched = _partitions_of(keep_members(stored_beside(rows, table, keys), rows, keys), table.partition_by)
+    table.replace_partitions(in_few_files(rewrite(_in_partitions(table, touched)), table), touched)
+
 
+def replace_groups(rows: DataFrame, table: StoredTable, groups: DataFrame, keys: Sequence[str]) -> None:
+    """Withdraw the stored rows whose key is in ``groups``, and add ``rows``, which may hold fewer groups."""
+    if table.exists():
+        _rewrite_matching(table, groups, keys, lambda stored: unknown_keys(stored, groups, keys).unionByName(rows))
+    else:
+        table.replace(in_few_files(rows, table))
 
-def update_by_key(table: StoredTable, updates: DataFrame, keys: Sequence[str]) -> None:
+
+def update_by_key(table: StoredTable, updates: DataFrame, keys: Sequence[str], *, only_nulls: bool = False) -> None:
     """Give matching stored rows the other columns of ``updates``, nulls too. Nothing is inserted.
 
-    ``updates`` has one row per key, and a null key matches nothing.
+    ``updates`` has one row per key, and a null key matches nothing. With ``only_nulls``, stored values stay.
     """
     columns = [name for name in updates.columns if name not in keys]
 
     def updated(stored: DataFrame) -> DataFrame:
         matched = lookup(stored, updates, {key: key for key in keys}, f"struct({', '.join(columns)}) AS _new")
-        values = {name: F.expr(f"IF(_new IS NULL, {name}, _new.{name})") for name in columns}
+        rule = "coalesce({0}, _new.{0})" if only_nulls else "IF(_new IS NULL, {0}, _new.{0})"
+        values = {name: F.expr(rule.format(name)) for name in columns}
         return matched.withColumns(values).drop("_new")
 
     _rewrite_matching(table, updates, keys, updated)
@@ -125,7 +186,7 @@ def merge_by_key(
     returns the new content of those partitions, unchanged and inserted rows included.
     """
     if not table.exists():
-        table.replace(rows)
+        table.replace(in_few_files(rows, table))
         return
     rows = materialize(rows)
 
@@ -135,16 +196,6 @@ def merge_by_key(
     _rewrite_matching(table, rows, keys, merged)
 
 
-def fold_into(
-    rows: DataFrame, table: StoredTable, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Keep ``table`` equal to ``reduce`` of all the rows ever given.
-
-    ``reduce`` merges rows that share ``keys``, keeps their columns, and may be applied to its own results.
-    """
-    merge_by_key(reduce(rows), table, keys, lambda stored, new: reduce(stored.unionByName(new)))
-
-
 def publish_checked(
     store: Store, writes: Sequence[Callable[[], object]], checks: Mapping[str, Callable[[], bool]]
 ) -> list:

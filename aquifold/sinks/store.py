@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
 from typing import Any
 from urllib.parse import unquote
 
@@ -167,6 +168,22 @@ class StoredTable:
     def stamp(self, comment: str) -> None:
         self.store.record(self.name, comment=comment)
 
+    def log_run(self, inserted: int) -> None:
+        """Add a line to the history of this table's loads."""
+        line = {"run": len(self.runs()) + 1, "loaded_on": date.today().isoformat(), "rows_inserted": inserted}
+        self.store.record(self.name, runs=[*self.runs(), line])
+
+    def runs(self) -> list[dict]:
+        """One line per logged load, oldest first: ``run``, ``loaded_on`` and ``rows_inserted``."""
+        return self._entry.get("runs", [])
+
+    def note_maximum(self, column: str, value: str | None) -> None:
+        """Remember a column's greatest value, as text, until the next write."""
+        self.store.record(self.name, maxima={column: value})
+
+    def noted_maximum(self, column: str) -> str | None:
+        return self._entry.get("maxima", {}).get(column)
+
     def _write(self, df: DataFrame) -> tuple[int, list[str]]:
         draft, counted = self.store.draft(self.name), Observation()
         df.observe(counted, F.expr("count(*) AS rows")).write.parquet(draft.path, partitionBy=self.partition_by)
@@ -178,7 +195,7 @@ class StoredTable:
 
     def _record(self, df: DataFrame, folders: list[str]) -> None:
         schema = df.schema.toNullable().jsonValue()
-        self.store.record(self.name, schema=schema, partition_by=self.partition_by, folders=folders)
+        self.store.record(self.name, schema=schema, partition_by=self.partition_by, folders=folders, maxima={})
 
 
 def _partition_value(folder: str) -> str:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from aquifold.sinks import exports, loads
+from aquifold.sinks import exports, folds, loads
 from aquifold.sinks.catalog import CatalogTable
 from aquifold.sinks.database import DatabaseTable, embedded_database
 from aquifold.sinks.store import Store
@@ -67,6 +67,44 @@ def test_a_second_load_adds_nothing_even_with_a_null_in_the_key(frame, any_table
     assert_rows(any_table.read(), rows[:1])
 
 
+def spoil(store: Store, partition: str) -> None:
+    """Overwrite the files of a partition with made-up bytes, so that any scan of them fails."""
+    for path in data_files(store):
+        if path.parent.name == partition:
+            path.write_bytes(b"not parquet")
+
+
+def test_loading_one_year_reads_no_other(frame, store):
+    table = store.table("facts", partition_by="year")
+    table.replace(frame(FACTS, [(1, 2019, "old"), (2, 2020, "old"), (3, None, "old")]))
+    spoil(store, "year=2019")
+    offered = frame(FACTS, [(2, 2020, "new"), (3, None, "new"), (4, 2020, "new")])
+    assert loads.append_missing(offered, table, ["year", "id"]) == 1
+    loads.merge_by_key(offered, table, ["year", "id"])
+    assert_rows(table.read().where("year IS DISTINCT FROM 2019"), offered)
+
+
+def test_the_mark_is_remembered_until_another_write_and_every_run_is_logged(frame, store):
+    table = store.table("facts", partition_by="year")
+    loads.append_newer(frame(FACTS, [(1, 2019, "a")]), table, "id")
+    table.append(frame(FACTS, [(5, 2019, "b")]))
+    assert loads.append_newer(frame(FACTS, [(3, 2019, "c")]), table, "id") == 0
+    spoil(store, "year=2019")
+    assert loads.append_newer(frame(FACTS, [(5, 2020, "d"), (6, 2020, "e")]), table, "id") == 1
+    assert [(run["run"], run["rows_inserted"]) for run in table.runs()] == [(1, 1), (2, 0), (3, 1)]
+
+
+def test_a_folded_table_is_compacted_only_after_many_batches_and_enough_growth(frame, store, monkeypatch):
+    monkeypatch.setattr(folds, "BATCHES_PER_COMPACTION", 2)
+    folded = folds.FoldedTable(store.table("sums"), lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v")))
+    stored_rows = []
+    for keys in (range(6), [0], [0], [0], [0]):
+        folded.add(frame("k int, v bigint", [(key, 1) for key in keys]))
+        stored_rows.append(folded.table.read().count())
+        assert folded.read().where("k = 0").collect() == [(0, len(stored_rows))]
+    assert stored_rows == [6, 6, 7, 8, 6]
+
+
 def test_changes_are_invisible_until_the_transaction_ends(frame, store):
     store.table("a").replace(frame("v int", [1]))
     with store.transaction():
