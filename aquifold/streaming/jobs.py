@@ -16,7 +16,7 @@ from aquifold.plans.bathing.samples import alert_level
 from aquifold.plans.groundwater.levels import READING, conform_readings
 from aquifold.plans.invertebrates.records import INDICES, index_results, read_records
 from aquifold.plans.sites.register import with_site
-from aquifold.sinks.loads import fold_into, merge_by_key
+from aquifold.sinks.folds import FoldedTable
 from aquifold.sinks.store import Store
 from aquifold.sources.tables import RawTables
 from aquifold.streaming import levels
@@ -32,6 +32,18 @@ _RESULT_KEY = ("operation_code", "parameter_code")
 _RESULT = (*_RESULT_KEY, "site_code", "sample_date", "result", "file_path")
 
 
+def alert_states(store: Store) -> FoldedTable:
+    """The current state of each bathing site. A state only ever moves forward, so the greatest is the latest."""
+    progress = ["last_date", "alert_level", "last_alert_date", "updated_at"]
+    return FoldedTable(store.table(ALERTS_TABLE), lambda states: last_per_key(states, ["site_code"], progress))
+
+
+def current_index_results(store: Store) -> FoldedTable:
+    """The result that came last for each operation and parameter."""
+    arrival = ["received_at", "file_path", "line_no"]
+    return FoldedTable(store.table(INDEX_TABLE), lambda results: last_per_key(results, _RESULT_KEY, arrival))
+
+
 def _readings(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
     return conform_readings(RawTables(spark, source).stream("level_readings", files_per_batch))
 
@@ -47,7 +59,7 @@ def stream_level_load(
     """Store each groundwater reading once, late ones too; those over ``max_delay_days`` late are set aside."""
     apply_batch = partial(levels.store_first_arrivals, max_delay_days=max_delay_days)
     store = run_stream(_readings(spark, source, files_per_batch), target, "level_load", apply_batch)
-    return store.table(levels.READINGS_TABLE).read().select(*READING)
+    return levels.first_arrivals(store).read().select(*READING)
 
 
 def stream_monthly_levels(
@@ -57,7 +69,7 @@ def stream_monthly_levels(
     readings = _readings(spark, source, files_per_batch)
     store = run_stream(readings, target, "monthly_levels", levels.update_monthly_totals)
     statistics = ("readings", "levels", "min_level", "max_level", "try_divide(level_sum, levels) AS mean_level")
-    return store.table(levels.MONTHS_TABLE).read().selectExpr(*levels.STATION_MONTH, *statistics, "last_received_at")
+    return levels.monthly_totals(store).read().selectExpr(*levels.STATION_MONTH, *statistics, "last_received_at")
 
 
 def stream_station_activity(
@@ -71,7 +83,7 @@ def stream_station_activity(
     """Keep each groundwater station's spells of activity current, so that outages show."""
     apply_batch = partial(levels.update_spells, max_gap_days=max_gap_days)
     store = run_stream(_readings(spark, source, files_per_batch), target, "station_activity", apply_batch)
-    return store.table(levels.SPELLS_TABLE).read()
+    return levels.activity_spells(store, max_gap_days).read()
 
 
 def stream_cyano_alert_state(
@@ -96,23 +108,22 @@ def stream_cyano_alert_state(
     def upsert_states(changed: DataFrame, store: Store) -> None:
         labelled = with_site(changed, raw["monitoring_sites"], "site_code", "site_label")
         rows = labelled.select("site_code", "site_label", "latest.*", "last_alert_date")
-        merge_by_key(rows, store.table(ALERTS_TABLE), ["site_code"])
+        alert_states(store).add(rows.withColumn("updated_at", F.current_timestamp()))
 
-    return run_stream(states, target, "alert_states", upsert_states).table(ALERTS_TABLE).read()
+    return alert_states(run_stream(states, target, "alert_states", upsert_states)).read().drop("updated_at")
 
 
 def stream_invertebrate_files(
     spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Ingest invertebrate index files as they arrive; a later file overrides the results of an operation."""
+    """Ingest invertebrate index files as they arrive; a later file overrides the results of an operation.
 
-    def latest(results: DataFrame) -> DataFrame:
-        return last_per_key(results, _RESULT_KEY, ["received_at", "file_path", "line_no"])
+    Lines without an operation or a parameter are ignored.
+    """
 
     def upsert_results(files: DataFrame, store: Store) -> None:
-        records = index_results(read_records(files, INDICES))
-        results = records.select(*_RESULT, "received_at", "line_no", "delivery_year")
-        fold_into(results, store.table(INDEX_TABLE, partition_by="delivery_year"), _RESULT_KEY, latest)
+        records = index_results(read_records(files, INDICES)).dropna(subset=_RESULT_KEY)
+        current_index_results(store).add(records.select(*_RESULT, "received_at", "line_no"))
 
     arrivals = RawTables(spark, source).stream("delivery_files", files_per_batch).where(F.col("family") == INDICES)
-    return run_stream(arrivals, target, "index_results", upsert_results).table(INDEX_TABLE).read().select(*_RESULT)
+    return current_index_results(run_stream(arrivals, target, "index_results", upsert_results)).read().select(*_RESULT)

@@ -1,8 +1,8 @@
 """How a micro-batch of groundwater readings changes each stored table.
 
 Readings arrive up to many months late and must still count, so no watermark could expire Spark's own state.
-The stored table is the state instead: a batch is reduced to mergeable rows, and these are merged into the
-partitions that they touch. Every merge is associative, so the cut into batches cannot affect the result.
+The stored table is the state instead: a batch is reduced to mergeable rows, and these are appended to
+it. Every merge is associative, so the cut into batches cannot affect the result.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aquifold.operators.aggregates import first_per_key
 from aquifold.operators.timeseries import merge_spans
 from aquifold.plans.groundwater.levels import READING, READING_KEY
-from aquifold.sinks.loads import fold_into
+from aquifold.sinks.folds import FoldedTable
 from aquifold.sinks.store import Store
 
 READINGS_TABLE = "streamed_levels"
@@ -24,24 +24,14 @@ SPELLS_TABLE = "activity_spells"
 STATION_MONTH = ("code_bss", "year", "month")
 
 
-def store_first_arrivals(batch: DataFrame, store: Store, max_delay_days: int) -> None:
-    """Keep the first version received of each reading, and set aside those that came too late."""
-    on_time = F.expr(f"received_at <= measured_at + INTERVAL {max_delay_days:d} DAYS")
-    key = [*READING_KEY, "year"]
-
-    def first_arrivals(readings: DataFrame) -> DataFrame:
-        return first_per_key(readings, key, ["received_at", "level", "depth"])
-
-    accepted = batch.where(on_time).select(*READING, F.year("measured_at").alias("year"))
-    table = store.table(READINGS_TABLE, partition_by="year")
-    store.publish(
-        lambda: fold_into(accepted, table, key, first_arrivals),
-        lambda: store.table(TOO_LATE_TABLE).append(batch.where(~on_time)),
-    )
+def first_arrivals(store: Store) -> FoldedTable:
+    """The first version received of each reading."""
+    table, arrival = store.table(READINGS_TABLE, partition_by="year"), ["received_at", "level", "depth"]
+    return FoldedTable(table, lambda readings: first_per_key(readings, [*READING_KEY, "year"], arrival))
 
 
-def update_monthly_totals(batch: DataFrame, store: Store) -> None:
-    """Add the batch to the counts, sums and extremes of each station and month."""
+def monthly_totals(store: Store) -> FoldedTable:
+    """The counts, sums and extremes of each station and month."""
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*STATION_MONTH).agg(
@@ -51,6 +41,31 @@ def update_monthly_totals(batch: DataFrame, store: Store) -> None:
             F.max("last_received_at").alias("last_received_at"),
         )
 
+    return FoldedTable(store.table(MONTHS_TABLE, partition_by="year"), add_up)
+
+
+def activity_spells(store: Store, max_gap_days: int) -> FoldedTable:
+    """Each station's spells. Their ends and count suffice: a new day within reach of the ends belongs to the spell."""
+
+    def join_up(spells: DataFrame) -> DataFrame:
+        readings = F.sum("readings").alias("readings")
+        return merge_spans(spells, ["code_bss"], "first_date", "last_date", max_gap_days, readings)
+
+    return FoldedTable(store.table(SPELLS_TABLE), join_up)
+
+
+def store_first_arrivals(batch: DataFrame, store: Store, max_delay_days: int) -> None:
+    """Keep the first version received of each reading, and set aside those that came too late."""
+    on_time = F.expr(f"received_at <= measured_at + INTERVAL {max_delay_days:d} DAYS")
+    accepted = batch.where(on_time).select(*READING, F.year("measured_at").alias("year"))
+    store.publish(
+        lambda: first_arrivals(store).add_winners(accepted, READING_KEY, bounded=["year", "measured_at"]),
+        lambda: store.table(TOO_LATE_TABLE).append(batch.where(~on_time)),
+    )
+
+
+def update_monthly_totals(batch: DataFrame, store: Store) -> None:
+    """Add the batch to the totals of each station and month."""
     singles = batch.selectExpr(
         "code_bss",
         "year(day) AS year",
@@ -62,23 +77,15 @@ def update_monthly_totals(batch: DataFrame, store: Store) -> None:
         "level AS max_level",
         "received_at AS last_received_at",
     )
-    fold_into(singles, store.table(MONTHS_TABLE, partition_by="year"), STATION_MONTH, add_up)
+    monthly_totals(store).add(singles)
 
 
 def update_spells(batch: DataFrame, store: Store, max_gap_days: int) -> None:
-    """Extend, join or start each station's spells of activity.
-
-    The ends and the count of a spell suffice: a new day within reach of them belongs to it.
-    """
-
-    def join_up(spells: DataFrame) -> DataFrame:
-        readings = F.sum("readings").alias("readings")
-        return merge_spans(spells, ["code_bss"], "first_date", "last_date", max_gap_days, readings)
-
+    """Extend, join or start each station's spells of activity."""
     days = (
         batch.where("level IS NOT NULL")
         .groupBy("code_bss", "day")
         .count()
         .selectExpr("code_bss", "day AS first_date", "day AS last_date", "count AS readings")
     )
-    fold_into(days, store.table(SPELLS_TABLE), ["code_bss"], join_up)
+    activity_spells(store, max_gap_days).add(days)

@@ -6,6 +6,7 @@ import os
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -25,6 +26,11 @@ STREAMED_TABLES = {
 }
 
 
+def published_folders(spark, target: str) -> set[str]:
+    store = Store(spark, target)
+    return {folder for name in store.names() if store.table(name).exists() for folder in store.folders(name)}
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_stops_on_either_side_of_a_publication_neither_lose_nor_double_a_batch(
     spark, rough, tmp_path, target, monkeypatch, name
@@ -41,6 +47,7 @@ def test_stops_on_either_side_of_a_publication_neither_lose_nor_double_a_batch(
     assert run().isEmpty()
     shutil.copy(first, inbox)
     assert_matches_definition(run(), name, source)
+    first_folders = published_folders(spark, target)
 
     for arrival in later:
         os.utime(shutil.copy(arrival, inbox), (LONG_AGO, LONG_AGO))
@@ -58,6 +65,18 @@ def test_stops_on_either_side_of_a_publication_neither_lose_nor_double_a_batch(
             patch.setattr(FileSystem, "create_text", stop)
             run()
     assert_matches_definition(run(), name, rough)
+    assert first_folders < published_folders(spark, target), "a later batch rewrote what was stored"
+
+
+def test_twelve_batches_of_readings_write_each_key_once(spark, tiny, tmp_path, target):
+    readings, inbox = pq.read_table(f"{tiny}/level_readings.parquet"), tmp_path / "level_readings.parquet"
+    inbox.mkdir()
+    for number, batch in enumerate(readings.sort_by("received_at").to_batches(len(readings) // 12 + 1)):
+        pq.write_table(readings.from_batches([batch]), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (LONG_AGO, LONG_AGO + number))
+    loaded = jobs.stream_level_load(spark, str(tmp_path), target, files_per_batch=1)
+    written = sum(pq.read_metadata(part).num_rows for part in Path(target, levels.READINGS_TABLE).rglob("part-*"))
+    assert written == assert_matches_definition(loaded, "stream_level_load", tiny)
 
 
 def test_readings_that_come_too_late_are_set_aside(spark, small, target):
