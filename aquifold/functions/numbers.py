@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aquifold.functions.arguments import ColumnOrName, as_column
 
-_DECIMAL = r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
+DECIMAL_NUMBER = r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 _WHITE_SPACE = r"(?U)\s"
 _SIGNIFICANT_DIGITS = 15
 _HUGE = 10.0 ** (_SIGNIFICANT_DIGITS - 1)
@@ -26,7 +26,7 @@ def parse_number(text: ColumnOrName, *, grouped: bool = False, decimal_comma: bo
         text = F.translate(text, ",", ".")
     # Testing first also spares the exception that each failed cast costs, and censored cells are the majority.
     text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def parse_integer(text: ColumnOrName) -> Column:

@@ -12,12 +12,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
 
 from aquifold.functions.arguments import sql_text
+from aquifold.functions.numbers import DECIMAL_NUMBER
 from aquifold.operators.columns import with_costly_column
 from aquifold.operators.joins import join_null_safe
 from aquifold.operators.sets import union_all
-from aquifold.workspace import checkpoint, spread
+from aquifold.workspace import checkpoint, spread, task_count
 
 REQUEST = ("request_id", "endpoint")
 # 200 answers with the last records of a request, 206 with a page that more will follow.
@@ -26,6 +28,10 @@ SUCCESS = (200, 206)
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'rejected')"""
 _PAGES_PER_BLOCK = 10_000
+# Pages are numbered by 32-bit integers.
+_HIGHEST_PAGE = 2**31 - 1
+# The codes of the brackets with which a JSON array and a JSON object begin.
+_BRACKETS = ord("["), ord("{")
 
 
 @dataclass(frozen=True)
@@ -44,30 +50,55 @@ def parse_pages(pages: DataFrame, endpoint: Endpoint | None = None) -> DataFrame
     """Replace each body by its ``announced`` count and ``data``; both are null unless the page is good.
 
     A good page has a success status and is complete JSON with a ``data`` array. Bodies go through Spark's
-    typed parser first. Only those that it rejects are parsed again leniently, which tells a cut-off body
-    from one with an ill-formed field, and makes that field null. Without ``endpoint``, all pages are parsed
-    and records are only counted.
+    typed parser first. Only those that it rejects, or in which it may have taken an object or array for text,
+    are parsed again field by field. That tells a cut-off body from one with an ill-formed field, and makes that
+    field null. Without ``endpoint``, all pages are parsed and records are only counted.
     """
     if endpoint:
         pages = pages.where(f"endpoint = {sql_text(endpoint.path)}")
     fields = endpoint.fields if endpoint else {"unread": "string"}
-    typed = _page_type(fields)
-    as_text = _page_type({name: "string" if kind == "double" else kind for name, kind in fields.items()})
+    record = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    typed, record_type = f"struct<count bigint, data array<struct<{record}>>>", StructType.fromDDL(record)
     # Both parsers stop at the end of the first value; inside a wrapper, text after it is an error.
     wrapped = f"""IF(status IN {SUCCESS}, concat('{{"page":', body, '}}'), NULL)"""
     strict = F.expr(f"from_json({wrapped}, 'page {typed}, rejected string', {_STRICT_JSON})")
-    lenient = f"try_cast(try_variant_get(try_parse_json(strict.rejected), '$.page', '{as_text}') AS {typed})"
+    is_doubtful = f"strict.rejected IS NOT NULL OR {_has_bracketed_text('strict.page.data', ArrayType(record_type))}"
+    lenient = f"""transform(array(try_parse_json({wrapped})), json -> named_struct(
+        'count', try_cast(to_json(try_variant_get(json, '$.page.count')) AS bigint),
+        'data', {_well_formed('json', '$.page.data', ArrayType(record_type))}))[0]"""
     kept = [name for name in pages.columns if name != "body"]
     return (
         with_costly_column(spread(pages), "strict", strict)
-        .selectExpr(*kept, f"IF(strict.rejected IS NULL, strict.page, {lenient}) AS parsed")
+        .selectExpr(*kept, f"IF({is_doubtful}, {lenient}, strict.page) AS parsed")
         .selectExpr(*kept, "nvl2(parsed.data, parsed.count, NULL) AS announced", "parsed.data")
     )
 
 
-def _page_type(fields: Mapping[str, str]) -> str:
-    record = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    return f"struct<count bigint, data array<struct<{record}>>>"
+def _has_bracketed_text(value: str, kind: DataType) -> str:
+    """SQL that tells whether any text within ``value`` begins like a JSON array or object."""
+    if isinstance(kind, StructType):
+        return " OR ".join(_has_bracketed_text(f"{value}.{field.name}", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return f"exists({value}, item -> {_has_bracketed_text('item', kind.elementType)})"
+    return f"ascii({value}) IN {_BRACKETS}" if isinstance(kind, StringType) else "false"
+
+
+def _well_formed(json: str, path: str, kind: DataType) -> str:
+    """SQL for the value at ``path`` of the variant ``json``; whatever does not fit ``kind`` is null."""
+    if isinstance(kind, StructType):
+        fields = (f"'{field.name}', {_well_formed(json, f'{path}.{field.name}', field.dataType)}" for field in kind)
+        return f"named_struct({', '.join(fields)})"
+
+    def as_type(name: str) -> str:
+        return f"try_variant_get({json}, '{path}', '{name}')"
+
+    if isinstance(kind, ArrayType):
+        return f"transform({as_type('array<variant>')}, item -> {_well_formed('item', '$', kind.elementType)})"
+    if isinstance(kind, StringType):
+        return f"IF(ascii(to_json({as_type('variant')})) IN {_BRACKETS}, NULL, {as_type('string')})"
+    if isinstance(kind, DoubleType):
+        return f"try_cast(regexp_substr({as_type('string')}, {sql_text(DECIMAL_NUMBER)}) AS double)"
+    return as_type(kind.simpleString())
 
 
 def page_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
@@ -78,8 +109,10 @@ def page_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
         kind = field.dataType.typeName()
         if kind == "struct":
             columns += [f"{field.name}.{inner} AS {field.name}_{inner}" for inner in field.dataType.names]
+        elif kind == "double":
+            columns.append(f"IF(abs({field.name}) < double('Infinity'), {field.name}, NULL) AS {field.name}")
         else:
-            columns.append(f"nanvl({field.name}, NULL) AS {field.name}" if kind == "double" else field.name)
+            columns.append(field.name)
     return records.selectExpr(*columns)
 
 
@@ -99,24 +132,58 @@ def _page_outcomes(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _pages_filled(records: str, page_size: str) -> str:
+    return f"IF({page_size} > 0, {records} div {page_size} + int({records} % {page_size} > 0), NULL)"
+
+
 def announced_pages(parsed: DataFrame) -> DataFrame:
     """Per request: the ``announced`` records and the ``expected_pages`` that they fill."""
-    pages_filled = "(max(announced) + max(page_size) - 1) div max(page_size)"
-    return parsed.groupBy(*REQUEST).agg(
-        F.expr("max(announced) AS announced"), F.expr(f"IF(max(page_size) > 0, {pages_filled}, NULL) AS expected_pages")
-    )
+    expected = F.expr(_pages_filled("max(announced)", "max(page_size)"))
+    return parsed.groupBy(*REQUEST).agg(F.max("announced").alias("announced"), expected.alias("expected_pages"))
 
 
 def number_pages(requests: DataFrame, first: int = 1) -> DataFrame:
-    """One row per request and ``page`` from ``first`` to its ``expected_pages``, generated block by block."""
-    block_end = f"least(_block + {_PAGES_PER_BLOCK - 1}, expected_pages)"
+    """One row per request and ``page`` from ``first`` to its ``expected_pages``.
+
+    Blocks of page numbers are dealt out before they are filled, so that many tasks share a huge request.
+    """
+    last = f"least(expected_pages, {_HIGHEST_PAGE})"
+    block_end = f"least(_block + {_PAGES_PER_BLOCK - 1}, {last})"
     return (
         requests.where(f"expected_pages >= {first}")
-        .selectExpr("*", f"explode(sequence({first}, expected_pages, {_PAGES_PER_BLOCK})) AS _block")
+        .selectExpr("*", f"explode(sequence({first}, {last}, {_PAGES_PER_BLOCK})) AS _block")
+        .repartition(task_count(requests.sparkSession), *REQUEST, "_block")
         .selectExpr(*requests.columns, f"explode(sequence(int(_block), int({block_end}))) AS page")
     )
 
 
+def missing_page_ranges(*parsed: DataFrame) -> DataFrame:
+    """Per request, each run of pages from ``first_page`` to ``last_page`` that never arrived.
+
+    Runs reach to the last page announced or tried. They are found between the pages received, block by block, so
+    the cost does not depend on how many pages a request claims to have.
+    """
+    columns = *REQUEST, "page", "page_size", "announced", "IF(data IS NULL OR page < 1, NULL, bigint(page)) AS received"
+    blocks = (
+        union_all(*(pages.selectExpr(*columns) for pages in parsed))
+        .groupBy(*REQUEST, F.expr(f"page div {_PAGES_PER_BLOCK} AS block"))
+        .agg(
+            F.sort_array(F.collect_set("received")).alias("received"),
+            *(F.max(name).alias(name) for name in ("page", "page_size", "announced")),
+        )
+    )
+    so_far = f"PARTITION BY {', '.join(REQUEST)} ORDER BY block"
+    before = f"max(array_max(received)) OVER ({so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    expected = _pages_filled(f"max(announced) OVER ({so_far})", f"max(page_size) OVER ({so_far})")
+    beyond = f"IF(lead(block) OVER ({so_far}) IS NULL, least(greatest({expected}, page), {_HIGHEST_PAGE}) + 1, NULL)"
+    return (
+        blocks.selectExpr(*REQUEST, f"concat(array(coalesce({before}, 0)), received, array({beyond})) AS marks")
+        .selectExpr(*REQUEST, "inline(arrays_zip(marks, slice(marks, 2, size(marks)))) AS (mark, next_mark)")
+        .where("next_mark > mark + 1")
+        .selectExpr(*REQUEST, "int(mark + 1) AS first_page", "int(next_mark - 1) AS last_page")
+    )
+
+
 def missing_pages(*parsed: DataFrame) -> DataFrame:
     """The pages to fetch again: announced or tried, but never received. ``attempts`` may be 0."""
     outcomes = union_all(*map(_page_outcomes, parsed))

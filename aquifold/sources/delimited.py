@@ -7,10 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from aquifold.functions.arguments import sql_text
+from aquifold.functions.arguments import quoted, sql_text
 from aquifold.operators.columns import with_costly_column
-from aquifold.workspace import spread
+from aquifold.workspace import materialize, spread, task_count
+
+LARGE_FILE_BYTES = 4 * 2**20
+
+# Unless it is told another spelling of null, Spark takes a quoted empty text for one too.
+_NEVER_WRITTEN = "\x00"
 
 
 def read_delimited(
@@ -22,19 +28,38 @@ def read_delimited(
     quote: bool = True,
     trim: bool = False,
     encoding: str = "UTF-8",
+    multi_line: bool = True,
+    malformed: str | None = None,
 ) -> DataFrame:
-    """Read CSV files that have one header line. Types are declared, so codes keep their leading zeros."""
-    return spark.read.csv(
-        path,
-        schema=schema,
+    """Read the columns of ``schema`` by their header, in any order. Declared types keep the leading zeros of codes.
+
+    A missing column is an error, and so are files whose headers differ. An empty field is null, and a quoted one
+    empty text. Quoted fields may hold line breaks; without ``multi_line``, they may not, and large files are split
+    between tasks. A malformed line fails the read, unless ``malformed`` names a column in which to report it.
+    """
+    reader = spark.read.options(
         header=True,
+        enforceSchema=False,
         sep=sep,
         quote='"' if quote else "",
         escape='"',
+        nullValue=_NEVER_WRITTEN,
+        multiLine=multi_line and quote,
         ignoreLeadingWhiteSpace=trim,
         ignoreTrailingWhiteSpace=trim,
         encoding=encoding,
     )
+    types = {column.name: column.dataType for column in StructType.fromDDL(schema)}
+    headers = {header.lstrip("﻿").strip('"'): header for header in reader.csv(path).columns}
+    if missing := [name for name in types if name not in headers]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    layout = StructType([StructField(header, types.get(name, StringType())) for name, header in headers.items()])
+    columns = [F.col(quoted(headers[name])).alias(name) for name in types]
+    if not malformed:
+        return reader.csv(path, layout, mode="FAILFAST").select(*columns)
+    lines = reader.csv(path, layout.add(malformed, StringType()), columnNameOfCorruptRecord=malformed)
+    # Spark parses only the columns that a query uses, so the verdicts are written down while all are read.
+    return materialize(lines.select(*columns, malformed))
 
 
 def _split_fields(line: str, sep: str, null_texts: Sequence[str]) -> str:
@@ -54,17 +79,23 @@ def delimited_records(
     """One row per non-empty line below the banner and header of each UTF-8 file in ``content``.
 
     Rows keep the other columns of their file and gain ``line_no``, ``header`` and ``fields``. Each file
-    brings its own header, so columns can move between deliveries; pick them with :func:`field`.
+    brings its own header, so columns can move between deliveries; pick them with :func:`field`. The lines
+    of a large file are dealt to many tasks before their fields are split; those of other files are not shuffled.
     """
     carried = [name for name in files.columns if name != "content"]
     banner = sql_text(rf"\A\x{{FEFF}}?(?:[^\n]*+\n?){{{banner_lines}}}")
     text = f"regexp_replace(make_valid_utf8(cast(content AS string)), {banner}, '')"
-    lines = (
-        spread(files)
-        .selectExpr(*carried, rf"array_remove(split({text}, '\\r?\\n'), '') AS lines")
-        .selectExpr(*carried, f"{_split_fields('get(lines, 0)', sep, ())} AS header", "lines")
-        .selectExpr(*carried, "header", "posexplode(slice(lines, 2, size(lines))) AS (line_no, line)")
-    )
+
+    def lines_of(some: DataFrame) -> DataFrame:
+        return (
+            some.selectExpr(*carried, rf"array_remove(split({text}, '\\r?\\n'), '') AS lines")
+            .selectExpr(*carried, f"{_split_fields('get(lines, 0)', sep, ())} AS header", "lines")
+            .selectExpr(*carried, "header", "posexplode(slice(lines, 2, size(lines))) AS (line_no, line)")
+        )
+
+    is_large = F.length("content") > LARGE_FILE_BYTES
+    dealt = lines_of(files.where(is_large)).repartition(task_count(files.sparkSession), "line_no")
+    lines = lines_of(spread(files.where(~is_large))).unionAll(dealt)
     return with_costly_column(lines, "fields", F.expr(_split_fields("line", sep, null_texts))).drop("line")
 
 

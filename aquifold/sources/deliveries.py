@@ -4,40 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.functions.arguments import sql_text
+from aquifold.sources.files import list_files
 from aquifold.workspace import broadcast_if_small
 
 DELIVERY = ("family", "folder", "period_start")
 # Office programs leave such files beside a document that is open.
 IS_LOCK_FILE = "startswith(file_name, '~')"
 
-# A year in a file name, possibly followed by a month.
-_PERIOD = r"(?<!\d)((?:19|20)\d\d)(?:[-_]?(0[1-9]|1[0-2]))?(?!\d)"
+# How the names of monthly workbooks abbreviate the months.
+_MONTHS = ("janv", "fev", "mars", "avril", "mai", "juin", "juill", "aout", "sep", "oct", "nov", "dec")
+_MONTHLY_NAME = rf"_({'|'.join(_MONTHS)})(\d\d)\.xlsx\z"
+_YEARLY_NAME = r"_((?:19|20)\d\d)"
 
 
-def scan_deliveries(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """The table of the files under ``root/<family>/<sender>/`` whose name matches a glob.
+def period_of(name: str) -> Column:
+    """The first day of the month in a name like ``x_fev22.xlsx``, else of the year in one like ``x_2020``, else null."""
+    month = F.array_position(F.lit(list(_MONTHS)), F.regexp_extract(name, _MONTHLY_NAME, 1)).cast("int")
+    monthly = F.make_date(2000 + F.regexp_extract(name, _MONTHLY_NAME, 2).try_cast("int"), month, F.lit(1))
+    return F.coalesce(monthly, F.make_date(F.regexp_extract(name, _YEARLY_NAME, 1).try_cast("int"), F.lit(1), F.lit(1)))
 
-    The period is the year, or year and month, in the file's name; files without one are not deliveries.
-    Spark does not list empty files.
+
+def scan_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``, without its bytes, which :func:`aquifold.sources.files.read_files` adds.
+
+    Files belong in ``<family>/<sender>/``; any other has a null family and folder. An undated one has a null period.
     """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern).load(root)
-    year, month = (f"try_cast(regexp_extract(parts[0], {sql_text(_PERIOD)}, {group}) AS int)" for group in (1, 2))
-    return (
-        files.withColumn("parts", F.reverse(F.split("path", "/")))
-        .selectExpr(
-            "concat_ws('/', parts[2], parts[1], parts[0]) AS file_path",
-            "parts[2] AS family",
-            "parts[1] AS folder",
-            "parts[0] AS file_name",
-            f"make_date({year}, coalesce({month}, 1), 1) AS period_start",
-            "modificationTime AS received_at",
-            "content",
-        )
-        .where("period_start IS NOT NULL")
+    parts = list_files(spark, root, shared_levels=2).withColumn("parts", F.split("file_path", "/"))
+    return parts.withColumn("file_name", F.element_at("parts", -1)).select(
+        "file_path",
+        F.expr("IF(size(parts) = 3, parts[0], NULL) AS family"),
+        F.expr("IF(size(parts) = 3, parts[1], NULL) AS folder"),
+        "file_name",
+        period_of("file_name").alias("period_start"),
+        F.col("modified_at").alias("received_at"),
+        "size_bytes",
     )
 
 

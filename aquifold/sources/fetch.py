@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import http.client
+import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,10 +23,12 @@ from aquifold.workspace import materialize
 Transport = Callable[[str], tuple[int, str | None]]
 
 NO_ANSWER = 0
-_TOO_MANY_REQUESTS = 429
+# A bad request and an unknown page, which no further attempt can mend.
+_REFUSED = (400, 404)
+_LONGEST_PAUSE_SECONDS = 300
 _TIMEOUT_SECONDS = 120
 _PAGE = [*REQUEST, "page", "page_size"]
-_ANSWER = "request_id bigint, endpoint string, page int, page_size int, status int, body string"
+_ANSWER = "request_id bigint, endpoint string, page int, page_size int, status int, fetched_at bigint, body string"
 
 
 def http_get(url: str) -> tuple[int, str | None]:
@@ -40,59 +44,82 @@ def http_get(url: str) -> tuple[int, str | None]:
 
 @dataclass(frozen=True)
 class PagedApi:
-    """A web API that takes ``page`` and ``size`` parameters, and how hard it may be pressed."""
+    """A web API that takes ``page`` and ``size`` parameters, and how hard it may be pressed.
+
+    A page is tried until it arrives whole or is refused, but at most ``attempts`` times unless that is ``None``.
+    The pause doubles each time. Without ``base_url``, endpoints are whole addresses.
+    """
 
     base_url: str
     page_size: int = 5000
     connections: int = 8
-    attempts: int = 3
+    attempts: int | None = 3
     first_pause_seconds: float = 1.0
     transport: Transport = http_get
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Fetch all pages of each request and return every attempt, failed ones included.
 
-        ``requests`` has one row per batch of keys: ``request_id``, ``endpoint`` and a ``parameters`` map.
-        First pages announce how many more there are, and those are then shared out over ``connections``
-        tasks. Answers are saved as they arrive, so that no later step calls the API again.
+        ``requests`` has one row per batch of keys: ``request_id``, ``endpoint`` and, optionally, a ``parameters``
+        map and a ``page_size`` of its own. First pages announce how many more there are, and those are then shared
+        out over ``connections`` tasks. Answers are saved as they arrive, so that no later step calls the API again.
         """
         first_pages = self._fetch_pages(requests.withColumn("page", F.lit(1)))
-        further = number_pages(announced_pages(parse_pages(first_pages)), first=2)
-        return first_pages.unionByName(self.fetch_listed(further, requests))
+        return first_pages.unionByName(self.fetch_listed(further_pages(parse_pages(first_pages)), requests))
 
     def fetch_listed(self, pages: DataFrame, requests: DataFrame) -> DataFrame:
         """Fetch just these pages of ``requests``, such as those that ``missing_pages`` lists."""
-        return self._fetch_pages(pages.join(requests, list(REQUEST)))
+        return self._fetch_pages(pages.select(*REQUEST, "page").join(requests, list(REQUEST)))
 
     def _fetch_pages(self, pages: DataFrame) -> DataFrame:
         wanted = pages.selectExpr(
-            "cast(request_id AS bigint)", "endpoint", "page", f"{self.page_size} AS page_size", "parameters"
+            "bigint(request_id) AS request_id",
+            "endpoint",
+            "page",
+            f"int({'page_size' if 'page_size' in pages.columns else self.page_size}) AS page_size",
+            "parameters" if "parameters" in pages.columns else "cast(NULL AS map<string, string>) AS parameters",
         )
-        pauses = [0.0, *(self.first_pause_seconds * 2**retry for retry in range(self.attempts - 1))]
-        call_api = partial(_answers, self.base_url.rstrip("/"), self.transport, pauses)
+        attempts = partial(_attempts, self.transport, self.attempts, self.first_pause_seconds)
+        call_api = partial(_answers, self.base_url and f"{self.base_url.rstrip('/')}/", attempts)
         answers = wanted.repartition(self.connections, *REQUEST, "page").mapInArrow(call_api, _ANSWER)
-        return materialize(answers.select(*_PAGE, "status", F.current_timestamp().alias("fetched_at"), "body"))
+        return materialize(answers.withColumn("fetched_at", F.timestamp_micros("fetched_at")))
+
+
+def further_pages(parsed: DataFrame) -> DataFrame:
+    """The pages after the first that the good first pages among ``parsed`` announce."""
+    return number_pages(announced_pages(parsed.where("page = 1")), first=2)
 
 
-def _answers(
-    base_url: str, transport: Transport, pauses: Sequence[float], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """On an executor: one row per attempt at each page."""
+def _answers(prefix: str, attempts: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On an executor: one row per attempt at each page. The times, in microseconds, tell the attempts' order."""
+    now = 0
     for batch in batches:
         for position, page in enumerate(batch.to_pylist()):
             query = {**dict(page["parameters"] or ()), "size": page["page_size"], "page": page["page"]}
-            url = f"{base_url}/{page['endpoint']}?{urllib.parse.urlencode(query)}"
+            url = f"{prefix}{page['endpoint']}?{urllib.parse.urlencode(query)}"
             asked = batch.select(_PAGE).slice(position, 1)
-            for status, body in _attempts(url, transport, pauses):
+            for status, body in attempts(url):
                 answer = asked.append_column("status", pa.array([status], pa.int32()))
+                now = max(time.time_ns() // 1000, now + 1)
+                answer = answer.append_column("fetched_at", pa.array([now]))
                 yield answer.append_column("body", pa.array([body], pa.string()))
 
 
-def _attempts(url: str, transport: Transport, pauses: Sequence[float]) -> Iterator[tuple[int, str | None]]:
-    """Call ``url`` after each pause, until an answer is final."""
-    for pause in pauses:
-        time.sleep(pause)
+def _attempts(transport: Transport, most: int | None, pause: float, url: str) -> Iterator[tuple[int, str | None]]:
+    """Call ``url`` until an answer is final."""
+    for attempt in islice(count(), most):
+        if attempt:
+            time.sleep(pause)
+            pause = min(2 * pause, _LONGEST_PAUSE_SECONDS)
         status, body = transport(url)
         yield status, body
-        if status not in (NO_ANSWER, _TOO_MANY_REQUESTS) and status < 500:
+        if status in _REFUSED or (status in SUCCESS and _is_whole(body)):
             return
+
+
+def _is_whole(body: str | None) -> bool:
+    try:
+        # Handing NaN and Infinity to int refuses them: they are not JSON.
+        return isinstance(json.loads(body, parse_constant=int)["data"], list)
+    except (ValueError, TypeError, KeyError, RecursionError):
+        return False

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.functions.arguments import sql_text
@@ -10,31 +10,62 @@ from aquifold.functions.projection import LAMBERT_93, WGS84, reproject_polygons
 from aquifold.operators.columns import with_costly_column
 from aquifold.workspace import spread
 
-_AS_MULTIPOLYGON = """from_json(
-    CASE geometry.type
-        WHEN 'MultiPolygon' THEN geometry.coordinates
-        WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']')
-    END,
-    'array<array<array<array<double>>>>')"""
+_GEOMETRY = "type string, coordinates string"
+_MULTIPOLYGON_TEXT = """CASE geometry.type
+    WHEN 'MultiPolygon' THEN geometry.coordinates
+    WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']')
+END"""
+_AS_MULTIPOLYGON = f"from_json({_MULTIPOLYGON_TEXT}, 'array<array<array<array<double>>>>')"
+_COLLECTION = """name string, crs struct<properties struct<name string>>, rejected string,
+    features array<struct<properties map<string, string>, geometry string>>"""
 _AS_POINTS = """transform(positions, rings -> transform(rings, ring ->
     transform(ring, p -> named_struct('x', p[0], 'y', p[1]))))"""
 _COMPLETE = "forall(flatten(flatten(positions)), p -> get(p, 0) IS NOT NULL AND get(p, 1) IS NOT NULL)"
 
 
-def read_geojson(spark: SparkSession, path: str, layer: str, epsg: int, code: str, label: str) -> DataFrame:
-    """Read FeatureCollection files as one layer of the shapes table; ``code`` and ``label`` name properties."""
-    schema = "features array<struct<properties map<string, string>, geometry string>>"
+def read_geojson(files: DataFrame, code: str = "code", label: str = "libelle") -> DataFrame:
+    """The features of FeatureCollection files in the layout of the shapes table, with ``file_path`` and ``problem``.
+
+    ``code`` and ``label`` name properties. The layer is the collection's name, or else the file's; the system is
+    its ``crs``, or else WGS84. A feature without the property ``feature_id`` gets a hash. Polygons become
+    multipolygons of one. Any other geometry has a problem, and so has the one row of a file that is no collection.
+    """
+    text = F.expr(r"regexp_replace(make_valid_utf8(cast(content AS string)), '\\A\\x{FEFF}', '')")
+    parsed = with_costly_column(files, "c", F.from_json(text, _COLLECTION, {"columnNameOfCorruptRecord": "rejected"}))
+    features = parsed.selectExpr(
+        "file_path",
+        r"coalesce(c.name, regexp_extract(file_path, '([^/.]*)[^/]*$')) AS couche",
+        rf"coalesce(try_cast(regexp_extract(c.crs.properties.name, 'EPSG.*:(-?\\d+)$') AS int), {WGS84}) AS epsg",
+        "c.rejected IS NULL AND c.features IS NOT NULL AS is_collection",
+        "IF(c.rejected IS NULL, c.features, NULL) AS features",
+    ).where("NOT is_collection OR size(features) > 0")
+    shapes = features.selectExpr("* EXCEPT (features)", "inline_outer(features) AS (properties, geometrie)")
+    hashed = f"xxhash64(couche, properties[{sql_text(code)}], geometrie)"
+    return shapes.withColumn("geometry", F.from_json("geometrie", _GEOMETRY)).selectExpr(
+        f"coalesce(try_cast(properties.feature_id AS bigint), {hashed}) AS feature_id",
+        "couche",
+        f"properties[{sql_text(code)}] AS code",
+        f"properties[{sql_text(label)}] AS libelle",
+        "epsg",
+        f"""concat('{{"type":"MultiPolygon","coordinates":', {_MULTIPOLYGON_TEXT}, '}}') AS geometrie""",
+        "file_path",
+        f"""CASE
+            WHEN NOT is_collection THEN 'not a feature collection'
+            WHEN {_AS_MULTIPOLYGON} IS NULL THEN 'not a readable polygon'
+        END AS problem""",
+    )
+
+
+def shape_vertices(shapes: DataFrame) -> DataFrame:
+    """Replace ``geometrie`` by a row per position, as written: its polygon, ring and vertex from 1, and x and y."""
+    attributes = [name for name in shapes.columns if name != "geometrie"]
+    numbers = (f"{name} + 1 AS {name}" for name in ("polygon_no", "ring_no", "vertex_no"))
     return (
-        spark.read.json(path, schema=schema, multiLine=True)
-        .selectExpr("inline(features)")
-        .selectExpr(
-            f"xxhash64({sql_text(layer)}, properties[{sql_text(code)}], geometry) AS feature_id",
-            f"{sql_text(layer)} AS couche",
-            f"properties[{sql_text(code)}] AS code",
-            f"properties[{sql_text(label)}] AS libelle",
-            f"{int(epsg)} AS epsg",
-            "geometry AS geometrie",
-        )
+        shapes.withColumn("geometry", F.from_json("geometrie", _GEOMETRY))
+        .selectExpr(*attributes, f"posexplode({_AS_MULTIPOLYGON}) AS (polygon_no, rings)")
+        .selectExpr("* EXCEPT (rings)", "posexplode(rings) AS (ring_no, ring)")
+        .selectExpr("* EXCEPT (ring)", "posexplode(ring) AS (vertex_no, p)")
+        .selectExpr(*attributes, *numbers, "get(p, 0) AS x", "get(p, 1) AS y")
     )
 
 
@@ -43,7 +74,7 @@ def parse_polygons(shapes: DataFrame) -> DataFrame:
 
     The problem is null for a Polygon or MultiPolygon with whole positions in Lambert-93 or WGS84.
     """
-    geometries = spread(shapes).withColumn("geometry", F.from_json("geometrie", "type string, coordinates string"))
+    geometries = spread(shapes).withColumn("geometry", F.from_json("geometrie", _GEOMETRY))
     positions = geometries.withColumn("positions", F.expr(_AS_MULTIPOLYGON))
     problem = f"""CASE
         WHEN epsg NOT IN ({LAMBERT_93}, {WGS84}) THEN 'unsupported coordinate system'

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from aquifold.filesystem import FileSystem
 from aquifold.session import use_utc
+from aquifold.sinks.store import Store
 
 SCHEMAS: dict[str, str | None] = {
     "lab_analyses": """
@@ -55,10 +59,14 @@ SCHEMAS: dict[str, str | None] = {
         abondances array<struct<typologie string, classe string>>""",
     "territory_shapes": "feature_id bigint, couche string, code string, libelle string, epsg int, geometrie string",
 }
+LANDED = ("api_pages", "delivery_files", "territory_shapes")
 
 
 class RawTables:
-    """A folder in which each raw table is the Parquet file or folder ``<name>.parquet``."""
+    """A folder in which each raw table is the Parquet file or folder ``<name>.parquet``.
+
+    The folder may also be the target of the landing jobs, whose published tables are then read instead.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         use_utc(spark)
@@ -67,6 +75,8 @@ class RawTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         schema = SCHEMAS[name]
+        if landed := self._landed(name):
+            return landed.table(name).read().select(*StructType.fromDDL(schema).names)
         reader = self._spark.read.schema(schema) if schema else self._spark.read
         return reader.parquet(self._path(name))
 
@@ -83,7 +93,15 @@ class RawTables:
     def fingerprint(self, *names: str) -> str:
         """Text that changes when one of the tables does; tells whether a saved step is still current."""
         files = FileSystem(self._spark, self._folder)
-        return ";".join(f"{path}:{files.size(path)}:{files.modified_at(path)}" for path in map(self._path, names))
+        listings = [
+            landed.folders(name) if (landed := self._landed(name)) else sorted(files.walk(self._path(name)))
+            for name in names
+        ]
+        return hashlib.sha256(repr(listings).encode()).hexdigest()
+
+    def _landed(self, name: str) -> Store | None:
+        store = Store(self._spark, self._folder) if name in LANDED else None
+        return store if store and store.table(name).exists() else None
 
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"

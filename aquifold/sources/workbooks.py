@@ -7,9 +7,11 @@ that does not open gives a single row with its ``error``, and never stops the ot
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -91,24 +93,40 @@ def _decode(
     names = [column.name for column in carried]
     produced = pa.schema({**columns, "error": pa.string()})
 
+    def packed(content: bytes) -> list[pa.Array]:
+        """A workbook's records, which become compact Arrow arrays as they arrive."""
+        arrays = []
+        try:
+            records = iter(extract(Workbook(content)))
+            while some := list(islice(records, _ROWS_PER_BATCH)):
+                arrays.append(pa.array(some, pa.struct(produced)))
+        except UNREADABLE as problem:
+            return [pa.array([{"error": f"{type(problem).__name__}: {problem}"}], pa.struct(produced))]
+        return arrays
+
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, records = [], []
-            for position, content in enumerate(batch["content"]):
-                try:
-                    found = list(extract(Workbook(content.as_py())))
-                except UNREADABLE as problem:
-                    found = [{"error": f"{type(problem).__name__}: {problem}"}]
-                owners += [position] * len(found)
-                records += found
-                if records and (len(records) >= _ROWS_PER_BATCH or position == len(batch) - 1):
-                    own, new = batch.select(names).take(owners), pa.array(records, pa.struct(produced))
-                    yield pa.RecordBatch.from_arrays(own.columns + new.flatten(), names + produced.names)
-                    owners, records = [], []
+            parts = ((at, array) for at, content in enumerate(batch["content"]) for array in packed(content.as_py()))
+            for owners, records in _in_batches(parts):
+                own = batch.select(names).take(owners)
+                yield pa.RecordBatch.from_arrays(own.columns + records.flatten(), names + produced.names)
 
     return spread(files).mapInArrow(decode_files, StructType([*carried, *from_arrow_schema(produced)]))
 
 
+def _in_batches(parts: Iterable[tuple[int, pa.Array]]) -> Iterator[tuple[list[int], pa.Array]]:
+    """Join the records of small files into batches, with the position of the file that each came from."""
+    owners, arrays = [], []
+    for owner, array in parts:
+        owners += [owner] * len(array)
+        arrays.append(array)
+        if len(owners) >= _ROWS_PER_BATCH:
+            yield owners, pa.concat_arrays(arrays)
+            owners, arrays = [], []
+    if owners:
+        yield owners, pa.concat_arrays(arrays)
+
+
 def read_cells(
     files: DataFrame,
     sheets: Sequence[SheetChoice] | None = None,
@@ -171,7 +189,7 @@ def unreadable_workbooks(files: DataFrame) -> DataFrame:
 
     def read_through(workbook: Workbook) -> list[dict]:
         for _, part in workbook.sheets:
-            list(workbook.rows(part))
+            deque(workbook.rows(part), maxlen=0)
         return []
 
     return _decode(files, read_through, {})

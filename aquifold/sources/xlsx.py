@@ -8,6 +8,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import date, timedelta
 from xml.etree import ElementTree
 
@@ -21,7 +22,6 @@ UNREADABLE = (
     ElementTree.ParseError,
     EOFError,
     LookupError,
-    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -70,14 +70,24 @@ class Workbook:
             return "".join(map(_text, cell))
         if not stored or kind == "e":
             return ""
-        if kind == "n":
-            number = float(stored)
-            return self._day_zero + timedelta(number) if cell.get("s") in self._date_styles else number
-        if kind == "s":
-            return self._texts[int(stored)]
         if kind == "b":
             return "TRUE" if stored == "1" else "FALSE"
-        return date.fromisoformat(stored[:10]) if kind == "d" else stored
+        # A value that is not what its type says is kept as written, and costs no other cell.
+        with suppress(ValueError, IndexError):
+            if kind == "n":
+                return self._number(float(stored), cell.get("s"))
+            if kind == "s":
+                return self._texts[int(stored)]
+            if kind == "d":
+                return date.fromisoformat(stored[:10])
+        return stored
+
+    def _number(self, number: float, style: str | None) -> float | date:
+        """A number in a date format is a date, unless no calendar has that day, as when 20200615 was typed."""
+        if style in self._date_styles:
+            with suppress(OverflowError, ValueError):
+                return self._day_zero + timedelta(number)
+        return number
 
     def _parse(self, part: str, optional: bool = False) -> ElementTree.Element:
         if optional and part not in self._archive.namelist():

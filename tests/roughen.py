@@ -1,12 +1,16 @@
 """A rougher copy of the raw tables, made up for the tests.
 
 Whatever may be null sometimes is, nested values included. Rows repeat or are filed under the wrong key, one
-key holds a third of each table, and every table is a folder of several files in random order.
+key holds a third of each table, and every table is a folder of several files in random order. Some fields
+inside API answers, CSV files and workbooks are damaged too.
 """
 
 from __future__ import annotations
 
+import io
 import random
+import re
+import zipfile
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,7 +34,37 @@ SHAPES = {
 WITHOUT_UNIQUE_ID = ("level_readings", "bio_results", "bathing_samples", "algae_sheets", "api_pages")
 NULL_SHARE = 0.06
 MISFILED_SHARE = 0.03
+DAMAGED_SHARE = 0.03
 FILES = 3
+# What a field may become, by the pattern that finds it.
+JSON_DAMAGE = {
+    rb'("code_bss": ?)"[^"]*"': rb'\1{"a":1}',
+    rb'("code_param": ?)"[^"]*"': rb"\1[1]",
+    rb'("resultat": ?)[-+.e\d]+': rb'\1"12d"',
+    rb'("limite_quantification": ?)[-+.e\d]+': rb'\1"Infinity"',
+}
+CSV_DAMAGE = {rb'(?m)^"?[\w-]*\d[\w-]*"?;': rb";", rb';"?(7613|8050)"?;': rb";NA;", rb"\d\d/\d\d/(\d{4})": rb"31/02/\1"}
+SHEET_DAMAGE = {rb'(s="1"[^>]*><v>)\d+': rb"\g<1>20200615"}
+
+
+def _damaged(text: bytes, damage: dict[bytes, bytes], chance: random.Random) -> bytes:
+    for pattern, form in damage.items():
+        text = re.sub(pattern, lambda found: found.expand(form) if chance.random() < DAMAGED_SHARE else found[0], text)
+    return text
+
+
+def _damage_inside(row: dict, chance: random.Random) -> dict:
+    if row.get("endpoint") == "qualite_nappes/analyses" and row["body"]:
+        return row | {"body": _damaged(row["body"].encode(), JSON_DAMAGE, chance).decode()}
+    if row.get("family") in ("indices", "pressions"):
+        return row | {"content": _damaged(row["content"], CSV_DAMAGE, chance)} if chance.random() < 0.3 else row
+    if "content" not in row or not zipfile.is_zipfile(io.BytesIO(row["content"])):
+        return row
+    content = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(row["content"])) as given, zipfile.ZipFile(content, "w") as changed:
+        for part in given.namelist():
+            changed.writestr(part, _damaged(given.read(part), SHEET_DAMAGE, chance))
+    return row | {"content": content.getvalue()}
 
 
 def _punch_holes(value, chance: random.Random):
@@ -44,10 +78,10 @@ def _punch_holes(value, chance: random.Random):
 
 
 def roughen(source: Path, target: Path, seed: int = 7) -> None:
-    chance = random.Random(seed)
+    chance, mischance = random.Random(seed), random.Random(seed + 1)
     for name, (required, hot) in SHAPES.items():
         table = pq.read_table(source / f"{name}.parquet")
-        given = table.to_pylist()
+        given = [_damage_inside(row, mischance) for row in table.to_pylist()]
         hot_values = {column: given[1][column] for column in hot.split()}
         rows = []
         for row in given:

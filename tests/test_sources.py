@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 import subprocess
 import sys
 from datetime import date
+from functools import partial
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from aquifold.plans.algae import areas
 from aquifold.plans.intake import landing
@@ -46,6 +49,30 @@ def test_an_ill_formed_field_is_null_and_spoils_nothing_else(frame):
     assert_rows(api.read_records(pages, THINGS), expected)
 
 
+@pytest.mark.parametrize(
+    ("record", "expected"),
+    [
+        ({"code": {"a": 1}, "size": 1}, (None, 1.0, None)),
+        ({"code": [1], "owner": {"name": ["x"]}}, (None, None, None)),
+        ({"code": "[1]", "owner": {"name": "{x}"}}, ("[1]", None, "{x}")),
+        ({"code": "a", "size": "12d"}, ("a", None, None)),
+        ({"code": "a", "size": "Infinity"}, ("a", None, None)),
+    ],
+)
+def test_objects_are_no_text_and_quoted_numbers_are_plain_decimals(frame, record, expected):
+    pages = frame(PAGES, [(1, "things", 1, 9, 200, json.dumps({"data": [record]}))])
+    assert_rows(api.read_records(pages, THINGS), [expected])
+
+
+def test_a_request_of_millions_of_pages_is_numbered_by_many_tasks_and_reported_as_ranges(frame):
+    page = json.dumps({"count": 3_000_000, "data": []})
+    parsed = api.parse_pages(frame(PAGES, [(1, "a", number, 1, 206, page) for number in (2, 9_999, 10_000, 50_000)]))
+    per_task = api.number_pages(api.announced_pages(parsed)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row[1] for row in per_task) == 3_000_000 and max(row[1] for row in per_task) < 1_000_000
+    gaps = [(1, 1), (3, 9_998), (10_001, 49_999), (50_001, 3_000_000)]
+    assert_rows(api.missing_page_ranges(parsed).drop(*api.REQUEST), gaps)
+
+
 def test_pages_that_were_announced_or_tried_but_never_arrived(frame):
     page = json.dumps({"count": 7, "data": [{}, {}]})
     attempts = [(1, "a", 1, 2, 206, page), (1, "a", 2, 2, 503, None), (1, "a", 2, 2, 206, page)]
@@ -53,6 +80,7 @@ def test_pages_that_were_announced_or_tried_but_never_arrived(frame):
     attempts += [(4, "a", 1, 2, 200, '{"count": 0, "data": []}')]
     parsed = api.parse_pages(frame(PAGES, attempts))
     assert_rows(api.missing_pages(parsed), [(1, "a", 3, 1), (1, "a", 4, 0), (2, "a", 1, 1)])
+    assert_rows(api.missing_page_ranges(parsed), [(1, "a", 3, 4), (2, "a", 1, 1)])
     assert_rows(
         api.audit_requests(parsed).drop("endpoint"),
         [
@@ -97,7 +125,7 @@ def test_sharded_requests_fetch_every_page_and_retry_a_busy_server(frame):
 def test_a_page_that_was_cut_off_can_be_fetched_again_on_its_own(frame):
     body = json.dumps({"count": 3, "data": [{}]})
     requests = frame("request_id bigint, endpoint string, parameters map<string, string>", [(1, "things", None)])
-    flaky = fetch.PagedApi("https://water.invalid", 1, transport=lambda url: (206, body[:9] if "=2" in url else body))
+    flaky = fetch.PagedApi("", 1, attempts=1, transport=lambda url: (206, body[:9] if "=2" in url else body))
     pages = flaky.fetch(requests)
 
     steady = fetch.PagedApi("https://water.invalid", 1, transport=lambda url: (206, body))
@@ -146,15 +174,15 @@ def test_a_relational_dump_is_flattened_on_shared_names(spark, tiny):
 
 
 def test_delivered_files_are_found_by_family_sender_and_period(spark, tmp_path):
-    names = ["a/suivi_2020.xlsx", "a/~$suivi_2020.xlsx", "b/v1_2020.xlsx", "b/v2_2020.xlsx", "b/point_2022-02.xlsx"]
-    for name in [*names, "a/notes.xlsx", "a/suivi_2020.txt"]:
+    names = ["a/suivi_2020.xlsx", "a/~$suivi_2020.xlsx", "b/v1_2020.xlsx", "b/v2_2020.xlsx", "b/point_fev22.xlsx"]
+    for name in [*names, "a/notes.xlsx"]:
         (tmp_path / "baignade" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "baignade" / name).write_bytes(b"x")
-    files = deliveries.scan_deliveries(spark, str(tmp_path), "*.xlsx")
-    assert files.count() == len(names)
+    files = deliveries.scan_deliveries(spark, str(tmp_path))
+    assert files.count() == len(names) + 1
     assert_rows(
-        deliveries.sole_files(deliveries.usable_files(files, "baignade")).select("file_path", "period_start"),
-        [("baignade/a/suivi_2020.xlsx", date(2020, 1, 1)), ("baignade/b/point_2022-02.xlsx", date(2022, 2, 1))],
+        deliveries.sole_files(deliveries.usable_files(files.dropna(), "baignade")).select("file_path", "period_start"),
+        [("baignade/a/suivi_2020.xlsx", date(2020, 1, 1)), ("baignade/b/point_fev22.xlsx", date(2022, 2, 1))],
     )
 
 
@@ -164,6 +192,48 @@ def test_plain_csv_keeps_leading_zeros(spark, tmp_path):
     assert_rows(table, [("04178000", '"B4"'), ("04178001", None)])
 
 
+def test_plain_csv_is_bound_by_header_and_keeps_line_breaks_and_empty_text(spark, tmp_path):
+    (tmp_path / "sites.csv").write_text('﻿label;extra;n\n"a\nb";x;1\n"";x;2\n;x;\n', encoding="utf-8")
+    table = delimited.read_delimited(spark, str(tmp_path), "n int, label string")
+    assert_rows(table, [(1, "a\nb"), (2, ""), (None, None)])
+    with pytest.raises(ValueError, match="no column code"):
+        delimited.read_delimited(spark, str(tmp_path), "n int, code string")
+
+
+def test_a_malformed_csv_line_fails_the_read_or_is_reported(spark, tmp_path):
+    (tmp_path / "sites.csv").write_text("n;label\n1;a\nx;b\n")
+    read = partial(delimited.read_delimited, spark, str(tmp_path), "n int, label string", multi_line=False)
+    assert_rows(read(malformed="line"), [(1, "a", None), (None, "b", "x;b")])
+    with pytest.raises(Exception, match="MALFORMED"):
+        read().collect()
+
+
+def test_the_lines_of_a_large_file_are_split_by_many_tasks(frame, monkeypatch):
+    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 100)
+    content = "\n".join(["A", *map(str, range(500))]).encode()
+    records = delimited.delimited_records(frame(FILES, [("large", content)]))
+    rows = records.select("line_no", delimited.field("A"), F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(n, str(n)) for n in range(500)] and len({row[2] for row in rows}) > 4
+
+
+def test_a_rewrite_of_equal_size_deep_in_a_table_changes_its_fingerprint(spark, tmp_path):
+    part = tmp_path / "fish_lots.parquet" / "year=2020" / "part"
+    part.parent.mkdir(parents=True)
+    part.write_text("a")
+    os.utime(part, (1, 1))
+    before = RawTables(spark, str(tmp_path)).fingerprint("fish_lots")
+    part.write_text("b")
+    assert RawTables(spark, str(tmp_path)).fingerprint("fish_lots") != before
+
+
+def test_a_faulty_cell_is_kept_as_written_and_costs_no_other(frame):
+    row = '<row><c s="1"><v>20200615</v></c><c><v>n/a</v></c><c t="s"><v>9</v></c><c s="1"><v>25569</v></c></row>'
+    files = frame(FILES, [("w", workbook({"s": row}))])
+    expected = [(None, 20200615.0, None), ("n/a", None, None), ("9", None, None), (None, None, date(1970, 1, 1))]
+    assert_rows(workbooks.read_cells(files).select("text_value", "number_value", "date_value"), expected)
+    assert workbooks.unreadable_workbooks(files).isEmpty()
+
+
 def test_records_follow_the_header_of_their_own_file(frame):
     long_comment = 'a ""quoted"" word; ' * 5000
     files = {
@@ -242,7 +312,7 @@ def test_an_algae_workbook_becomes_the_wide_table(frame):
     assert spans.dtypes == areas.interannual_means(areas.annual_areas(sheets), sites).dtypes
 
 
-def test_geojson_features_become_multipolygons_or_problems(spark, tmp_path):
+def test_geojson_features_become_multipolygons_or_problems(frame):
     ring = [[0, 0, 12.5], [4, 0], [0, 4], [0, 0]]
     geometries = {
         "single": {"type": "Polygon", "coordinates": [ring]},
@@ -252,8 +322,9 @@ def test_geojson_features_become_multipolygons_or_problems(spark, tmp_path):
         "nothing": None,
     }
     features = [{"properties": {"id": code}, "geometry": geometry} for code, geometry in geometries.items()]
-    (tmp_path / "layer.json").write_text(json.dumps({"features": features}, indent=1))
-    layer = shapes.read_geojson(spark, str(tmp_path), "SAGE", 2154, code="id", label="name")
+    files = frame(FILES, [("layers/SAGE.json", json.dumps({"features": features}, indent=1).encode())])
+    layer = shapes.read_geojson(files, code="id", label="name").drop("problem")
+    assert_rows(layer.select("couche", "epsg").distinct(), [("SAGE", 4326)])
     assert_rows(shapes.read_polygons(layer).selectExpr("code", "size(polygons)"), [("single", 1), ("double", 2)])
-    foreign = shapes.parse_polygons(layer.replace(2154, 27572, "epsg"))
+    foreign = shapes.parse_polygons(layer.replace(4326, 27572, "epsg"))
     assert set(rows_of(foreign.select("problem"))) == {("unsupported coordinate system",)}
