@@ -1,4 +1,4 @@
-"""Entry points that inspect API answers and delivered files."""
+"""Entry points that land API answers and delivered files as raw tables, and inspect them."""
 
 from __future__ import annotations
 
@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from aquifold.operators.sets import union_all
 from aquifold.plans.bathing.workbooks import BATHING_FAMILY
 from aquifold.plans.groundwater.bulletins import CUMULATIVE, MONTHLY
+from aquifold.plans.intake.pages import land_pages
+from aquifold.sinks.loads import not_yet_loaded, report_run
 from aquifold.sinks.store import Store
 from aquifold.sources.api import audit_requests, missing_pages, parse_pages
-from aquifold.sources.deliveries import DELIVERY, IS_LOCK_FILE, usable_files
+from aquifold.sources.deliveries import DELIVERY, IS_LOCK_FILE, scan_deliveries, usable_files
+from aquifold.sources.fetch import PagedApi
+from aquifold.sources.files import list_files, read_files
+from aquifold.sources.shapes import read_geojson
 from aquifold.sources.tables import RawTables
 from aquifold.sources.workbooks import SheetChoice, read_cells, unreadable_workbooks
 from aquifold.workspace import materialize
@@ -20,6 +25,61 @@ from aquifold.workspace import materialize
 WORKBOOK_FAMILIES = (BATHING_FAMILY, CUMULATIVE, MONTHLY)
 
 
+def land_api_pages(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    address: str = "",
+    connections: int = PagedApi.connections,
+    attempts: int = PagedApi.attempts,
+) -> DataFrame:
+    """Fetch from the API at ``address`` every page of the requests in the Parquet table ``source``.
+
+    A request has a ``request_id`` and an ``endpoint``, and may have ``parameters`` and a ``page_size``. Pages that an
+    earlier run landed whole are not fetched again; ``api_failed_pages`` lists those that never arrived.
+    """
+    api = PagedApi(address, connections=connections, attempts=attempts)
+    return land_pages(api, spark.read.parquet(source), Store(spark, target))
+
+
+def land_deliveries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Append the new files under ``source/<family>/<sender>/`` to the raw table ``delivery_files``.
+
+    Only new files are read, and ``run`` tells which landing stored each. Empty, undated and lock files are stored
+    too. ``delivery_remarks`` lists those, and the files that lie in no sender's folder and are therefore left out.
+    """
+    store, listed = Store(spark, target), scan_deliveries(spark, source)
+    table = store.table("delivery_files")
+    arrivals = read_files(not_yet_loaded(listed.where("family IS NOT NULL"), table, ["file_path"]), source)
+    remarks = f"""array_compact(array(
+        IF(family IS NULL, 'misplaced', NULL), IF(size_bytes = 0, 'empty', NULL),
+        IF(period_start IS NULL, 'undated', NULL), IF({IS_LOCK_FILE}, 'lock file', NULL)))"""
+    numbered = arrivals.drop("size_bytes").withColumn("run", F.lit(len(table.runs()) + 1))
+    store.publish(
+        lambda: report_run(table, table.append(numbered)),
+        lambda: store.table("delivery_remarks").replace(listed.selectExpr("file_path", f"explode({remarks}) remark")),
+    )
+    return table.read()
+
+
+def land_territory_files(
+    spark: SparkSession, source: str, target: str | None = None, *, code: str = "code", label: str = "libelle"
+) -> DataFrame:
+    """Make the polygons of the GeoJSON files under ``source`` the raw table ``territory_shapes``.
+
+    ``code`` and ``label`` name properties. ``unreadable_features`` lists the files and features that were set aside.
+    """
+    store = Store(spark, target)
+    features = materialize(read_geojson(read_files(list_files(spark, source), source), code, label))
+    readable, table = F.col("problem").isNull(), store.table("territory_shapes")
+    store.publish(
+        lambda: table.replace(features.where(readable).drop("file_path", "problem")),
+        lambda: store.table("unreadable_features").replace(features.where(~readable).drop("geometrie")),
+    )
+    return table.read()
+
+
 def judge_deliveries(files: DataFrame) -> DataFrame:
     """Per delivery: its files, lock files and bytes, and whether it can be loaded.
 

@@ -1,8 +1,7 @@
 """From what providers hand over to the raw tables that the jobs read.
 
-The other raw tables come straight from a reader: ``api_pages`` from :mod:`aquifold.sources.fetch`,
-``delivery_files`` from :mod:`aquifold.sources.deliveries`, ``territory_shapes`` from
-:mod:`aquifold.sources.shapes`, and database tables from :mod:`aquifold.sinks.database`.
+The landing jobs of this package make ``api_pages``, ``delivery_files`` and ``territory_shapes``, and database tables
+come from :mod:`aquifold.sinks.database`.
 """
 
 from __future__ import annotations
