@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aquifold.functions.arguments import ColumnOrName, as_column, quoted
 from aquifold.operators.joins import join_null_safe
-from aquifold.workspace import checkpoint
+from aquifold.workspace import broadcast_if_small, checkpoint
 
 
 def strict(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Column:
@@ -62,6 +62,19 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(df, keys, "max", [quoted(name) for name in order])
 
 
+def drop_repeats(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The row with the smallest unique ``number`` per key, for wide rows of which few repeat.
+
+    Rows are never sorted. A hash aggregate of keys and numbers finds the repeated keys, and a join drops their later
+    rows; unless those keys are too many to broadcast, whole rows are not shuffled either. ``df`` is read twice.
+    """
+    theirs = {key: f"_key_{position}" for position, key in enumerate(keys)}
+    groups = df.groupBy(*keys).agg(F.min(number).alias("_first"), F.count("*").alias("_rows"))
+    repeated = groups.where("_rows > 1").drop("_rows").withColumnsRenamed(theirs)
+    is_later = " AND ".join([*(f"{quoted(key)} <=> {name}" for key, name in theirs.items()), f"{number} > _first"])
+    return df.join(broadcast_if_small(repeated, f"count(*) * {len(keys)}"), F.expr(is_later), "left_anti")
+
+
 def season_totals(
     df: DataFrame, keys: Sequence[str], month: str, value: str, seasons: Mapping[str, Sequence[int]]
 ) -> DataFrame:

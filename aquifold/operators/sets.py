@@ -28,18 +28,20 @@ def require_same_columns(expected: list[tuple[str, str]], found: list[tuple[str,
 
 
 def diff_tables(stored: DataFrame, fresh: DataFrame, *, distinct_fresh: bool = False) -> DataFrame:
-    """The rows whose ``stored_copies`` and ``fresh_copies`` differ, found with a single shuffle.
+    """The rows of :func:`count_copies` whose two counts differ."""
+    return count_copies(stored, fresh, distinct_fresh=distinct_fresh).where("stored_copies <> fresh_copies")
+
+
+def count_copies(stored: DataFrame, fresh: DataFrame, *, distinct_fresh: bool = False) -> DataFrame:
+    """Each distinct row of either table with its ``stored_copies`` and ``fresh_copies``, found with a single shuffle.
 
     With ``distinct_fresh``, equal fresh rows count once, as they would after a load that removes repeats.
     """
     require_same_columns(stored.dtypes, fresh.dtypes)
     both = stored.withColumn("_fresh", F.lit(0)).unionByName(fresh.withColumn("_fresh", F.lit(1)))
     fresh_copies = F.max("_fresh").cast("bigint") if distinct_fresh else F.sum("_fresh")
-    return (
-        both.groupBy(*map(quoted, stored.columns))
-        .agg(F.expr("sum(1 - _fresh) AS stored_copies"), fresh_copies.alias("fresh_copies"))
-        .where("stored_copies <> fresh_copies")
-    )
+    copies = F.expr("sum(1 - _fresh) AS stored_copies"), fresh_copies.alias("fresh_copies")
+    return both.groupBy(*map(quoted, stored.columns)).agg(*copies)
 
 
 def checksum(df: DataFrame) -> Column:

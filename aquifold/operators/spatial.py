@@ -29,6 +29,23 @@ class Grid:
     broadcast_edges: int = 1_000_000
 
 
+@dataclass(frozen=True)
+class Region:
+    """Shapes already cut along their grid, for a job that tests several tables against them."""
+
+    cells: DataFrame
+    grid: Grid
+
+    @staticmethod
+    def of(shapes: DataFrame, grid: Grid = Grid()) -> Region:
+        outlines = shapes.select(*(name for name in shapes.columns if name in ("feature_id", "polygons", "buffer")))
+        return Region(_grid_index(outlines, grid), grid)
+
+    def keep(self, points: DataFrame, x: ColumnOrName, y: ColumnOrName) -> DataFrame:
+        """The points inside at least one shape, each once. No union of the shapes is built."""
+        return _locate(points, x, y, self.cells, "_shapes", self.grid).where("size(_shapes) > 0").drop("_shapes")
+
+
 _RING = ("shape", "buffer", "part", "ring_no")
 
 # The edges of a ring, closed if it was not, each running from its lower end to its upper end.
@@ -113,10 +130,14 @@ def locate(
     points: DataFrame, x: ColumnOrName, y: ColumnOrName, shapes: DataFrame, name: str, grid: Grid = Grid()
 ) -> DataFrame:
     """Add the array ``name``: the attributes of each shape that contains the point, possibly none."""
+    return _locate(points, x, y, _grid_index(shapes, grid), name, grid)
+
+
+def _locate(points: DataFrame, x: ColumnOrName, y: ColumnOrName, cells: DataFrame, name: str, grid: Grid) -> DataFrame:
     missing = F.lit(None).cast("double")
     placed = points.withColumns({"_x": F.nanvl(x, missing), "_y": F.nanvl(y, missing)})
     same_cell = F.expr(f"floor(_y / {grid.cell_size}D) = _row AND floor(_x / {grid.cell_size}D) = _column")
-    in_cells = placed.join(_grid_index(shapes, grid), same_cell, "left")
+    in_cells = placed.join(cells, same_cell, "left")
     tested = in_cells.withColumn("_enclosing", F.expr(_ENCLOSING_RINGS))
     located = with_costly_column(tested, name, F.expr(f"coalesce({_SHAPES}, array())"))
     return located.drop("_x", "_y", "_row", "_column", "_rings", "_enclosing")
@@ -133,6 +154,5 @@ def spatial_join(
 def within_region(
     points: DataFrame, x: ColumnOrName, y: ColumnOrName, shapes: DataFrame, grid: Grid = Grid()
 ) -> DataFrame:
-    """The points inside at least one shape, each once. No union of the shapes is built."""
-    outlines = shapes.select(*(name for name in shapes.columns if name in ("feature_id", "polygons", "buffer")))
-    return locate(points, x, y, outlines, "_shapes", grid).where("size(_shapes) > 0").drop("_shapes")
+    """The points that :meth:`Region.keep` keeps, for shapes that are used once."""
+    return Region.of(shapes, grid).keep(points, x, y)

@@ -89,11 +89,15 @@ def decompose(df: DataFrame, keys: Sequence[str], day: str, value: str, period:
     """
     ordered = Window.partitionBy(*keys).orderBy(day)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    # Multiples of 1/1024 add up exactly and the rests are tiny, so an outlier leaves no rounding error behind.
+    coarse = F.rint(F.col(value) * 1024) / 1024
+    parts = {"_coarse_sum": coarse, "_fine_sum": F.col(value) - coarse}
     summed = df.select(
         *keys,
         day,
         value,
-        F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_sum"),
+        *(F.sum(part).over(so_far).alias(name) for name, part in parts.items()),
         F.pmod(F.row_number().over(ordered), F.lit(period)).alias("_position"),
         F.count("*").over(whole).alias("_length"),
     ).where(f"_length >= {2 * period}")
@@ -101,9 +105,12 @@ def decompose(df: DataFrame, keys: Sequence[str], day: str, value: str, period:
     # An even period has no middle row, so the rows at both ends of the frame count half.
     half, odd = divmod(period, 2)
     end_weight = 1.0 if odd else 0.5
-    through_end = F.lead(F.col("_sum") - F.col(value) * (1 - end_weight), half).over(ordered)
-    before_start = F.lag(F.col("_sum") - F.col(value) * end_weight, half).over(ordered)
-    trended = summed.select(*keys, day, value, "_position", ((through_end - before_start) / period).alias("trend"))
+    in_frame = sum(
+        F.lead(F.col(name) - part * (1 - end_weight), half).over(ordered)
+        - F.lag(F.col(name) - part * end_weight, half).over(ordered)
+        for name, part in parts.items()
+    )
+    trended = summed.select(*keys, day, value, "_position", (in_frame / period).alias("trend"))
 
     same_position = Window.partitionBy(*keys, "_position")
     cycled = trended.withColumns(

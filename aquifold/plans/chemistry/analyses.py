@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from aquifold.functions.dates import date_key
 from aquifold.functions.text import sample_key
-from aquifold.operators.aggregates import first_per_key
+from aquifold.operators.aggregates import drop_repeats
 from aquifold.operators.joins import resolve_keys
+from aquifold.operators.sets import count_copies
 from aquifold.plans.sites.register import with_site
 
 # Lines that agree on these columns are one analysis sent several times.
@@ -76,7 +77,7 @@ def standardize_analyses(raw: DataFrame) -> DataFrame:
     Defaults are filled last, so that they cannot make different lines look like copies.
     """
     usable = raw.where("resultat IS NOT NULL AND date_prelevement IS NOT NULL")
-    kept = fill_lab_defaults(first_per_key(usable, DUPLICATE_KEY, ["ligne_id"]))
+    kept = fill_lab_defaults(drop_repeats(usable, DUPLICATE_KEY, "ligne_id"))
     return kept.selectExpr("ligne_id", "year(date_prelevement) AS year", "* EXCEPT (ligne_id)")
 
 
@@ -90,6 +91,21 @@ def line_counts(raw: DataFrame, kept: int) -> DataFrame:
     )
 
 
+def reconcile(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per year and site: the rows of two tables of standardised analyses, and the copies that only one of them has."""
+    return (
+        count_copies(stored.drop("ligne_id"), fresh.drop("ligne_id"))
+        .groupBy("year", F.col("cd_site").alias("site_code"))
+        .agg(
+            F.expr("sum(stored_copies) AS stored_rows"),
+            F.expr("sum(fresh_copies) AS fresh_rows"),
+            F.expr("sum(greatest(stored_copies - fresh_copies, 0)) AS only_stored"),
+            F.expr("sum(greatest(fresh_copies - stored_copies, 0)) AS only_fresh"),
+        )
+        .selectExpr("*", "only_stored + only_fresh = 0 AS reconciled")
+    )
+
+
 def keyed_analyses(raw: DataFrame, sites: DataFrame, codes: DataFrame) -> DataFrame:
     """The standardised analyses in the fact layout, with the business codes still beside their ids."""
     without_labels = raw.select("ligne_id", *DUPLICATE_KEY, "lq_analyse", "cd_milieu")

@@ -17,19 +17,24 @@ from aquifold.operators.profiling import (
     missing_totals,
     unresolved_report,
 )
-from aquifold.operators.sets import checksum, diff_tables
+from aquifold.operators.sets import checksum, diff_tables, union_all
 from aquifold.operators.timeseries import consecutive_runs, decompose, fill_days
 from aquifold.operators.trends import kendall_trend
 from aquifold.plans.chemistry import analyses, quality
 from aquifold.plans.sites.register import with_site
+from aquifold.sinks.catalog import CatalogTable, catalog_schema
 from aquifold.sinks.database import Database, DatabaseTable, embedded_database
 from aquifold.sinks.exports import DECIMAL_COMMA, CsvFormat, export_csv, exported_lines
-from aquifold.sinks.loads import publish_checked, reload_table
+from aquifold.sinks.loads import Target, append_missing, in_few_files, publish_checked, reload_table
 from aquifold.sinks.store import Store, StoredTable
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import checkpoint
 
 SOURCE = "river chemistry database"
+# A first load of what was delivered before 2021, then the deliveries of 2021, which are offered twice.
+DELIVERY_YEARS = ((None, 2020), (2021, 2021), (2021, 2021))
+
+_COUNTED = {"cd_prelevement": "samples", "cd_parametre": "parameters", "cd_rdd": "networks"}
 
 
 def _analyses(spark: SparkSession, source: str, years: Sequence[int] | None = None) -> DataFrame:
@@ -44,7 +49,7 @@ def _replace_years(raw: DataFrame, store: Store, years: Sequence[int] | None) ->
     """Standardise and store ``raw``, publishing only if the written files hold the rows that were computed."""
     table, computed = _standard_table(store), Observation()
     standard = analyses.standardize_analyses(raw)
-    watched = standard.observe(computed, checksum(standard), F.collect_set("year").alias("years"))
+    watched = in_few_files(standard, table).observe(computed, checksum(standard), F.collect_set("year").alias("years"))
 
     def stored_as_computed() -> bool:
         written = table.read().where(F.col("year").isin(computed.get["years"]))
@@ -140,8 +145,7 @@ def lab_load_profile(spark: SparkSession, source: str) -> DataFrame:
     raw = RawTables(spark, source)
     lines = raw["lab_analyses"].select("ligne_id", *analyses.DUPLICATE_KEY, "lq_analyse")
     standard = analyses.standardize_analyses(lines)
-    counted = {"cd_prelevement": "samples", "cd_parametre": "parameters", "cd_rdd": "networks"}
-    profile = load_profile(standard, ["year"], "date_prelevement", counted, "cd_site", raw["monitoring_sites"])
+    profile = load_profile(standard, ["year"], "date_prelevement", _COUNTED, "cd_site", raw["monitoring_sites"])
     return profile.drop("known_sites", "missing_dates")
 
 
@@ -175,12 +179,60 @@ def lab_column_summary(spark: SparkSession, source: str) -> DataFrame:
     return column_summary(_analyses(spark, source).select("resultat", "lq_analyse", "rq_analyse", "date_prelevement"))
 
 
-def lab_stored_comparison(spark: SparkSession, source: str, *, stored_before: date = date(2022, 1, 1)) -> DataFrame:
-    """Show the rows in which a fresh load differs from the lines delivered before ``stored_before``."""
+def _named_table(spark: SparkSession, table: Target | str) -> Target:
+    return CatalogTable(spark, table) if isinstance(table, str) else table
+
+
+def lab_stored_comparison(
+    spark: SparkSession, source: str, *, table: Target | str | None = None, stored_before: date = date(2022, 1, 1)
+) -> DataFrame:
+    """Show the rows in which a fresh load differs from a stored ``table``, or from a catalog table of that name.
+
+    Without a table, the lines delivered before ``stored_before`` stand for what is stored.
+    """
     raw = _analyses(spark, source)
     columns = ("date_prelevement", "cd_prelevement", "cd_site", "cd_parametre", "resultat", "lq_analyse")
-    stored = raw.where(F.col("date_livraison") < stored_before).select(*columns)
-    return diff_tables(stored, raw.where("resultat IS NOT NULL").select(*columns), distinct_fresh=True)
+    stored = _named_table(spark, table).read() if table else raw.where(F.col("date_livraison") < stored_before)
+    return diff_tables(stored.select(*columns), raw.where("resultat IS NOT NULL").select(*columns), distinct_fresh=True)
+
+
+def lab_catalog_reconcile(
+    spark: SparkSession,
+    source: str,
+    table: Target | str | None = None,
+    *,
+    delivery_years: Sequence[tuple[int | None, int]] = DELIVERY_YEARS,
+    reports: str | None = None,
+) -> DataFrame:
+    """Load deliveries into a catalog table, then compare what it holds with a fresh load of the whole history.
+
+    Each entry of ``delivery_years`` is a run that standardises the lines delivered from its first year to its last, and
+    appends those not stored yet. With no entry, an existing table is only compared. The folder ``reports`` gets the
+    tables ``analysis_load_runs`` and ``analysis_side_profiles``.
+    """
+    raw, store = RawTables(spark, source), Store(spark, reports)
+    lines, table = raw["lab_analyses"], _named_table(spark, table or f"{catalog_schema(spark)}.analyses")
+
+    def standardized(offered: DataFrame) -> DataFrame:
+        return analyses.standardize_analyses(offered.drop("date_livraison"))
+
+    inserted, delivered = [], F.col("date_livraison")
+    for first, last in delivery_years:
+        offered = lines.where(delivered <= date(last, 12, 31))
+        offered = offered.where(delivered >= date(first, 1, 1)) if first else offered
+        inserted.append(append_missing(with_provenance(standardized(offered), SOURCE), table, ["ligne_id"]))
+
+    sides = {"stored": without_provenance(table.read()), "fresh": standardized(lines)}
+    differences = analyses.reconcile(**sides)
+    both = union_all(*(rows.withColumn("side", F.lit(side)) for side, rows in sides.items()))
+    profiles = load_profile(both, ["side"], "date_prelevement", _COUNTED, "cd_site", raw["monitoring_sites"])
+    runs = spark.range(1, len(inserted) + 1, numPartitions=1).select(F.col("id").cast("int").alias("run"))
+    runs = runs.withColumn("rows_inserted", F.element_at(F.lit(inserted).cast("array<bigint>"), F.col("run")))
+    store.publish(
+        lambda: store.table("analysis_side_profiles").replace(profiles),
+        lambda: store.table("analysis_load_runs").append(with_provenance(runs, SOURCE)),
+    )
+    return differences
 
 
 def quality_annual_q90(spark: SparkSession, source: str, *, years: Sequence[int] | None = None) -> DataFrame:

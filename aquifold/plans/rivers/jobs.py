@@ -14,6 +14,7 @@ from aquifold.plans.chemistry.quality import NITRATES, annual_q90, water_results
 from aquifold.plans.fish.catches import operations_in_scope
 from aquifold.plans.fish.score import classify_scores
 from aquifold.plans.sites.register import with_site
+from aquifold.plans.sites.territories import planning_areas
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import run_together
 
@@ -23,7 +24,8 @@ def _nitrate_levels(raw: RawTables) -> DataFrame:
 
 
 def _biological_classes(raw: RawTables) -> DataFrame:
-    resolved = resolve_results(regional_results(raw["bio_results"], raw["territory_shapes"]), raw["code_lists"])
+    regional = regional_results(raw["bio_results"], planning_areas(raw["territory_shapes"]))
+    resolved = resolve_results(regional, raw["code_lists"])
     status = annual_status(classify_results(resolved, raw["code_lists"]))
     return status.selectExpr("station_code AS site_code", "year", "worst_class")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.functions.projection import LAMBERT_93, WGS84, reproject_polygons
-from aquifold.operators.spatial import spatial_join
+from aquifold.operators.spatial import Region, spatial_join
 from aquifold.sources.shapes import read_polygons
 
 # Values of couche.
@@ -20,6 +20,17 @@ def layer(shapes: DataFrame, name: str) -> DataFrame:
     return read_polygons(shapes.where(F.col("couche") == name).drop("couche", "libelle"))
 
 
+def planning_areas(shapes: DataFrame) -> Region:
+    return Region.of(layer(shapes, PLANNING_AREAS))
+
+
+def all_layers(shapes: DataFrame) -> DataFrame:
+    """The shapes of every layer in Lambert-93, with their attributes under the published names."""
+    return read_polygons(shapes).selectExpr(
+        "feature_id", "couche AS layer", "code AS territory_code", "libelle AS territory_label", "polygons"
+    )
+
+
 def in_both_systems(parsed: DataFrame) -> DataFrame:
     """Parsed shapes with their multipolygon in metres, ``lambert93``, and in degrees, ``wgs84``."""
     return parsed.select(
@@ -56,10 +67,7 @@ def describe_shapes(shapes: DataFrame) -> DataFrame:
 
 def build_territory_bridge(sites: DataFrame, shapes: DataFrame) -> DataFrame:
     """One row per site and shape of any layer that contains it; a site inside none keeps one empty row."""
-    territories = read_polygons(shapes).selectExpr(
-        "feature_id", "couche AS layer", "code AS territory_code", "libelle AS territory_label", "polygons"
-    )
     points = sites.selectExpr("site_id", "code AS site_code", "coord_x", "coord_y")
-    return spatial_join(points, "coord_x", "coord_y", territories, "left").select(
+    return spatial_join(points, "coord_x", "coord_y", all_layers(shapes), "left").select(
         "site_id", "feature_id", "site_code", "layer", "territory_code", "territory_label"
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aquifold.catalogue import jobs
 from aquifold.operators.joins import join_children, unknown_keys
+from aquifold.plans.chemistry.analyses import standardize_analyses
 from aquifold.sinks.store import Store
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import broadcast_dimension, broadcast_if_small, shared_folder
@@ -69,6 +70,14 @@ def test_older_row_groups_are_skipped_for_the_latest_month(spark, small, tmp_pat
     assert_rows(report(spark, str(tmp_path)), report(spark, small))
 
 
+def test_analyses_are_standardised_without_a_sort_and_stored_in_one_file_a_year(spark, rough, target, plan_of):
+    plan = plan_of(standardize_analyses(RawTables(spark, rough)["lab_analyses"]))
+    assert not re.search("Sort|Arguments: hashpartitioning", plan)
+    jobs()["lab_analyses_standardize"](spark, rough, target)
+    stored = Store(spark, target).table("standard_analyses").read()
+    assert len(stored.inputFiles()) == stored.select("year").distinct().count()
+
+
 def test_stored_partitions_are_pruned(spark, frame, target, plan_of):
     table = Store(spark, target).table("facts", partition_by="year")
     table.replace(frame("year int, v int", [(2019, 1), (2020, 2)]))

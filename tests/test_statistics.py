@@ -108,6 +108,13 @@ def test_decomposition_matches_a_direct_computation(frame, period):
     assert_rows(found, [("long", day, *(None if math.isnan(v) else v for v in row)) for day, row in zip(days, parts)])
 
 
+def test_an_outlier_leaves_no_error_in_the_later_trend(frame):
+    values = [1e9 + 0.1] * 30 + [0.1] * 200
+    rows = [("a", date(2020, 1, 1) + timedelta(offset), value) for offset, value in enumerate(values)]
+    found = timeseries.decompose(frame("k string, day date, v double", rows), ["k"], "day", "v", 7)
+    assert found.where("day > '2020-03-01'").selectExpr("max(abs(trend - 0.1D))").first()[0] < 1e-14
+
+
 def _kendall(series: list[float]) -> tuple:
     n, ties = len(series), Counter(series).values()
     if n < 5:
