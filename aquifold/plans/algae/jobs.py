@@ -10,7 +10,7 @@ from aquifold.plans.algae import areas, publication
 from aquifold.plans.algae.site_list import monitoring_flags, occurrence_counts
 from aquifold.plans.sites.register import stored_register
 from aquifold.sinks.exports import UNQUOTED, export_csv
-from aquifold.sinks.loads import reload_table, update_by_key
+from aquifold.sinks.loads import Target, open_table, reload_table, update_by_key
 from aquifold.sinks.store import Store
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import checkpoint
@@ -46,18 +46,18 @@ def algae_dashboard_publish(
         return reload_table(publication.dashboard(series, sites), store.table("algae_dashboard"), SOURCE)
 
 
-def algae_monthly_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def algae_monthly_load(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
     """Reload the monthly areas of the sites under reinforced monitoring."""
     raw = RawTables(spark, source)
     facts = areas.monthly_facts(raw["algae_sheets"], raw["monitoring_sites"])
-    return reload_table(facts, Store(spark, target).table("algae_monthly"), SOURCE)
+    return reload_table(facts, open_table(spark, target, "algae_monthly"), SOURCE)
 
 
-def algae_annual_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def algae_annual_load(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
     """Reload the annual areas of every site and season."""
     raw = RawTables(spark, source)
     facts = areas.annual_facts(raw["algae_sheets"], raw["monitoring_sites"])
-    return reload_table(facts, Store(spark, target).table("algae_annual"), SOURCE)
+    return reload_table(facts, open_table(spark, target, "algae_annual"), SOURCE)
 
 
 def algae_interannual_means(spark: SparkSession, source: str) -> DataFrame:

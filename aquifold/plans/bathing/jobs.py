@@ -5,23 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aquifold.operators.columns import with_provenance, without_provenance
 from aquifold.plans.bathing import season, workbooks
+from aquifold.plans.bathing.combined import combined_series
 from aquifold.plans.bathing.samples import alert_summary, analysis_facts, decode_series
 from aquifold.plans.bathing.toxin_model import area_under_roc, predict_toxins
 from aquifold.plans.bathing.workbooks import BAN_SHEET, BATHING_FAMILY, COUNT_SHEET, SITE_SHEET, TOXIN_SHEET
-from aquifold.sinks.loads import append_missing, not_yet_loaded, reload_table
+from aquifold.sinks.loads import append_missing, in_few_files, not_yet_loaded, reload_table, report_run, stored_beside
 from aquifold.sinks.store import Store
 from aquifold.sources.deliveries import ambiguous_deliveries, usable_files
 from aquifold.sources.tables import RawTables
 from aquifold.sources.workbooks import read_sheets
-from aquifold.workspace import checkpoint, materialize, spread
+from aquifold.workspace import checkpoint, materialize
 
 SOURCE = "bathing water health monitoring"
 
 _DELIVERY = ("folder", "period_start")
-_ANALYSIS_KEY = ("site_code", "date_id", "sample_code", "series_code", "result", "remark_id", "loq")
 
 
 def _append_seasons(site_list: DataFrame, raw: RawTables, store: Store) -> DataFrame:
@@ -93,12 +94,35 @@ def cyano_series_decode(spark: SparkSession, source: str) -> DataFrame:
     return decode_series(RawTables(spark, source)["bathing_samples"])
 
 
-def cyano_analyses_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Append ten facts per sample to the fact table, leaving out those that an earlier run stored."""
-    raw, table = RawTables(spark, source), Store(spark, target).table("cyano_facts")
-    facts = analysis_facts(spread(raw["bathing_samples"]), raw["monitoring_sites"], raw["code_lists"])
-    append_missing(with_provenance(facts, SOURCE), table, _ANALYSIS_KEY)
-    return without_provenance(table.read())
+def cyano_analyses_load(
+    spark: SparkSession, source: str, target: str | None = None, *, years: Sequence[int] | None = None
+) -> DataFrame:
+    """Append ten facts for each sample row that no earlier run has loaded.
+
+    The table ``cyano_loaded_samples`` keeps the rows as they came. A corrected row, or one more copy of a loaded one,
+    is therefore new as a whole. Only the offered ``years`` of that table are read.
+    """
+    raw, store = RawTables(spark, source), Store(spark, target)
+    table, loaded = (store.table(name, partition_by="year") for name in ("cyano_facts", "cyano_loaded_samples"))
+    samples = raw["bathing_samples"].withColumn("year", F.year("plv_date"))
+    if years is not None:
+        samples = samples.where(F.col("year").isin(*years))
+    if loaded.exists():
+        samples = materialize(samples.exceptAll(stored_beside(samples, loaded, samples.columns)))
+    samples = in_few_files(samples, loaded)
+    facts = analysis_facts(samples, raw["monitoring_sites"], raw["code_lists"], carried=["year"])
+    store.publish(
+        lambda: report_run(table, table.append(with_provenance(facts, SOURCE))), lambda: loaded.append(samples)
+    )
+    return without_provenance(table.read()).drop("year")
+
+
+def cyano_results_combined(spark: SparkSession, source: str) -> DataFrame:
+    """Stack the workbooks' cell counts, days above the bloom limit and toxin results as named series with units."""
+    raw = RawTables(spark, source)
+    rows = materialize(read_sheets(workbooks.unambiguous_workbooks(raw["delivery_files"]), COUNT_SHEET, TOXIN_SHEET))
+    exceedances = season.exceedance_days(workbooks.rows_of(rows, COUNT_SHEET))
+    return combined_series(exceedances, workbooks.rows_of(rows, TOXIN_SHEET), raw["code_lists"])
 
 
 def cyano_alert_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -112,7 +136,7 @@ def cyano_exceedance_days(
 ) -> DataFrame:
     """Give each cell count the season days that its site then spent above ``limit``, and store both."""
     rows, store = workbooks.read_sheet(RawTables(spark, source)["delivery_files"], COUNT_SHEET), Store(spark, target)
-    exceedances = checkpoint(season.exceedance_days(rows, limit))
+    exceedances = checkpoint(season.exceedance_days(rows, limit).drop("sample_code"))
     store.publish(
         lambda: reload_table(season.exceedance_series(exceedances), store.table("bloom_series"), SOURCE),
         lambda: store.table("bloom_summary").replace(season.exceedance_summary(exceedances, limit)),

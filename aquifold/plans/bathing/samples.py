@@ -55,9 +55,13 @@ def alert_level() -> Column:
     return F.when(any_above(ALERT_2_LIMITS), 2).when(any_above(ALERT_1_LIMITS), 1).otherwise(0)
 
 
+def sample_code() -> Column:
+    """The laboratory's code for a sample, or else one made of its site and date."""
+    return sample_key("plv_code", "{site_code}{plv_date:yyMMdd}")
+
+
 def _identified(samples: DataFrame) -> DataFrame:
-    code = sample_key("plv_code", "{site_code}{plv_date:yyMMdd}")
-    return samples.withColumns({"sample_date": F.col("plv_date"), "sample_code": code})
+    return samples.withColumns({"sample_date": F.col("plv_date"), "sample_code": sample_code()})
 
 
 def decode_series(samples: DataFrame) -> DataFrame:
@@ -67,22 +71,24 @@ def decode_series(samples: DataFrame) -> DataFrame:
     return cells.withColumns(decode_censored("cell")).drop("cell")
 
 
-def analysis_facts(samples: DataFrame, sites: DataFrame, codes: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Ten facts per sample, with surrogate ids for all codes; an unknown code gives a null id.
-
-    The derived series are written as two more cells, so that all ten are decoded alike.
-    """
-    wide = with_site(_identified(samples), sites, "site_code", "site_id").withColumns(
+def all_series(samples: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Ten decoded rows per sample. The derived series are written as two more cells, so that all are decoded alike."""
+    wide = _identified(samples).withColumns(
         {
-            "date_id": date_key("sample_date"),
             "flora": total_flora(parse_number("colonies_pct"), parse_number("cyano_cell_ml")).cast("string"),
             "toxin_present": toxin_detected().cast("int").cast("string"),
         }
     )
-    ids = [*carried, "site_code", "site_id", "date_id", "sample_code"]
     cells = to_long(wide, ids, MEASURED_SERIES | DERIVED_SERIES, name="series_code", value="cell")
+    return cells.withColumns(decode_censored("cell"))
+
+
+def analysis_facts(samples: DataFrame, sites: DataFrame, codes: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Ten facts per sample, with surrogate ids for all codes; an unknown code gives a null id."""
+    keyed = with_site(samples, sites, "site_code", "site_id").withColumn("date_id", date_key("plv_date"))
+    ids = [*carried, "site_code", "site_id", "date_id", "sample_code"]
     parameter = recode(F.substring_index("series_code", "_", 1), {"toxine": _UNKNOWN_PARAMETER})
-    decoded = cells.withColumns({**decode_censored("cell"), "parameter_code": parameter})
+    decoded = all_series(keyed, ids).withColumn("parameter_code", parameter)
     measure = ("series_code", "series_id", "parameter_id", "result", "unit_id", "remark_id", "loq")
     return _with_ids(decoded, codes).select(*ids, *measure, *_FIXED_CODES)
 

@@ -11,7 +11,7 @@ from aquifold.operators.aggregates import count_where
 from aquifold.operators.joins import fixed_ids
 from aquifold.operators.reshape import to_long
 from aquifold.operators.sets import union_all
-from aquifold.plans.bathing.samples import BATHING_NETWORK, alert_level
+from aquifold.plans.bathing.samples import BATHING_NETWORK, alert_level, sample_code
 from aquifold.plans.sites.register import with_site
 
 BATHING_SEASON = Season(opens=(6, 15), closes=(9, 15))
@@ -59,13 +59,13 @@ def exceedance_days(rows: DataFrame, limit: int = BLOOM_LIMIT) -> DataFrame:
     The window covers one site in one sheet, so it is no longer than a sheet can be.
     """
     counts = rows.where("site_code IS NOT NULL AND plv_date IS NOT NULL").withColumns(
-        {"sample_date": F.col("plv_date"), "cell_count": parse_integer("cell_count")}
+        {"sample_date": F.col("plv_date"), "cell_count": parse_integer("cell_count"), "sample_code": sample_code()}
     )
     opens, closes = BATHING_SEASON.window("year")
-    in_order = Window.partitionBy("file_path", "site_code").orderBy("sample_date", "cell_count")
+    in_order = Window.partitionBy("file_path", "site_code").orderBy("sample_date", "cell_count", "sample_code")
     days = F.when(F.col("cell_count") > limit, overlap_days("sample_date", "next_date", (opens, closes))).otherwise(0)
     return counts.withColumn("next_date", F.coalesce(F.lead("sample_date").over(in_order), closes)).select(
-        "file_path", "site_code", "sample_date", "cell_count", days.alias("days_above")
+        "file_path", "site_code", "sample_date", "sample_code", "cell_count", days.alias("days_above")
     )
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.operators.profiling import null_counts
 from aquifold.operators.sets import union_all
 from aquifold.plans.fish import catches, publication, score
+from aquifold.sinks.catalog import CatalogTable, catalog_schema
 from aquifold.sinks.exports import DECIMAL_COMMA, export_csv
-from aquifold.sinks.loads import reload_table, restore_snapshot, resume, snapshot_tables
+from aquifold.sinks.loads import Target, open_table, reload_table, restore_snapshot, resume, snapshot_tables
 from aquifold.sinks.store import Store
 from aquifold.sources.tables import RawTables
-from aquifold.workspace import materialize
+from aquifold.workspace import materialize, run_together
 
 SOURCE = "national fish database"
 
@@ -89,27 +93,56 @@ def fish_index_classes(spark: SparkSession, source: str) -> DataFrame:
     return _metrics(_operations(raw), raw)
 
 
-def fish_community_publish(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fish_community_publish(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
     """Replace the table that puts every catch beside the score metrics of its station and year."""
     raw = RawTables(spark, source)
     operations, codes = materialize(_operations(raw)), raw["code_lists"]
     scores = score.classify_scores(operations, codes)
     community = publication.community(_population(operations, raw), scores, raw["monitoring_sites"], codes)
-    return reload_table(community, Store(spark, target).table("fish_community"), SOURCE)
+    return reload_table(community, open_table(spark, target, "fish_community"), SOURCE)
 
 
-def fish_index_series(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fish_index_series(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
     """Replace the sixteen score series of each station, year and territory."""
     raw = RawTables(spark, source)
     series = score.index_series(_metrics(_operations(raw), raw), raw["monitoring_sites"])
-    return reload_table(series, Store(spark, target).table("fish_score_series"), SOURCE)
+    return reload_table(series, open_table(spark, target, "fish_score_series"), SOURCE)
 
 
-def fish_index_biennial(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fish_index_biennial(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
     """Replace the two-year means of the score and its metrics."""
     raw = RawTables(spark, source)
     series = score.index_series(_metrics(_operations(raw), raw), raw["monitoring_sites"])
-    return reload_table(score.biennial_means(series), Store(spark, target).table("fish_score_biennial"), SOURCE)
+    return reload_table(score.biennial_means(series), open_table(spark, target, "fish_score_biennial"), SOURCE)
+
+
+def fish_catalog_publish(
+    spark: SparkSession,
+    source: str,
+    schema: str | None = None,
+    *,
+    dumps_before: Sequence[int | None] = (2020, None),
+) -> DataFrame:
+    """Replace the tables atlas, community, series and biennial of a catalog schema, and account for what they hold.
+
+    There is one publication per entry of ``dumps_before``, from the operations before that year, or from all for
+    ``None``. The schema is created if it is missing, by default under a fresh name; its other tables stay as they are.
+    """
+    raw, schema = RawTables(spark, source), catalog_schema(spark, schema)
+    sites, codes, regional = raw["monitoring_sites"], raw["code_lists"], materialize(_operations(raw))
+    tables = {name: CatalogTable(spark, f"{schema}.{name}") for name in publication.SUMMED_COLUMNS}
+    for before in dumps_before:
+        operations = regional.where(F.col("year") < before) if before else regional
+        steps = _population(operations, raw), score.index_series(_metrics(operations, raw), sites)
+        population, series = run_together(spark, *(partial(materialize, step) for step in steps))
+        contents = {
+            "atlas": publication.atlas(population, operations, sites, codes),
+            "community": publication.community(population, score.classify_scores(operations, codes), sites, codes),
+            "series": series,
+            "biennial": score.biennial_means(series),
+        }
+        run_together(spark, *(partial(reload_table, rows, tables[name], SOURCE) for name, rows in contents.items()))
+    return publication.account_for({name: table.read() for name, table in tables.items()})
 
 
 def sampling_points_reproject(spark: SparkSession, source: str) -> DataFrame:

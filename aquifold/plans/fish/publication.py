@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aquifold.functions.text import recode
 from aquifold.operators.joins import join_many
+from aquifold.operators.sets import union_all
 from aquifold.plans.fish.catches import with_species
 from aquifold.plans.fish.score import classify_metrics
 from aquifold.plans.sites.register import TERRITORY, expand_territories, with_site
@@ -13,6 +17,8 @@ from aquifold.workspace import materialize, spread
 
 # Former species codes, with the code that is published in their place.
 SYNONYMS = {"VAN": "VAR"}
+# The tables of a publication, and the column by whose sum each is accounted for.
+SUMMED_COLUMNS = {"atlas": "head_count", "community": "metric_value", "series": "value", "biennial": "result"}
 
 
 def _under_current_codes(population: DataFrame) -> DataFrame:
@@ -57,3 +63,29 @@ def community(population: DataFrame, scores: DataFrame, sites: DataFrame, codes:
         "metric_class",
         *TERRITORY,
     )
+
+
+def account_for(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per published table, period and type of territory: its rows, stations, territories and the sum of its values."""
+    rows = (
+        table.selectExpr(
+            f"'{name}' AS table_name",
+            "period" if "period" in table.columns else "string(year) AS period",
+            *TERRITORY,
+            "station_code",
+            f"double({SUMMED_COLUMNS[name]}) AS value",
+        )
+        for name, table in tables.items()
+    )
+    # Rows are merged per station first, so that the two distinct counts multiply only those.
+    stations = union_all(*rows).groupBy("table_name", "period", *TERRITORY, "station_code")
+    return (
+        stations.agg(F.count("*").alias("rows"), F.sum("value").alias("value"))
+        .groupBy("table_name", "period", "territory_type")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count_distinct("station_code").alias("stations"),
+            F.count_distinct("territory_code").alias("territories"),
+            F.sum("value").alias("value_sum"),
+        )
+    )

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from aquifold.operators.columns import with_provenance, without_provenance
 from aquifold.operators.ranking import join_codes
+from aquifold.operators.timeseries import complete_days, fill_forward
 from aquifold.plans.groundwater import bulletins, levels
 from aquifold.plans.groundwater.forecast import forecast_errors, forecast_levels
 from aquifold.plans.groundwater.regimes import cluster_profiles, seasonal_profiles
 from aquifold.plans.groundwater.stations import LEVEL_STATIONS, reconcile_stations, station_positions
 from aquifold.plans.sites.register import GROUNDWATER
-from aquifold.sinks.loads import append_newer, merge_by_key, not_yet_loaded, reload_table
+from aquifold.sinks.loads import Target, append_newer, merge_by_key, not_yet_loaded, open_table, reload_table
 from aquifold.sinks.store import Store
 from aquifold.sources.api import read_records
 from aquifold.sources.deliveries import usable_files
@@ -30,7 +31,7 @@ BULLETIN_SOURCE = "groundwater expert bulletin"
 def groundwater_level_load(
     spark: SparkSession,
     source: str,
-    target: str | None = None,
+    target: Target | str | None = None,
     *,
     run_dates: Sequence[date | None] = (date(2021, 12, 1), None),
 ) -> DataFrame:
@@ -39,14 +40,12 @@ def groundwater_level_load(
     There is one run per entry of ``run_dates``. A run is offered what was received before its date, or
     everything for ``None``. Late readings are skipped; ``groundwater_corrections_merge`` takes them.
     """
-    raw, store = RawTables(spark, source), Store(spark, target)
-    table = store.table("groundwater_levels", partition_by="year")
+    raw, table = RawTables(spark, source), open_table(spark, target, "groundwater_levels", partition_by="year")
     positions = broadcast_if_small(station_positions(read_records(raw["api_pages"], LEVEL_STATIONS)))
     readings = levels.located_readings(levels.conform_readings(raw["level_readings"]), positions)
     for run, run_date in enumerate(run_dates, start=1):
         offered = readings.where(F.col("received_at") < run_date) if run_date else readings
-        with store.transaction():
-            append_newer(with_provenance(offered.withColumn("run", F.lit(run)), LEVEL_SOURCE), table, "epoch_ms")
+        append_newer(with_provenance(offered.withColumn("run", F.lit(run)), LEVEL_SOURCE), table, "epoch_ms")
     measures = ("level", "depth", "qualification", "qualification_code")
     return table.read().select(*levels.READING_KEY, *measures, "month", "year", "longitude", "latitude", "run")
 
@@ -97,6 +96,13 @@ def groundwater_monthly_means(spark: SparkSession, source: str) -> DataFrame:
     return levels.monthly_means(levels.conform_readings(raw["level_readings"]), raw["monitoring_sites"])
 
 
+def groundwater_daily_levels(spark: SparkSession, source: str) -> DataFrame:
+    """Give each station's level for every day, carried over gaps; ``measured_level`` is null on the days in a gap."""
+    readings = levels.conform_readings(RawTables(spark, source)["level_readings"])
+    days = complete_days(readings, ["code_bss"], "day", "level").withColumn("measured_level", F.col("level"))
+    return fill_forward(days, ["code_bss"], "day", "level")
+
+
 def groundwater_vs_normal(spark: SparkSession, source: str, *, months: int = 12) -> DataFrame:
     """Report each station's recent monthly levels beside the all-history figures of the same calendar month."""
     raw = RawTables(spark, source)

@@ -85,9 +85,16 @@ def latest_versions(readings: DataFrame) -> DataFrame:
 
 
 def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Stored readings overridden and extended by ``corrections``; ``action`` tells what last befell each."""
+    """Stored readings overridden and extended by ``corrections``; ``action`` tells what befell each.
+
+    A reading that the first load lacked stays ``inserted``, so applying the same corrections again changes nothing.
+    """
     key, values = [*READING_KEY, "year"], "struct(level, depth, received_at)"
     old, new = stored.selectExpr(*key, f"{values} AS old", "action"), corrections.selectExpr(*key, f"{values} AS new")
-    action = "CASE WHEN new IS NULL THEN action WHEN old IS NULL THEN 'inserted' ELSE 'updated' END AS action"
+    action = """CASE
+        WHEN old IS NULL THEN 'inserted'
+        WHEN new IS NOT NULL AND action = 'kept' THEN 'updated'
+        ELSE action
+    END AS action"""
     merged = old.join(new, key, "full").selectExpr(*key, "coalesce(new, old) AS winner", action)
     return merged.select(*key, "winner.*", "action")

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.operators.aggregates import monthly_normals
-from aquifold.workspace import checkpoint, keep_measured
+from aquifold.workspace import checkpoint
 
 MONTHS = 12
 # Metres of yearly swing under which a station has no shape to speak of.
 MIN_AMPLITUDE = 0.001
 
 _SEEDS = range(1, 11)
-_MIN_PARTITIONS, _STATIONS_PER_PARTITION = 8, 50_000
+# K-means runs until no station changes cluster. After _PATIENCE passes, a few may still be moving.
+_PATIENCE, _MAX_PASSES = 100, 1_000
+_TOLERATED_SHARE = 0.01
 
 Centre = list[float]
 
@@ -41,22 +41,44 @@ def seasonal_profiles(readings: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add each profile's k-means ``cluster`` and its ``distance`` to that cluster's mean profile."""
-    # The seeding samples by partition and position, so both are made to depend on the data alone.
-    profiles, stations = keep_measured(checkpoint, profiles)
-    partitions = _MIN_PARTITIONS + stations // _STATIONS_PER_PARTITION
-    profiles = checkpoint(profiles.repartition(partitions, "code_bss").sortWithinPartitions("code_bss"))
-    few = [row.profile for row in profiles.select("profile").distinct().orderBy("profile").take(clusters + 1)]
-    if len(few) <= clusters:
-        return _with_distance(_assign(profiles, few), few)
-    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
+    """Add each profile's k-means ``cluster`` and its ``distance`` to that cluster's mean profile.
+
+    For at least 99% of the stations no other cluster's mean is nearer, or else the job fails. Fewer distinct profiles
+    than ``clusters`` get one cluster each. The groups depend on the rows alone, not on their number or partitions.
+    """
+    profiles = checkpoint(profiles)
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6).fit(vectors)
-        assigned = _assign(profiles, sorted(centre.tolist() for centre in model.clusterCenters()))
-        means = _cluster_means(assigned)
-        if len(means) == clusters:
-            return _with_distance(assigned, means)
-    raise RuntimeError(f"k-means left a cluster empty from each of {len(_SEEDS)} starts")
+        centres = _first_centres(profiles, clusters, seed)
+        if len(centres) < clusters:
+            return _with_distance(_assign(profiles, centres), centres)
+        for passes in range(_MAX_PASSES):
+            assigned = _assign(profiles, centres)
+            means = _cluster_means(assigned)
+            if len(means) < clusters:
+                break
+            if means == centres or (passes >= _PATIENCE and _moving_share(assigned, means) <= _TOLERATED_SHARE):
+                return _with_distance(assigned, means)
+            centres = means
+    raise RuntimeError(f"k-means left a cluster empty, or did not settle, from each of {len(_SEEDS)} starts")
+
+
+def _first_centres(profiles: DataFrame, clusters: int, seed: int) -> list[Centre]:
+    """The k-means++ start. A hash of the station's code stands in for chance, as a race of exponential clocks."""
+    centres: list[Centre] = []
+    while len(centres) < clusters:
+        weight = f"coalesce(pow(array_min({_distances(centres)}), 2), 1)"
+        uniform = f"(pmod(xxhash64(code_bss, {seed}, {len(centres)}), {2**48}) + 0.5D) / {2**48}"
+        candidates = profiles.selectExpr("*", f"{weight} AS weight").where("weight > 0")
+        winner = candidates.orderBy(F.expr(f"-ln({uniform}) / weight"), "code_bss").first()
+        if winner is None:
+            break
+        centres.append(winner.profile)
+    return sorted(centres)
+
+
+def _moving_share(assigned: DataFrame, means: list[Centre]) -> float:
+    again = _assign(assigned.withColumnRenamed("cluster", "before"), means)
+    return again.selectExpr("avg(int(cluster <> before))").first()[0]
 
 
 def _distances(centres: list[Centre]) -> str:
@@ -74,7 +96,7 @@ def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
 
 def _cluster_means(assigned: DataFrame) -> list[Centre]:
     """The mean profile of each cluster that has members: a handful of rows."""
-    mean = F.expr(f"array({', '.join(f'avg(profile[{month}])' for month in range(MONTHS))})")
+    mean = F.expr(f"array({', '.join(f'round(avg(profile[{month}]), 9)' for month in range(MONTHS))})")
     return [centre for _, centre in sorted(assigned.groupBy("cluster").agg(mean).collect())]
 
 

@@ -25,7 +25,7 @@ from aquifold.plans.invertebrates.records import (
 )
 from aquifold.plans.sites.register import with_site
 from aquifold.sinks.exports import QUOTED, TAB_SEPARATED, UNQUOTED, export_csv
-from aquifold.sinks.loads import append_missing, append_newer, reload_table
+from aquifold.sinks.loads import append_newer, reload_table, replace_groups
 from aquifold.sinks.store import Store
 from aquifold.sources.deliveries import usable_files
 from aquifold.sources.tables import RawTables
@@ -78,22 +78,26 @@ def invertebrate_open_data_publish(
     return open_data
 
 
-def invertebrate_checked_publish(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def invertebrate_checked_publish(
+    spark: SparkSession, source: str, target: str | None = None, *, years: Sequence[int] | None = None
+) -> DataFrame:
     """Stage the deliveries, audit them, and publish both record tables for those that pass.
 
-    The staged rows, and with them the failing deliveries, are then discarded. The result is the audit,
-    beside the ``stored_records`` that readers now find.
+    Each delivery of the given ``years`` replaces what was published for it; one that fails now is withdrawn. The
+    staged rows are then discarded. The result is the audit, beside the ``stored_records`` that readers now find.
     """
     raw, store = RawTables(spark, source), Store(spark, target)
-    files, delivery = usable_files(raw["delivery_files"], INDICES, PRESSURES), list(audit.DELIVERY)
-    indices, pressures = store.table("invertebrate_index_records"), store.table("invertebrate_pressure_records")
-    verdicts = store.table("invertebrate_audit")
+    files, delivery = usable_files(raw["delivery_files"], INDICES, PRESSURES, years=years), list(audit.DELIVERY)
+    indices = store.table("invertebrate_index_records", partition_by="delivery_year")
+    pressures = store.table("invertebrate_pressure_records", partition_by="delivery_year")
+    verdicts, key = store.table("invertebrate_audit"), [*delivery, "delivery_year"]
     with store.staged(read_records(files, INDICES, PRESSURES)) as staged, store.transaction():
         verdicts.replace(audit.audit_deliveries(staged, files, raw["monitoring_sites"]))
-        passed = with_provenance(staged.join(verdicts.read().where("published"), delivery, "left_semi"), SOURCE)
+        audited = verdicts.read().withColumn("delivery_year", F.year("period_start"))
+        passed = with_provenance(staged.join(audited.where("published"), delivery, "left_semi"), SOURCE)
         store.publish(
-            lambda: append_missing(index_results(passed), indices, ["file_path"]),
-            lambda: append_missing(pressure_records(passed), pressures, ["file_path"]),
+            lambda: replace_groups(index_results(passed), indices, audited, key),
+            lambda: replace_groups(pressure_records(passed), pressures, audited, key),
         )
     stored = union_all(indices.read().select(*delivery), pressures.read().select(*delivery))
     counts = stored.groupBy(*delivery).agg(F.count("*").alias("stored_records"))

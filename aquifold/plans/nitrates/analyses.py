@@ -11,6 +11,7 @@ from aquifold.functions.dates import date_key, parse_time
 from aquifold.functions.measurements import bin_label
 from aquifold.functions.projection import to_lambert93
 from aquifold.functions.text import build_label
+from aquifold.operators.columns import without_provenance
 from aquifold.operators.joins import fixed_ids, resolve_keys
 from aquifold.operators.spatial import within_region
 from aquifold.plans.sites.register import TERRITORY, expand_territories, with_site
@@ -55,6 +56,21 @@ GOOD_STATUS_LIMIT = 50
 CLASS_BREAKS = (-math.inf, 10, 20, 50, 100, math.inf)
 CLASS_LABELS = ("Très bon", "Bon", "Moyen", "Médiocre", "Mauvais")
 
+# What makes an analysis the same analysis in a later run, whatever ids its codes have by then.
+FACT_KEY = ("year", "code_bss", "sample_code", "network_code", "remark_code", "result", "loq")
+
+_IN_GOOD_STATUS = f"round(mean_result, 6) < {GOOD_STATUS_LIMIT}"
+# The published name, unit and value of each annual series.
+_ANNUAL_SERIES = (
+    ("Concentration minimale", "'mg/l'", "min_result"),
+    ("Concentration maximale", "'mg/l'", "max_result"),
+    ("Concentration moyenne", "'mg/l'", "mean_result"),
+    ("Nombre de prélèvements", "NULL", "nullif(samples, 0)"),
+    ("Nombre de prélèvements > 50mg/l", "NULL", "IF(samples > 0, samples_over_50, NULL)"),
+    ("Stations suivies", "NULL", "1"),
+    ("Stations évaluées (DCE)", "NULL", "IF(samples > 0, 1, 0)"),
+    ("Station en bon état (DCE)", "NULL", f"IF({_IN_GOOD_STATUS}, 1, 0)"),
+)
 # Codes that every nitrate fact shares: groundwater, water, nitrates.
 _FIXED_CODES = {"medium_id": ("milieu", "4"), "support_id": ("support", "3"), "parameter_id": ("parametre", NITRATES)}
 
@@ -89,17 +105,22 @@ def nitrates_within(analyses: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def nitrate_facts(nitrates: DataFrame, sites: DataFrame, codes: DataFrame) -> DataFrame:
-    """The distinct analyses that have a result, in the fact layout. Unknown codes give null ids."""
+    """The distinct analyses that have a result, in the fact layout and with their key. Unknown codes give null ids."""
     coded = {"network_id": ("rdd", "network_code"), "remark_id": ("remarque", "remark_code")}
     sample = {"date_id": date_key("sampled_at"), "sample_code": build_label("{code_bss}_{sampled_text}")}
     columns = (*sample, "network_id", *_FIXED_CODES, "result", "remark_id", "loq")
     facts = (
         resolve_keys(nitrates.where("result IS NOT NULL"), codes, coded)
         .withColumns(sample | fixed_ids(codes, _FIXED_CODES))
-        .select("code_bss", *columns)
+        .select("code_bss", *columns, "network_code", "remark_code", F.year("sampled_at").alias("year"))
         .distinct()
     )
-    return with_site(facts, sites, "code_bss", "site_id").select("code_bss", "site_id", *columns)
+    return with_site(facts, sites, "code_bss", "site_id").select("code_bss", "site_id", *facts.columns[1:])
+
+
+def published_facts(facts: DataFrame) -> DataFrame:
+    """Facts without the extra columns of their key. Those that differed only in unknown codes are one."""
+    return without_provenance(facts).drop("network_code", "remark_code", "year").distinct()
 
 
 def sampling_by_year(nitrates: DataFrame) -> DataFrame:
@@ -142,6 +163,25 @@ def annual_indicators(nitrates: DataFrame) -> DataFrame:
     )
 
 
+def territory_series(nitrates: DataFrame, sites: DataFrame) -> DataFrame:
+    """The annual indicators and daily concentrations as named series, repeated for each territory of their station.
+
+    A year in which no result came back has only the three series that count stations.
+    """
+    values = ", ".join(f"'{name}', {unit}, double({value})" for name, unit, value in _ANNUAL_SERIES)
+    annual = annual_indicators(nitrates).selectExpr(
+        "code_bss", "string(year) AS period", f"stack({len(_ANNUAL_SERIES)}, {values}) AS (series, unit, result)"
+    )
+    daily = daily_concentration(nitrates).selectExpr(
+        "code_bss", "string(day) AS period", "'Concentration' AS series", "'mg/l' AS unit", "concentration AS result"
+    )
+    site = ("site_label", "longitude", "latitude")
+    placed = with_site(annual.dropna(subset="result").unionByName(daily), sites, "code_bss", *site, "territoires")
+    return expand_territories(placed).selectExpr(
+        "code_bss AS station_code", *site, *TERRITORY, "territory_label", "period", "series", "unit", "result"
+    )
+
+
 def territory_status(indicators: DataFrame, sites: DataFrame) -> DataFrame:
     """Per territory and year, the stations monitored, assessed, and in good status by their annual mean."""
     registered = with_site(indicators, sites, "code_bss", "territoires", how="inner")
@@ -151,6 +191,6 @@ def territory_status(indicators: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS monitored"),
             F.expr("count_if(samples > 0) AS assessed"),
-            F.expr(f"count_if(round(mean_result, 6) < {GOOD_STATUS_LIMIT}) AS good_status"),
+            F.expr(f"count_if({_IN_GOOD_STATUS}) AS good_status"),
         )
     )

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aquifold.functions.projection import WGS84
 from aquifold.operators.columns import with_provenance
 from aquifold.plans.nitrates import analyses
 from aquifold.plans.sites.register import GROUNDWATER, register_new_sites, stored_register
 from aquifold.plans.sites.territories import PLANNING_AREAS, layer
-from aquifold.sinks.loads import append_missing, reload_table, resume
+from aquifold.sinks.loads import Target, merge_by_key, not_yet_loaded, open_table, reload_table, resume
 from aquifold.sinks.store import Store
-from aquifold.sources.api import Endpoint, missing_pages, page_records, parse_pages, read_records
+from aquifold.sources.api import Endpoint, missing_page_ranges, page_records, parse_pages, read_records
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import materialize
 
@@ -32,28 +35,34 @@ def api_sharded_read(spark: SparkSession, source: str, target: str | None = None
     Pages that never arrived are listed in the table ``analysis_missing_pages``.
     """
     parsed = materialize(parse_pages(RawTables(spark, source)["api_pages"], analyses.ANALYSES))
-    Store(spark, target).table("analysis_missing_pages").replace(missing_pages(parsed))
+    Store(spark, target).table("analysis_missing_pages").replace(missing_page_ranges(parsed))
     return analyses.conform_analyses(page_records(parsed)).drop("sampled_text").distinct()
 
 
-def nitrate_analyses_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def nitrate_analyses_load(
+    spark: SparkSession, source: str, target: str | None = None, *, years: Sequence[int] | None = None
+) -> DataFrame:
     """Add the nitrate analyses of the planning areas that the fact table does not hold yet.
 
+    A stored fact whose codes have been registered since gets its ids. Only the offered ``years`` of the table are read.
     The parsed pages are saved, so a restart does not read them again. The tables ``analysis_missing_pages``
     and ``unregistered_nitrate_stations`` list what needs attention.
     """
     raw, store = RawTables(spark, source), Store(spark, target)
-    table, extract = store.table("nitrate_facts"), store.table("analysis_extract")
+    table, extract = store.table("nitrate_facts", partition_by="year"), store.table("analysis_extract")
     parsed = resume(extract, raw.fingerprint("api_pages"), lambda: parse_pages(raw["api_pages"], analyses.ANALYSES))
     nitrates = _in_planning_areas(page_records(parsed), raw)
+    if years is not None:
+        nitrates = nitrates.where(F.year("sampled_at").isin(*years))
     facts = materialize(analyses.nitrate_facts(nitrates, raw["monitoring_sites"], raw["code_lists"]))
     unregistered = facts.where("site_id IS NULL").groupBy("code_bss").count()
+    changed = with_provenance(not_yet_loaded(facts, table, facts.columns), SOURCE)
     store.publish(
-        lambda: append_missing(with_provenance(facts, SOURCE), table, facts.columns),
-        lambda: store.table("analysis_missing_pages").replace(missing_pages(parsed)),
+        lambda: merge_by_key(changed, table, analyses.FACT_KEY),
+        lambda: store.table("analysis_missing_pages").replace(missing_page_ranges(parsed)),
         lambda: store.table("unregistered_nitrate_stations").replace(unregistered),
     )
-    return table.read().select(*facts.columns)
+    return analyses.published_facts(table.read())
 
 
 def nitrate_sampling_by_year(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -69,10 +78,11 @@ def nitrate_daily_concentration(spark: SparkSession, source: str) -> DataFrame:
     return analyses.daily_concentration(_regional_nitrates(RawTables(spark, source)))
 
 
-def nitrate_site_indicators(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def nitrate_site_indicators(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
     """Store the annual nitrate indicators and quality class of each station."""
     measured = _regional_nitrates(RawTables(spark, source)).where("result IS NOT NULL")
-    return reload_table(analyses.annual_indicators(measured), Store(spark, target).table("nitrate_indicators"), SOURCE)
+    indicators = analyses.annual_indicators(measured)
+    return reload_table(indicators, open_table(spark, target, "nitrate_indicators"), SOURCE)
 
 
 def nitrate_territory_status(spark: SparkSession, source: str) -> DataFrame:
@@ -81,6 +91,14 @@ def nitrate_territory_status(spark: SparkSession, source: str) -> DataFrame:
     return analyses.territory_status(analyses.annual_indicators(_regional_nitrates(raw)), raw["monitoring_sites"])
 
 
+def nitrate_territory_series(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
+    """Replace the dashboard table of named nitrate series per station and territory."""
+    raw = RawTables(spark, source)
+    nitrates = materialize(_regional_nitrates(raw).select("code_bss", "sampled_at", "result"))
+    series = analyses.territory_series(nitrates, raw["monitoring_sites"])
+    return reload_table(series, open_table(spark, target, "nitrate_series"), SOURCE)
+
+
 def groundwater_site_registration(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Register the groundwater quality stations of the planning areas that are not known yet."""
     raw = RawTables(spark, source)

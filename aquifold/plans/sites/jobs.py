@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aquifold.operators.proximity import nearby_groups
+from aquifold.plans.biology import jobs as biology
+from aquifold.plans.nitrates import jobs as nitrates
+from aquifold.plans.nitrates.analyses import published_facts
+from aquifold.plans.sites.onboarding import extend_bridge, link_results, station_report
 from aquifold.plans.sites.territories import build_territory_bridge, describe_shapes, in_both_systems
-from aquifold.sinks.loads import reload_table
+from aquifold.sinks.loads import Target, open_table, reload_table
 from aquifold.sinks.store import Store
 from aquifold.sources.shapes import parse_polygons
 from aquifold.sources.tables import RawTables
+from aquifold.workspace import materialize
 
 SOURCE = "territory shapes"
 
@@ -28,11 +33,42 @@ def territory_shapes_load(spark: SparkSession, source: str, target: str | None =
     return describe_shapes(stored)
 
 
-def site_territory_bridge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def site_territory_bridge(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
     """Rebuild the table that links each site to the shapes containing it, in all layers."""
     raw = RawTables(spark, source)
     bridge = build_territory_bridge(raw["monitoring_sites"], raw["territory_shapes"])
-    return reload_table(bridge, Store(spark, target).table("site_territories"), SOURCE)
+    return reload_table(bridge, open_table(spark, target, "site_territories"), SOURCE)
+
+
+def station_onboarding(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Register newly seen stations, add them to the bridge, and give their stored results the new site ids.
+
+    The target holds the register, the bridge and the result tables; any that is missing is first made from the
+    source. Each step looks at what is stored, so a run that stops is finished by the next. The result accounts for
+    every station that has results, and the table ``unknown_stations`` lists those that stay unregistered.
+    """
+    raw, store = RawTables(spark, source), Store(spark, target)
+    if not store.table("biology_results").exists():
+        reload_table(biology.bio_results_located(spark, source), store.table("biology_results"), biology.SOURCE)
+    if not store.table("nitrate_facts").exists():
+        nitrates.nitrate_analyses_load(spark, source, store.root)
+    if not store.table("site_territories").exists():
+        site_territory_bridge(spark, source, store.root)
+    biology.river_site_registration(spark, source, store.root)
+    nitrates.groundwater_site_registration(spark, source, store.root)
+
+    store = Store(spark, store.root)
+    sites, bridge = store.table("monitoring_sites").read(), store.table("site_territories")
+    located, facts = store.table("biology_results"), store.table("nitrate_facts")
+    store.publish(
+        lambda: extend_bridge(bridge, sites, raw["territory_shapes"], SOURCE),
+        lambda: link_results(located, "station_code", sites),
+        lambda: link_results(facts, "code_bss", sites),
+    )
+    analyses = published_facts(facts.read()).withColumnRenamed("code_bss", "station_code")
+    report = materialize(station_report({"biology": located.read(), "nitrates": analyses}, sites, bridge.read()))
+    store.table("unknown_stations").replace(report.where("status = 'unknown'").drop("linked_results", "shapes"))
+    return report
 
 
 def colocated_site_groups(spark: SparkSession, source: str, *, metres: float = 50.0) -> DataFrame:

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.functions.dates import parse_date
+from aquifold.functions.projection import to_lambert93
 from aquifold.operators.aggregates import first_per_key
 from aquifold.operators.joins import join_children
+from aquifold.operators.spatial import spatial_join
+from aquifold.plans.sites.territories import all_layers
 from aquifold.sinks.store import Store
-from aquifold.sources.api import Endpoint, missing_pages, page_records, parse_pages
+from aquifold.sources.api import Endpoint, missing_page_ranges, page_records, parse_pages, read_records
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import checkpoint, run_together
 
@@ -49,15 +52,16 @@ def works_in(records: DataFrame, departments: Sequence[str]) -> DataFrame:
     return first_per_key(works, ["works_code"], ["works_name", "commune", "department", "longitude", "latitude"])
 
 
-def withdrawals_between(records: DataFrame, start: date, end: date) -> DataFrame:
-    """The distinct withdrawals dated from ``start`` to before ``end``."""
+def withdrawals_between(records: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The distinct withdrawals dated from ``start`` to before ``end``; without those, all dated ones."""
     withdrawals = records.select(
         F.col("code_ouvrage").alias("works_code"),
         parse_date("date_prelevement").alias("withdrawal_date"),
         "volume",
         "usage_code",
     )
-    return withdrawals.where((F.col("withdrawal_date") >= start) & (F.col("withdrawal_date") < end)).distinct()
+    day = F.col("withdrawal_date")
+    return withdrawals.where((day >= start) & (day < end) if start and end else day.isNotNull()).distinct()
 
 
 def withdrawals_extract(
@@ -77,6 +81,28 @@ def withdrawals_extract(
     works_pages, volume_pages = run_together(
         spark, lambda: checkpoint(parse_pages(pages, WORKS)), lambda: checkpoint(parse_pages(pages, VOLUMES))
     )
-    Store(spark, target).table("withdrawal_missing_pages").replace(missing_pages(works_pages, volume_pages))
+    Store(spark, target).table("withdrawal_missing_pages").replace(missing_page_ranges(works_pages, volume_pages))
     works = works_in(page_records(works_pages), departments)
     return join_children(works, withdrawals_between(page_records(volume_pages), start, end), ["works_code"])
+
+
+def withdrawals_by_territory(
+    spark: SparkSession, source: str, *, departments: Sequence[str] = DEPARTMENTS
+) -> DataFrame:
+    """Sum the volumes withdrawn per territory, year and use.
+
+    A works counts in full in every shape that contains it, or else once under a null shape. Withdrawals are summed
+    per works first, and each works is located once.
+    """
+    raw = RawTables(spark, source)
+    works = works_in(read_records(raw["api_pages"], WORKS), departments)
+    placed = spatial_join(works, *to_lambert93("longitude", "latitude"), all_layers(raw["territory_shapes"]), "left")
+    totals = {"withdrawals": "count(*)", "missing_volumes": "count_if(volume IS NULL)", "volume": "sum(volume)"}
+    return (
+        withdrawals_between(read_records(raw["api_pages"], VOLUMES))
+        .groupBy("works_code", F.year("withdrawal_date").alias("year"), "usage_code")
+        .agg(*(F.expr(total).alias(name) for name, total in totals.items()))
+        .join(placed, "works_code")
+        .groupBy("feature_id", "year", "usage_code", "layer", "territory_code", "territory_label")
+        .agg(F.count("*").alias("works"), *(F.sum(name).alias(name) for name in totals))
+    )

@@ -1,17 +1,2 @@
-WITH works AS (
-    SELECT r ->> 'code_ouvrage' AS works_code, r ->> 'nom_ouvrage' AS works_name, r ->> 'nom_commune' AS commune,
-           r ->> 'code_departement' AS department,
-           (r ->> 'longitude')::DOUBLE AS longitude, (r ->> 'latitude')::DOUBLE AS latitude
-    FROM {{api_records}}
-    WHERE endpoint = 'prelevements/ouvrages' AND works_code IS NOT NULL
-      AND department IN ('22', '29', '35', '44', '49', '50', '53', '56')
-    QUALIFY row_number() OVER (
-        PARTITION BY works_code ORDER BY works_name, commune, department, longitude, latitude) = 1
-),
-withdrawals AS (
-    SELECT DISTINCT r ->> 'code_ouvrage' AS works_code, try_cast(r ->> 'date_prelevement' AS DATE) AS withdrawal_date,
-           (r ->> 'volume')::DOUBLE AS volume, r ->> '$.usage.code' AS usage_code
-    FROM {{api_records}}
-    WHERE endpoint = 'prelevements/chroniques' AND year(withdrawal_date) = 2019
-)
-SELECT * FROM works LEFT JOIN withdrawals USING (works_code)
+SELECT *
+FROM {{regional_works}} LEFT JOIN (FROM {{dated_withdrawals}} WHERE year(withdrawal_date) = 2019) USING (works_code)

@@ -189,6 +189,80 @@ def test_fifty_milligrams_is_neither_over_the_limit_nor_good_status(run):
     assert_rows(run("nitrate_territory_status", tables), [("EPCI", "1", 2019, 3, 2, 1)])
 
 
+def nitrate_tables(*analyses: tuple[str, str, float | None]) -> dict:
+    """One page of (station, day, result) analyses, and a planning area around them."""
+    place = {"code_param": "1340", "longitude": 3, "latitude": 46.5}
+    records = [
+        {"code_bss": code, "date_debut_prelevement": f"{day}T08:00:00Z", "resultat": result, **place}
+        for code, day, result in analyses
+    ]
+    page = {"endpoint": "qualite_nappes/analyses", "status": 200, "body": json.dumps({"data": records})}
+    return {"api_pages": [page], "territory_shapes": [square("SAGE", "1", 699_000, 6_599_000, 2000)]}
+
+
+def test_nitrate_series_by_hand(run):
+    tables = nitrate_tables(("A", "2019-03-01", 30), ("A", "2019-03-01", 60), ("B", "2020-01-01", None))
+    tables["monitoring_sites"] = [{"code": "A", "territoires": [("EPCI", code, None) for code in "112"]}]
+    statuses = "Stations suivies", "Stations évaluées (DCE)", "Station en bon état (DCE)"
+    annual = {"Concentration minimale": 30.0, "Concentration maximale": 60.0, "Concentration moyenne": 45.0}
+    counts = {"Nombre de prélèvements": 2.0, "Nombre de prélèvements > 50mg/l": 1.0} | dict.fromkeys(statuses, 1.0)
+    of_a = [("2019-03-01", "Concentration", 45.0, "mg/l")]
+    of_a += [("2019", *item, "mg/l") for item in annual.items()] + [("2019", *item, None) for item in counts.items()]
+    expected = [("A", territory, *row) for territory in "12" for row in of_a]
+    expected += [("B", None, "2020", *item, None) for item in zip(statuses, (1.0, 0.0, 0.0))]
+    series = run("nitrate_territory_series", tables)
+    assert_rows(series.select("station_code", "territory_code", "period", "series", "result", "unit"), expected)
+
+
+def test_registering_a_station_gives_its_stored_facts_an_id_and_doubles_none(run, target, stored):
+    tables = nitrate_tables(("A", "2019-03-01", 30), ("B", "2020-03-01", 40))
+    run("nitrate_analyses_load", tables, target=target)
+    run("nitrate_analyses_load", tables | {"monitoring_sites": [{"site_id": 7, "code": "A"}]}, target=target)
+    assert_rows(stored("nitrate_facts").select("code_bss", "site_id"), [("A", 7), ("B", None)])
+
+
+def test_a_repeated_and_a_corrected_sample_each_add_ten_facts(run, target):
+    sample = {"site_code": "S", "plv_date": date(2020, 7, 1), "microcystines": "0.1"}
+    later = [sample, sample, sample | {"microcystines": "0.2"}, {}]
+    loads = [[sample], later, later]
+    assert [run("cyano_analyses_load", {"bathing_samples": rows}, target=target).count() for rows in loads] == [10, 40, 40]
+
+
+def test_a_delivery_is_withdrawn_when_a_bad_file_joins_it_and_published_once_that_is_mended(run, target):
+    good, bad = (b"banner\nCODE_STATION;DATE\n4178000;" + day for day in (b"01/06/2020", b"NA"))
+    sites, index_file = [{"site_id": 1, "code": "04178000"}], delivered("indices", "a", 2020, good)
+    for pressures, expected in [([], (True, 1)), ([bad], (False, 0)), ([good], (True, 2))]:
+        files = [index_file, *(delivered("pressions", "a", 2020, content) for content in pressures)]
+        audit = run("invertebrate_checked_publish", {"delivery_files": files, "monitoring_sites": sites}, target=target)
+        assert_rows(audit.select("published", "stored_records"), [expected])
+
+
+def test_streamed_results_without_an_operation_or_a_parameter_are_ignored(run):
+    file = delivered("indices", "a", 2020, b"banner\nCODE_OPERATION;CODE_PAR;RESULTAT\n1;7613;0.5\n;7613;1\n1;NA;2\n")
+    assert_rows(run("stream_invertebrate_files", {"delivery_files": [file]}).select("result"), [(0.5,)])
+
+
+def test_a_catalog_table_is_loaded_once_and_can_be_compared_without_loading(spark, run, target, stored):
+    def lines(*years: int) -> dict:
+        return {"lab_analyses": [analysis(year, resultat=year, date_livraison=date(year, 1, 1)) for year in years]}
+
+    table = "chemistry_rules.analyses"
+    loaded = run("lab_catalog_reconcile", lines(2020, 2021, 2022), table=table, reports=target)
+    assert_rows(loaded, [(2020, "S", 2, 3, 0, 1, False)])
+    assert_rows(stored("analysis_load_runs").select("run", "rows_inserted"), [(1, 1), (2, 1), (3, 0)])
+    assert_rows(stored("analysis_side_profiles").select("side", "row_count"), [("stored", 2), ("fresh", 3)])
+    compared = run("lab_catalog_reconcile", lines(2019), table=table, delivery_years=[])
+    assert_rows(compared, [(2020, "S", 2, 1, 2, 1, False)])
+    assert_rows(run("lab_stored_comparison", {}, table=table).select("resultat"), [(2020.0,), (2021.0,)])
+
+
+def test_a_job_of_one_table_can_load_the_catalog(spark, run):
+    for _ in range(2):
+        readings = [reading(datetime(2021, 1, 1), 1.0)]
+        run("groundwater_level_load", {"level_readings": readings}, target="catalog:groundwater_rules")
+    assert_rows(spark.table("groundwater_rules.groundwater_levels").select("level"), [(1.0,)])
+
+
 def test_cut_off_and_foreign_shapes_are_reported(run, target, stored):
     whole, cut_off, foreign = (square("SAGE", str(west), west, 0, 10) for west in (1, 2, 3))
     shapes = [whole, cut_off | {"geometrie": cut_off["geometrie"][:-1]}, foreign | {"epsg": 27572}]

@@ -1,15 +1,21 @@
-"""Jobs that write can be stopped at their last publication, and run again, with the same stored result."""
+"""Jobs that write can be stopped at their last publication, and run again, with the same stored result.
+
+The last run reads a copy of the source, whose files have other paths and times.
+"""
 
 from __future__ import annotations
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from aquifold.catalogue import jobs
 from aquifold.sinks.store import Store
-from tests.comparison import assert_rows, rows_of
+from aquifold.sources.tables import SCHEMAS
+from tests.comparison import assert_matches_definition, assert_rows, rows_of
 
 # Each job that adds to or changes what is stored, with all that it must have published.
 OUTPUTS = {
@@ -19,7 +25,7 @@ OUTPUTS = {
         bathing_rejections bathing_load_summaries""",
     "bathing_seasons_load": "bathing_sites bathing_seasons",
     "bathing_bans_load": "bathing_bans",
-    "cyano_analyses_load": "cyano_facts",
+    "cyano_analyses_load": "cyano_facts cyano_loaded_samples",
     "bio_dashboard_load": "biology_dashboard biological_status biology_unresolved_codes",
     "bio_facts_load": "biology_facts",
     "river_site_registration": "monitoring_sites",
@@ -36,19 +42,33 @@ OUTPUTS = {
     "lab_analyses_standardize": "standard_analyses analysis_line_counts",
     "lab_year_reload": "standard_analyses",
     "nitrate_analyses_load": "analysis_extract nitrate_facts analysis_missing_pages unregistered_nitrate_stations",
+    "station_onboarding": """monitoring_sites site_territories biology_results unknown_stations analysis_extract
+        nitrate_facts analysis_missing_pages unregistered_nitrate_stations""",
+}
+# The loads that must end as a fresh load would, and the tables that grow between their runs.
+GROWING = {
+    "cyano_analyses_load": "bathing_samples",
+    "fish_atlas_publish": "fish_operations fish_lots monitoring_sites",
+    "invertebrate_checked_publish": "delivery_files monitoring_sites",
+    "invertebrate_open_data_publish": "delivery_files monitoring_sites",
+    "lab_analyses_standardize": "lab_analyses",
+    "nitrate_analyses_load": "api_pages monitoring_sites code_lists",
 }
 
 
 @pytest.fixture(scope="module")
 def reruns(request, spark, tiny, tmp_path_factory):
     """Start the selected jobs side by side: each is too small to keep the cores busy."""
+    touched = tmp_path_factory.mktemp("touched")
+    for table in SCHEMAS:
+        shutil.copy(Path(tiny, f"{table}.parquet"), touched)
 
     def run_three_times(name: str, target: Path) -> tuple[list, set[str]]:
         job = jobs()[name]
         results = [rows_of(job(spark, tiny, str(target)))]
         # Without its last manifest, the target is as a stop just before that publication leaves it.
         max(target.glob("_manifests/*.json")).unlink()
-        results += [rows_of(job(spark, tiny, str(target))) for _ in range(2)]
+        results += [rows_of(job(spark, str(source), str(target))) for source in (tiny, touched)]
         return results, set(Store(spark, str(target)).names())
 
     selected = [item.callspec.params["name"] for item in request.session.items if "reruns" in item.fixturenames]
@@ -63,3 +83,12 @@ def test_a_restart_and_a_further_run_change_nothing(reruns, name):
     assert_rows(restarted, first)
     assert_rows(repeated, first)
     assert published == set(OUTPUTS[name].split())
+
+
+@pytest.mark.parametrize("name", GROWING)
+def test_a_load_after_new_rows_and_a_grown_register_equals_a_fresh_one(spark, tiny, tmp_path, target, name):
+    for table in SCHEMAS:
+        rows = pq.read_table(Path(tiny, f"{table}.parquet"))
+        pq.write_table(rows[::2] if table in GROWING[name].split() else rows, tmp_path / f"{table}.parquet")
+    jobs()[name](spark, str(tmp_path), target)
+    assert assert_matches_definition(jobs()[name](spark, tiny, target), name, tiny)

@@ -15,6 +15,7 @@ import pytest
 
 from aquifold.catalogue import sql_definition
 from aquifold.plans.bathing import jobs as bathing
+from aquifold.plans.bathing.combined import SERIES_NAMES
 from aquifold.plans.groundwater.jobs import groundwater_bulletin_load
 from aquifold.plans.intake import jobs as intake
 from aquifold.sinks.store import Store
@@ -54,7 +55,8 @@ def open_workbook(content: bytes) -> dict[str, dict] | None:
         stored = re.sub("<.*?>", "", inner)
         if " t=" in attributes:
             return html.unescape(re.sub("<.*?>", "", shared[int(stored)]) if 't="s"' in attributes else stored)
-        return date(1970, 1, 1) + timedelta(int(stored) - 25569) if 's="1"' in attributes else float(stored)
+        is_date = 's="1"' in attributes and int(stored) - 25569 <= (date.max - date(1970, 1, 1)).days
+        return date(1970, 1, 1) + timedelta(int(stored) - 25569) if is_date else float(stored)
 
     return {
         name: {
@@ -234,6 +236,29 @@ def test_workbook_analyses_are_decoded_like_any_other_sample(spark, delivered, t
     assert_rows(reported.select("folder", "period_start"), rejected.select("folder", "period_start"))
 
 
+def test_counts_and_toxins_are_combined_as_named_series(spark, delivered):
+    counts, expected = defaultdict(list), set()
+    for path, year, row in delivered.bathing_rows("Dénombrements Cyanos", 5):
+        if SITE in row and day(row.get("PLV - Date")):
+            count = number(next((value for header, value in row.items() if "traduite" in header), None))
+            code = row.get("PLV - Code", f"{row[SITE]}{row['PLV - Date']:%y%m%d}")
+            counts[path, row[SITE], year].append((row["PLV - Date"], -1 if count is None else count, code, count))
+    for (_, site, year), series in counts.items():
+        series.sort()
+        for (start, size, code, count), (end, *_) in zip(series, [*series[1:], (date(year, 9, 15),)]):
+            days = season_days(start, end, year) if size > 100_000 else 0
+            expected.add((site, start, code, "Nombre de cellules de cyanobactéries", count, "n(cellules)/mL"))
+            expected.add((site, start, code, "nbjours_Sup_100000", None if days is None else float(days), "nb jours"))
+
+    codes = delivered.table("code_lists")
+    symbols = {code["ref_id"]: code["symbole"] for code in codes if code["liste"] == "unite"}
+    units = {code["code"]: symbols.get(code["unite_id"]) for code in codes if code["liste"] == "serie"}
+    for fact in bathing.bathing_workbook_load(spark, delivered.folder).collect():
+        sample = fact.site_code, fact.date_id and date.fromisoformat(str(fact.date_id)), fact.sample_code
+        expected.add((*sample, SERIES_NAMES[fact.series_code], fact.result, units.get(fact.series_code)))
+    assert_rows(bathing.cyano_results_combined(spark, delivered.folder), expected)
+
+
 def test_bulletins(spark, delivered):
     series = {"Niveau": "nappe_niveau_mensuel_expertise", "Evolution": "nappe_variation_mensuelle_expertise"}
     stations = defaultdict(list)
