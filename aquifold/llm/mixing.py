@@ -5,8 +5,8 @@ along the source, shifted by one random offset, and a document is emitted once f
 step crosses. So it appears its expected number of times, rounded down or up. Documents are lined up by size, which
 keeps the words taken from a source within one document of its target.
 
-Only keys and sizes are shuffled, and the sums run over ranges side by side, so no source has to fit in one task.
-They are exact integers: reruns agree, however the input is partitioned.
+The plan shuffles only keys and sizes, and the sums run over ranges side by side, so no source has to fit in
+one task. They are exact integers: reruns agree, however the input is partitioned.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from aquifold.workspace import broadcast_if_small, keep_measured, materialize, t
 
 # Expected copies are counted in this many parts.
 _ONE_COPY = 10**12
+# A plan of this many rows takes about 40 MB. A larger one is joined to the texts by a shuffle.
+_BROADCAST_ROWS = 250_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -99,8 +101,8 @@ def mix_sources(
     """The mixture itself: every row of ``docs``, unchanged, as many times as :func:`plan_mixture` says."""
     identity, planned, copies = _identity(key, source, text), unused_name(), unused_name()
     drawn = _draw(docs, weights, identity, word_count(text), budget, max_epochs, seed).where("copies > 0")
-    plan = broadcast_if_small(drawn.select(F.col("identity").alias(planned), F.col("copies").alias(copies)))
-    chosen = docs.join(plan, identity == F.col(planned))
+    plan = drawn.select(F.col("identity").alias(planned), F.col("copies").alias(copies))
+    chosen = docs.join(broadcast_if_small(plan, limit=_BROADCAST_ROWS), identity == F.col(planned))
     return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(planned, copies)
 
 

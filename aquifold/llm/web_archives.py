@@ -21,10 +21,8 @@ from datetime import datetime, timezone
 from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +33,7 @@ from aquifold.llm.batches import column, text_or_empty
 from aquifold.llm.warc_records import Capture, build_record, index_line, parse_index_line, parse_record, payload_digest
 from aquifold.llm.zip_directory import STORED, data_offset, member_lines, read_directory
 from aquifold.operators.joins import join_null_safe, lookup
+from aquifold.sources.files import locate
 from aquifold.workspace import broadcast_if_small, materialize, task_count
 
 STRETCH_BYTES = 4 * 2**20
@@ -142,16 +141,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return revisits.withColumns(taken_over).drop("original").unionByName(holders, allowMissingColumns=True)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a path as Hadoop writes it."""
-    if path.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
-
-
 @contextmanager
 def _opened(archive: str) -> Iterator[pa.NativeFile]:
-    files, path = _locate(archive)
+    files, path = locate(archive)
     with files.open_input_file(path) as file:
         try:
             yield file
@@ -167,7 +159,7 @@ def _write_archive(folder: str, date: str, batches: Iterable[pa.RecordBatch]) ->
     rows = _rows(batches)
     if (first := next(rows, None)) is None:
         return
-    (files, path), name = _locate(folder), f"pages-{TaskContext.get().partitionId():06d}.wacz"
+    (files, path), name = locate(folder), f"pages-{TaskContext.get().partitionId():06d}.wacz"
     files.create_dir(path)
     draft, index = f"{path}/.{uuid.uuid4().hex}.draft", []
     with files.open_output_stream(draft, buffer_size=2**20) as stream, zipfile.ZipFile(stream, "w") as package:
