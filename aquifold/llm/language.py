@@ -135,7 +135,8 @@ def fit_language_identifier(
     ``families`` lists the codes of each family; a tag such as ``pt-BR`` belongs where its first part does. Rows
     without a label or a letter, or labelled ``und``, are ignored, and a repeated text counts once.
     """
-    sample = labelled_texts(docs.where(column(label) != UNDETERMINED), text, label, max_rows, max_bytes)
+    rows = docs.select(column(text).alias("text"), column(label).cast("string").alias("label"))
+    sample = labelled_texts(rows.where(F.col("label") != UNDETERMINED), "text", "label", max_rows, max_bytes)
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
     by_family: dict[str, dict[str, list[str]]] = {}
     for language, texts in sample.items():

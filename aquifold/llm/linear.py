@@ -37,6 +37,12 @@ class SparseRows:
             np.concatenate([part.values for part in parts]),
         )
 
+    def __add__(self, other: SparseRows) -> SparseRows:
+        cells = np.concatenate([(side.rows << 32) | side.columns for side in (self, other)])
+        cells, merged = np.unique(cells, return_inverse=True)
+        values = np.bincount(merged, np.concatenate([self.values, other.values]))
+        return SparseRows(self.count, cells >> 32, cells & 0xFFFFFFFF, values)
+
     def where(self, wanted: np.ndarray) -> SparseRows:
         """The rows marked in ``wanted``, numbered anew."""
         kept, numbers = wanted[self.rows], np.cumsum(wanted) - 1

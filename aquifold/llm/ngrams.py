@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import add
 
 import numpy as np
 
 from aquifold.llm.linear import SparseRows
 
 _SPACE = ord(" ")
+# A very long text is counted in stretches, which bounds the working arrays.
+_POSITIONS_AT_ONCE = 2**19
 # Odd multipliers from the golden ratio, as in Fibonacci hashing.
 _MIX_32 = np.uint32(0x9E3779B1)
 _MIX_64 = np.uint64(0x9E3779B97F4A7C15)
@@ -41,19 +46,25 @@ class CharacterNgrams:
 
     def counts(self, bits: int, is_wanted: np.ndarray | None = None) -> SparseRows:
         """Per text, the number of n-grams with each ``bits``-bit hash, or with each that ``is_wanted`` marks."""
-        text_at, rows, columns = np.repeat(np.arange(len(self.lengths)), self.lengths), [], []
-        for hashes in self._hashes():
+        positions = len(self._points) - self._gap
+        borders = pairwise([*range(0, max(positions, 1), _POSITIONS_AT_ONCE), positions])
+        return reduce(add, (self._counts_between(start, stop, bits, is_wanted) for start, stop in borders))
+
+    def _counts_between(self, start: int, stop: int, bits: int, is_wanted: np.ndarray | None) -> SparseRows:
+        lengths = np.diff(np.clip(np.cumsum(self.lengths), start, stop), prepend=start)
+        text_at, rows, columns = np.repeat(np.arange(len(lengths)), lengths), [], []
+        for hashes in self._hashes(self._points[start : stop + self._gap]):
             buckets = hashes >> np.uint32(32 - bits)
             kept = slice(None) if is_wanted is None else np.flatnonzero(is_wanted.take(buckets))
             rows.append(text_at[kept])
             columns.append(buckets[kept])
         return SparseRows.tally(len(self.lengths), np.concatenate(rows), np.concatenate(columns))
 
-    def _hashes(self) -> Iterator[np.ndarray]:
+    def _hashes(self, points: np.ndarray) -> Iterator[np.ndarray]:
         """Per order, the hash of the n-gram that ends at each position."""
-        hashes = np.ones(len(self._points) - self._gap, np.uint32)
+        hashes = np.ones(len(points) - self._gap, np.uint32)
         for back in range(self._orders[-1]):
-            hashes ^= self._points[self._gap - back : len(self._points) - back]
+            hashes ^= points[self._gap - back : len(points) - back]
             hashes *= _MIX_32
             if back + 1 in self._orders:
                 yield hashes

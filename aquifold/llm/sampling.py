@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquifold.llm.batches import column
+from aquifold.llm.batches import column, text_or_empty
 
 MAX_LABELS = 500
 
@@ -53,7 +53,7 @@ def labelled_texts(df: DataFrame, text: str, label: str, max_rows: int, max_byte
 
     Rows without a label or a text are left out. Labels and texts come sorted.
     """
-    rows = df.select(column(label).alias("label"), column(text).alias("text")).where("text != ''")
+    rows = df.select(column(label).alias("label"), text_or_empty(text).alias("text")).where("text != ''")
     sample = bounded_sample(rows, F.col("label"), F.col("text"), max_rows, F.octet_length("text"), max_bytes)
     found: dict[Any, set[str]] = {}
     for row in sample.toArrow().to_pylist():

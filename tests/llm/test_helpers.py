@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from aquifold.llm import ngrams
 from aquifold.llm.batches import pieces
 from aquifold.llm.linear import SparseRows, cross_entropy, fit_linear, logistic, squared_hinge
 from aquifold.llm.ngrams import CharacterNgrams, WordNgrams
@@ -46,6 +47,16 @@ def test_character_ngrams_stay_within_their_text():
     assert sorted(alone.values) == sorted(expected.values())
 
 
+def test_counting_in_stretches_loses_no_ngram(monkeypatch):
+    def entries() -> list:
+        counts = CharacterNgrams(["a long text " * 9, "", "and a short one"], range(2, 6), "L").counts(20)
+        return list(zip(counts.rows, counts.columns, counts.values))
+
+    at_once = entries()
+    monkeypatch.setattr(ngrams, "_POSITIONS_AT_ONCE", 7)
+    assert entries() == at_once
+
+
 def test_word_ngrams_ignore_case_and_punctuation_but_not_order():
     rows, hashes = WordNgrams(["On top", "", "on, TOP!", "top on", "no pot", "one"]).of_order(2)
     assert rows.tolist() == [0, 2, 3, 4] and hashes[0] == hashes[1] and len(set(hashes)) == 3
