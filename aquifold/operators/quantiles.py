@@ -17,6 +17,8 @@ from aquifold.operators.ranking import ROWS_PER_TASK, running_total, split_by_gr
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 ROWS_PER_ARRAY = 10_000
 
+_SAMPLED_PER_ARRAY = 100
+
 
 def rank_values(df: DataFrame, keys: Sequence[str], value: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per key and distinct non-null ``value``, with its ``copies`` and their running total.
@@ -54,10 +56,11 @@ def percentile_summary(
     """Per key, over the distinct rows with a value: ``count``, ``percentile``, ``mean`` and ``max``.
 
     The percentile is the smallest measured value that at least ``percent`` of the values do not exceed.
-    Groups are counted first. Nearly all are small, and are sorted as one array after a single shuffle; only
-    those over ``rows_per_array`` rows pay for a distributed ranking.
+    Group sizes are first estimated from a sample. Nearly all groups are small, and are sorted as one array after a
+    single shuffle; only those over about ``rows_per_array`` rows pay for a distributed ranking.
     """
-    small, large = split_by_group_size(df.where(F.col(value).isNotNull()), keys, rows_per_array)
+    one_in = max(rows_per_array // _SAMPLED_PER_ARRAY, 1)
+    small, large = split_by_group_size(df.where(F.col(value).isNotNull()), keys, rows_per_array, one_in)
     distinct_rows = F.collect_set(F.struct(*(name for name in df.columns if name not in keys)))
     summary = (
         small.groupBy(*keys)

@@ -14,9 +14,15 @@ from aquifold.workspace import BROADCAST_LIMIT, checkpoint, keep_measured, mater
 ROWS_PER_TASK = 250_000
 
 
-def split_by_group_size(df: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups with at most ``limit`` rows, and those of larger groups, if there are any."""
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+def split_by_group_size(
+    df: DataFrame, keys: Sequence[str], limit: int, one_in: int = 1
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``limit`` rows, and those of larger groups, if there are any.
+
+    Sizes may be estimated from one in ``one_in`` distinct rows, so that most small groups are not even shuffled.
+    """
+    counted = df if one_in == 1 else df.where(F.pmod(F.xxhash64(*df.columns), one_in) == 0)
+    sizes = counted.groupBy(*keys).agg((F.count("*") * one_in).alias("_rows"))
     large, large_groups = keep_measured(checkpoint, sizes.where(f"_rows > {limit}").drop("_rows"))
     if not large_groups:
         return df, None
