@@ -36,5 +36,5 @@ def odd_rows() -> list[tuple]:
         (7, prose(random, 30, "pt"), "pt", None),
         (7, prose(random, 30, "nl"), "nl", "b"),
         (None, prose(random, 30), "de", "a"),
-        (-8, "ΟΔΟΣ İstanbul 漢字 🙂\x00 é end", "de", ""),
+        (-8, "ΟΔΟΣ İstanbul 漢字 🙂\x00 e\u0301\u00a0end", "de", ""),
     ]

@@ -18,8 +18,8 @@ from tests.llm.corpus import odd_rows
 AWKWARD = [
     "It's THEY'LL we'd 'tis ''s 12,345.6",
     "a<|endoftext|>b <|startoftext|><|ENDOFTEXT|> </w>",
-    "ΟΔΟΣ Σ İ ẞ ǅ é Å ﬁ ½ ² 한글 👩‍👩‍👧",
-    "a\x1cb\x85c d᠎e​f g﻿h\x00i  \n\n j ",
+    "ΟΔΟΣ Σ İ ẞ ǅ e\u0301 \u212b ﬁ ½ ² 한글 👩\u200d👩\u200d👧",
+    "a\x1cb\x85c\u00a0d\u180ee\u200bf\u2028g\ufeffh\x00i  \n\n j ",
     "a" * 5_001 + " " + "!" * 777 + " " + "ab" * 3_000,
 ]
 

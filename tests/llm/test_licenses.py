@@ -77,5 +77,6 @@ def test_the_sample_corpus_agrees_with_a_search_for_its_licence_lines(spark, sma
         "MIT License": "MIT",
     }
     rows = document_licenses(spark, small).join(read_table(spark, small, "documents"), "doc_id").collect()
-    assert [row.licenses for row in rows] == [[name for line, name in lines.items() if line in row.text] for row in rows]
+    expected = [[name for line, name in lines.items() if line in row.text] for row in rows]
+    assert [row.licenses for row in rows] == expected
     assert any(row.licenses for row in rows)

@@ -25,7 +25,8 @@ def examples(seed: int, count: int) -> list[str]:
 @pytest.fixture(scope="module")
 def model(frame, texts):
     labels = [(number, int(number % 5 == 0)) for number in range(300)]
-    return fit_toxicity(texts([*examples(0, 300), None]), frame(LABELS, [*labels, (0, 1), (None, 1), (1, None), (300, 1)]))
+    odd_labels = [(0, 1), (None, 1), (1, None), (300, 1)]
+    return fit_toxicity(texts([*examples(0, 300), None]), frame(LABELS, labels + odd_labels))
 
 
 def test_unseen_texts_are_classified(texts, model):
