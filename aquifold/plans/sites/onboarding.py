@@ -37,7 +37,7 @@ def station_report(results: Mapping[str, DataFrame], sites: DataFrame, bridge: D
 
     A site counts as added if a load has put its ``source`` in the register.
     """
-    named = (rows.select(F.lit(name).alias("result_table"), "station_code", "site_id") for name, rows in results.items())
+    named = (df.select(F.lit(name).alias("result_table"), "station_code", "site_id") for name, df in results.items())
     counts = union_all(*named).groupBy("result_table", "station_code", "site_id").count()
     shapes = bridge.groupBy("site_id").agg(F.count("feature_id").alias("shapes"))
     registered = sites.join(shapes, "site_id", "left").selectExpr(

@@ -50,7 +50,7 @@ def read_delimited(
         encoding=encoding,
     )
     types = {column.name: column.dataType for column in StructType.fromDDL(schema)}
-    headers = {header.lstrip("﻿").strip('"'): header for header in reader.csv(path).columns}
+    headers = {header.lstrip("\ufeff").strip('"'): header for header in reader.csv(path).columns}
     if missing := [name for name in types if name not in headers]:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     layout = StructType([StructField(header, types.get(name, StringType())) for name, header in headers.items()])

@@ -22,7 +22,7 @@ _YEARLY_NAME = r"_((?:19|20)\d\d)"
 
 
 def period_of(name: str) -> Column:
-    """The first day of the month in a name like ``x_fev22.xlsx``, else of the year in one like ``x_2020``, else null."""
+    """The first day of the month in a name like ``x_fev22.xlsx``, or of the year in ``x_2020.csv``; else null."""
     month = F.array_position(F.lit(list(_MONTHS)), F.regexp_extract(name, _MONTHLY_NAME, 1)).cast("int")
     monthly = F.make_date(2000 + F.regexp_extract(name, _MONTHLY_NAME, 2).try_cast("int"), month, F.lit(1))
     return F.coalesce(monthly, F.make_date(F.regexp_extract(name, _YEARLY_NAME, 1).try_cast("int"), F.lit(1), F.lit(1)))

@@ -225,7 +225,8 @@ def test_a_repeated_and_a_corrected_sample_each_add_ten_facts(run, target):
     sample = {"site_code": "S", "plv_date": date(2020, 7, 1), "microcystines": "0.1"}
     later = [sample, sample, sample | {"microcystines": "0.2"}, {}]
     loads = [[sample], later, later]
-    assert [run("cyano_analyses_load", {"bathing_samples": rows}, target=target).count() for rows in loads] == [10, 40, 40]
+    facts = [run("cyano_analyses_load", {"bathing_samples": rows}, target=target).count() for rows in loads]
+    assert facts == [10, 40, 40]
 
 
 def test_a_delivery_is_withdrawn_when_a_bad_file_joins_it_and_published_once_that_is_mended(run, target):

@@ -64,7 +64,8 @@ def test_broken_answers_are_retried_and_a_restart_fetches_only_what_is_missing(s
     def flaky(url: str):
         is_first = url not in called
         called.add(url)
-        return {"1": (206, body[:9] if is_first else body), "2": (404, None), "3": (503, None)}.get(url[-1], (200, body))
+        answers = {"1": (206, body[:9] if is_first else body), "2": (404, None), "3": (503, None)}
+        return answers.get(url[-1], (200, body))
 
     def land(transport):
         api = PagedApi("https://water.invalid", attempts=2, first_pause_seconds=0, transport=transport)
@@ -91,7 +92,7 @@ def test_geojson_files_are_landed_and_the_unreadable_reported(spark, tmp_path, t
     polygon = {"type": "Polygon", "coordinates": [[[0.1 + 0.2, 1e-7, 5]]]}
     features = [{"properties": {"feature_id": 7, "code": "007"}, "geometry": polygon}, {"geometry": None}]
     named = {"name": "SAGE", "crs": {"properties": {"name": "urn:ogc:def:crs:EPSG::2154"}}, "features": features}
-    files = {"a.json": "﻿" + json.dumps(named), "cut.json": json.dumps(named)[:-3], "empty.json": ""}
+    files = {"a.json": "\ufeff" + json.dumps(named), "cut.json": json.dumps(named)[:-3], "empty.json": ""}
     shapes = land_territory_files(spark, write(tmp_path / "layers", files | {"none.json": '{"features": []}'}), target)
     assert_rows(shape_vertices(shapes), [(7, "SAGE", "007", None, 2154, 1, 1, 1, 0.1 + 0.2, 1e-7)])
     assert_rows(stored("unreadable_features").read().select("file_path"), zip(files))

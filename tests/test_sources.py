@@ -193,7 +193,7 @@ def test_plain_csv_keeps_leading_zeros(spark, tmp_path):
 
 
 def test_plain_csv_is_bound_by_header_and_keeps_line_breaks_and_empty_text(spark, tmp_path):
-    (tmp_path / "sites.csv").write_text('﻿label;extra;n\n"a\nb";x;1\n"";x;2\n;x;\n', encoding="utf-8")
+    (tmp_path / "sites.csv").write_text('\ufefflabel;extra;n\n"a\nb";x;1\n"";x;2\n;x;\n', encoding="utf-8")
     table = delimited.read_delimited(spark, str(tmp_path), "n int, label string")
     assert_rows(table, [(1, "a\nb"), (2, ""), (None, None)])
     with pytest.raises(ValueError, match="no column code"):
