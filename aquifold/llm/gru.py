@@ -19,15 +19,19 @@ WINDOW = 16
 
 _SEQUENCES = 512
 _MIN_UPDATES = 128
+# Exponentials of logits up to this size, and their sums, fit in single precision.
+_SAFE_LOGIT = 80
 
 
 class _Trace(NamedTuple):
-    """What a window's forward pass computed: ``gates`` stacks the update gate, the reset gate and the candidate."""
+    """What a window's forward pass computed.
+
+    ``seen`` stacks a step's embedded input, the state before it and a constant 1. ``gates`` stacks the update gate,
+    the reset gate, the candidate, and the part of it that came through the reset gate. ``after`` ends in a 1 too.
+    """
 
-    embedded: np.ndarray
     continues: np.ndarray
-    before: np.ndarray
-    recalled: np.ndarray
+    seen: np.ndarray
     gates: np.ndarray
     after: np.ndarray
 
@@ -45,17 +49,22 @@ class _Prediction(NamedTuple):
 
 
 class Network:
-    """All weights are views of the one vector ``parameters``, which is what gets optimised and averaged."""
+    """All weights are views of the one vector ``parameters``, which is what gets optimised and averaged.
+
+    The last column of each matrix is its bias. ``gate_weights`` feeds all gates in one product; ``output_weights``
+    has a softmax for the members of each class, and a last one for the classes.
+    """
 
     def __init__(self, hidden: int, width: int, parameters: np.ndarray | None = None):
         self.hidden, self.width = hidden, width
-        shapes = [(width**2, hidden), (3 * hidden, hidden), (3 * hidden, hidden), (3 * hidden, 1)]
-        shapes += [(width, hidden), (width, 1), (width, width, hidden), (width, width, 1)]
+        shapes = [(width**2, hidden), (4 * hidden, 2 * hidden + 1), (width + 1, width, hidden + 1)]
         ends = np.cumsum([math.prod(shape) for shape in shapes])
         self.parameters = np.zeros(ends[-1], np.float32) if parameters is None else np.array(parameters, np.float32)
-        views = [part.reshape(shape) for part, shape in zip(np.split(self.parameters, ends[:-1]), shapes)]
-        self.embedding, self.input_weights, self.state_weights, self.gate_bias = views[:4]
-        self.class_weights, self.class_bias, self.member_weights, self.member_bias = views[4:]
+        views = (part.reshape(shape) for part, shape in zip(np.split(self.parameters, ends[:-1]), shapes))
+        self.embedding, self.gate_weights, self.output_weights = views
+        # Of the candidate's two terms, one sees only the input and the other only the state.
+        self._wiring = np.ones_like(self.gate_weights)
+        self._wiring[2 * hidden : 3 * hidden, hidden:-1] = self._wiring[3 * hidden :, :hidden] = 0
 
     def __reduce__(self) -> tuple:
         return Network, (self.hidden, self.width, self.parameters)
@@ -64,33 +73,33 @@ class Network:
     def untrained(hidden: int, frequencies: np.ndarray, seed: int = 0) -> Network:
         """A network that predicts the symbols by their positive ``frequencies`` alone."""
         network, random = Network(hidden, math.isqrt(len(frequencies))), np.random.default_rng(seed)
-        for weights in (network.embedding, network.input_weights, network.state_weights):
+        for weights in (network.embedding, network.gate_weights[:, :-1]):
             weights[:] = random.normal(0, hidden**-0.5, weights.shape)
         # The units begin with memories from two symbols to about fifty.
-        network.gate_bias[:hidden, 0] = np.linspace(0, 4, hidden)
+        network.gate_weights[:hidden, -1] = np.linspace(0, 2, hidden)
         by_class = frequencies.reshape(network.width, network.width)
-        network.class_bias[:, 0] = np.log(by_class.sum(axis=1) / by_class.sum())
-        network.member_bias[..., 0] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        choices = np.vstack([by_class, by_class.sum(axis=1)])
+        network.output_weights[..., -1] = np.log(choices / choices.sum(axis=1, keepdims=True))
         return network
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray, window: int = WINDOW) -> np.ndarray:
         """The natural log-probability of each document, for documents laid end to end in ``symbols``.
 
-        The state is carried from window to window, so the window's length does not affect the result.
+        The state is carried from window to window, so their length does not affect the result. They grow longer as
+        fewer documents are left.
         """
         starts, totals = np.cumsum(lengths) - lengths, np.zeros(len(lengths))
         previous, longest_first = np.roll(symbols, 1), np.argsort(-lengths, kind="stable")
         for first in range(0, len(lengths), _SEQUENCES):
-            docs = longest_first[first : first + _SEQUENCES]
+            docs, done = longest_first[first : first + _SEQUENCES], 0
             state = np.zeros((self.hidden, len(docs)), np.float32)
-            for done in range(0, lengths[docs[0]], window):
-                docs = docs[lengths[docs] > done]
-                steps = np.arange(done, done + window)[:, None]
+            while len(docs := docs[lengths[docs] > done]):
+                steps = np.arange(done, min(done + window * (_SEQUENCES // len(docs)), lengths[docs[0]]))[:, None]
                 at = starts[docs] + np.minimum(steps, lengths[docs] - 1)
                 states = self._forward(previous[at], state[:, : len(docs)]).after
                 found = self._predict(states, symbols[at]).log_likelihoods
                 totals[docs] += found.sum(axis=0, where=steps < lengths[docs], dtype=np.float64)
-                state = states[-1]
+                state, done = states[-1, :-1], done + len(steps)
         return totals
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,92 +107,91 @@ class Network:
         trace, slopes = self._forward(inputs, state), Network(self.hidden, self.width)
         from_output = self._output_backward(self._predict(trace.after, targets), slopes)
         self._recurrent_backward(inputs, trace, from_output.reshape(*inputs.shape, -1).mT, slopes)
-        return slopes.parameters, trace.after[-1]
+        return slopes.parameters, trace.after[-1, :-1]
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
-        steps, sequences = inputs.shape
-        embedded, continues = self.embedding.take(inputs, axis=0), (inputs != END).astype(np.float32)
-        gates = self.input_weights @ embedded.mT
-        gates += self.gate_bias
-        gates = gates.reshape(steps, 3, self.hidden, sequences)
-        recalled = np.empty_like(gates)
-        before, after = np.empty((2, steps, self.hidden, sequences), np.float32)
-        for gate, memory, old, new, carry in zip(gates, recalled, before, after, continues):
-            np.multiply(state, carry, out=old)
-            np.matmul(self.state_weights, old, out=memory.reshape(-1, sequences))
-            switches, candidate = gate[:2], gate[2]
-            switches += memory[:2]
-            # The logistic function, in place.
-            switches *= 0.5
+        (steps, sequences), hidden = inputs.shape, self.hidden
+        seen, after = (np.empty((steps, rows + 1, sequences), np.float32) for rows in (2 * hidden, hidden))
+        seen[:, :hidden] = self.embedding.take(inputs, axis=0).mT
+        seen[:, -1] = after[:, -1] = 1
+        gates, continues = np.empty((steps, 4, hidden, sequences), np.float32), (inputs != END).astype(np.float32)
+        weights = self.gate_weights * self._wiring
+        for given, gate, new, carry in zip(seen, gates, after[:, :-1], continues):
+            old = np.multiply(state, carry, out=given[hidden:-1])
+            np.matmul(weights, given, out=gate.reshape(-1, sequences))
+            switches, candidate, recalled = gate[:2], gate[2], gate[3]
+            # The logistic function of twice the input, in place.
             np.tanh(switches, out=switches)
             switches *= 0.5
             switches += 0.5
-            candidate += gate[1] * memory[2]
+            recalled *= gate[1]
+            candidate += recalled
             np.tanh(candidate, out=candidate)
             state = np.subtract(old, candidate, out=new)
             state *= gate[0]
             state += candidate
-        return _Trace(embedded, continues, before, recalled, gates, after)
+        return _Trace(continues, seen, gates, after)
 
     def _predict(self, states: np.ndarray, targets: np.ndarray) -> _Prediction:
         order = np.argsort(targets.ravel(), kind="stable")
-        classes, members = np.divmod(targets.ravel()[order].astype(np.intp), self.width)
+        symbols = targets.ravel()[order].astype(np.intp)
+        classes = symbols // self.width
         spans = [slice(*ends) for ends in pairwise(np.searchsorted(classes, np.arange(self.width + 1)).tolist())]
-        states = states.mT.reshape(-1, self.hidden).take(order, axis=0)
+        states = states.mT.reshape(len(order), -1).take(order, axis=0)
 
         logits = np.empty((2, self.width, len(order)), np.float32)
-        np.matmul(self.class_weights, states.T, out=logits[0])
-        logits[0] += self.class_bias
-        for weights, bias, span in zip(self.member_weights, self.member_bias, spans):
-            if span.start < span.stop:
-                np.add(weights @ states[span].T, bias, out=logits[1, :, span])
-        logits -= logits.max(axis=1, keepdims=True)
-        right = np.stack([classes, self.width + members]) * len(order) + np.arange(len(order))
+        np.matmul(self.output_weights[-1], states.T, out=logits[0])
+        for weights, span in zip(self.output_weights, spans):
+            np.matmul(weights, states[span].T, out=logits[1, :, span])
+        # States lie between -1 and 1, so the weights bound the logits.
+        if np.abs(self.output_weights).sum(axis=-1).max() > _SAFE_LOGIT:
+            logits -= logits.max(axis=1, keepdims=True)
+        right = np.stack([classes, symbols - (classes - 1) * self.width]) * len(order) + np.arange(len(order))
         right_logits, odds = logits.take(right), np.exp(logits, out=logits)
-        totals, found = odds.sum(axis=1, keepdims=True), np.empty(len(order), np.float32)
+        totals, found = np.ones((1, self.width), np.float32) @ odds, np.empty(len(order), np.float32)
         found[order] = (right_logits - np.log(totals[:, 0])).sum(axis=0)
         return _Prediction(order, spans, states, odds, totals, right, found.reshape(targets.shape))
 
     def _output_backward(self, prediction: _Prediction, slopes: Network) -> np.ndarray:
         """Fill in the slopes of both softmaxes, and return those of the states, one row per position."""
-        errors, states = np.divide(prediction.odds, prediction.totals, out=prediction.odds), prediction.states
+        errors, states = prediction.odds, prediction.states
+        errors *= 1 / prediction.totals
         errors.ravel()[prediction.right] -= 1
-        slopes.class_weights[:], slopes.class_bias[:, 0] = errors[0] @ states, errors[0].sum(axis=1)
-        by_class = errors[0].T @ self.class_weights
-        for number, span in enumerate(prediction.spans):
-            if span.start < span.stop:
-                error = errors[1, :, span]
-                slopes.member_weights[number] = error @ states[span]
-                slopes.member_bias[number, :, 0] = error.sum(axis=1)
-                by_class[span] += error.T @ self.member_weights[number]
-        by_position = np.empty_like(by_class)
-        by_position[prediction.order] = by_class
-        return by_position
+        np.matmul(errors[0], states, out=slopes.output_weights[-1])
+        by_class = errors[0].T @ self.output_weights[-1, :, :-1]
+        for weights, slope, span in zip(self.output_weights[..., :-1], slopes.output_weights, prediction.spans):
+            np.matmul(errors[1, :, span], states[span], out=slope)
+            by_class[span] += errors[1, :, span].T @ weights
+        places = np.empty_like(prediction.order)
+        places[prediction.order] = np.arange(len(places))
+        return by_class.take(places, axis=0)
 
     def _recurrent_backward(self, inputs: np.ndarray, trace: _Trace, from_output: np.ndarray, slopes: Network) -> None:
         """Backpropagate through the steps of one window, and fill in the remaining slopes."""
-        steps, sequences = inputs.shape
-        to_gates, to_memory = np.empty((2, *trace.gates.shape), np.float32)
-        to_state = np.zeros((self.hidden, sequences), np.float32)
+        (steps, sequences), hidden = inputs.shape, self.hidden
+        gains = self._wiring * np.repeat(np.float32([2, 2, 1, 1]), hidden)[:, None]
+        backwards = (self.gate_weights * gains).T[:-1].copy()
+        to_gates, to_state = np.empty((4 * hidden, sequences), np.float32), np.zeros((hidden, sequences), np.float32)
+        to_update, to_reset, to_input_term, to_state_term = to_gates.reshape(4, hidden, sequences)
+        to_embedded = np.empty((hidden, steps, sequences))
         for step in reversed(range(steps)):
-            (update, reset, candidate), slope = trace.gates[step], to_gates[step]
-            to_state += from_output[step]
-            to_candidate = to_state * (1 - update)
-            np.multiply(to_candidate * update, trace.before[step] - candidate, out=slope[0])
-            np.multiply(to_candidate, 1 - candidate * candidate, out=slope[2])
-            through_reset = np.multiply(slope[2], reset, out=to_memory[step, 2])
-            np.multiply(through_reset * (1 - reset), trace.recalled[step, 2], out=slope[1])
-            to_memory[step, :2] = slope[:2]
-            to_state *= update
-            to_state += self.state_weights.T @ to_memory[step].reshape(-1, sequences)
+            update, reset, candidate, recalled = trace.gates[step]
+            to_candidate = to_state + from_output[step]
+            np.multiply(to_candidate, update, out=to_state)
+            to_candidate -= to_state
+            np.multiply(to_candidate, trace.after[step, :-1] - candidate, out=to_update)
+            np.multiply(to_candidate, 1 - candidate * candidate, out=to_input_term)
+            np.multiply(to_input_term, reset, out=to_state_term)
+            np.multiply(to_input_term - to_state_term, recalled, out=to_reset)
+            slopes.gate_weights += to_gates @ trace.seen[step].T
+            to_seen = backwards @ to_gates
+            to_embedded[:, step] = to_seen[:hidden]
+            to_state += to_seen[hidden:]
             to_state *= trace.continues[step]
-        to_gates, to_memory = to_gates.reshape(steps, -1, sequences), to_memory.reshape(steps, -1, sequences)
-        slopes.input_weights[:] = (to_gates @ trace.embedded).sum(axis=0)
-        slopes.state_weights[:] = (to_memory @ trace.before.mT).sum(axis=0)
-        slopes.gate_bias[:, 0] = to_gates.sum(axis=0).sum(axis=1)
-        to_embedded, symbols = self.input_weights.T @ to_gates, inputs.ravel().astype(np.intp)
-        for unit in range(self.hidden):
-            slopes.embedding[:, unit] = np.bincount(symbols, to_embedded[:, unit].ravel(), self.width**2)
+        slopes.gate_weights *= gains
+        symbols = inputs.ravel().astype(np.intp)
+        for unit, to_unit in enumerate(to_embedded):
+            slopes.embedding[:, unit] = np.bincount(symbols, to_unit.ravel(), self.width**2)
 
 
 class Trainer:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -78,7 +78,8 @@ class Vocabulary:
 
     def symbols(self, texts: pa.Array) -> np.ndarray:
         tokens = Tokens.of(texts)
-        return self.look_up(tokens.words)[1][tokens.positions]
+        with_own_symbols = replace(self, words=self.words[: len(self.masses) // 2])
+        return with_own_symbols.look_up(tokens.words)[1][tokens.positions]
 
 
 @dataclass(frozen=True)
