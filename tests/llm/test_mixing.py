@@ -72,5 +72,11 @@ def test_odd_rows(odd_docs):
     assert Counter(mix_sources(odd_docs, weights, budget=2).collect()) == Counter(odd_docs.collect() * 2)
 
 
+def test_a_plan_too_large_to_broadcast_gives_the_same_mixture(odd_docs, monkeypatch):
+    monkeypatch.setattr("aquifold.llm.mixing._BROADCAST_ROWS", 0)
+    mixed = mix_sources(odd_docs, cyclic_weights(odd_docs, [1]), budget=2)
+    assert Counter(mixed.collect()) == Counter(odd_docs.collect() * 2)
+
+
 def test_no_rows(no_docs):
     assert plan_mixture(no_docs, cyclic_weights(no_docs, [1])).collect() == []
