@@ -65,8 +65,8 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def drop_repeats(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """The row with the smallest unique ``number`` per key, for wide rows of which few repeat.
 
-    Rows are never sorted. A hash aggregate of keys and numbers finds the repeated keys, and a join drops their later
-    rows; unless those keys are too many to broadcast, whole rows are not shuffled either. ``df`` is read twice.
+    A hash aggregate of keys and numbers finds the repeated keys, and a join drops their later rows. Whole rows are
+    shuffled and sorted only if those keys are too many to broadcast. ``df`` is read twice.
     """
     theirs = {key: f"_key_{position}" for position, key in enumerate(keys)}
     groups = df.groupBy(*keys).agg(F.min(number).alias("_first"), F.count("*").alias("_rows"))
