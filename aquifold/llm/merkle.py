@@ -1,19 +1,22 @@
 """Document fingerprints as Merkle trees: a root over sections, and sections over paragraphs.
 
-A paragraph is a line with the line breaks that follow it, so the leaves cover every character and two roots are
+A paragraph is a line with the line breaks that follow it, so the tree covers every character and two roots are
 equal exactly when their texts are. A section ends at a blank line, before a Markdown heading, and after one in
-eight paragraphs, chosen by digest. Boundaries thus depend on content alone, and an edit leaves other branches as
-they were. Each tree is built and compared within its row: nothing is shuffled.
+eight paragraphs, chosen by digest. A paragraph's digest is taken over those of its sentences, so that an edit can
+be located in a text that is one long line, too. Boundaries depend on content alone, and an edit leaves other
+branches as they were. Each tree is built and compared within its row: nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 from bisect import bisect_left
 from collections import defaultdict, deque
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import blake2b
-from typing import NamedTuple
+from itertools import accumulate, pairwise, repeat
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +25,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from aquifold.llm.batches import piecewise, text_or_empty
 
-_SECTION = pa.struct({"digest": pa.binary(), "paragraphs": pa.list_(pa.binary()), "lengths": pa.list_(pa.int32())})
+_BINARIES = pa.list_(pa.binary())
+_SECTION = pa.struct(
+    {"digest": pa.binary(), "paragraphs": _BINARIES, "lengths": pa.list_(pa.int32()), "sentences": _BINARIES}
+)
 _TREE = pa.struct({"root": pa.string(), "sections": pa.list_(_SECTION)})
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _COMPARISON = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
@@ -30,12 +36,17 @@ _COMPARISON = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _
 _PARAGRAPH = re.compile(r"[^\n]*\n(?:\r?\n)*|[^\n]+")
 _HEADING = re.compile(r"#{1,6} ")
 _PARAGRAPHS_PER_SECTION = 8
+# A sentence ends at the first closing mark after 24 characters. Shorter ones would match by chance.
+_SENTENCE = re.compile(r".{1,24}[^.!?。！？]*[.!?。！？]*\s*", re.DOTALL)
+# How a paragraph stores the digest and the length of each of its sentences.
+_PACKED_SENTENCE = "<16sI"
 
 
-class _Leaf(NamedTuple):
+class _Node(NamedTuple):
     digest: bytes
     start: int
     end: int
+    branches: Any
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -46,7 +57,8 @@ def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 def merkle_tree(text: str = "text") -> Column:
     """A struct of the hexadecimal ``root`` and the ``sections``, with the digests and lengths of their paragraphs.
 
-    Texts of any length are read whole. A null text counts as empty: a root without sections.
+    ``sentences`` packs the same for the sentences of each paragraph. Texts of any length are read whole. A null text
+    counts as empty: a root without sections.
     """
 
     def build(texts: pa.Array) -> pa.Array:
@@ -58,9 +70,9 @@ def merkle_tree(text: str = "text") -> Column:
 def compare_trees(before: Column, after: Column) -> Column:
     """How two trees differ: a struct of ``likeness`` and the ``removed`` and ``added`` spans; null if one is null.
 
-    Likeness is the share of the characters of both texts that lie in paragraphs they have in common, in the same
+    Likeness is the share of the characters of both texts that lie in branches they have in common, in the same
     order: 1 only for equal texts, also when both are empty. Spans count code points from 0 and exclude their end.
-    A moved paragraph is both removed and added.
+    A moved section, paragraph or sentence is both removed and added.
     """
 
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
@@ -75,72 +87,86 @@ def _digest(level: bytes, content: bytes) -> bytes:
     return blake2b(content, digest_size=16, person=level).digest()
 
 
+def _packed_sentences(paragraph: str) -> bytes:
+    sentences = _SENTENCE.findall(paragraph)
+    return b"".join([struct.pack(_PACKED_SENTENCE, _digest(b"sentence", one.encode()), len(one)) for one in sentences])
+
+
 def build_tree(text: str) -> dict:
-    sections, digests, lengths, end = [], [], [], 0
+    sections, digests, lengths, sentences, end = [], [], [], [], 0
     for paragraph in _PARAGRAPH.findall(text):
-        digests.append(_digest(b"paragraph", paragraph.encode()))
+        sentences.append(_packed_sentences(paragraph))
+        digests.append(_digest(b"paragraph", sentences[-1]))
         lengths.append(len(paragraph))
         end += len(paragraph)
         is_marked = end == len(text) or paragraph.endswith(("\n\n", "\n\r\n")) or _HEADING.match(text, end)
         if is_marked or digests[-1][0] % _PARAGRAPHS_PER_SECTION == 0:
             digest = _digest(b"section", b"".join(digests))
-            sections.append({"digest": digest, "paragraphs": digests, "lengths": lengths})
-            digests, lengths = [], []
+            sections.append({"digest": digest, "paragraphs": digests, "lengths": lengths, "sentences": sentences})
+            digests, lengths, sentences = [], [], []
     root = _digest(b"document", b"".join(section["digest"] for section in sections))
     return {"root": root.hex(), "sections": sections}
 
 
 def locate_edits(before: dict, after: dict) -> dict:
-    """Descend from the roots, opening only the sections that differ."""
+    """Descend from the roots, opening only the branches that differ."""
     if before["root"] == after["root"]:
         return {"likeness": 1.0, "removed": [], "added": []}
-    sides = before["sections"], after["sections"]
-    same_sections = _common_positions(*([section["digest"] for section in side] for side in sides))
-    leaves = list(map(_leaves_outside, sides, same_sections))
-    same_leaves = _common_positions(*([leaf.digest for leaf in side] for side in leaves))
-    removed, added = map(_spans_outside, leaves, same_leaves)
+    old, new = _sections(before), _sections(after)
+    runs = zip(*_differing_runs(old, new, [_paragraphs, _sentences]))
+    removed, added = ([{"start": run[0].start, "end": run[-1].end} for run in side if run] for side in runs)
     changed = sum(span["end"] - span["start"] for span in removed + added)
-    total = sum(sum(section["lengths"]) for side in sides for section in side)
+    total = sum(side[-1].end for side in (old, new) if side)
     return {"likeness": 1 - changed / total, "removed": removed, "added": added}
 
 
-def _common_positions(left: Sequence[bytes], right: Sequence[bytes]) -> tuple[set[int], set[int]]:
+def _sections(tree: dict) -> list[_Node]:
+    sections = tree["sections"]
+    return _laid_out(0, (one["digest"] for one in sections), (sum(one["lengths"]) for one in sections), sections)
+
+
+def _paragraphs(section: _Node) -> list[_Node]:
+    return _laid_out(section.start, *(section.branches[name] for name in ("paragraphs", "lengths", "sentences")))
+
+
+def _sentences(paragraph: _Node) -> list[_Node]:
+    return _laid_out(paragraph.start, *zip(*struct.iter_unpack(_PACKED_SENTENCE, paragraph.branches)), repeat(None))
+
+
+def _laid_out(start: int, digests: Iterable[bytes], lengths: Iterable[int], branches: Iterable) -> list[_Node]:
+    bounds = list(accumulate(lengths, initial=start))
+    return list(map(_Node, digests, bounds, bounds[1:], branches))
+
+
+def _differing_runs(
+    old: list[_Node], new: list[_Node], levels: Sequence[Callable[[_Node], list[_Node]]]
+) -> Iterator[tuple[list[_Node], list[_Node]]]:
+    """The runs of nodes between those that both sides share. Runs that face each other are opened by ``levels``."""
+    shared = _common_positions([node.digest for node in old], [node.digest for node in new])
+    for (old_from, new_from), (old_to, new_to) in pairwise([(-1, -1), *shared, (len(old), len(new))]):
+        runs = old[old_from + 1 : old_to], new[new_from + 1 : new_to]
+        if all(runs) and levels:
+            opened = ([branch for node in run for branch in levels[0](node)] for run in runs)
+            yield from _differing_runs(*opened, levels[1:])
+        elif any(runs):
+            yield runs
+
+
+def _common_positions(left: Sequence[bytes], right: Sequence[bytes]) -> list[tuple[int, int]]:
     """Pair the n-th occurrences of each digest, and keep the longest chain of pairs that is in order on both sides."""
-    waiting = defaultdict(deque)
+    waiting, wanted = defaultdict(deque), set(left)
     for position, digest in enumerate(right):
-        waiting[digest].append(position)
+        if digest in wanted:
+            waiting[digest].append(position)
     ends, chains = [], []
     for position, digest in enumerate(left):
         if waiting.get(digest):
             partner = waiting[digest].popleft()
             length = bisect_left(ends, partner)
             ends[length : length + 1] = [partner]
-            chains[length : length + 1] = [(position, partner, chains[length - 1] if length else None)]
-    in_left, in_right, chain = set(), set(), chains[-1] if chains else None
+            chains[length : length + 1] = [((position, partner), chains[length - 1] if length else None)]
+    pairs, chain = [], chains[-1] if chains else None
     while chain:
-        position, partner, chain = chain
-        in_left.add(position)
-        in_right.add(partner)
-    return in_left, in_right
-
-
-def _leaves_outside(sections: Sequence[dict], same: set[int]) -> list[_Leaf]:
-    leaves, start = [], 0
-    for position, section in enumerate(sections):
-        if position in same:
-            start += sum(section["lengths"])
-            continue
-        for digest, length in zip(section["paragraphs"], section["lengths"]):
-            leaves.append(_Leaf(digest, start, start + length))
-            start += length
-    return leaves
-
-
-def _spans_outside(leaves: Sequence[_Leaf], same: set[int]) -> list[dict]:
-    spans = []
-    for leaf in (leaf for position, leaf in enumerate(leaves) if position not in same):
-        if spans and spans[-1]["end"] == leaf.start:
-            spans[-1]["end"] = leaf.end
-        else:
-            spans.append({"start": leaf.start, "end": leaf.end})
-    return spans
+        pair, chain = chain
+        pairs.append(pair)
+    return pairs[::-1]

@@ -48,6 +48,26 @@ def test_a_moved_paragraph_is_removed_and_added():
     assert (found["removed"], found["added"]) == ([{"start": 0, "end": 4}], [{"start": 8, "end": 12}])
 
 
+@given(st.permutations(["a\n\n", "a\n\n", "b\n\n", "c\n", "d\n", "Rain fell on the hills all day. ", "The river rose. "]))
+def test_no_reordering_goes_unnoticed(parts):
+    before, after = "".join(sorted(parts)), "".join(parts)
+    found = edits(before, after)
+    assert (found["likeness"] == 1) == (before == after)
+    assert without(before, found["removed"]) == without(after, found["added"])
+
+
+def test_swapped_sections_are_an_edit():
+    assert edits("a\n\nb\n\n", "b\n\na\n\n")["likeness"] == 0.5
+
+
+def test_an_edit_within_one_long_line_is_narrowed_to_its_sentence():
+    sentences = [f"The gauge read {level} centimetres that morning. " for level in range(100, 200)]
+    before = "".join(sentences)
+    found, start = edits(before, before.replace("read 150", "read 999")), before.index(sentences[50])
+    assert found["removed"] == found["added"] == [{"start": start, "end": start + len(sentences[50])}]
+    assert found["likeness"] == 0.99
+
+
 def test_many_equal_lines_are_compared_quickly():
     assert edits("same\n" * 50_000, "same\n" * 50_000 + "end")["added"] == [{"start": 250_000, "end": 250_003}]
 
