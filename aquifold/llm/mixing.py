@@ -16,9 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquifold.llm.batches import column, text_or_empty, unused_name
+from aquifold.llm.batches import column, text_or_empty
 from aquifold.operators.joins import join_null_safe
-from aquifold.operators.ranking import number_rows, running_total_by_range
+from aquifold.operators.ranking import number_rows, running_total, running_total_by_range
 from aquifold.workspace import broadcast_if_small, keep_measured, materialize, task_count
 
 # Expected copies are counted in this many parts.
@@ -72,11 +72,9 @@ def plan_mixture(
 
     ``weights`` has the columns source and weight; :func:`source_targets` explains the targets. A null source is a
     source, and one without words or a positive weight gives nothing. Null and empty texts have size 0. Rows of equal
-    size are lined up by a hash. Rows that agree in key, source and text are drawn together, and each gets the same
-    number of copies. Other columns are not read.
+    size are lined up by a hash. Repeated rows are drawn one by one, like any others. Other columns are not read.
     """
-    drawn = _draw(docs, weights, _identity(key, source, text), word_count(text), budget, max_epochs, seed)
-    return drawn.withColumn("repeat", F.expr("explode(sequence(1L, rows))")).select(
+    return _draw(docs, weights, _identity(key, source, text), word_count(text), budget, max_epochs, seed).select(
         F.col("identity.key").alias(key),
         "size",
         "source_size",
@@ -98,12 +96,29 @@ def mix_sources(
     source: str = "source",
     text: str = "text",
 ) -> DataFrame:
-    """The mixture itself: every row of ``docs``, unchanged, as many times as :func:`plan_mixture` says."""
-    identity, planned, copies = _identity(key, source, text), unused_name(), unused_name()
-    drawn = _draw(docs, weights, identity, word_count(text), budget, max_epochs, seed).where("copies > 0")
-    plan = drawn.select(F.col("identity").alias(planned), F.col("copies").alias(copies))
-    chosen = docs.join(broadcast_if_small(plan, limit=_BROADCAST_ROWS), identity == F.col(planned))
-    return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(planned, copies)
+    """The mixture itself: every row of ``docs``, unchanged, as many times as :func:`plan_mixture` says.
+
+    Among rows that agree in key, source and text, a hash of the whole row says which are taken once more.
+    """
+    identity = _identity(key, source, text)
+    drawn = _draw(docs, weights, identity, word_count(text), budget, max_epochs, seed)
+    shares = F.expr("int(sum(copies) div count(*)) AS copies"), F.expr("sum(copies) % count(*) AS left_over")
+    plan = drawn.groupBy("identity").agg(*shares).where("copies + left_over > 0")
+    plan, uneven = keep_measured(materialize, plan, "count_if(left_over > 0)")
+
+    rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
+    rows = rows.join(broadcast_if_small(plan, limit=_BROADCAST_ROWS), "identity")
+    chosen = rows.where("left_over = 0").select("row", "copies")
+    if uneven:
+        chosen = chosen.unionAll(_hand_out_left_overs(rows.where("left_over > 0")))
+    return chosen.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
+
+
+def _hand_out_left_overs(repeats: DataFrame) -> DataFrame:
+    """Number the rows of each ``identity``, over several tasks if they are many, and give the first one more copy."""
+    place = "struct(xxhash64(to_json(row)), monotonically_increasing_id()) AS place"
+    numbered = running_total(repeats.selectExpr("*", place, "1 AS one"), ["identity"], "place", "one")
+    return numbered.selectExpr("row", "copies + int(running_total <= left_over) AS copies")
 
 
 def _identity(key: str, source: str, text: str) -> Column:
@@ -113,17 +128,18 @@ def _identity(key: str, source: str, text: str) -> Column:
 def _draw(
     docs: DataFrame, weights: DataFrame, identity: Column, size: Column, budget: float, max_epochs: float, seed: int
 ) -> DataFrame:
-    """One row per distinct ``identity``, with the number of ``rows`` that have it and the ``copies`` of each."""
-    units = docs.groupBy(identity.alias("identity"), size.alias("size")).agg(F.count("*").alias("rows"))
+    """Each row's ``identity``, ``size`` and ``copies``, with the size and target of its source."""
+    # The serial number only orders rows that are alike in all else, so the result does not depend on it.
+    units = docs.select(identity.alias("identity"), size.alias("size"), F.monotonically_increasing_id().alias("serial"))
     units = materialize(units).withColumn("source", F.col("identity.source"))
-    sizes = units.groupBy("source").agg(F.expr("sum(size * rows) AS source_size"))
+    sizes = units.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.where("weight > 0").groupBy("source").agg(F.expr("double(sum(weight)) AS weight"))
     targets = source_targets(join_null_safe(sizes, weights, ["source"], "left").fillna(0, "weight"), budget, max_epochs)
 
     lined_up = join_null_safe(units, broadcast_if_small(targets), ["source"]).selectExpr(
         "*",
         f"cast(coalesce(try_divide(target, source_size), 0) * {_ONE_COPY} AS decimal(18, 0)) AS expected",
-        f"struct(size, xxhash64({seed}, identity), identity) AS place",
+        f"struct(size, xxhash64({seed}, identity), identity, serial) AS place",
     )
     summed = running_total_by_range(lined_up, ["source"], "place", "expected", task_count(docs.sparkSession))
     reached = f"running_total + pmod(xxhash64({seed}, source), {_ONE_COPY})"

@@ -65,6 +65,17 @@ def test_the_mixture_follows_the_plan(docs, weights, plan):
     assert emitted == {row.doc_id: row.copies for row in plan if row.copies}
 
 
+@pytest.mark.parametrize("budget", [0.5, 1.5])
+def test_a_crowd_of_repeated_rows_does_not_pull_its_source_off_target(frame, budget):
+    rows = [(None, "one two", "a", number % 7) for number in range(400)] + [(key, "x y", "a", 0) for key in range(600)]
+    docs = frame("doc_id long, text string, source string, row int", rows)
+    weights = cyclic_weights(docs, [1])
+    plan, mixed = (draw(docs, weights, budget=budget).collect() for draw in (plan_mixture, mix_sources))
+    assert sum(row.taken for row in plan) == plan[0].target == 2 * len(mixed)
+    assert sum(row.doc_id is None for row in mixed) == 400 * budget
+    assert Counter(mix_sources(docs.repartition(5), weights, budget=budget).collect()) == Counter(mixed)
+
+
 def test_odd_rows(odd_docs):
     weights = cyclic_weights(odd_docs, [1])
     planned = plan_mixture(odd_docs, weights, budget=2).select("doc_id", "size", "copies")
@@ -80,3 +91,4 @@ def test_a_plan_too_large_to_broadcast_gives_the_same_mixture(odd_docs, monkeypa
 
 def test_no_rows(no_docs):
     assert plan_mixture(no_docs, cyclic_weights(no_docs, [1])).collect() == []
+    assert mix_sources(no_docs, cyclic_weights(no_docs, [1])).collect() == []
