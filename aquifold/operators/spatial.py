@@ -76,19 +76,25 @@ _SHAPES = """array_distinct(filter(_enclosing, outline -> NOT exists(_enclosing,
 
 
 def _edges_by_cell(shapes: DataFrame, size: str) -> DataFrame:
-    """Each edge ``e`` of each ring, once per cell that its widened bounding box touches."""
+    """Each edge ``e`` of each ring, once per cell along it: in each row of cells, those from ``west`` to ``east``."""
     attributes = ", ".join(name for name in shapes.columns if name not in ("polygons", "buffer"))
     buffer = "double(buffer) AS buffer" if "buffer" in shapes.columns else "0D AS buffer"
 
-    def cells(low: str, high: str) -> str:
-        return f"explode(sequence(floor(({low} - buffer) / {size}), floor(({high} + buffer) / {size})))"
+    def x_at(height: str, if_level: int) -> str:
+        along = f"coalesce(try_divide({height} - e.y1, e.y2 - e.y1), {if_level})"
+        return f"e.x1 + (e.x2 - e.x1) * least(1, greatest(0, {along}))"
 
+    in_row = f"{x_at(f'_row * {size} - buffer', 0)}, {x_at(f'(_row + 1) * {size} + buffer', 1)}"
+    # A sliver more than the buffer, so that rounding cannot lose a cell.
+    reach = f"(buffer + {size} * 1e-6)"
+    west, east = f"floor((least({in_row}) - {reach}) / {size})", f"floor((greatest({in_row}) + {reach}) / {size})"
     return (
         shapes.selectExpr(f"struct({attributes}) AS shape", buffer, "posexplode(polygons) AS (part, rings)")
         .selectExpr("shape", "buffer", "part", "posexplode(rings) AS (ring_no, ring)")
         .selectExpr(*_RING, f"explode({_EDGES}) AS e")
-        .selectExpr("*", f"{cells('e.y1', 'e.y2')} AS _row")
-        .selectExpr("*", f"{cells('least(e.x1, e.x2)', 'greatest(e.x1, e.x2)')} AS touched")
+        .selectExpr("*", f"explode(sequence(floor((e.y1 - buffer) / {size}), floor((e.y2 + buffer) / {size}))) AS _row")
+        .selectExpr("*", f"{west} AS west", f"{east} AS east")
+        .selectExpr("*", "explode(sequence(west, east)) AS touched")
     )
 
 
@@ -98,10 +104,12 @@ def _grid_index(shapes: DataFrame, grid: Grid) -> DataFrame:
     Beyond its own cell, an eastward ray crosses a ring an odd or even number of times. That parity changes
     only at the ``exits``, the heights at which the cell's edges end east of it; its starting value,
     ``crossings``, is summed along the row of cells from the east. Untouched cells with an odd sum are inside.
+    An end that lies in another row counts for the nearest of its edge's cells in this one.
     """
     size = f"{grid.cell_size}D"
     ends = "array(named_struct('x', e.x1, 'y', e.y1), named_struct('x', e.x2, 'y', e.y2))"
-    below_cell = f"floor(v.x / {size}) = touched AND floor(v.y / {size}) < _row"
+    home = f"least(east, greatest(west, floor(v.x / {size})))"
+    below_cell = f"{home} = touched AND floor(v.y / {size}) < _row"
     from_east = "OVER (PARTITION BY _row, shape.feature_id, part, ring_no ORDER BY touched DESC)"
     swept = (
         _edges_by_cell(shapes, size)
@@ -109,7 +117,7 @@ def _grid_index(shapes: DataFrame, grid: Grid) -> DataFrame:
         .groupBy("_row", "touched", *_RING)
         .agg(
             F.expr("collect_list(e) AS edges"),
-            F.expr(f"flatten(collect_list(filter({ends}, v -> floor(v.x / {size}) > touched).y)) AS exits"),
+            F.expr(f"flatten(collect_list(filter({ends}, v -> {home} > touched).y)) AS exits"),
             F.expr(f"sum(size(filter({ends}, v -> {below_cell}))) AS own"),
         )
         .selectExpr("*", f"sum(own) {from_east} AS summed", f"lead(touched) {from_east} AS next_touched")

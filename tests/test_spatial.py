@@ -12,7 +12,7 @@ import pytest
 
 from aquifold.operators.components import connected_components
 from aquifold.operators.proximity import nearby_groups
-from aquifold.operators.spatial import Grid, spatial_join, within_region
+from aquifold.operators.spatial import Grid, Region, spatial_join, within_region
 from tests.comparison import assert_rows
 
 SHAPES = "feature_id int, polygons array<array<array<struct<x double, y double>>>>"
@@ -63,6 +63,21 @@ def test_points_are_located_exactly_on_any_grid(frame, shapes, grid):
     assert_rows(found, [(*at, key) for at in lattice for key, shape in enumerate(shapes) if _contains(shape, *at)])
 
 
+def test_a_long_diagonal_is_filed_only_under_the_cells_along_it(frame):
+    sliver = [[[(0, 0), (3000, 3000), (3000, 3002), (0, 2)]]]
+    region = Region.of(frame(SHAPES, [(1, sliver)]), Grid(1))
+    assert region.cells.count() < 10 * 3000
+    points = [(x, x + rise) for x in range(-1, 3002, 79) for rise in range(-3, 6)]
+    assert_rows(region.keep(frame("x int, y int", points), "x", "y"), [at for at in points if _contains(sliver, *at)])
+
+
+def test_a_buffer_follows_a_slanting_edge(frame):
+    triangle = frame(f"{SHAPES}, buffer double", [(1, [[[(-400, -300), (400, 300), (400, -300)]]], 2.5)])
+    lattice = list(itertools.product(range(-20, 21), repeat=2))
+    found = within_region(frame("x int, y int", lattice), "x", "y", triangle, Grid(3))
+    assert_rows(found, [(x, y) for x, y in lattice if (4 * y - 3 * x) / 5 <= 2.5])
+
+
 def test_a_left_join_keeps_points_that_cannot_be_placed(frame):
     points = frame("id int, x double, y double", [(1, 1, 1), (2, None, 1), (3, math.nan, 1), (4, math.inf, 1)])
     found = spatial_join(points, "x", "y", frame(SHAPES, [(7, [[_square(-5, 5)]])]), "left")
