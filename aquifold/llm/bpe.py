@@ -36,7 +36,13 @@ _TO_BYTE = {0x100 + rank: byte for rank, byte in enumerate(sorted(set(range(0x10
 _WORDS_WITH_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORDS_WITHOUT_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_REMEMBERED_KEYS = 500_000
+# Stands between runs that are normalised and split together. No normal form yields it.
+_RUN_END = "\n"
+_RUN_END_ID = -1
+
+# The larger a piece, the fewer of its runs are distinct.
+_PIECE_BYTES = 4 * 2**20
+_REMEMBERED_KEYS = 600_000
 _LONGEST_REMEMBERED_KEY = 48
 
 
@@ -132,8 +138,11 @@ class Tokenizer:
         _require_supported(settings)
         model, self._is_byte_decoded = settings["model"], settings["decoder"] is not None
         self._word_end = model.get("end_of_word_suffix") or ""
-        self._normalizers = list(map(_normalizer, _steps(settings["normalizer"], "normalizers")))
-        self._words = regex.compile(_word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers")))
+        pattern = _word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers"))
+        self._drops_spaces = pattern == _WORDS_WITHOUT_SPACES
+        self._words = regex.compile(f"{_RUN_END}|{pattern}" if self._drops_spaces else pattern)
+        steps = _steps(settings["normalizer"], "normalizers")
+        self._normalizers = [_normalizer(step, self._drops_spaces) for step in steps]
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
         self._around_added = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -143,7 +152,7 @@ class Tokenizer:
         merges = [(self._symbols(left), self._symbols(right)) for left, right in pairs]
         self._encoder = BacktrackingEncoder([token for token in ids if len(token) == 1], merges)
         self._ids = [ids[token] for token in self._encoder.tokens]
-        self._encoded_words, self._encoded_runs = _Memo(self._encode_word), _Memo(self._encode_run)
+        self._encoded_words = _Memo(self._encode_word)
 
         spellings = {number: token for token, number in (model["vocab"] | self._added).items()}
         # An Arrow binary array is an offset table: all spellings end to end, and where each begins.
@@ -153,6 +162,8 @@ class Tokenizer:
         return Tokenizer, (self._definition,)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._drops_spaces:
+            return self._encode_by_runs(texts)
         encoded = list(map(self._encode_text, texts.to_pylist()))
         offsets = np.cumsum([0, *map(len, encoded)]) // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))
@@ -166,23 +177,31 @@ class Tokenizer:
         joined = pc.binary_join(known, b"" if self._is_byte_decoded else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def _encode_by_runs(self, texts: pa.Array) -> pa.ListArray:
+        """Where white space only parts words, encode each distinct run between it once."""
+        runs = pc.ascii_split_whitespace(texts)
+        coded = runs.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.frombuffer(self._encode_text(_RUN_END.join([*distinct, ""])), np.int32)
+        ends = np.flatnonzero(ids == _RUN_END_ID)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        by_run = pa.ListArray.from_arrays(offsets, np.delete(ids, ends)).take(coded.indices)
+        return pa.ListArray.from_arrays(by_run.offsets.take(runs.offsets), by_run.values)
+
     def _encode_text(self, text: str) -> bytes:
         encoded = []
         for position, part in enumerate(self._around_added.split(text)):
             if position % 2:
                 encoded.append(array("i", [self._added[part]]).tobytes())
                 continue
-            # Where spaces only part words, the runs between them are encoded alone. Most have been seen before.
-            runs = part.split(" ") if self._words.pattern == _WORDS_WITHOUT_SPACES else [part]
-            encoded += map(self._encoded_runs.__getitem__, runs)
+            for normalize in self._normalizers:
+                part = normalize(part)
+            encoded += map(self._encoded_words.__getitem__, self._words.findall(part, concurrent=False))
         return b"".join(encoded)
 
-    def _encode_run(self, text: str) -> bytes:
-        for normalize in self._normalizers:
-            text = normalize(text)
-        return b"".join(map(self._encoded_words.__getitem__, self._words.findall(text, concurrent=False)))
-
     def _encode_word(self, word: str) -> bytes:
+        if self._drops_spaces and word == _RUN_END:
+            return array("i", [_RUN_END_ID]).tobytes()
         symbols = word.encode().decode("latin-1")
         tokens = self._encoder.encode(_closed(symbols) if self._word_end else symbols)
         return array("i", [self._ids[token] for token in tokens]).tobytes()
@@ -218,7 +237,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, text: str = "text",
         return struct_of(token_ids=ids, decoded=shared.value.decode(ids)) if decode else struct_of(token_ids=ids)
 
     fields = "token_ids array<int>, decoded string" if decode else "token_ids array<int>"
-    return with_fields(docs, piecewise(encode, text_or_empty(text), fields))
+    return with_fields(docs, piecewise(encode, text_or_empty(text), fields, _PIECE_BYTES))
 
 
 def decode_documents(docs: DataFrame, tokenizer: Tokenizer, token_ids: str = "token_ids") -> DataFrame:
@@ -250,7 +269,7 @@ def _require_supported(settings: dict) -> None:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
-def _normalizer(step: dict) -> Callable[[str], str]:
+def _normalizer(step: dict, drops_spaces: bool) -> Callable[[str], str]:
     match step:
         case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
             return partial(unicodedata.normalize, form)
@@ -258,8 +277,7 @@ def _normalizer(step: dict) -> Callable[[str], str]:
             # Characters are lowered one by one, so a final sigma gets no form of its own.
             return lambda text: text.replace("Σ", "σ").lower()
         case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-            squeeze = partial(regex.compile(r"\s+").sub, " ")
-            return lambda text: text if text.isprintable() and "  " not in text else squeeze(text)
+            return str if drops_spaces else partial(regex.compile(r"\s+").sub, " ")
     raise ValueError(f"unsupported normalizer {step['type']}")
 
 
