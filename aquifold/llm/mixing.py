@@ -104,10 +104,10 @@ def mix_sources(
     drawn = _draw(docs, weights, identity, word_count(text), budget, max_epochs, seed)
     shares = F.expr("int(sum(copies) div count(*)) AS copies"), F.expr("sum(copies) % count(*) AS left_over")
     plan = drawn.groupBy("identity").agg(*shares).where("copies + left_over > 0")
-    plan, uneven = keep_measured(materialize, plan, "count_if(left_over > 0)")
+    plan, (planned, uneven) = keep_measured(materialize, plan, "array(count(*), count_if(left_over > 0))")
 
     rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
-    rows = rows.join(broadcast_if_small(plan, limit=_BROADCAST_ROWS), "identity")
+    rows = rows.join(F.broadcast(plan) if planned <= _BROADCAST_ROWS else plan.hint("merge"), "identity")
     chosen = rows.where("left_over = 0").select("row", "copies")
     if uneven:
         chosen = chosen.unionAll(_hand_out_left_overs(rows.where("left_over > 0")))
