@@ -119,8 +119,10 @@ def fingerprint_components(
     sampled = cells(points.where(f"pmod(xxhash64(fingerprint, 1), {one_in}) = 0"))
     crowded = sampled.groupBy("cell").agg(F.expr(f"int(ceil(count(*) * {one_in} / {tile_size})) AS slices"))
 
-    tiles = _in_tiles(cells(points), broadcast_if_small(crowded.where("slices > 1")))
-    tiles = tiles.repartition(task_count(prints.sparkSession), "tile").sortWithinPartitions("tile")
+    # A point takes eight bytes and yields dozens of rows, so the size of its files says nothing of the work.
+    tasks = task_count(prints.sparkSession)
+    tiles = _in_tiles(cells(points.repartition(tasks, "fingerprint")), broadcast_if_small(crowded.where("slices > 1")))
+    tiles = tiles.repartition(tasks, "tile").sortWithinPartitions("tile")
     links, found = keep_measured(materialize, tiles.mapInArrow(partial(_verified_links, max_distance), _LINKS))
     if found > links_per_task:
         return connected_components(links, "node", "component")
