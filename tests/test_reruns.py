@@ -6,9 +6,11 @@ The last run reads a copy of the source, whose files have other paths and times.
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -55,6 +57,9 @@ GROWING = {
     "nitrate_analyses_load": "api_pages monitoring_sites code_lists",
 }
 
+# The loads that never take back a row that they have stored.
+APPENDING = {"bio_dashboard_load", "bio_facts_load", "groundwater_level_load"}
+
 
 @pytest.fixture(scope="module")
 def reruns(request, spark, tiny, tmp_path_factory):
@@ -92,3 +97,37 @@ def test_a_load_after_new_rows_and_a_grown_register_equals_a_fresh_one(spark, ti
         pq.write_table(rows[::2] if table in GROWING[name].split() else rows, tmp_path / f"{table}.parquet")
     jobs()[name](spark, str(tmp_path), target)
     assert assert_matches_definition(jobs()[name](spark, tiny, target), name, tiny)
+
+
+def earlier_half(table: str, rows: pa.Table) -> pa.Table:
+    """Half of a table, such that the latest readings, the latest index file and the station pages are still to come."""
+    if table in ("code_lists", "territory_shapes"):
+        return rows
+    if table == "level_readings":
+        return rows.sort_by("timestamp_mesure")[: len(rows) // 2]
+    return rows[1::2] if table in ("api_pages", "delivery_files") else rows[::2]
+
+
+@pytest.fixture(scope="module")
+def growths(request, spark, tiny, tmp_path_factory):
+    """Start the selected jobs side by side: each runs on half of all rows, then twice on the whole tables."""
+    halved = tmp_path_factory.mktemp("halved")
+    for table in SCHEMAS:
+        rows = pq.read_table(Path(tiny, f"{table}.parquet"))
+        pq.write_table(earlier_half(table, rows), halved / f"{table}.parquet")
+
+    def grow(name: str, target: Path) -> list:
+        return [rows_of(jobs()[name](spark, str(source), str(target))) for source in (halved, tiny, tiny)]
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "growths" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(grow, name, tmp_path_factory.mktemp(name)) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", sorted(OUTPUTS.keys() - GROWING.keys()))
+def test_the_other_loads_take_new_rows_once(growths, name):
+    first, grown, repeated = growths[name].result()
+    assert Counter(grown) - Counter(first)
+    assert_rows(repeated, grown)
+    assert name not in APPENDING or Counter(first) <= Counter(grown)
