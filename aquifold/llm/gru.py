@@ -21,6 +21,8 @@ _SEQUENCES = 512
 _MIN_UPDATES = 128
 # Exponentials of logits up to this size, and their sums, fit in single precision.
 _SAFE_LOGIT = 80
+# A Python number would be converted anew at every step of a long document.
+_HALF = np.array(0.5, np.float32)
 
 
 class _Trace(NamedTuple):
@@ -106,7 +108,7 @@ class Network:
         """The gradient of a window's negative log-likelihood, cut off at ``state``, and the state after it."""
         trace, slopes = self._forward(inputs, state), Network(self.hidden, self.width)
         from_output = self._output_backward(self._predict(trace.after, targets), slopes)
-        self._recurrent_backward(inputs, trace, from_output.reshape(*inputs.shape, -1).mT, slopes)
+        self._recurrent_backward(inputs, trace, from_output.reshape(-1, *inputs.shape).swapaxes(0, 1), slopes)
         return slopes.parameters, trace.after[-1, :-1]
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
@@ -122,8 +124,8 @@ class Network:
             switches, candidate, recalled = gate[:2], gate[2], gate[3]
             # The logistic function of twice the input, in place.
             np.tanh(switches, out=switches)
-            switches *= 0.5
-            switches += 0.5
+            switches *= _HALF
+            switches += _HALF
             recalled *= gate[1]
             candidate += recalled
             np.tanh(candidate, out=candidate)
@@ -153,18 +155,19 @@ class Network:
         return _Prediction(order, spans, states, odds, totals, right, found.reshape(targets.shape))
 
     def _output_backward(self, prediction: _Prediction, slopes: Network) -> np.ndarray:
-        """Fill in the slopes of both softmaxes, and return those of the states, one row per position."""
+        """Fill in the slopes of both softmaxes, and return those of the states, one column per position."""
         errors, states = prediction.odds, prediction.states
         errors *= 1 / prediction.totals
         errors.ravel()[prediction.right] -= 1
         np.matmul(errors[0], states, out=slopes.output_weights[-1])
-        by_class = errors[0].T @ self.output_weights[-1, :, :-1]
-        for weights, slope, span in zip(self.output_weights[..., :-1], slopes.output_weights, prediction.spans):
+        backwards, by_class = self.output_weights[..., :-1].mT, np.empty((self.hidden, len(states)), np.float32)
+        for weights, slope, span in zip(backwards, slopes.output_weights, prediction.spans):
             np.matmul(errors[1, :, span], states[span], out=slope)
-            by_class[span] += errors[1, :, span].T @ weights
+            np.matmul(weights, errors[1, :, span], out=by_class[:, span])
+        by_class += backwards[-1] @ errors[0]
         places = np.empty_like(prediction.order)
         places[prediction.order] = np.arange(len(places))
-        return by_class.take(places, axis=0)
+        return by_class.take(places, axis=1)
 
     def _recurrent_backward(self, inputs: np.ndarray, trace: _Trace, from_output: np.ndarray, slopes: Network) -> None:
         """Backpropagate through the steps of one window, and fill in the remaining slopes."""
@@ -173,7 +176,7 @@ class Network:
         backwards = (self.gate_weights * gains).T[:-1].copy()
         to_gates, to_state = np.empty((4 * hidden, sequences), np.float32), np.zeros((hidden, sequences), np.float32)
         to_update, to_reset, to_input_term, to_state_term = to_gates.reshape(4, hidden, sequences)
-        to_embedded = np.empty((hidden, steps, sequences))
+        to_embedded = np.empty((hidden, steps, sequences), np.float32)
         for step in reversed(range(steps)):
             update, reset, candidate, recalled = trace.gates[step]
             to_candidate = to_state + from_output[step]
@@ -190,8 +193,8 @@ class Network:
             to_state *= trace.continues[step]
         slopes.gate_weights *= gains
         symbols = inputs.ravel().astype(np.intp)
-        for unit, to_unit in enumerate(to_embedded):
-            slopes.embedding[:, unit] = np.bincount(symbols, to_unit.ravel(), self.width**2)
+        for slope, to_unit in zip(slopes.embedding.T, to_embedded):
+            np.add.at(slope, symbols, to_unit.ravel())
 
 
 class Trainer:

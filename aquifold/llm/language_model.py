@@ -48,9 +48,7 @@ class Tokens:
 
     @staticmethod
     def of(texts: pa.Array) -> Tokens:
-        # Splitting a text that ends in white space yields one last, empty word: the end token.
-        closed = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " ")
-        lists = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
+        lists = _split(texts)
         coded = lists.flatten().dictionary_encode()
         return Tokens(coded.dictionary, coded.indices.to_numpy(), lists.value_lengths().to_numpy())
 
@@ -77,9 +75,9 @@ class Vocabulary:
         return ranks, symbols.astype(np.uint16)
 
     def symbols(self, texts: pa.Array) -> np.ndarray:
-        tokens = Tokens.of(texts)
+        """The symbol of every token. So few words have their own that finding the distinct ones would not pay."""
         with_own_symbols = replace(self, words=self.words[: len(self.masses) // 2])
-        return with_own_symbols.look_up(tokens.words)[1][tokens.positions]
+        return with_own_symbols.look_up(_split(texts).flatten())[1]
 
 
 @dataclass(frozen=True)
@@ -159,12 +157,21 @@ def score_documents(docs: DataFrame, model: LanguageModel, text: str = "text") -
     return scored.withColumns(columns).drop(row, found, rare)
 
 
+def _split(texts: pa.Array) -> pa.ListArray:
+    # Splitting a text that ends in white space yields one last, empty word: the end token.
+    closed = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
+
+
 def _endings(words: pa.Array, endings: int) -> np.ndarray:
     """A hash below ``endings`` of each word's last bytes."""
-    last = pc.binary_slice(words.cast(pa.binary()), -_ENDING_BYTES)
-    padded = pc.binary_slice(pc.binary_join_element_wise(last, bytes(4), b""), 0, 4).cast(pa.binary(4))
-    codes = np.frombuffer(padded.buffers()[1], "<u4", len(words)).astype(np.uint64)
-    return (((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(endings)).astype(np.int32)
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
+    padded = bytes(4) + data
+    # Overlapping numbers: at each offset, the four bytes before it. Those of other words are shifted out.
+    last_four = np.ndarray(len(padded) - 3, "<u4", padded, strides=1)[offsets[1:]]
+    codes = last_four >> (32 - 8 * np.minimum(np.diff(offsets), _ENDING_BYTES)).astype(np.uint64)
+    return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.int32) % endings
 
 
 def _text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:

@@ -7,11 +7,12 @@ from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aquifold.llm.gru import END, Network
 from aquifold.llm.jobs import language_model_scores, read_table
-from aquifold.llm.language_model import SMOOTHING, fit_language_model, score_documents
+from aquifold.llm.language_model import SMOOTHING, Vocabulary, fit_language_model, score_documents
 from tests.comparison import assert_rows
 from tests.llm.corpus import odd_rows, prose
 
@@ -86,6 +87,16 @@ def test_the_words_of_a_symbol_share_all_its_probability(texts):
     assert np.bincount(symbols, counts["count"].to_numpy() + SMOOTHING, 16) + unseen == pytest.approx(vocabulary.masses)
 
 
+def test_a_word_has_one_symbol_whatever_stands_before_it():
+    vocabulary = Vocabulary(pa.array(["", "the"]), np.array([2, 1]), np.ones(1024))
+    words = ["x", "ox", "the", "walking", "x", "talking", "\u00e9", "ox", "walked", "\u00e9"]
+    alone = [vocabulary.look_up(pa.array([word]))[1][0] for word in words]
+    assert vocabulary.symbols(pa.array([" ".join(words), ""])).tolist() == [*alone, END, END]
+    assert vocabulary.look_up(pa.array(words)[4:])[1].tolist() == alone[4:]
+    assert alone[2] == 1 and alone[3] == alone[5] != alone[8]
+    assert vocabulary.symbols(pa.array([""])).tolist() == [END]
+
+
 @pytest.mark.parametrize("frequent_words", [0, 40, 10_000])
 def test_odd_rows_are_counted_exactly_however_few_counts_are_broadcast(odd_docs, frequent_words):
     model = fit_language_model(odd_docs.where("doc_id < 7"), classes=4, frequent_words=frequent_words)
