@@ -28,7 +28,7 @@ def algae_dashboard_publish(
 ) -> DataFrame:
     """Turn the wide sheets into fact tables, long series, the dashboard table and the map export.
 
-    All five are published together, and each step reads what the one before has written.
+    All five are published together. The last three are derived from the written facts, side by side.
     """
     raw, store = RawTables(spark, source), Store(spark, target)
     sheets, sites = raw["algae_sheets"], raw["monitoring_sites"]
@@ -38,12 +38,14 @@ def algae_dashboard_publish(
             lambda: reload_table(areas.annual_facts(sheets, sites), store.table("algae_annual"), SOURCE),
         )
         interannual = areas.interannual_means(annual, sites)
-        stacked = publication.long_series(monthly, annual, interannual)
-        series, _ = store.publish(
-            lambda: reload_table(stacked, store.table("algae_series"), SOURCE),
+        series = publication.long_series(monthly, annual, interannual)
+        dashboard = publication.dashboard(series, publication.silent_sites(sites, monthly, annual), sites)
+        published, *_ = store.publish(
+            lambda: reload_table(dashboard, store.table("algae_dashboard"), SOURCE),
+            lambda: reload_table(series, store.table("algae_series"), SOURCE),
             lambda: _export_map(publication.map_extract(interannual, sites, end_year), store),
         )
-        return reload_table(publication.dashboard(series, sites), store.table("algae_dashboard"), SOURCE)
+        return published
 
 
 def algae_monthly_load(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:

@@ -36,10 +36,15 @@ def long_series(monthly: DataFrame, annual: DataFrame, interannual: DataFrame) -
     )
 
 
-def dashboard(series: DataFrame, sites: DataFrame) -> DataFrame:
-    """The series per territory of their site, keeping both unmatched names and sites without figures."""
+def silent_sites(sites: DataFrame, *facts: DataFrame) -> DataFrame:
+    """The algae sites that are in none of the fact tables. Every fact leads to a series, so these alone have none."""
+    measured = union_all(*(table.select("site_id") for table in facts))
+    return unknown_keys(algae_sites(sites).selectExpr("libelle AS site_name", "site_id"), measured, ["site_id"])
+
+
+def dashboard(series: DataFrame, silent: DataFrame, sites: DataFrame) -> DataFrame:
+    """The series per territory of their site, keeping both unmatched names and the ``silent`` sites."""
     sites = algae_sites(sites)
-    silent = unknown_keys(sites.selectExpr("libelle AS site_name", "site_id"), series, ["site_id"])
     attributes = ("site_code", "site_type", "in_plan", "longitude", "latitude")
     places = broadcast_dimension(sites).selectExpr("site_id", "territoires", *site_columns(*attributes))
     described = union_all(series, silent).join(places, "site_id", "left")
