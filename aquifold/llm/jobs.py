@@ -1,8 +1,9 @@
 """The corpus jobs. Each applies one operator to the whole of a table in the ``source`` folder.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html)
-and ``embeddings`` (vec_id, embedding). The jobs that learn hold a fold of the documents out, and mark it, so that
-their results can be judged on texts that the model has not seen.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic, quality), ``pages``
+(page_id, url, html), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). The jobs
+that learn hold a fold of the documents out, and mark it, so that their results can be judged on texts that the model
+has not seen.
 """
 
 from __future__ import annotations
@@ -15,16 +16,19 @@ from pyspark.sql import functions as F
 
 from aquifold.llm.batches import limit_batches
 from aquifold.llm.bpe import encode_documents, load_tokenizer
+from aquifold.llm.conversations import repair_conversations
 from aquifold.llm.language import LanguageIdentifier, fit_language_identifier, identify_languages
 from aquifold.llm.language_model import fit_language_model, score_documents
 from aquifold.llm.licenses import fit_license_model, scan_licenses
+from aquifold.llm.manifest import Manifest, build_manifest, inclusion_proofs, verify_dataset
 from aquifold.llm.merkle import fingerprint_documents
 from aquifold.llm.mixing import cyclic_weights, plan_mixture
 from aquifold.llm.neighbours import fit_forest, index_vectors, search_index
+from aquifold.llm.quality import describe_texts, fit_quality, score_quality
 from aquifold.llm.simhash import near_duplicate_groups
 from aquifold.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from aquifold.llm.web_archives import read_indexes, read_records, resolve_revisits, write_archives
-from aquifold.workspace import new_folder, spread
+from aquifold.workspace import materialize, new_folder, spread
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
@@ -149,3 +153,29 @@ def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents").select("doc_id", "text")
     scanned = scan_licenses(spread(docs), fit_license_model(docs))
     return scanned.select("doc_id", "license_family", "licenses", "findings")
+
+
+def repaired_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation made well formed at the least cost, with its faults and the audit of its edits."""
+    return repair_conversations(read_table(spark, source, "conversations"))
+
+
+def document_manifest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Save a Merkle manifest of the documents in ``target``, and give each document's proof of inclusion."""
+    manifest = build_manifest(read_table(spark, source, "documents"))
+    manifest.save(target or new_folder(spark, "manifest"))
+    return inclusion_proofs(manifest)
+
+
+def verified_documents(spark: SparkSession, source: str, manifest: str) -> DataFrame:
+    """Hold the documents against the manifest saved in a folder: which are intact, altered, missing or added."""
+    return verify_dataset(Manifest.load(spark, manifest), read_table(spark, source, "documents")).drop("proof")
+
+
+def quality_scores(spark: SparkSession, source: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's probability of being good, learned from four fifths of the labels, and whether it is kept."""
+    docs = _marked_texts(read_table(spark, source, "documents"), _held_out(5, 0))
+    described = materialize(describe_texts(docs).drop("text"))
+    model = fit_quality(described, read_table(spark, source, "labels").where(~_held_out(5, 0)))
+    scored = score_quality(described, model).select("doc_id", "held_out", "score")
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
