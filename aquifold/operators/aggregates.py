@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.functions.arguments import ColumnOrName, as_column, quoted
+from aquifold.operators.bloom import BLOCKS, BloomFilter
 from aquifold.operators.joins import join_null_safe
-from aquifold.workspace import broadcast_if_small, checkpoint
+from aquifold.workspace import checkpoint
 
 
 def strict(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Column:
@@ -62,17 +63,24 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(df, keys, "max", [quoted(name) for name in order])
 
 
-def drop_repeats(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """The row with the smallest unique ``number`` per key, for wide rows of which few repeat.
+def drop_repeats(df: DataFrame, keys: Sequence[str], number: str, blocks: int = BLOCKS) -> DataFrame:
+    """The row with the smallest ``number`` per key, for wide rows of which few repeat.
 
-    A hash aggregate of keys and numbers finds the repeated keys, and a join drops their later rows. Whole rows are
-    shuffled and sorted only if those keys are too many to broadcast. ``df`` is read twice.
+    Only a hash of each key is shuffled, and those that repeat go into a Bloom filter of at most ``blocks`` rows. Rows
+    that it rejects are alone under their key and stay where they are read. The others are compared by their whole
+    keys, so a collision costs time but never a row. ``df`` is read three times. If more hashes repeat than the filter
+    can hold, all rows are shuffled instead, once.
     """
-    theirs = {key: f"_key_{position}" for position, key in enumerate(keys)}
-    groups = df.groupBy(*keys).agg(F.min(number).alias("_first"), F.count("*").alias("_rows"))
-    repeated = groups.where("_rows > 1").drop("_rows").withColumnsRenamed(theirs)
-    is_later = " AND ".join([*(f"{quoted(key)} <=> {name}" for key, name in theirs.items()), f"{number} > _first"])
-    return df.join(broadcast_if_small(repeated, f"count(*) * {len(keys)}"), F.expr(is_later), "left_anti")
+    hashed = df.withColumn("_hash", F.xxhash64(*map(quoted, keys)))
+    repeated = BloomFilter.of(hashed.groupBy("_hash").count().where("count > 1"), "_hash", blocks)
+    if not repeated.hashes:
+        return df
+    if repeated.is_overfull:
+        return first_per_key(df, keys, [number])
+    probed = repeated.probe(hashed, "_hash", "_is_suspect")
+    alone, suspects = (probed.where(F.col("_is_suspect") == flag).drop("_is_suspect") for flag in (False, True))
+    # With the hash in front, sorting the suspects seldom has to look at their keys.
+    return alone.unionByName(checkpoint(first_per_key(suspects, ["_hash", *keys], [number]))).drop("_hash")
 
 
 def season_totals(

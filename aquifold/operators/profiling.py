@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from aquifold.functions.arguments import quoted, sql_text
 from aquifold.operators.joins import join_null_safe, lookup
-from aquifold.operators.quantiles import quartiles, rank_values, value_mean
+from aquifold.operators.quantiles import QUARTILES, quartiles, rank_near
 from aquifold.operators.reshape import to_long
 from aquifold.workspace import checkpoint, keep_measured
 
@@ -91,12 +91,12 @@ def column_summary(df: DataFrame) -> DataFrame:
     numbers = df.select(*map(quoted, names)).withColumns(days)
     cells = to_long(numbers, [], names, name="column_name", value="cell", as_type="double")
     statistics = (
-        rank_values(cells, ["column_name"], "cell")
+        rank_near(cells, ["column_name"], "cell", list(QUARTILES.values()))
         .groupBy("column_name")
         .agg(
             F.min("value").alias("min_value"),
-            value_mean().alias("mean_value"),
-            F.max("value").alias("max_value"),
+            F.expr("sum(total) / sum(copies) AS mean_value"),
+            F.max("top").alias("max_value"),
             *quartiles(),
         )
     )

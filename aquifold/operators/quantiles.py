@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from aquifold.operators.joins import join_null_safe
 from aquifold.operators.ranking import ROWS_PER_TASK, running_total, split_by_group_size
+from aquifold.workspace import broadcast_if_small, checkpoint, keep_measured
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 ROWS_PER_ARRAY = 10_000
+SKETCH_ACCURACY = 10_000
 
 _SAMPLED_PER_ARRAY = 100
+_WIDENING = 16
 
 
 def rank_values(df: DataFrame, keys: Sequence[str], value: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -30,6 +33,40 @@ def rank_values(df: DataFrame, keys: Sequence[str], value: str, rows_per_task: i
     return running_total(counted, keys, "value", "copies", rows_per_task)
 
 
+def rank_near(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Sequence[float],
+    accuracy: int = SKETCH_ACCURACY,
+    margin: float = 3 / SKETCH_ACCURACY,
+) -> DataFrame:
+    """Like :func:`rank_values`, but only the values near the quantiles at ``fractions`` are told apart and sorted.
+
+    A sketch gives a bracket of ``margin`` either side of each quantile. The values between two brackets are merely
+    counted, on the map side, as one row that runs from ``value`` to ``top`` and sums to ``total``. The counts are
+    exact, so they show whether a quantile fell into such a row; then the brackets are widened and all is counted again.
+    """
+    values = df.select(*keys, F.col(value).alias("value")).where("value IS NOT NULL")
+    brackets = [(f"edges[{2 * number}]", f"edges[{2 * number + 1}]") for number in range(len(fractions))]
+    gap = " + ".join(f"int(value > {high})" for _, high in brackets)
+    # The first of pooled values is known, so a position there is no miss.
+    positions = (f"{side}({fraction}D * (group_total - 1))" for fraction in fractions for side in ("floor", "ceil"))
+    is_pooled = " OR ".join(f"{at} BETWEEN running_total - copies + 1 AND running_total - 1" for at in positions)
+    figures = "min(value) AS value", "max(value) AS top", "sum(value) AS total", "count(*) AS copies"
+    while True:
+        shares = [min(max(fraction + side, 0.0), 1.0) for fraction in fractions for side in (-margin, margin)]
+        edges = values.groupBy(*keys).agg(F.percentile_approx("value", shares, accuracy).alias("edges"))
+        is_near = " OR ".join(f"value BETWEEN {low} AND {high}" for low, high in brackets) if margin < 1 else "true"
+        placed = join_null_safe(values, broadcast_if_small(edges), keys)
+        counted = placed.groupBy(*keys, F.expr(f"{gap} AS _gap"), F.expr(f"IF({is_near}, value, NULL) AS _near"))
+        ranked = running_total(counted.agg(*map(F.expr, figures)).drop("_gap", "_near"), keys, "value", "copies")
+        ranked, misses = keep_measured(checkpoint, ranked, f"count_if(value < top AND ({is_pooled}))")
+        if not misses:
+            return ranked
+        margin *= _WIDENING
+
+
 def value_count() -> Column:
     return F.sum("copies")
 

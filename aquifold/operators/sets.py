@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.functions.arguments import quoted
+from aquifold.workspace import checkpoint, keep_measured
+
+DIGEST_BUCKETS = 2**16
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
@@ -27,9 +30,38 @@ def require_same_columns(expected: list[tuple[str, str]], found: list[tuple[str,
         raise ValueError(f"the tables differ in columns or types: {sorted(differing)}")
 
 
-def diff_tables(stored: DataFrame, fresh: DataFrame, *, distinct_fresh: bool = False) -> DataFrame:
-    """The rows of :func:`count_copies` whose two counts differ."""
-    return count_copies(stored, fresh, distinct_fresh=distinct_fresh).where("stored_copies <> fresh_copies")
+def diff_tables(
+    stored: DataFrame, fresh: DataFrame, *, distinct_fresh: bool = False, buckets: int = DIGEST_BUCKETS
+) -> DataFrame:
+    """The rows of :func:`count_copies` whose two counts differ, for tables that are mostly alike.
+
+    A hash deals the rows into ``buckets``, and a bucket's digest is the sum of its rows' hashes, 96 bits of each. Sums
+    are added up on the map side, and see repeats. Only the rows of the buckets whose digests differ are then read
+    again and shuffled; for equal tables, none are. ``distinct_fresh`` also shuffles the fresh rows' hashes.
+    """
+    require_same_columns(stored.dtypes, fresh.dtypes)
+    first, second = _row_hash(stored, 1), _row_hash(stored, 2)
+    ours, theirs = (side.selectExpr(f"{first} AS first", f"{second} AS second") for side in (stored, fresh))
+    theirs = theirs.distinct() if distinct_fresh else theirs
+    signed = ours.selectExpr("*", "1L AS sign").unionByName(theirs.selectExpr("*", "-1L AS sign"))
+    # A sum that overflows is null, and its bucket is opened.
+    parts = "1", "shiftright(first, 32)", "shiftright(second, 32)", "shiftright(shiftleft(second, 32), 32)"
+    agrees = " AND ".join(f"try_sum(sign * {part}) <=> 0" for part in parts)
+    digests = signed.groupBy(F.expr(f"pmod(first, {buckets}) AS _bucket")).agg(F.expr(f"{agrees} AS agrees"))
+    differing, count = keep_measured(checkpoint, digests.where("NOT agrees").select("_bucket"))
+
+    def opened(side: DataFrame) -> DataFrame:
+        in_bucket = F.expr(f"pmod({first}, {buckets}) = _bucket")
+        return side.join(F.broadcast(differing), in_bucket, "left_semi") if count else side.limit(0)
+
+    counted = count_copies(opened(stored), opened(fresh), distinct_fresh=distinct_fresh)
+    return counted.where("stored_copies <> fresh_copies")
+
+
+def _row_hash(df: DataFrame, seed: int) -> str:
+    """SQL for a hash of all columns. Spark's hash skips nulls, so they are flagged; nested values go as JSON."""
+    values = (f"to_json({quoted(name)})" if "<" in kind else quoted(name) for name, kind in sorted(df.dtypes))
+    return f"xxhash64({seed}, {', '.join(f'{value}, {value} IS NULL' for value in values)})"
 
 
 def count_copies(stored: DataFrame, fresh: DataFrame, *, distinct_fresh: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from aquifold.functions.dates import date_key
 from aquifold.functions.text import sample_key
 from aquifold.operators.aggregates import drop_repeats
 from aquifold.operators.joins import resolve_keys
-from aquifold.operators.sets import count_copies
+from aquifold.operators.sets import diff_tables, union_all
 from aquifold.plans.sites.register import with_site
 
 # Lines that agree on these columns are one analysis sent several times.
@@ -93,17 +93,16 @@ def line_counts(raw: DataFrame, kept: int) -> DataFrame:
 
 def reconcile(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Per year and site: the rows of two tables of standardised analyses, and the copies that only one of them has."""
-    return (
-        count_copies(stored.drop("ligne_id"), fresh.drop("ligne_id"))
-        .groupBy("year", F.col("cd_site").alias("site_code"))
-        .agg(
-            F.expr("sum(stored_copies) AS stored_rows"),
-            F.expr("sum(fresh_copies) AS fresh_rows"),
-            F.expr("sum(greatest(stored_copies - fresh_copies, 0)) AS only_stored"),
-            F.expr("sum(greatest(fresh_copies - stored_copies, 0)) AS only_fresh"),
-        )
-        .selectExpr("*", "only_stored + only_fresh = 0 AS reconciled")
+    group = "year", "cd_site AS site_code"
+    surplus = "greatest(stored_copies - fresh_copies, 0) AS only_stored"
+    lack = "greatest(fresh_copies - stored_copies, 0) AS only_fresh"
+    tallies = union_all(
+        stored.selectExpr(*group, "1 AS stored_rows"),
+        fresh.selectExpr(*group, "1 AS fresh_rows"),
+        diff_tables(stored.drop("ligne_id"), fresh.drop("ligne_id")).selectExpr(*group, surplus, lack),
     )
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in tallies.columns[len(group) :])
+    return tallies.groupBy("year", "site_code").agg(*sums).selectExpr("*", "only_stored + only_fresh = 0 AS reconciled")
 
 
 def keyed_analyses(raw: DataFrame, sites: DataFrame, codes: DataFrame) -> DataFrame:
