@@ -180,7 +180,7 @@ def lab_column_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _named_table(spark: SparkSession, table: Target | str) -> Target:
-    return CatalogTable(spark, table) if isinstance(table, str) else table
+    return CatalogTable(spark, table, "year", ["ligne_id"]) if isinstance(table, str) else table
 
 
 def lab_stored_comparison(
@@ -207,8 +207,9 @@ def lab_catalog_reconcile(
     """Load deliveries into a catalog table, then compare what it holds with a fresh load of the whole history.
 
     Each entry of ``delivery_years`` is a run that standardises the lines delivered from its first year to its last, and
-    appends those not stored yet. With no entry, an existing table is only compared. The folder ``reports`` gets the
-    tables ``analysis_load_runs`` and ``analysis_side_profiles``.
+    appends those not stored yet. With no entry, an existing table is only compared. A new table is partitioned by year
+    and bucketed by line, so that a run shuffles no stored row. The folder ``reports`` gets the tables
+    ``analysis_load_runs`` and ``analysis_side_profiles``.
     """
     raw, store = RawTables(spark, source), Store(spark, reports)
     lines, table = raw["lab_analyses"], _named_table(spark, table or f"{catalog_schema(spark)}.analyses")

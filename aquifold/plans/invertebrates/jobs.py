@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.operators.aggregates import histogram
 from aquifold.operators.columns import with_provenance
+from aquifold.operators.joins import join_null_safe, keep_members
 from aquifold.operators.quantiles import box_stats
 from aquifold.operators.reshape import to_wide
 from aquifold.operators.sets import union_all, union_distinct
-from aquifold.plans.invertebrates import audit
+from aquifold.plans.invertebrates import audit, warehouse
 from aquifold.plans.invertebrates.records import (
+    INDEX_COLUMNS,
     INDICES,
+    PRESSURE_COLUMNS,
     PRESSURES,
+    at_named_sites,
     index_results,
     labelled_pressures,
     pressure_records,
@@ -24,8 +27,9 @@ from aquifold.plans.invertebrates.records import (
     read_records,
 )
 from aquifold.plans.sites.register import with_site
+from aquifold.sinks.catalog import CatalogSchema
 from aquifold.sinks.exports import QUOTED, TAB_SEPARATED, UNQUOTED, export_csv
-from aquifold.sinks.loads import append_newer, reload_table, replace_groups
+from aquifold.sinks.loads import reload_table, replace_groups
 from aquifold.sinks.store import Store
 from aquifold.sources.deliveries import usable_files
 from aquifold.sources.tables import RawTables
@@ -39,10 +43,6 @@ _RESULT = ("sample_date", "series", "result")
 _PLACE = ("site_label", "longitude", "latitude")
 
 
-def _at_named_sites(df: DataFrame, sites: DataFrame) -> DataFrame:
-    return with_site(df, sites.where("libelle IS NOT NULL"), "site_code", "site_label", how="inner")
-
-
 def _at_located_sites(df: DataFrame, sites: DataFrame) -> DataFrame:
     located = sites.where("libelle IS NOT NULL AND longitude_wgs84 IS NOT NULL")
     return with_site(df, located, "site_code", *_PLACE, how="inner")
@@ -64,7 +64,7 @@ def invertebrate_open_data_publish(
     indices = store.table("invertebrate_index_results", partition_by="delivery_year")
     pressures = store.table("invertebrate_pressure_results", partition_by="delivery_year")
     records = materialize(read_records(raw["delivery_files"], INDICES, PRESSURES, years=years))
-    named = with_provenance(_at_named_sites(records, sites), SOURCE)
+    named = with_provenance(at_named_sites(records, sites), SOURCE)
     with store.transaction():
         store.publish(
             lambda: indices.replace_partitions(index_results(named), years),
@@ -94,21 +94,19 @@ def invertebrate_checked_publish(
     with store.staged(read_records(files, INDICES, PRESSURES)) as staged, store.transaction():
         verdicts.replace(audit.audit_deliveries(staged, files, raw["monitoring_sites"]))
         audited = verdicts.read().withColumn("delivery_year", F.year("period_start"))
-        passed = with_provenance(staged.join(audited.where("published"), delivery, "left_semi"), SOURCE)
+        passed = with_provenance(keep_members(staged, audited.where("published"), delivery), SOURCE)
         store.publish(
             lambda: replace_groups(index_results(passed), indices, audited, key),
             lambda: replace_groups(pressure_records(passed), pressures, audited, key),
         )
     stored = union_all(indices.read().select(*delivery), pressures.read().select(*delivery))
     counts = stored.groupBy(*delivery).agg(F.count("*").alias("stored_records"))
-    return verdicts.read().join(counts, delivery, "left").fillna(0, ["stored_records"])
+    return join_null_safe(verdicts.read(), counts, delivery, "left").fillna(0, ["stored_records"])
 
 
 def invertebrate_index_read(spark: SparkSession, source: str) -> DataFrame:
     """Read all index files into one typed table."""
-    results = index_results(read_records(RawTables(spark, source)["delivery_files"], INDICES))
-    sample = ("operation_code", "site_code", "sample_date")
-    return results.select("file_path", "delivery_year", *sample, "parameter_code", "series", "result", "comment")
+    return index_results(read_records(RawTables(spark, source)["delivery_files"], INDICES)).select(*INDEX_COLUMNS)
 
 
 def invertebrate_index_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -117,25 +115,42 @@ def invertebrate_index_load(spark: SparkSession, source: str, target: str | None
     A run appends only dates beyond those stored and within its own year, so that a mistyped future date
     cannot shut out the next deliveries.
     """
-    store = Store(spark, target)
-    table = store.table("invertebrate_index")
-    named = _at_named_sites(invertebrate_index_read(spark, source), RawTables(spark, source)["monitoring_sites"])
+    table = Store(spark, target).table("invertebrate_index")
+    named = at_named_sites(invertebrate_index_read(spark, source), RawTables(spark, source)["monitoring_sites"])
     results = named.select("delivery_year", "site_code", "site_label", *_RESULT)
     results, years = keep_measured(materialize, results, "collect_set(delivery_year)")
-    for year in sorted(years):
-        with store.transaction():
-            offered = results.where(f"delivery_year = {year}")
-            append_newer(offered, table, "sample_date", floor=date(year, 1, 1), ceiling=date(year, 12, 31))
+    warehouse.load_yearly(results, table, years)
     return table.read() if table.exists() else results
 
 
+def invertebrate_catalog_load(
+    spark: SparkSession,
+    source: str,
+    schema: CatalogSchema | str | None = None,
+    *,
+    years: Sequence[int] | None = None,
+    approve: warehouse.Inspection | None = None,
+) -> DataFrame:
+    """Load the delivered ``years`` into the catalog tables ``indices`` and ``pressures``, in one transaction.
+
+    Each table takes the years in turn, like ``invertebrate_index_load``. ``approve`` may inspect both pending tables
+    and have them rolled back. After that, or after a failure, readers keep the earlier rows; a commit that was
+    interrupted is finished or undone first. The schema is created if it is missing, by default under a fresh name, and
+    its other tables stay as they are. The result is what readers now find, per table and site.
+    """
+    raw = RawTables(spark, source)
+    schema = schema if isinstance(schema, CatalogSchema) else CatalogSchema(spark, schema)
+    records = read_records(raw["delivery_files"], INDICES, PRESSURES, years=years)
+    named = at_named_sites(records, raw["monitoring_sites"])
+    warehouse.load_together(named, raw["code_lists"], schema, SOURCE, approve)
+    return warehouse.site_figures(schema)
+
+
 def invertebrate_pressures_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Reload the labelled pressure probabilities of known sites, and export the sites that were unknown."""
     raw, store = RawTables(spark, source), Store(spark, target)
     records, sites = materialize(read_records(raw["delivery_files"], PRESSURES)), raw["monitoring_sites"]
-    pressures = labelled_pressures(_at_named_sites(records, sites), raw["code_lists"]).select(
-        "operation_code", "site_code", "site_label", "sample_date", "pressure_code", "pressure_type", "series", "result"
-    )
+    pressures = labelled_pressures(at_named_sites(records, sites), raw["code_lists"]).select(*PRESSURE_COLUMNS)
     stored, _ = store.publish(
         lambda: reload_table(pressures, store.table("invertebrate_pressures"), SOURCE),
         lambda: _export_unknown_sites(audit.unknown_sites(records, sites), store),

@@ -11,10 +11,32 @@ from aquifold.functions.dates import DAY_FIRST, parse_date
 from aquifold.functions.numbers import parse_number
 from aquifold.functions.text import build_label, pad_code
 from aquifold.operators.joins import code_list, lookup
+from aquifold.plans.sites.register import with_site
 from aquifold.sources.delimited import delimited_records, field
 from aquifold.sources.deliveries import usable_files
 
 INDICES, PRESSURES = "indices", "pressions"
+INDEX_COLUMNS = (
+    "file_path",
+    "delivery_year",
+    "operation_code",
+    "site_code",
+    "sample_date",
+    "parameter_code",
+    "series",
+    "result",
+    "comment",
+)
+PRESSURE_COLUMNS = (
+    "operation_code",
+    "site_code",
+    "site_label",
+    "sample_date",
+    "pressure_code",
+    "pressure_type",
+    "series",
+    "result",
+)
 
 _BANNER_LINES = 1
 # In a pressure file, station, date and operation come before the probabilities.
@@ -34,6 +56,11 @@ def read_records(files: DataFrame, *families: str, years: Sequence[int] | None =
     )
 
 
+def at_named_sites(df: DataFrame, sites: DataFrame) -> DataFrame:
+    """The rows whose site is registered with a label, and that ``site_label``."""
+    return with_site(df, sites.where("libelle IS NOT NULL"), "site_code", "site_label", how="inner")
+
+
 def index_results(records: DataFrame) -> DataFrame:
     """The index records with their parameter, ``series`` name, numeric ``result`` and comment."""
     columns = {

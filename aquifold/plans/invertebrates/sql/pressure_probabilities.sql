@@ -1,5 +1,5 @@
 SELECT * FROM (
-    SELECT operation_code, site_code, sample_date, unnest(header[4:]) AS pressure_code,
+    SELECT delivery_year, operation_code, site_code, sample_date, unnest(header[4:]) AS pressure_code,
            try_cast(unnest(fields[4:]) AS DOUBLE) AS result
     FROM {{invertebrate_records}} WHERE family = 'pressions'
 )

@@ -49,7 +49,9 @@ def station_onboarding(spark: SparkSession, source: str, target: str | None = No
     """
     raw, store = RawTables(spark, source), Store(spark, target)
     if not store.table("biology_results").exists():
-        reload_table(biology.bio_results_located(spark, source), store.table("biology_results"), biology.SOURCE)
+        # A station's results are filed together, so that linking it later rewrites few files.
+        by_station = biology.bio_results_located(spark, source).hint("rebalance", "station_code")
+        reload_table(by_station, store.table("biology_results"), biology.SOURCE)
     if not store.table("nitrate_facts").exists():
         nitrates.nitrate_analyses_load(spark, source, store.root)
     if not store.table("site_territories").exists():

@@ -1,15 +1,32 @@
-"""Tables of the session's catalog as load targets. Writes are as atomic as the table's own format."""
+"""Tables of the session's catalog as load targets, with transactions over several of them.
+
+The name that readers use is a view. Each write is a *load*: a partition of its own in a hidden Parquet table, which the
+view does not show until the commit. So a write that fails or is rolled back leaves readers the earlier rows, and an
+append copies none of them. A table has one writer at a time.
+"""
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import replace
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from aquifold.functions.arguments import sql_text
-from aquifold.workspace import new_folder
+from aquifold.filesystem import FileSystem
+from aquifold.functions.arguments import quoted, sql_text
+from aquifold.operators.joins import keep_members
+from aquifold.operators.sets import require_same_columns
+from aquifold.sinks.views import LOAD, Version, Views
+from aquifold.workspace import new_folder, run_together, task_count
+
+_SESSION_CATALOG = "spark_catalog"
+_KEY_HASH = "_key_hash"
+_FEWEST_BUCKETS = 4
 
 
 def catalog_schema(spark: SparkSession, name: str | None = None) -> str:
@@ -20,35 +37,206 @@ def catalog_schema(spark: SparkSession, name: str | None = None) -> str:
     return name
 
 
-@dataclass(frozen=True)
+class CatalogSchema:
+    """The tables of a schema, which can change together. Without ``name``, a fresh schema in the shared folder."""
+
+    def __init__(self, spark: SparkSession, name: str | None = None):
+        self.spark = spark
+        self.name = name or catalog_schema(spark)
+        self._views = Views(spark, self.name)
+        self._pending: dict[str, Version] | None = None
+        self._undo: list[Callable[[], object]] = []
+
+    @property
+    def in_transaction(self) -> bool:
+        return self._pending is not None
+
+    def table(self, name: str, partition_by: str | None = None, bucket_by: Sequence[str] = ()) -> CatalogTable:
+        return CatalogTable(self.spark, f"{self.name}.{name}", partition_by, bucket_by, schema=self)
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Commit all changes made in the block together, unless it fails or calls :meth:`rollback`.
+
+        Within the block, this schema's tables read their pending rows. A nested block joins the outer one.
+        """
+        if self.in_transaction:
+            yield
+            return
+        self._pending, self._undo = {}, []
+        try:
+            yield
+        except BaseException:
+            self.rollback()
+            raise
+        finally:
+            changes, self._pending = self._pending, None
+        if changes:
+            self._views.commit(changes)
+
+    def rollback(self) -> None:
+        """Discard what the open transaction has written so far."""
+        self._pending.clear()
+        while self._undo:
+            self._undo.pop()()
+
+    def publish(self, *steps: Callable[[], Any]) -> list[Any]:
+        """Run writes to different tables side by side, in one transaction, and return their results."""
+        with self.transaction():
+            return run_together(self.spark, *steps)
+
+    def version(self, name: str) -> Version | None:
+        """A table as this writer sees it. A writer first settles any commit of it that was interrupted."""
+        if not self.in_transaction:
+            return self._views.current(name)
+        if name not in self._pending:
+            self._views.settle(name)
+        return self._pending.get(name) or self._views.current(name)
+
+    def stage(self, name: str, version: Version) -> None:
+        with self.transaction():
+            self._pending[name] = version
+
+    def new_storage(self, name: str, version: Version, df: DataFrame) -> Version:
+        """Give a version an empty hidden table for rows like those of ``df``."""
+        folder = FileSystem(self.spark, self._views.folder).draft_folder(self._views.folder, f"{name}_")
+        storage, columns = f"{self._views.hidden_schema}.{folder.name}", df.schema.toNullable().toDDL()
+        layout = f"PARTITIONED BY ({', '.join(map(quoted, filter(None, [LOAD, version.partition_by])))})"
+        if version.bucket_by:
+            columns += f", {_KEY_HASH} bigint"
+            layout += f" CLUSTERED BY ({_KEY_HASH}) INTO {version.buckets} BUCKETS"
+        place = f"LOCATION {sql_text(folder.path)}"
+        self.spark.sql(f"CREATE TABLE {storage} ({columns}, {LOAD} string) USING parquet {layout} {place}")
+        self._undo += folder.discard, partial(self.spark.sql, f"DROP TABLE {storage}")
+        return replace(version, storage=storage)
+
+    def new_load(self, version: Version) -> Version:
+        """Add a load, still without rows, to a version."""
+        home = f"{self._views.folder}/{version.storage.rpartition('.')[2]}"
+        folder = FileSystem(self.spark, home).draft_folder(home, f"{LOAD}=")
+        self._undo.append(folder.discard)
+        return replace(version, loads=[*version.loads, folder.name.partition("=")[2]])
+
+
 class CatalogTable:
-    """A possibly qualified catalog table. Writes return the number of rows written."""
+    """A possibly qualified catalog table. Writes return the number of rows written.
 
-    spark: SparkSession
-    name: str
+    A new table is partitioned by ``partition_by`` and bucketed by ``bucket_by``; an existing one keeps its layout. By
+    default there are about as many ``buckets`` as the first load reads files.
+
+    A plain table that something else has made is appended to as it is. Replacing it, or writing to it in a transaction,
+    first puts it behind a view. Tables of other catalogs than the session's are always left to their own format.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        partition_by: str | None = None,
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
+        schema: CatalogSchema | None = None,
+    ):
+        self.spark, self.name = spark, name
+        qualifier, _, self._own_name = name.lower().rpartition(".")
+        self._schema = schema or CatalogSchema(spark, qualifier or spark.catalog.currentDatabase())
+        self._layout = Version({}, partition_by=partition_by, bucket_by=bucket_by, buckets=buckets or 0)
+        self._is_elsewhere = (qualifier.rpartition(".")[0] or spark.catalog.currentCatalog()) != _SESSION_CATALOG
+
+    @property
+    def _version(self) -> Version | None:
+        return None if self._is_elsewhere else self._schema.version(self._own_name)
+
+    @property
+    def partition_by(self) -> str | None:
+        return (self._version or self._layout).partition_by
+
+    @property
+    def comment(self) -> str | None:
+        return version.comment if (version := self._version) else self.spark.catalog.getTable(self.name).description
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        return bool(self._version) or self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        """What readers find under the table's name, or within a transaction, what they will find after it."""
+        version = self._schema.in_transaction and self._version
+        return self.spark.sql(version.query()) if version else self.spark.table(self.name)
+
+    def transaction(self) -> AbstractContextManager:
+        return nullcontext() if self._is_plain() else self._schema.transaction()
 
     def append(self, df: DataFrame) -> int:
-        return self._save(df, "append")
+        """Add rows, creating the table if it is missing."""
+        if self._is_plain():
+            return _counted(df, lambda rows: rows.write.saveAsTable(self.name, mode="append"))
+        with self._schema.transaction():
+            if not (version := self._adopted_version()):
+                return self.replace(df)
+            require_same_columns(list(version.columns.items()), df.dtypes)
+            return self._load(df, version)
 
     def replace(self, df: DataFrame) -> int:
-        return self._save(df, "overwrite")
+        """Make ``df`` the table's whole content. ``df`` may read the table."""
+        if self._is_elsewhere:
+            return _counted(df, lambda rows: rows.writeTo(self.name).createOrReplace())
+        with self._schema.transaction():
+            layout = self._adopted_version() or self._layout
+            if layout.bucket_by and not layout.buckets:
+                by_files = min(len(df.inputFiles()), task_count(self.spark))
+                layout = replace(layout, buckets=max(by_files, _FEWEST_BUCKETS))
+            return self._load(df, replace(layout, columns=dict(df.dtypes), storage=None, loads=(), adopted=None))
 
     def stamp(self, comment: str) -> None:
-        self.spark.sql(f"COMMENT ON TABLE {self.name} IS {sql_text(comment)}")
-
-    def _save(self, df: DataFrame, mode: str) -> int:
-        counted = Observation()
-        writer = df.observe(counted, F.expr("count(*) AS rows")).write
-        if mode == "overwrite" or not self.exists():
-            # New content gets a folder of its own, so that what a stopped write left behind is never in the way.
-            schema, _, table = self.name.rpartition(".")
-            schema = catalog_schema(self.spark, schema or self.spark.catalog.currentDatabase())
-            writer.option("path", f"{self.spark.catalog.getDatabase(schema).locationUri}/{table}-{uuid.uuid4().hex}")
-        writer.saveAsTable(self.name, mode=mode)
-        return counted.get["rows"]
+        if self._is_plain():
+            self.spark.sql(f"COMMENT ON TABLE {self.name} IS {sql_text(comment)}")
+        else:
+            self._schema.stage(self._own_name, replace(self._adopted_version(), comment=comment))
+
+    def is_bucketed_within(self, keys: Sequence[str]) -> bool:
+        """Whether rows that agree in ``keys`` are stored in the same bucket."""
+        return bool((version := self._version) and version.bucket_by and set(version.bucket_by) <= set(keys))
+
+    def lacking(self, df: DataFrame, keys: Sequence[str], prune: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows whose key, null equal to null, is not in the part of this bucketed table that ``prune`` leaves.
+
+        The distinct offered keys are sent to the buckets, so no stored row is shuffled.
+        """
+        version, key = self._version, F.struct(*map(quoted, keys))
+        stored = prune(self.spark.sql(version.query(_KEY_HASH))).select(_KEY_HASH, key.alias("_stored"))
+        offered = df.select(*keys).distinct().withColumn(_KEY_HASH, F.xxhash64(*version.bucket_by))
+        # Written as an equality, the keys would become join keys, by which the buckets are not divided.
+        missing = offered.withColumnRenamed(_KEY_HASH, "_offered").join(
+            stored, (F.col("_offered") == F.col(_KEY_HASH)) & key.between(stored._stored, stored._stored), "left_anti"
+        )
+        return keep_members(df, missing, keys)
+
+    def _is_plain(self) -> bool:
+        if self._is_elsewhere or self._schema.in_transaction:
+            return self._is_elsewhere
+        with self._schema.transaction():
+            return not self._version and self.exists()
+
+    def _adopted_version(self) -> Version | None:
+        if not self._version and self.exists():
+            Views(self.spark, self._schema.name).adopt(self._own_name)
+        return self._version
+
+    def _load(self, df: DataFrame, version: Version) -> int:
+        schema = self._schema
+        version = schema.new_load(version if version.storage else schema.new_storage(self._own_name, version, df))
+        files = [version.partition_by] if version.partition_by else []
+        if version.bucket_by:
+            df = df.withColumn(_KEY_HASH, F.xxhash64(*version.bucket_by))
+            df, files = df.withColumn("_bucket", F.pmod(F.hash(_KEY_HASH), version.buckets)), [*files, "_bucket"]
+        rows = (df.hint("rebalance", *files) if files else df).withColumn(LOAD, F.lit(version.loads[-1]))
+        rows = rows.select(*map(quoted, self.spark.table(version.storage).columns))
+        written = _counted(rows, lambda counted: counted.write.insertInto(version.storage))
+        schema.stage(self._own_name, version)
+        return written
+
+
+def _counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    observation = Observation()
+    write(df.observe(observation, F.expr("count(*) AS rows")))
+    return observation.get["rows"]

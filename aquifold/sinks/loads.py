@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aquifold.operators.columns import with_provenance, without_provenance
 from aquifold.operators.joins import keep_members, lookup, unknown_keys
-from aquifold.sinks.catalog import CatalogTable
+from aquifold.sinks.catalog import CatalogSchema, CatalogTable
 from aquifold.sinks.store import Store, StoredTable
 from aquifold.workspace import materialize
 
@@ -43,25 +43,32 @@ class CheckFailed(Exception):
     """Staged rows did not pass their audit, and were not published."""
 
 
-def open_table(spark: SparkSession, target: Target | str | None, name: str, partition_by: str | None = None) -> Target:
-    """Where a job's one table goes: ``target`` itself, ``catalog:<schema>``, or else the store in that folder."""
+def open_table(
+    spark: SparkSession,
+    target: Target | str | None,
+    name: str,
+    partition_by: str | None = None,
+    keys: Sequence[str] = (),
+) -> Target:
+    """Where a job's one table goes: ``target`` itself, ``catalog:<schema>``, or else the store in that folder.
+
+    A catalog table is bucketed by the ``keys`` with which it will be loaded.
+    """
     if hasattr(target, "append"):
         return target
     if str(target).startswith(_CATALOG_PREFIX):
-        return CatalogTable(spark, f"{target.removeprefix(_CATALOG_PREFIX)}.{name}")
+        return CatalogTable(spark, f"{target.removeprefix(_CATALOG_PREFIX)}.{name}", partition_by, keys)
     return Store(spark, target).table(name, partition_by)
 
 
-def _partition_column(target: Target) -> str | None:
-    return target.partition_by if isinstance(target, StoredTable) else None
-
-
 def in_few_files(df: DataFrame, target: Target) -> DataFrame:
     """Gather the rows of each partition, so that files follow the size of the data and not the number of tasks."""
-    return df.hint("rebalance", column) if (column := _partition_column(target)) else df
+    return df.hint("rebalance", target.partition_by) if isinstance(target, StoredTable) and target.partition_by else df
 
 
 def _atomically(target: Target) -> AbstractContextManager:
+    if isinstance(target, CatalogTable):
+        return target.transaction()
     return target.store.transaction() if isinstance(target, StoredTable) else nullcontext()
 
 
@@ -117,37 +124,33 @@ def append_missing(df: DataFrame, target: Target, keys: Sequence[str]) -> int:
 
 def not_yet_loaded(df: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
     """The rows whose key the target lacks; all of them while it does not exist."""
-    return unknown_keys(df, stored_beside(df, target, keys), keys) if target.exists() else df
+    if not target.exists():
+        return df
+    if isinstance(target, CatalogTable) and target.is_bucketed_within(keys):
+        return target.lacking(df, keys, _pruning(df, target, keys))
+    return unknown_keys(df, stored_beside(df, target, keys), keys)
 
 
 def stored_beside(rows: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
     """The stored rows that could share a key with ``rows``: if the key decides the partition, just those partitions."""
-    column = _partition_column(target)
-    return _in_partitions(target, _partitions_of(rows, column)) if column in keys else target.read()
-
+    return _pruning(rows, target, keys)(target.read())
 
-def _partitions_of(rows: DataFrame, column: str) -> list:
-    """The values of a partition column, such as a few years."""
-    return [value for (value,) in rows.select(column).distinct().collect()]
 
-
-def _in_partitions(table: StoredTable, values: list) -> DataFrame:
-    column = F.col(table.partition_by)
-    return table.read().where(column.isin(values) | (column.isNull() & F.lit(None in values)))
+def _pruning(rows: DataFrame, target: Target, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    name = getattr(target, "partition_by", None)
+    if name not in keys:
+        return lambda stored: stored
+    values = [value for (value,) in rows.select(name).distinct().collect()]
+    return lambda stored: stored.where(F.col(name).isin(values) | (F.col(name).isNull() & F.lit(None in values)))
 
 
 def _rewrite_matching(
     table: StoredTable, rows: DataFrame, keys: Sequence[str], rewrite: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Replace the partitions that already hold keys of ``rows`` by ``rewrite`` of their content.
-
-    Rows that ``rewrite`` returns for other partitions are appended to those.
-    """
-    if table.partition_by is None:
-        table.replace(rewrite(table.read()))
-        return
-    touched = _partitions_of(keep_members(stored_beside(rows, table, keys), rows, keys), table.partition_by)
-    table.replace_partitions(in_few_files(rewrite(_in_partitions(table, touched)), table), touched)
+    """Replace the files that already hold keys of ``rows`` by ``rewrite`` of their content, which may add rows."""
+    prune = _pruning(rows, table, keys)
+    touched = table.files_with(lambda stored: keep_members(prune(stored), rows, keys))
+    table.replace_files(in_few_files(rewrite(table.read(touched)), table), touched)
 
 
 def replace_groups(rows: DataFrame, table: StoredTable, groups: DataFrame, keys: Sequence[str]) -> None:
@@ -162,16 +165,19 @@ def update_by_key(table: StoredTable, updates: DataFrame, keys: Sequence[str], *
     """Give matching stored rows the other columns of ``updates``, nulls too. Nothing is inserted.
 
     ``updates`` has one row per key, and a null key matches nothing. With ``only_nulls``, stored values stay.
+    Only the files in which a value changes are rewritten, so repeating an update writes nothing.
     """
     columns = [name for name in updates.columns if name not in keys]
 
-    def updated(stored: DataFrame) -> DataFrame:
+    def with_values(stored: DataFrame) -> DataFrame:
         matched = lookup(stored, updates, {key: key for key in keys}, f"struct({', '.join(columns)}) AS _new")
-        rule = "coalesce({0}, _new.{0})" if only_nulls else "IF(_new IS NULL, {0}, _new.{0})"
-        values = {name: F.expr(rule.format(name)) for name in columns}
-        return matched.withColumns(values).drop("_new")
+        rule = "coalesce({0}, _new.{0}) AS {0}" if only_nulls else "IF(_new IS NULL, {0}, _new.{0}) AS {0}"
+        return matched.withColumn("_values", F.expr(f"struct({', '.join(map(rule.format, columns))})"))
 
-    _rewrite_matching(table, updates, keys, updated)
+    prune, changes = _pruning(updates, table, keys), F.col("_new").isNotNull() & (F.col("_values") != F.struct(columns))
+    if touched := table.files_with(lambda stored: with_values(prune(stored)).where(changes)):
+        updated = with_values(table.read(touched)).withColumns({name: F.col("_values")[name] for name in columns})
+        table.replace_files(in_few_files(updated.drop("_new", "_values"), table), touched)
 
 
 def merge_by_key(
@@ -180,10 +186,10 @@ def merge_by_key(
     keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Upsert ``rows``, rewriting only the partitions that hold their keys.
+    """Upsert ``rows``, rewriting only the files that hold their keys.
 
     By default a row replaces the stored rows of its key. ``combine(stored, rows)`` can decide otherwise; it
-    returns the new content of those partitions, unchanged and inserted rows included.
+    returns the new content of those files, unchanged and inserted rows included.
     """
     if not table.exists():
         table.replace(in_few_files(rows, table))
@@ -197,14 +203,14 @@ def merge_by_key(
 
 
 def publish_checked(
-    store: Store, writes: Sequence[Callable[[], object]], checks: Mapping[str, Callable[[], bool]]
+    store: Store | CatalogSchema, writes: Sequence[Callable[[], object]], checks: Mapping[str, Callable[[], bool]]
 ) -> list:
     """Run ``writes``, then the named ``checks``, which see the staged tables; publish only if all hold."""
     with store.transaction():
         results = store.publish(*writes)
         failed = [name for name, holds in checks.items() if not holds()]
         if failed:
-            raise CheckFailed(f"nothing was published in {store.root}; failed: {', '.join(failed)}")
+            raise CheckFailed(f"nothing was published; failed: {', '.join(failed)}")
     return results
 
 

@@ -9,7 +9,7 @@ never altered or removed. A target has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from typing import Any
@@ -24,7 +24,10 @@ from aquifold.functions.arguments import quoted
 from aquifold.operators.sets import require_same_columns
 from aquifold.workspace import new_folder, run_together
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MANIFESTS, MANIFEST_NAME = "_manifests", "{:010d}.json"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_WRITE = "write_id="
 
 
 class Store:
@@ -34,7 +37,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "store")
         self.files = FileSystem(spark, self.root)
-        published = [name for name in self.files.names(f"{self.root}/_manifests") if name.endswith(".json")]
+        published = [name for name in self.files.names(f"{self.root}/{MANIFESTS}") if name.endswith(".json")]
         self._version = int(published[-1].removesuffix(".json")) if published else 0
         self._entries: dict[str, dict] = json.loads(self.files.read_text(self._manifest())) if published else {}
         self._drafts: list[DraftFolder] | None = None
@@ -60,7 +63,7 @@ class Store:
             del self._entries[name]
 
     def folders(self, name: str) -> list[str]:
-        """The folders that currently make up a table or an export."""
+        """The folders that currently make up a table or an export; of one that is partly replaced, the files left."""
         return [f"{self.root}/{name}/{folder}" for folder in self._entries[name]["folders"]]
 
     @contextmanager
@@ -92,7 +95,7 @@ class Store:
 
     def draft(self, name: str) -> DraftFolder:
         """A new folder for one write of the current transaction."""
-        folder = self.files.draft_folder(f"{self.root}/{name}", f"write_id=v{self._version + 1}-")
+        folder = self.files.draft_folder(f"{self.root}/{name}", f"{_WRITE}v{self._version + 1}-")
         self._drafts.append(folder)
         return folder
 
@@ -107,7 +110,7 @@ class Store:
             folder.discard()
 
     def _manifest(self, step: int = 0) -> str:
-        return f"{self.root}/_manifests/{self._version + step:010d}.json"
+        return f"{self.root}/{MANIFESTS}/{MANIFEST_NAME.format(self._version + step)}"
 
 
 class StoredTable:
@@ -126,16 +129,24 @@ class StoredTable:
     def comment(self) -> str | None:
         return self._entry.get("comment")
 
+    @property
+    def schema(self) -> StructType:
+        if not self.exists():
+            raise LookupError(f"no table {self.name!r} is published in {self.store.root}")
+        return StructType.fromJson(self._entry["schema"])
+
     def exists(self) -> bool:
         return "schema" in self._entry
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not affect the result. Filters prune its partitions."""
-        if not self.exists():
-            raise LookupError(f"no table {self.name!r} is published in {self.store.root}")
-        spark, schema = self.store.spark, StructType.fromJson(self._entry["schema"])
-        reader = spark.read.schema(schema).option("basePath", f"{self.store.root}/{self.name}")
-        return reader.parquet(*self.store.folders(self.name)).selectExpr(*map(quoted, schema.names))
+    def read(self, files: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or some ``files`` of it. Later writes do not affect it; filters prune partitions."""
+        return self._scan(files).selectExpr(*map(quoted, self.schema.names))
+
+    def files_with(self, choose: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """The files that hold the rows which ``choose`` keeps. Only the columns that it looks at are read."""
+        chosen = choose(self._scan().selectExpr(*map(quoted, self.schema.names), "_metadata.file_path AS _file"))
+        paths = (unquote(path) for (path,) in chosen.select("_file").distinct().collect())
+        return {_WRITE + path.rpartition(f"/{_WRITE}")[2] for path in paths}
 
     def append(self, df: DataFrame) -> int:
         """Add rows, creating the table if it is missing."""
@@ -155,9 +166,7 @@ class StoredTable:
         """
         if not self.exists():
             return self.replace(df)
-        stored = StructType.fromJson(self._entry["schema"])
-        require_same_columns([(column.name, column.dataType.simpleString()) for column in stored], df.dtypes)
-        df = df if df.columns == stored.names else df.select(*map(quoted, stored.names))
+        df = self._conformed(df)
         with self.store.transaction():
             rows, written = self._write(df)
             dropped = set(map(_partition_value, written) if values is None else map(_spelling, values))
@@ -165,6 +174,17 @@ class StoredTable:
             self._record(df, kept + written)
         return rows
 
+    def replace_files(self, df: DataFrame, files: Collection[str]) -> int:
+        """Withdraw some of the files that :meth:`files_with` gave, and add ``df``. All others stay as they are."""
+        df, broken_up, kept = self._conformed(df), {file.rpartition("/")[0] for file in files}, []
+        for part in self._entry["folders"]:
+            names = self.store.files.names(f"{self.store.root}/{self.name}/{part}") if part in broken_up else []
+            kept += [f"{part}/{name}" for name in names if name.endswith(".parquet")] or [part]
+        with self.store.transaction():
+            rows, written = self._write(df)
+            self._record(df, [part for part in kept if part not in files] + written)
+        return rows
+
     def stamp(self, comment: str) -> None:
         self.store.record(self.name, comment=comment)
 
@@ -184,6 +204,15 @@ class StoredTable:
     def noted_maximum(self, column: str) -> str | None:
         return self._entry.get("maxima", {}).get(column)
 
+    def _scan(self, files: Collection[str] | None = None) -> DataFrame:
+        home = f"{self.store.root}/{self.name}"
+        reader = self.store.spark.read.schema(self.schema).option("basePath", home)
+        return reader.parquet(*(f"{home}/{part}" for part in (self._entry["folders"] if files is None else files)))
+
+    def _conformed(self, df: DataFrame) -> DataFrame:
+        require_same_columns([(column.name, column.dataType.simpleString()) for column in self.schema], df.dtypes)
+        return df if df.columns == self.schema.names else df.select(*map(quoted, self.schema.names))
+
     def _write(self, df: DataFrame) -> tuple[int, list[str]]:
         draft, counted = self.store.draft(self.name), Observation()
         df.observe(counted, F.expr("count(*) AS rows")).write.parquet(draft.path, partitionBy=self.partition_by)
@@ -199,11 +228,11 @@ class StoredTable:
 
 
 def _partition_value(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    return unquote(folder.rpartition("=")[2].partition("/")[0])
 
 
 def _spelling(value: Any) -> str:
     """A partition value as Spark writes it in a folder name."""
     if value is None or value == "":
-        return _NULL_PARTITION
+        return NULL_PARTITION
     return str(value).lower() if isinstance(value, bool) else str(value)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.functions.arguments import sql_text
+from aquifold.operators.joins import join_null_safe
 from aquifold.sources.files import list_files
 from aquifold.workspace import broadcast_if_small
 
@@ -57,5 +58,5 @@ def ambiguous_deliveries(files: DataFrame) -> DataFrame:
 
 
 def sole_files(files: DataFrame) -> DataFrame:
-    """The files that are alone in their delivery."""
-    return files.join(broadcast_if_small(ambiguous_deliveries(files)), list(DELIVERY), "left_anti")
+    """The files that are alone in their delivery. A sender's undated files of a family are one delivery."""
+    return join_null_safe(files, broadcast_if_small(ambiguous_deliveries(files)), DELIVERY, "left_anti")

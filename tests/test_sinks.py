@@ -182,6 +182,39 @@ def test_a_merge_moves_keys_between_partitions_and_rewrites_no_other(frame, stor
     assert untouched in store.folders("facts")
 
 
+def in_six_files(frame, table) -> dict[tuple, str]:
+    """Store ids 0 to 5 in a file each, three in each of two awkwardly named groups, and tell where each id is."""
+    rows = frame("id int, kind string, v string", [(id, ("a b/c=%", None)[id % 2], "old") for id in range(6)])
+    table.replace(rows.repartitionById(6, "id"))
+    return dict(table.read().select("id", F.input_file_name()).collect())
+
+
+@pytest.mark.parametrize("partition_by", [None, "kind"])
+def test_an_update_rewrites_only_the_files_in_which_a_value_changes(frame, store, partition_by):
+    table = store.table("facts", partition_by)
+    before = in_six_files(frame, table)
+    updates = frame("id int, v string", [(0, "new"), (1, None), (2, "old"), (9, "new")])
+    loads.update_by_key(table, updates, ["id"])
+    after = dict(published(store, "facts").select("id", F.input_file_name()).collect())
+    assert {id for id in before if after[id] != before[id]} == {0, 1}
+    assert_rows(table.read().select("id", "v"), [(0, "new"), (1, None), *((id, "old") for id in range(2, 6))])
+
+    written = data_files(store)
+    loads.update_by_key(table, updates, ["id"])
+    loads.update_by_key(table, frame("id int, v string", [(0, "kept"), (3, "kept")]), ["id"], only_nulls=True)
+    assert data_files(store) == written
+
+
+def test_a_partly_rewritten_partition_can_be_merged_into_and_replaced(frame, store):
+    table, columns = store.table("facts", "kind"), "id int, kind string, v string"
+    before = in_six_files(frame, table)
+    for id in (0, 2):
+        loads.merge_by_key(frame(columns, [(id, None, "moved")]), table, ["id"])
+    assert {before[id] for id in (1, 3, 4, 5)} == set(table.read().inputFiles()) & set(before.values())
+    table.replace_partitions(frame(columns, [(7, "a b/c=%", "new")]))
+    assert_rows(table.read().select("id"), zip([0, 1, 2, 3, 5, 7]))
+
+
 def test_a_saved_step_is_reused_until_its_inputs_change(frame, store):
     step = store.table("step")
     assert_rows(loads.resume(step, "monday", lambda: frame("v int", [1])), [(1,)])
