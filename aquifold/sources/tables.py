@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aquifold.filesystem import FileSystem
 from aquifold.session import use_utc
 from aquifold.sinks.store import Store
+from aquifold.sources.published import stream_published
+
+Source = str | Sequence[str]
 
 SCHEMAS: dict[str, str | None] = {
     "lab_analyses": """
@@ -59,49 +63,56 @@ SCHEMAS: dict[str, str | None] = {
         abondances array<struct<typologie string, classe string>>""",
     "territory_shapes": "feature_id bigint, couche string, code string, libelle string, epsg int, geometrie string",
 }
-LANDED = ("api_pages", "delivery_files", "territory_shapes")
+
+
+def source_folders(source: Source) -> list[str]:
+    return [str(folder).rstrip("/") for folder in (source if isinstance(source, (list, tuple)) else [source])]
 
 
 class RawTables:
-    """A folder in which each raw table is the Parquet file or folder ``<name>.parquet``.
+    """The raw tables of a source: a folder, or several of which the first that has a table gives it.
 
-    The folder may also be the target of the landing jobs, whose published tables are then read instead.
+    In a folder, a table is the one that a landing job has published there, or else the Parquet ``<name>.parquet``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, source: Source):
         use_utc(spark)
         self._spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._folders = source_folders(source)
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = SCHEMAS[name]
-        if landed := self._landed(name):
-            return landed.table(name).read().select(*StructType.fromDDL(schema).names)
+        schema, (store, path) = SCHEMAS[name], self._find(name)
+        if store.table(name).exists():
+            return store.table(name).read().select(*(StructType.fromDDL(schema).names if schema else "*"))
         reader = self._spark.read.schema(schema) if schema else self._spark.read
-        return reader.parquet(self._path(name))
+        return reader.parquet(path)
 
-    def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream of its arriving files."""
+    def stream(self, name: str, files_per_batch: int, progress: str, *, reread: bool = False) -> DataFrame:
+        """The table as a stream of its landings, as :func:`stream_published` explains, or of its arriving files."""
+        store, path = self._find(name)
+        if store.table(name).exists():
+            return stream_published(store.table(name), progress, files_per_batch, reread=reread)
         # By default Spark ignores a new file whose modification time is over a week old.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         reader = self._spark.readStream.schema(SCHEMAS[name]).options(**options)
-        path = self._path(name)
         # A stream accepts a single file only through a pattern.
-        is_folder = FileSystem(self._spark, path).is_folder(path)
-        return reader.parquet(path if is_folder else f"{self._folder}/{{{name}.parquet}}")
+        return reader.parquet(path if store.files.is_folder(path) else f"{store.root}/{{{name}.parquet}}")
 
     def fingerprint(self, *names: str) -> str:
         """Text that changes when one of the tables does; tells whether a saved step is still current."""
-        files = FileSystem(self._spark, self._folder)
         listings = [
-            landed.folders(name) if (landed := self._landed(name)) else sorted(files.walk(self._path(name)))
-            for name in names
+            store.folders(name) if store.table(name).exists() else sorted(store.files.walk(path))
+            for name, (store, path) in zip(names, map(self._find, names))
         ]
         return hashlib.sha256(repr(listings).encode()).hexdigest()
 
-    def _landed(self, name: str) -> Store | None:
-        store = Store(self._spark, self._folder) if name in LANDED else None
-        return store if store and store.table(name).exists() else None
+    @cached_property
+    def _stores(self) -> list[Store]:
+        """Read once, so that tables which were landed together are also read together."""
+        return [Store(self._spark, folder) for folder in self._folders]
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def _find(self, name: str) -> tuple[Store, str]:
+        *others, last = self._stores
+        having = (s for s in others if s.table(name).exists() or f"{name}.parquet" in s.files.names(s.root))
+        store = next(having, last)
+        return store, f"{store.root}/{name}.parquet"

@@ -1,11 +1,13 @@
 """Entry points for the streams.
 
 Each reads the files of a raw table that it has not seen yet, ``files_per_batch`` at a time, and returns the
-stored table once it has caught up. Called again with the same ``target``, it resumes where it stopped.
+stored table once it has caught up. Called again with the same ``target``, it resumes where it stopped. The raw
+table may be one that a landing job publishes; a batch then holds whole landings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from aquifold.plans.sites.register import with_site
 from aquifold.sinks.folds import FoldedTable
 from aquifold.sinks.store import Store
 from aquifold.sources.tables import RawTables
-from aquifold.streaming import levels
+from aquifold.streaming import deliveries, levels
 from aquifold.streaming.runner import run_stream
 
 # A backlog is worked off in batches, so that a stop loses at most one of them.
@@ -44,8 +46,9 @@ def current_index_results(store: Store) -> FoldedTable:
     return FoldedTable(store.table(INDEX_TABLE), lambda results: last_per_key(results, _RESULT_KEY, arrival))
 
 
-def _readings(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    return conform_readings(RawTables(spark, source).stream("level_readings", files_per_batch))
+def _readings(spark: SparkSession, source: str, files_per_batch: int, *, reread: bool) -> Callable[[str], DataFrame]:
+    raw = RawTables(spark, source)
+    return lambda progress: conform_readings(raw.stream("level_readings", files_per_batch, progress, reread=reread))
 
 
 def stream_level_load(
@@ -58,7 +61,8 @@ def stream_level_load(
 ) -> DataFrame:
     """Store each groundwater reading once, late ones too; those over ``max_delay_days`` late are set aside."""
     apply_batch = partial(levels.store_first_arrivals, max_delay_days=max_delay_days)
-    store = run_stream(_readings(spark, source, files_per_batch), target, "level_load", apply_batch)
+    readings = _readings(spark, source, files_per_batch, reread=True)
+    store = run_stream(spark, target, "level_load", readings, apply_batch)
     return levels.first_arrivals(store).read().select(*READING)
 
 
@@ -66,8 +70,8 @@ def stream_monthly_levels(
     spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the monthly statistics of each groundwater station current, however late readings arrive."""
-    readings = _readings(spark, source, files_per_batch)
-    store = run_stream(readings, target, "monthly_levels", levels.update_monthly_totals)
+    readings = _readings(spark, source, files_per_batch, reread=False)
+    store = run_stream(spark, target, "monthly_levels", readings, levels.update_monthly_totals)
     statistics = ("readings", "levels", "min_level", "max_level", "try_divide(level_sum, levels) AS mean_level")
     return levels.monthly_totals(store).read().selectExpr(*levels.STATION_MONTH, *statistics, "last_received_at")
 
@@ -82,7 +86,8 @@ def stream_station_activity(
 ) -> DataFrame:
     """Keep each groundwater station's spells of activity current, so that outages show."""
     apply_batch = partial(levels.update_spells, max_gap_days=max_gap_days)
-    store = run_stream(_readings(spark, source, files_per_batch), target, "station_activity", apply_batch)
+    readings = _readings(spark, source, files_per_batch, reread=True)
+    store = run_stream(spark, target, "station_activity", readings, apply_batch)
     return levels.activity_spells(store, max_gap_days).read()
 
 
@@ -94,23 +99,25 @@ def stream_cyano_alert_state(
     Spark's state is one small row per site. It holds maxima, so an old sample never displaces a newer one.
     """
     raw = RawTables(spark, source)
-    states = (
-        raw.stream("bathing_samples", files_per_batch)
-        .where("site_code IS NOT NULL AND plv_date IS NOT NULL")
-        .withColumn("alert_level", alert_level())
-        .groupBy("site_code")
-        .agg(
-            F.expr("max(struct(plv_date AS last_date, alert_level)) AS latest"),
-            F.expr("max(IF(alert_level > 0, plv_date, NULL)) AS last_alert_date"),
+
+    def states(progress: str) -> DataFrame:
+        return (
+            raw.stream("bathing_samples", files_per_batch, progress)
+            .where("site_code IS NOT NULL AND plv_date IS NOT NULL")
+            .withColumn("alert_level", alert_level())
+            .groupBy("site_code")
+            .agg(
+                F.expr("max(struct(plv_date AS last_date, alert_level)) AS latest"),
+                F.expr("max(IF(alert_level > 0, plv_date, NULL)) AS last_alert_date"),
+            )
         )
-    )
 
     def upsert_states(changed: DataFrame, store: Store) -> None:
         labelled = with_site(changed, raw["monitoring_sites"], "site_code", "site_label")
         rows = labelled.select("site_code", "site_label", "latest.*", "last_alert_date")
         alert_states(store).add(rows.withColumn("updated_at", F.current_timestamp()))
 
-    return alert_states(run_stream(states, target, "alert_states", upsert_states)).read().drop("updated_at")
+    return alert_states(run_stream(spark, target, "alert_states", states, upsert_states)).read().drop("updated_at")
 
 
 def stream_invertebrate_files(
@@ -125,5 +132,20 @@ def stream_invertebrate_files(
         records = index_results(read_records(files, INDICES)).dropna(subset=_RESULT_KEY)
         current_index_results(store).add(records.select(*_RESULT, "received_at", "line_no"))
 
-    arrivals = RawTables(spark, source).stream("delivery_files", files_per_batch).where(F.col("family") == INDICES)
-    return current_index_results(run_stream(arrivals, target, "index_results", upsert_results)).read().select(*_RESULT)
+    arrivals = partial(RawTables(spark, source).stream, "delivery_files", files_per_batch, reread=True)
+    store = run_stream(spark, target, "index_results", arrivals, upsert_results)
+    return current_index_results(store).read().select(*_RESULT)
+
+
+def stream_deliveries(
+    spark: SparkSession, source: str, target: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Load each newly landed index, pressure or bulletin file once into its family's table, and account for all files.
+
+    The tables are ``delivered_indices``, ``delivered_pressures`` and ``delivered_bulletins``. ``delivery_statuses``
+    tells of every file whether it was ``loaded``, or is a ``lock`` file, ``unreadable`` or of an ``other_family``.
+    """
+    raw = RawTables(spark, source)
+    load = partial(deliveries.load_files, sites=raw["monitoring_sites"], codes=raw["code_lists"])
+    store = run_stream(spark, target, "deliveries", partial(raw.stream, "delivery_files", files_per_batch), load)
+    return deliveries.file_accounts(store)

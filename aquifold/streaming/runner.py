@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from aquifold.sinks.store import Store
 
 
 def run_stream(
-    stream: DataFrame, target: str | None, name: str, apply_batch: Callable[[DataFrame, Store], None]
+    spark: SparkSession,
+    target: str | None,
+    name: str,
+    open_stream: Callable[[str], DataFrame],
+    apply_batch: Callable[[DataFrame, Store], None],
 ) -> Store:
     """Apply each micro-batch to the store at ``target`` until the stream has caught up; return the store.
 
-    The stream's offsets are kept in the store, under ``name``. A batch's changes are published together with
-    its number, so a batch that Spark replays after a stop is recognised and not applied again.
+    The stream's offsets are kept in the store, under ``name``, and so is the folder that ``open_stream`` is given for
+    its source's own notes. A batch's changes are published together with its number, so a batch that Spark replays
+    after a stop is recognised and not applied again.
     """
-    store = Store(stream.sparkSession, target)
-    progress = f"_streams/{name}"
+    store, progress = Store(spark, target), f"_streams/{name}"
+    stream = open_stream(f"{store.root}/{progress}-source")
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if store.entry(progress) and store.entry(progress)["last_batch"] >= batch_no:
@@ -30,7 +35,12 @@ def run_stream(
             store.record(progress, last_batch=batch_no)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/{progress}")
-    writer.trigger(availableNow=True).foreachBatch(apply_once).start().awaitTermination()
+    # The trigger availableNow would stop a Python source after its first batch.
+    query = writer.foreachBatch(apply_once).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     if not store.entry(progress):
         # Nothing has arrived yet. An empty batch still gives readers the tables.
         apply_once(store.spark.createDataFrame([], stream.schema), -1)
