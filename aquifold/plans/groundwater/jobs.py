@@ -11,15 +11,27 @@ from pyspark.sql import functions as F
 from aquifold.operators.columns import with_provenance, without_provenance
 from aquifold.operators.ranking import join_codes
 from aquifold.operators.timeseries import complete_days, fill_forward
-from aquifold.plans.groundwater import bulletins, levels
+from aquifold.plans.groundwater import bulletins, drought, levels
 from aquifold.plans.groundwater.forecast import forecast_errors, forecast_levels
 from aquifold.plans.groundwater.regimes import cluster_profiles, seasonal_profiles
 from aquifold.plans.groundwater.stations import LEVEL_STATIONS, reconcile_stations, station_positions
+from aquifold.plans.intake import landing
+from aquifold.plans.intake.refresh import fresh_pages
 from aquifold.plans.sites.register import GROUNDWATER
-from aquifold.sinks.loads import Target, append_newer, merge_by_key, not_yet_loaded, open_table, reload_table
+from aquifold.sinks.loads import (
+    Target,
+    append_newer,
+    merge_by_key,
+    not_yet_loaded,
+    open_table,
+    reload_table,
+    report_run,
+)
 from aquifold.sinks.store import Store
 from aquifold.sources.api import read_records
 from aquifold.sources.deliveries import usable_files
+from aquifold.sources.fetch import PagedApi, paged_api
+from aquifold.sources.sharding import Sharding, key_batches
 from aquifold.sources.tables import RawTables
 from aquifold.sources.workbooks import read_sheets
 from aquifold.workspace import broadcast_if_small, checkpoint
@@ -28,6 +40,42 @@ LEVEL_SOURCE = "groundwater level API"
 BULLETIN_SOURCE = "groundwater expert bulletin"
 
 
+def _positions(raw: RawTables) -> DataFrame:
+    return broadcast_if_small(station_positions(read_records(raw["api_pages"], LEVEL_STATIONS)))
+
+
+def _append_levels(readings: DataFrame, table: Target, run: int) -> None:
+    append_newer(with_provenance(readings.withColumn("run", F.lit(run)), LEVEL_SOURCE), table, "epoch_ms")
+
+
+def land_groundwater_levels(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    service: PagedApi | str,
+    row_limit: int = 20_000,
+    page_size: int | None = None,
+    stations_per_request: int = 50,
+) -> DataFrame:
+    """Fetch the whole history of every registered groundwater station, land it, and load the newer readings.
+
+    ``service`` is the level API or its address. Requests are split until each is within its ``row_limit``; only a
+    station's day that exceeds it alone is left out, and listed in ``level_readings_requests``. The raw table
+    ``level_readings`` is replaced and ``groundwater_levels`` appended to in one step, and only if no page is missing:
+    the load would never go back for the readings of such a page. The result accounts for both, per station and day.
+    """
+    raw, store = RawTables(spark, source), Store(spark, target)
+    landed, loaded = store.table("level_readings"), store.table("groundwater_levels", partition_by="year")
+    batches = key_batches(raw["monitoring_sites"].where(f"typesite = {GROUNDWATER}"), "code", stations_per_request)
+    sharding = Sharding("code_bss", ("date_debut_mesure", "date_fin_mesure"), row_limit)
+    with fresh_pages(paged_api(service, page_size), landing.level_endpoint(), batches, sharding, landed) as pages:
+        report_run(landed, landed.replace(landing.level_records(pages)))
+        readings = levels.conform_readings(landed.read())
+        _append_levels(levels.located_readings(readings, _positions(raw)), loaded, run=len(landed.runs()))
+    return levels.daily_accounts(readings, loaded.read())
+
+
 def groundwater_level_load(
     spark: SparkSession,
     source: str,
@@ -41,11 +89,9 @@ def groundwater_level_load(
     everything for ``None``. Late readings are skipped; ``groundwater_corrections_merge`` takes them.
     """
     raw, table = RawTables(spark, source), open_table(spark, target, "groundwater_levels", partition_by="year")
-    positions = broadcast_if_small(station_positions(read_records(raw["api_pages"], LEVEL_STATIONS)))
-    readings = levels.located_readings(levels.conform_readings(raw["level_readings"]), positions)
+    readings = levels.located_readings(levels.conform_readings(raw["level_readings"]), _positions(raw))
     for run, run_date in enumerate(run_dates, start=1):
-        offered = readings.where(F.col("received_at") < run_date) if run_date else readings
-        append_newer(with_provenance(offered.withColumn("run", F.lit(run)), LEVEL_SOURCE), table, "epoch_ms")
+        _append_levels(readings.where(F.col("received_at") < run_date) if run_date else readings, table, run)
     measures = ("level", "depth", "qualification", "qualification_code")
     return table.read().select(*levels.READING_KEY, *measures, "month", "year", "longitude", "latitude", "run")
 
@@ -103,6 +149,20 @@ def groundwater_daily_levels(spark: SparkSession, source: str) -> DataFrame:
     return fill_forward(days, ["code_bss"], "day", "level")
 
 
+def groundwater_drought_spells(
+    spark: SparkSession, source: str, target: str | None = None, *, percent: int = 20
+) -> DataFrame:
+    """Store each station's gapless daily levels, and its spells below the season's ``percent``-th percentile.
+
+    The tables ``groundwater_daily_levels`` and ``groundwater_drought_spells`` are replaced together.
+    """
+    readings, store = levels.conform_readings(RawTables(spark, source)["level_readings"]), Store(spark, target)
+    with store.transaction():
+        days = reload_table(drought.daily_levels(readings), store.table("groundwater_daily_levels"), LEVEL_SOURCE)
+        spells = drought.drought_spells(days, percent)
+        return reload_table(spells, store.table("groundwater_drought_spells"), LEVEL_SOURCE)
+
+
 def groundwater_vs_normal(spark: SparkSession, source: str, *, months: int = 12) -> DataFrame:
     """Report each station's recent monthly levels beside the all-history figures of the same calendar month."""
     raw = RawTables(spark, source)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aquifold.functions.dates import date_parts
 from aquifold.operators.aggregates import last_per_key, monthly_normals
 from aquifold.operators.periods import latest_month, trailing_months
+from aquifold.operators.sets import union_all
 from aquifold.plans.sites.register import with_site
 
 READING_KEY = ("code_bss", "measured_at")
@@ -42,6 +43,22 @@ def located_readings(readings: DataFrame, positions: DataFrame) -> DataFrame:
     return filed.join(positions, "code_bss", "left")
 
 
+def daily_accounts(landed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per station and day: the readings landed and their range, and those that the first and the later runs loaded."""
+    days = ["code_bss", "day"]
+    return (
+        union_all(landed.selectExpr(*days, "level", "true AS is_landed"), loaded.select(*days, "run"))
+        .groupBy(*days)
+        .agg(
+            F.expr("count(is_landed) AS landed"),
+            F.expr("count_if(run = 1) AS loaded_first"),
+            F.expr("count_if(run > 1) AS loaded_later"),
+            F.expr("min(level) AS min_level"),
+            F.expr("max(level) AS max_level"),
+        )
+    )
+
+
 def monthly_means(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Mean level and depth per registered station, year and month."""
     months = readings.groupBy("code_bss", F.year("day").alias("year"), F.month("day").alias("month")).agg(

@@ -1,7 +1,6 @@
 """From what providers hand over to the raw tables that the jobs read.
 
-The landing jobs of this package make ``api_pages``, ``delivery_files`` and ``territory_shapes``, and database tables
-come from :mod:`aquifold.sinks.database`.
+The ``land_*`` jobs store these tables, and database tables come from :mod:`aquifold.sinks.database`.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ _ALGAE_TABS = {
     MUDFLATS: "vasières_max_",
 }
 _ALGAE_HEADERS = {r"\W": "_", "^nom_du_site$": "nom_site", "^numgeo$": "num_geo"}
-_ALGAE_LABELS = "^(nom_site|num_geo|nature_site|sites_plav)$"
+_ALGAE_LABELS = ("nom_site", "num_geo", "nature_site", "sites_plav")
 _ALGAE_MEASURES = "^(occ|sf|cumul|max|moyenne)_"
 
 
@@ -61,16 +60,33 @@ def _column_types(table: str) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in StructType.fromDDL(SCHEMAS[table])}
 
 
+def in_layout(df: DataFrame, table: str) -> DataFrame:
+    """The columns of the raw table ``table``, in its order and with its types."""
+    return df.selectExpr(*(f"cast({name} AS {kind})" for name, kind in _column_types(table).items()))
+
+
+def level_endpoint() -> Endpoint:
+    return Endpoint(LEVEL_ENDPOINT, _column_types("level_readings"))
+
+
+def biology_endpoint() -> Endpoint:
+    return Endpoint(BIOLOGY_ENDPOINT, _column_types("bio_results"))
+
+
+def level_records(parsed: DataFrame) -> DataFrame:
+    """The readings of parsed pages. One that does not tell when it was received was so when its page was fetched."""
+    records = page_records(parsed, "fetched_at")
+    return records.withColumn("received_at", F.coalesce("received_at", "fetched_at")).drop("fetched_at")
+
+
 def level_readings(pages: DataFrame) -> DataFrame:
-    """The level records of the API's answers; a reading is received when its page was fetched."""
-    fields = {name: kind for name, kind in _column_types("level_readings").items() if name != "received_at"}
-    parsed = parse_pages(pages, Endpoint(LEVEL_ENDPOINT, fields))
-    return page_records(parsed, "fetched_at").withColumnRenamed("fetched_at", "received_at")
+    """The level records of the API's answers."""
+    return level_records(parse_pages(pages, level_endpoint()))
 
 
 def bio_results(pages: DataFrame) -> DataFrame:
     """The biological index records of the API's answers."""
-    return read_records(pages, Endpoint(BIOLOGY_ENDPOINT, _column_types("bio_results")))
+    return read_records(pages, biology_endpoint())
 
 
 def fish_operations(operations: DataFrame, *details: DataFrame) -> DataFrame:
@@ -78,19 +94,28 @@ def fish_operations(operations: DataFrame, *details: DataFrame) -> DataFrame:
 
     The dump names a key alike in every table, so each is joined on the columns that it shares.
     """
-    columns = (f"cast({name} AS {kind})" for name, kind in _column_types("fish_operations").items())
-    return join_natural(operations, *details).selectExpr(*columns)
+    return in_layout(join_natural(operations, *details), "fish_operations")
 
 
 def algae_sheets(workbooks: DataFrame) -> DataFrame:
     """The four wide tabs of algae workbooks as one table, with whichever campaigns they cover."""
+    return sheets_of_cells(algae_cells(workbooks))
+
+
+def algae_cells(workbooks: DataFrame) -> DataFrame:
+    """The cells of the four tabs; a workbook that does not open gives its ``error``."""
     any_tab = re.compile("|".join(_ALGAE_TABS.values()))
-    cells = materialize(read_cells(workbooks.select("file_path", "content"), [any_tab]))
+    return materialize(read_cells(workbooks.select("file_path", "content"), [any_tab]))
+
+
+def sheets_of_cells(cells: DataFrame) -> DataFrame:
+    """The data rows among :func:`algae_cells`, with all the labels and whichever measures have a header."""
     texts = union_all(*(_algae_tab(cells, name) for name in _ALGAE_TABS))
-    labels, measures = (select_matching(texts, pattern).columns for pattern in (_ALGAE_LABELS, _ALGAE_MEASURES))
+    labels = (name if name in texts.columns else f"string(NULL) AS {name}" for name in _ALGAE_LABELS)
+    measures = select_matching(texts, _ALGAE_MEASURES).columns
     numbers = F.transform(F.array(*measures), lambda text: parse_number(text))
     typed = (
-        f"{'int' if measure.startswith('occ') else 'double'}(numbers[{position}]) AS {quoted(measure)}"
+        f"try_cast(numbers[{position}] AS {'int' if measure.startswith('occ') else 'double'}) AS {quoted(measure)}"
         for position, measure in enumerate(measures)
     )
     return texts.withColumn("numbers", numbers).selectExpr("feuille", *labels, *typed)

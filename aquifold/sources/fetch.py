@@ -9,7 +9,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, islice
 
@@ -64,14 +64,15 @@ class PagedApi:
         map and a ``page_size`` of its own. First pages announce how many more there are, and those are then shared
         out over ``connections`` tasks. Answers are saved as they arrive, so that no later step calls the API again.
         """
-        first_pages = self._fetch_pages(requests.withColumn("page", F.lit(1)))
+        first_pages = self.fetch_pages(requests.withColumn("page", F.lit(1)))
         return first_pages.unionByName(self.fetch_listed(further_pages(parse_pages(first_pages)), requests))
 
     def fetch_listed(self, pages: DataFrame, requests: DataFrame) -> DataFrame:
         """Fetch just these pages of ``requests``, such as those that ``missing_pages`` lists."""
-        return self._fetch_pages(pages.select(*REQUEST, "page").join(requests, list(REQUEST)))
+        return self.fetch_pages(pages.select(*REQUEST, "page").join(requests, list(REQUEST)))
 
-    def _fetch_pages(self, pages: DataFrame) -> DataFrame:
+    def fetch_pages(self, pages: DataFrame) -> DataFrame:
+        """Fetch the one ``page`` that each row asks for. The rows have the columns of a request too."""
         wanted = pages.selectExpr(
             "bigint(request_id) AS request_id",
             "endpoint",
@@ -85,6 +86,12 @@ class PagedApi:
         return materialize(answers.withColumn("fetched_at", F.timestamp_micros("fetched_at")))
 
 
+def paged_api(service: PagedApi | str, page_size: int | None = None) -> PagedApi:
+    """``service`` itself, or the API at that address; with another page size if one is given."""
+    api = PagedApi(service) if isinstance(service, str) else service
+    return replace(api, page_size=page_size or api.page_size)
+
+
 def further_pages(parsed: DataFrame) -> DataFrame:
     """The pages after the first that the good first pages among ``parsed`` announce."""
     return number_pages(announced_pages(parsed.where("page = 1")), first=2)

@@ -36,6 +36,7 @@ OUTPUTS = {
         fish_operation_details fish_scores unusable_fish_points""",
     "groundwater_level_load": "groundwater_levels",
     "groundwater_corrections_merge": "corrected_levels",
+    "groundwater_drought_spells": "groundwater_daily_levels groundwater_drought_spells",
     "groundwater_bulletin_load": "groundwater_monthly_states unreadable_bulletins",
     "invertebrate_open_data_publish": """invertebrate_index_results invertebrate_pressure_results
         invertebrate_profile invertebrate_unknown_sites invertebrate_open_data""",
