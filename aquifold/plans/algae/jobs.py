@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aquifold.operators.columns import with_provenance
 from aquifold.operators.joins import flag_membership
-from aquifold.plans.algae import areas, publication
+from aquifold.plans.algae import areas, campaigns, publication
 from aquifold.plans.algae.site_list import monitoring_flags, occurrence_counts
 from aquifold.plans.sites.register import stored_register
 from aquifold.sinks.exports import UNQUOTED, export_csv
 from aquifold.sinks.loads import Target, open_table, reload_table, update_by_key
 from aquifold.sinks.store import Store
-from aquifold.sources.tables import RawTables
+from aquifold.sources.tables import RawTables, source_folders
 from aquifold.workspace import checkpoint
 
 SOURCE = "algae monitoring sheets"
@@ -48,6 +49,23 @@ def algae_dashboard_publish(
         return published
 
 
+def land_algae_campaign(
+    spark: SparkSession, source: str, target: str | None = None, *, workbooks: str, campaign: int
+) -> DataFrame:
+    """Land a campaign's workbooks, publish the dashboard from them, and show its figures beside the campaign before.
+
+    ``workbooks`` is the folder that holds the senders' folders, with one workbook each; ``algae_rejections`` lists
+    those that break this rule or do not open. ``algae_campaign_figures`` keeps the figures of every ``campaign`` year.
+    """
+    store = Store(spark, target)
+    campaigns.land_campaign(workbooks, store)
+    dashboard = algae_dashboard_publish(spark, [store.root, *source_folders(source)], store.root)
+    figures = Store(spark, store.root).table("algae_campaign_figures", partition_by="campaign")
+    own = campaigns.dashboard_figures(dashboard).withColumn("campaign", F.lit(campaign))
+    figures.replace_partitions(own, [campaign])
+    return campaigns.beside_previous(figures.read(), campaign)
+
+
 def algae_monthly_load(spark: SparkSession, source: str, target: Target | str | None = None) -> DataFrame:
     """Reload the monthly areas of the sites under reinforced monitoring."""
     raw = RawTables(spark, source)

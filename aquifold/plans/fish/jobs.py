@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from aquifold.operators.profiling import null_counts
 from aquifold.operators.sets import union_all
 from aquifold.plans.fish import catches, publication, score
-from aquifold.sinks.catalog import CatalogTable, catalog_schema
+from aquifold.plans.fish.dump import land_dump, operation_outcomes, read_dump
+from aquifold.session import use_utc
+from aquifold.sinks.catalog import CatalogSchema
 from aquifold.sinks.exports import DECIMAL_COMMA, export_csv
 from aquifold.sinks.loads import Target, open_table, reload_table, restore_snapshot, resume, snapshot_tables
 from aquifold.sinks.store import Store
-from aquifold.sources.tables import RawTables
+from aquifold.sources.tables import RawTables, source_folders
 from aquifold.workspace import materialize, run_together
 
 SOURCE = "national fish database"
@@ -62,6 +64,23 @@ def fish_atlas_publish(spark: SparkSession, source: str, target: str | None = No
     return stored
 
 
+def land_fish_dump(spark: SparkSession, source: str, target: str | None = None, *, dump: str) -> DataFrame:
+    """Land the relational dump in the folder ``dump`` as the raw fish tables, and publish the atlas from them.
+
+    Lots without an operation are kept in ``fish_orphan_lots``. The result accounts for every operation and lot, and
+    ``fish_outcome_counts`` has the number of operations per outcome.
+    """
+    use_utc(spark)
+    store = Store(spark, target)
+    land_dump(read_dump(spark, dump), store)
+    fish_atlas_publish(spark, [store.root, *source_folders(source)], store.root)
+    store = Store(spark, store.root)
+    with store.transaction():
+        outcomes = reload_table(operation_outcomes(store), store.table("fish_operation_outcomes"), SOURCE)
+        store.table("fish_outcome_counts").replace(outcomes.groupBy("outcome").agg(F.count("*").alias("operations")))
+    return outcomes
+
+
 def fish_catches_in_scope(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List the lots of the operations in the region or a planning area, with their species.
 
@@ -127,10 +146,11 @@ def fish_catalog_publish(
 
     There is one publication per entry of ``dumps_before``, from the operations before that year, or from all for
     ``None``. The schema is created if it is missing, by default under a fresh name; its other tables stay as they are.
+    The four tables change together, so after a failure readers still find the whole publication before.
     """
-    raw, schema = RawTables(spark, source), catalog_schema(spark, schema)
+    raw, catalog = RawTables(spark, source), CatalogSchema(spark, schema)
     sites, codes, regional = raw["monitoring_sites"], raw["code_lists"], materialize(_operations(raw))
-    tables = {name: CatalogTable(spark, f"{schema}.{name}") for name in publication.SUMMED_COLUMNS}
+    tables = {name: catalog.table(name) for name in publication.SUMMED_COLUMNS}
     for before in dumps_before:
         operations = regional.where(F.col("year") < before) if before else regional
         steps = _population(operations, raw), score.index_series(_metrics(operations, raw), sites)
@@ -141,7 +161,7 @@ def fish_catalog_publish(
             "series": series,
             "biennial": score.biennial_means(series),
         }
-        run_together(spark, *(partial(reload_table, rows, tables[name], SOURCE) for name, rows in contents.items()))
+        catalog.publish(*(partial(reload_table, rows, tables[name], SOURCE) for name, rows in contents.items()))
     return publication.account_for({name: table.read() for name, table in tables.items()})
 
 

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from aquifold.functions.arguments import quoted, sql_text
-from aquifold.functions.numbers import plain_decimal
+from aquifold.functions.arguments import as_column, quoted, sql_text
 from aquifold.sources.xlsx import UNREADABLE, Cell, Row, Workbook
 from aquifold.workspace import spread
 
@@ -151,12 +150,14 @@ def read_cells(
 def sheet_as_table(cells: DataFrame, header_row: int = 1) -> DataFrame:
     """The data rows among ``cells`` as text, with a column per header, for sheets whose headers vary.
 
-    Only the distinct headers are fetched, to name the columns; a sheet has at most 16,384.
+    Only the distinct headers are fetched, to name the columns; a sheet has at most 16,384. Numbers keep every digit.
     """
     sheet = ["file_path", "sheet_no"]
     headers = cells.where(f"row_no = {header_row:d}").selectExpr(*sheet, "column_no", "text_value AS header")
     names = sorted(headers.agg(F.collect_set("header")).first()[0])
-    text = F.coalesce("text_value", plain_decimal("number_value"), F.col("date_value").cast("string"))
+    whole = F.col("number_value").try_cast("bigint")
+    values = "text_value", F.when(whole == F.col("number_value"), whole), "number_value", "date_value"
+    text = F.coalesce(*(as_column(value).cast("string") for value in values))
     return (
         cells.where(f"row_no > {header_row:d}")
         .join(headers, [*sheet, "column_no"])
