@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquifold.filesystem import FileSystem
+from aquifold.operators.aggregates import first_per_key
 from aquifold.operators.sets import union_all
 from aquifold.plans.bathing.workbooks import BATHING_FAMILY
 from aquifold.plans.groundwater.bulletins import CUMULATIVE, MONTHLY
@@ -15,12 +17,13 @@ from aquifold.sinks.loads import not_yet_loaded, report_run
 from aquifold.sinks.store import Store
 from aquifold.sources.api import audit_requests, missing_pages, parse_pages
 from aquifold.sources.deliveries import DELIVERY, IS_LOCK_FILE, scan_deliveries, usable_files
-from aquifold.sources.fetch import PagedApi
+from aquifold.sources.fetch import PagedApi, Transport, http_get
 from aquifold.sources.files import list_files, read_files
-from aquifold.sources.shapes import read_geojson
+from aquifold.sources.shapes import NOT_A_COLLECTION, read_geojson
+from aquifold.sources.splitting import RANGE_BYTES, geojson_pieces
 from aquifold.sources.tables import RawTables
 from aquifold.sources.workbooks import SheetChoice, read_cells, unreadable_workbooks
-from aquifold.workspace import materialize
+from aquifold.workspace import keep_measured, materialize
 
 WORKBOOK_FAMILIES = (BATHING_FAMILY, CUMULATIVE, MONTHLY)
 
@@ -32,14 +35,17 @@ def land_api_pages(
     *,
     address: str = "",
     connections: int = PagedApi.connections,
-    attempts: int = PagedApi.attempts,
+    attempts: int | None = PagedApi.attempts,
+    first_pause_seconds: float = PagedApi.first_pause_seconds,
+    transport: Transport = http_get,
 ) -> DataFrame:
     """Fetch from the API at ``address`` every page of the requests in the Parquet table ``source``.
 
     A request has a ``request_id`` and an ``endpoint``, and may have ``parameters`` and a ``page_size``. Pages that an
-    earlier run landed whole are not fetched again; ``api_failed_pages`` lists those that never arrived.
+    earlier run landed whole are not fetched again; ``api_failed_pages`` lists those that never arrived. With
+    ``attempts=None``, a page is tried until its answer is final.
     """
-    api = PagedApi(address, connections=connections, attempts=attempts)
+    api = PagedApi(address, PagedApi.page_size, connections, attempts, first_pause_seconds, transport)
     return land_pages(api, spark.read.parquet(source), Store(spark, target))
 
 
@@ -64,14 +70,29 @@ def land_deliveries(spark: SparkSession, source: str, target: str | None = None)
 
 
 def land_territory_files(
-    spark: SparkSession, source: str, target: str | None = None, *, code: str = "code", label: str = "libelle"
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    code: str = "code",
+    label: str = "libelle",
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Make the polygons of the GeoJSON files under ``source`` the raw table ``territory_shapes``.
 
     ``code`` and ``label`` name properties. ``unreadable_features`` lists the files and features that were set aside.
+    A file of over ``range_bytes`` is shared between tasks in pieces of about that size, with the same result.
     """
-    store = Store(spark, target)
-    features = materialize(read_geojson(read_files(list_files(spark, source), source), code, label))
+    store, listed, is_large = Store(spark, target), list_files(spark, source), F.col("size_bytes") > range_bytes
+    collections, root = read_files(listed.where(~is_large), source), FileSystem(spark, source).qualified(source)
+    if not (large := listed.where(is_large).withColumn("path", F.concat(F.lit(f"{root}/"), "file_path"))).isEmpty():
+        collections = union_all(collections, geojson_pieces(large, range_bytes))
+    is_refused = f"problem <=> '{NOT_A_COLLECTION}'"
+    features, any_refused = keep_measured(materialize, read_geojson(collections, code, label), f"any({is_refused})")
+    if any_refused:
+        # One piece that is refused takes the other pieces of its file with it.
+        refused = first_per_key(features.where(is_refused), ["file_path"], [])
+        features = features.join(refused, "file_path", "left_anti").unionByName(refused).select(*features.columns)
     readable, table = F.col("problem").isNull(), store.table("territory_shapes")
     store.publish(
         lambda: table.replace(features.where(readable).drop("file_path", "problem")),

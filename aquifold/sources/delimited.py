@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Sequence
 
@@ -11,12 +12,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from aquifold.functions.arguments import quoted, sql_text
 from aquifold.operators.columns import with_costly_column
+from aquifold.sources.splitting import RANGE_BYTES, csv_records
 from aquifold.workspace import materialize, spread, task_count
 
 LARGE_FILE_BYTES = 4 * 2**20
 
 # Unless it is told another spelling of null, Spark takes a quoted empty text for one too.
 _NEVER_WRITTEN = "\x00"
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def read_delimited(
@@ -30,36 +33,56 @@ def read_delimited(
     encoding: str = "UTF-8",
     multi_line: bool = True,
     malformed: str | None = None,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Read the columns of ``schema`` by their header, in any order. Declared types keep the leading zeros of codes.
 
     A missing column is an error, and so are files whose headers differ. An empty field is null, and a quoted one
-    empty text. Quoted fields may hold line breaks; without ``multi_line``, they may not, and large files are split
-    between tasks. A malformed line fails the read, unless ``malformed`` names a column in which to report it.
+    empty text. Quoted fields may hold line breaks, unless ``multi_line`` is off. Either way many tasks share a large
+    file: with line breaks, in ranges of ``range_bytes``, provided that it is not compressed and that its encoding
+    extends ASCII. A malformed line fails the read, unless ``malformed`` names a column in which to report it.
     """
-    reader = spark.read.options(
-        header=True,
-        enforceSchema=False,
-        sep=sep,
-        quote='"' if quote else "",
-        escape='"',
-        nullValue=_NEVER_WRITTEN,
-        multiLine=multi_line and quote,
-        ignoreLeadingWhiteSpace=trim,
-        ignoreTrailingWhiteSpace=trim,
-        encoding=encoding,
-    )
+    options = {
+        "sep": sep,
+        "quote": '"' if quote else "",
+        "escape": '"',
+        "nullValue": _NEVER_WRITTEN,
+        "ignoreLeadingWhiteSpace": str(trim),
+        "ignoreTrailingWhiteSpace": str(trim),
+        **({"columnNameOfCorruptRecord": malformed} if malformed else {"mode": "FAILFAST"}),
+    }
+    multi_line = multi_line and quote
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=multi_line, encoding=encoding, **options)
     types = {column.name: column.dataType for column in StructType.fromDDL(schema)}
     headers = {header.lstrip("\ufeff").strip('"'): header for header in reader.csv(path).columns}
     if missing := [name for name in types if name not in headers]:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     layout = StructType([StructField(header, types.get(name, StringType())) for name, header in headers.items()])
     columns = [F.col(quoted(headers[name])).alias(name) for name in types]
-    if not malformed:
-        return reader.csv(path, layout, mode="FAILFAST").select(*columns)
-    lines = reader.csv(path, layout.add(malformed, StringType()), columnNameOfCorruptRecord=malformed)
+    if malformed:
+        layout, columns = layout.add(malformed, StringType()), [*columns, malformed]
+    lines = reader.csv(path, layout)
+
+    is_large = (F.col("_metadata.file_size") > range_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    large = spark.read.format("binaryFile").load(path).where(is_large).selectExpr("path", "length AS size_bytes")
+    if multi_line and list(f'{sep}"\n'.encode(encoding)) == [ord(sep[0]), *b'"\n'] and not large.isEmpty():
+        records = csv_records(large, sep, trim, range_bytes)
+        shared = _parse_records(records, layout, list(headers), options, encoding)
+        lines = lines.where(~is_large).select(*map(quoted, layout.names)).unionByName(shared)
     # Spark parses only the columns that a query uses, so the verdicts are written down while all are read.
-    return materialize(lines.select(*columns, malformed))
+    return materialize(lines.select(*columns)) if malformed else lines.select(*columns)
+
+
+def _parse_records(
+    records: DataFrame, layout: StructType, headers: list[str], options: dict[str, str], encoding: str
+) -> DataFrame:
+    is_utf8 = codecs.lookup(encoding).name == "utf-8"
+    text = F.make_valid_utf8(F.col("record").cast("string")) if is_utf8 else F.decode("record", encoding)
+    found = F.from_csv(text, ", ".join(f"_{at} string" for at in range(len(headers))), options)
+    is_known = found == F.struct(*(F.lit(header).alias(f"_{at}") for at, header in enumerate(headers)))
+    refusal = F.raise_error(F.concat("path", F.lit(" has another CSV header than the other files")))
+    rows = records.where(F.when(~F.col("is_header"), True).when(is_known, False).otherwise(refusal))
+    return with_costly_column(rows, "row", F.from_csv(text, layout.toDDL(), options)).select("row.*")
 
 
 def _split_fields(line: str, sep: str, null_texts: Sequence[str]) -> str:

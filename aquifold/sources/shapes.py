@@ -10,6 +10,8 @@ from aquifold.functions.projection import LAMBERT_93, WGS84, reproject_polygons
 from aquifold.operators.columns import with_costly_column
 from aquifold.workspace import spread
 
+NOT_A_COLLECTION = "not a feature collection"
+
 _GEOMETRY = "type string, coordinates string"
 _MULTIPOLYGON_TEXT = """CASE geometry.type
     WHEN 'MultiPolygon' THEN geometry.coordinates
@@ -50,7 +52,7 @@ def read_geojson(files: DataFrame, code: str = "code", label: str = "libelle") -
         f"""concat('{{"type":"MultiPolygon","coordinates":', {_MULTIPOLYGON_TEXT}, '}}') AS geometrie""",
         "file_path",
         f"""CASE
-            WHEN NOT is_collection THEN 'not a feature collection'
+            WHEN NOT is_collection THEN '{NOT_A_COLLECTION}'
             WHEN {_AS_MULTIPOLYGON} IS NULL THEN 'not a readable polygon'
         END AS problem""",
     )
