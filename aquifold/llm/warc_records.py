@@ -92,9 +92,20 @@ def index_line(page: Capture, date: str, **facts: str | int) -> str:
     key = page.uri.lower()
     if address := _WEB_ADDRESS.match(key):
         key = f"{','.join(reversed(address[1].split('.')))}{address[2] or ''})/{address[3]}"
+    # A leading exclamation mark would make it a line about the index itself.
+    key = re.sub("^!", "%21", key)
     return f"{key} {re.sub('[^0-9]', '', date)} {json.dumps({'url': page.uri, **facts})}\n"
 
 
+def count_line(records: int) -> str:
+    """The first line of an index, which tells a reader how many records it must find."""
+    return f"!meta 0 {json.dumps({'records': records})}\n"
+
+
+def parse_count_line(line: bytes) -> int | None:
+    return int(found[1]) if (found := re.fullmatch(rb'!meta 0 \{"records": (\d+)}\s*', line)) else None
+
+
 def parse_index_line(line: bytes) -> tuple[str, int, int] | None:
     """The file name, offset and length of a record; nothing for an empty line or one about the index itself."""
     if not line.strip() or line.startswith(b"!"):

@@ -30,7 +30,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from aquifold.filesystem import FileSystem
 from aquifold.llm.batches import column, text_or_empty
-from aquifold.llm.warc_records import Capture, build_record, index_line, parse_index_line, parse_record, payload_digest
+from aquifold.llm.warc_records import (
+    Capture,
+    build_record,
+    count_line,
+    index_line,
+    parse_count_line,
+    parse_index_line,
+    parse_record,
+    payload_digest,
+)
 from aquifold.llm.zip_directory import STORED, data_offset, member_lines, read_directory
 from aquifold.operators.joins import join_null_safe, lookup
 from aquifold.sources.files import locate
@@ -75,8 +84,8 @@ def write_archives(
     The payload is the page in UTF-8, empty for null. Of equal payloads of at least ``min_revisit_bytes``, the one
     with the smallest key (null last, then by address) is a response and the others revisit it. Only digests are
     shuffled to find those. Rows that agree in key, address and page are written alike. A page without an address
-    gets a URN, other columns are not read, and no rows give no archives. An archive appears whole or not at all, and
-    a task that is run again replaces its own.
+    gets a URN, one of any length is written whole, other columns are not read, and no rows give no archives. An archive
+    appears whole or not at all, and a task that is run again replaces its own.
     """
     if FileSystem(pages.sparkSession, folder).names(folder):
         raise FileExistsError(f"{folder} is not empty")
@@ -164,7 +173,8 @@ def _write_archive(folder: str, date: str, batches: Iterable[pa.RecordBatch]) ->
     draft, index = f"{path}/.{uuid.uuid4().hex}.draft", []
     with files.open_output_stream(draft, buffer_size=2**20) as stream, zipfile.ZipFile(stream, "w") as package:
         resources = [_store(package, f"archive/{_DATA_FILE}", _records(chain([first], rows), date, index))]
-        resources.append(_store(package, "indexes/index.cdxj", map(str.encode, sorted(index))))
+        lines = map(str.encode, [count_line(len(index)), *sorted(index)])
+        resources.append(_store(package, "indexes/index.cdxj", lines))
         description = {"profile": "data-package", "wacz_version": "1.1.1", "created": date, "resources": resources}
         _store(package, "datapackage.json", [json.dumps(description).encode()])
     files.move(draft, f"{path}/{name}")
@@ -211,10 +221,14 @@ def _index_entries(archive: str) -> Iterator[dict]:
         if warcs and not indexes:
             raise ValueError("it has no index")
         starts = {posixpath.basename(member.name): (member.name, data_offset(file, member)) for member in warcs}
-        lines = chain.from_iterable(member_lines(file, index) for index in indexes)
-        for name, offset, length in filter(None, map(parse_index_line, lines)):
-            member, start = starts[posixpath.basename(name)]
-            yield {"archive": archive, "member": member, "offset": start + offset, "length": length}
+        for index in indexes:
+            lines, found = member_lines(file, index), 0
+            announced = parse_count_line(first := next(lines, b""))
+            for name, offset, length in filter(None, map(parse_index_line, chain([first], lines))):
+                (member, start), found = starts[posixpath.basename(name)], found + 1
+                yield {"archive": archive, "member": member, "offset": start + offset, "length": length}
+            if announced not in (None, found):
+                raise ValueError(f"its index lists {found} of {announced} records")
 
 
 def _read_records(stretch_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

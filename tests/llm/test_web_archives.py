@@ -9,11 +9,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from aquifold.catalogue import sql_definition
 from aquifold.llm.jobs import archived_pages, read_table
+from aquifold.llm.warc_records import Capture, index_line, parse_index_line
 from aquifold.llm.web_archives import find_archives, read_indexes, read_records, resolve_revisits, write_archives
 from aquifold.llm.zip_directory import data_offset, member_lines, read_directory
 from tests.comparison import assert_rows, duckdb_over
@@ -107,6 +110,24 @@ def test_small_payloads_are_all_responses_and_one_archive_is_read_by_many_tasks(
     assert read_records(entries.where(F.col("offset") == records[7].offset)).first().page_id == records[7].page_id
 
 
+@given(st.text() | st.text().map("http://".__add__))
+@example("!bad")
+@example("http://example.!/")
+def test_every_address_gets_an_index_line_that_is_read_back(url):
+    line = index_line(Capture(1, url), "2020", filename="a.warc", offset=3, length=4)
+    assert line.count("\n") == 1 and parse_index_line(line.encode()) == ("a.warc", 3, 4)
+
+
+def test_an_index_that_has_lost_a_line_is_refused(frame, target):
+    archives = write_archives(frame(PAGES, [(1, "!bad", "x"), (2, "good", "x")]).coalesce(1), target)
+    found = resolve_revisits(read_records(read_indexes(archives)))
+    assert_rows(found.select("page_id", "payload_bytes", "refers_to"), [(1, 1, None), (2, 1, 1)])
+    (path,) = Path(target).iterdir()
+    path.write_bytes(path.read_bytes().replace(b"\ngood ", b"\n!ood "))
+    with pytest.raises(PythonException, match="1 of 2 records"):
+        read_indexes(archives).collect()
+
+
 def test_no_pages_give_no_archives(frame, target):
     assert resolve_revisits(read_records(read_indexes(write_archives(frame(PAGES, []), target)))).collect() == []
 
