@@ -23,7 +23,7 @@ from aquifold.llm.licenses import fit_license_model, scan_licenses
 from aquifold.llm.manifest import Manifest, build_manifest, inclusion_proofs, verify_dataset
 from aquifold.llm.merkle import fingerprint_documents
 from aquifold.llm.mixing import cyclic_weights, plan_mixture
-from aquifold.llm.neighbours import fit_forest, index_vectors, search_index
+from aquifold.llm.neighbours import nearest_neighbours
 from aquifold.llm.quality import describe_texts, fit_quality, score_quality
 from aquifold.llm.simhash import near_duplicate_groups
 from aquifold.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -143,9 +143,7 @@ def near_duplicates(
 def nearest_embeddings(spark: SparkSession, source: str, neighbours: int = 5, query_every: int = 50) -> DataFrame:
     """The nearest embeddings, among all, of each embedding whose id is a multiple of ``query_every``."""
     vectors = read_table(spark, source, "embeddings")
-    forest = fit_forest(vectors, neighbours=neighbours)
-    queries = vectors.where(F.col("vec_id") % query_every == 0)
-    return search_index(index_vectors(vectors, forest), forest, queries, neighbours)
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), neighbours)
 
 
 def document_licenses(spark: SparkSession, source: str) -> DataFrame:

@@ -18,14 +18,34 @@ from pyspark.sql import functions as F
 from aquifold.llm.batches import column, piecewise, ranges, share
 from aquifold.llm.forest import Forest
 from aquifold.llm.sampling import bounded_sample
+from aquifold.operators.sets import union_all
 from aquifold.workspace import keep_measured, materialize
 
 ROWS_PER_BLOCK = 8_192
 QUERIES_PER_BLOCK = 16_384
+MAX_LENGTHS = 64
 
 _FOUND = "query_id long, vec_id long, score double"
 
 
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, neighbours: int = 5, *, key: str = "vec_id", vector: str = "embedding"
+) -> DataFrame:
+    """Index ``vectors`` and search them, with the result of :func:`search_index`.
+
+    Vectors of different lengths have no cosine, so each length among the queries gets a forest of its own. More than
+    ``MAX_LENGTHS`` lengths are an error.
+    """
+    lengths = _usable(queries, key, vector).select(F.size("vector")).distinct().limit(MAX_LENGTHS + 1).collect()
+    if len(lengths) > MAX_LENGTHS:
+        raise ValueError(f"the queries have more than {MAX_LENGTHS} different lengths")
+    names, found = {"key": key, "vector": vector}, []
+    for (length,) in lengths or [(0,)]:
+        forest = fit_forest(vectors.where(F.size(column(vector)) == length), neighbours=neighbours, **names)
+        found.append(search_index(index_vectors(vectors, forest, **names), forest, queries, neighbours, **names))
+    return union_all(*found)
+
+
 def fit_forest(
     vectors: DataFrame,
     *,
@@ -49,9 +69,9 @@ def fit_forest(
     commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return Forest.single_leaf(0)
-    rows = rows.where(F.size("vector") == commonest.length)
-    sample = bounded_sample(rows, F.lit(0), F.col("id"), min(max_rows, max_components // commonest.length))
-    units = _units(sample.select("vector").toArrow()["vector"].combine_chunks(), commonest.length)
+    rows = rows.where(F.size("vector") == commonest.length).select("vector")
+    sample = bounded_sample(rows, F.lit(0), F.col("vector"), min(max_rows, max_components // commonest.length))
+    units = _units(sample.toArrow()["vector"].combine_chunks(), commonest.length)
     return Forest.grow(np.unique(units, axis=0), trees, max(leaf_size, neighbours + 1), neighbours, recall, seed)
 
 
@@ -79,6 +99,7 @@ def search_index(
 
     A row with the query's own id is no candidate, and ties go to the smaller id. An id that occurs several times, in
     the index or among the queries, counts once, with its best score. With no queries or rows, the result is empty.
+    Only the queries of the forest's length are answered; :func:`nearest_neighbours` takes all lengths.
     """
     probing = _with_leaves(_usable(queries, key, vector), forest, Forest.probed_leaves)
     probing, query_count = keep_measured(materialize, probing)

@@ -20,18 +20,19 @@ _LOTS = _HASH_BITS * _LOTS_PER_HALVING + 1
 def bounded_sample(
     df: DataFrame, label: Column, key: Column, max_rows: int, size: Column | None = None, max_size: int = 0
 ) -> DataFrame:
-    """Per non-null ``label``, at most ``max_rows`` rows whose ``size`` adds up to at most ``max_size``.
+    """Per non-null ``label``, at most ``max_rows`` distinct rows whose ``size`` adds up to at most ``max_size``.
 
-    A hash of ``key`` deals the rows into lots of geometrically falling size. The lots are measured by one small
-    aggregation and taken, largest first, if they still fit. So no rows are sorted or shuffled, the sample does not
-    depend on partitioning, and a label that fits within the bounds is taken whole.
+    Rows with the same label and ``key`` must be equal; they count once. A hash of the key deals the rows into lots of
+    geometrically falling size. The lots are measured by shuffling only hashes, and taken, largest first, if they still
+    fit. So the sample does not depend on partitioning, and a label that fits within the bounds is taken whole. No label
+    goes without a row: if none of its lots fits, its smallest row is taken.
     """
-    uniform = (F.pmod(F.xxhash64(key), F.lit(2**_HASH_BITS)) + 1) / 2**_HASH_BITS
-    lot = F.floor(-F.log2(uniform) * _LOTS_PER_HALVING)
-    label_hash, df = F.xxhash64(label), df.where(label.isNotNull())
+    hashed, label_hash, df = F.xxhash64(key), F.xxhash64(label), df.where(label.isNotNull())
     lots = (
-        df.groupBy(label_hash.alias("label"), lot.alias("lot"))
-        .agg(F.count("*"), F.sum(F.lit(0) if size is None else size))
+        df.select(label_hash.alias("label"), hashed.alias("hash"), (F.lit(0) if size is None else size).alias("size"))
+        .distinct()
+        .groupBy("label", _lot(F.col("hash")).alias("lot"))
+        .agg(F.count("*"), F.sum("size"), F.min(F.struct("size", "hash")))
         .orderBy("label", "lot")
         .limit(MAX_LABELS * _LOTS + 1)
         .collect()
@@ -39,17 +40,25 @@ def bounded_sample(
     if len({row.label for row in lots}) > MAX_LABELS:
         raise ValueError(f"cannot sample for more than {MAX_LABELS} different labels")
 
-    taken, rows_so_far, size_so_far = [], Counter(), Counter()
-    for group, number, rows, lot_size in lots:
+    taken, smallest, rows_so_far, size_so_far = [], {}, Counter(), Counter()
+    for group, number, rows, lot_size, least in lots:
+        smallest[group] = min(least, smallest.get(group, least))
         if rows_so_far[group] + rows <= max_rows and size_so_far[group] + lot_size <= max_size:
             rows_so_far[group] += rows
             size_so_far[group] += lot_size
             taken.append(group ^ number)
-    return df.where(label_hash.bitwiseXOR(lot).isin(taken))
+    alone = [group ^ least.hash for group, least in smallest.items() if not rows_so_far[group]]
+    is_taken = label_hash.bitwiseXOR(_lot(hashed)).isin(taken) | label_hash.bitwiseXOR(hashed).isin(alone)
+    return df.where(is_taken).distinct()
+
+
+def _lot(hashed: Column) -> Column:
+    uniform = (F.pmod(hashed, F.lit(2**_HASH_BITS)) + 1) / 2**_HASH_BITS
+    return F.floor(-F.log2(uniform) * _LOTS_PER_HALVING)
 
 
 def labelled_texts(df: DataFrame, text: str, label: str, max_rows: int, max_bytes: int) -> dict[Any, list[str]]:
-    """Fetch, per label, up to ``max_rows`` distinct whole texts of together at most ``max_bytes``.
+    """Fetch, per label, up to ``max_rows`` distinct whole texts of together at most ``max_bytes``, or else one.
 
     Rows without a label or a text are left out. Labels and texts come sorted.
     """

@@ -11,7 +11,7 @@ from aquifold.llm import ngrams
 from aquifold.llm.batches import pieces
 from aquifold.llm.linear import SparseRows, cross_entropy, fit_linear, logistic, squared_hinge
 from aquifold.llm.ngrams import CharacterNgrams, WordNgrams
-from aquifold.llm.sampling import MAX_LABELS, bounded_sample
+from aquifold.llm.sampling import MAX_LABELS, bounded_sample, labelled_texts
 
 
 def test_pieces_keep_every_row_whole_and_in_order():
@@ -33,6 +33,18 @@ def test_a_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     assert 90 < sum(row.label == "hot" for row in sample(rows, size=F.lit(10), max_size=1_000)) <= 100
 
 
+@pytest.mark.parametrize("copies", [900, 100_000])
+def test_copies_do_not_crowd_their_text_out_of_a_sample(spark, copies):
+    rows = spark.range(12 * copies).selectExpr("id % 4 AS label", "concat('text ', id % 12 + 10) AS text")
+    expected = {label: [f"text {number + 10}" for number in range(label, 12, 4)] for label in range(4)}
+    assert labelled_texts(rows, "text", "label", 600, 1_000) == expected
+
+
+def test_a_label_whose_texts_are_all_too_long_keeps_its_shortest(frame):
+    rows = frame("label string, text string", [("a", "x" * 30), ("a", "x" * 20), ("b", "y"), ("b", "x" * 20)])
+    assert labelled_texts(rows, "text", "label", 600, 10) == {"a": ["x" * 20], "b": ["y"]}
+
+
 def test_too_many_labels_are_refused(spark):
     with pytest.raises(ValueError, match="labels"):
         bounded_sample(spark.range(MAX_LABELS + 1), F.col("id"), F.col("id"), 10)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aquifold.llm.jobs import nearest_embeddings, read_table
-from aquifold.llm.neighbours import fit_forest, index_vectors, measure_recall, search_index
+from aquifold.llm.neighbours import fit_forest, index_vectors, measure_recall, nearest_neighbours, search_index
 from tests.comparison import assert_rows
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -72,3 +72,10 @@ def test_odd_rows(frame):
 def test_no_rows_no_queries_and_no_other_row(frame):
     nothing, one = frame(VECTORS, []), frame(VECTORS, [(0, [1.0])])
     assert search(nothing, one).collect() == search(one, nothing).collect() == search(one, one).collect() == []
+    assert nearest_neighbours(nothing, one).collect() == nearest_neighbours(one, nothing).collect() == []
+
+
+def test_queries_of_a_rarer_length_are_answered_too(frame):
+    vectors = frame(VECTORS, enumerate([[1.0, 0.0], [2.0, 0.0], [0.0, 1.0], [1.0, 0.0, 0.0], [-1.0, 0.0, 0.0]]))
+    expected = [(0, 1, 1.0), (1, 0, 1.0), (2, 0, 0.0), (3, 4, -1.0), (4, 3, -1.0)]
+    assert_rows(nearest_neighbours(vectors, vectors, 1).drop("rank"), expected)

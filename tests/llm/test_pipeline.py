@@ -43,6 +43,13 @@ def test_odd_rows_pass_through_all_stages(spark, odd_docs, tiny):
     assert ids(results["bpe_encoding"]) == ids(results["source_mixing"])
 
 
+def test_the_later_stages_take_null_and_empty_texts_on_their_own(spark, odd_docs, tiny):
+    unique, mixed, encoded = (stage(spark, odd_docs, tiny).collect() for _, stage in corpus_pipeline.STAGES[2:])
+    assert ids(unique) == {1: 1, 4: 1, 5: 1, 6: 1, 7: 2, None: 1, -8: 1}
+    assert set(mixed) <= set(odd_docs.collect()) and ids(mixed) <= ids(odd_docs.collect() * 2)
+    assert ids(encoded) == ids(odd_docs.collect()) and {row.doc_id for row in encoded if not row.n_tokens} == {1, 2, 3}
+
+
 def test_no_rows_stay_no_rows(spark, frame, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     frame("doc_id long, toxic int", []).write.parquet(str(tmp_path / "labels.parquet"))
