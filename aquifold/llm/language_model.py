@@ -6,8 +6,9 @@ the words that end like it, and takes the part of that symbol's probability that
 the model is a proper distribution over all the words of the corpus, however many, plus unseen ones.
 
 Spark counts every word. The counts of the frequent ones are broadcast, and the rest stay in a table to which their
-few occurrences are joined. Training is by rounds: each task improves the network on its own documents, and Spark
-averages the results (McDonald et al., *Distributed Training Strategies for the Structured Perceptron*, 2010).
+few occurrences are joined. Training is by rounds: a copy of the network is improved on each shard of the documents, and
+Spark averages the results (McDonald et al., *Distributed Training Strategies for the Structured Perceptron*, 2010). A
+hash of its content decides a document's round, its shard and its place there, so files and tasks do not matter.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.llm.batches import column, pieces, piecewise, share, struct_of, text_or_empty, unused_name
-from aquifold.llm.gru import Network, Trainer
-from aquifold.workspace import materialize
+from aquifold.llm.gru import END, Network, Trainer
+from aquifold.workspace import keep_measured, materialize
 
 SMOOTHING = 0.1
 
@@ -36,6 +39,10 @@ _LONGEST_FREQUENT_WORD = 64
 _PIECE_BYTES = 12 * 2**20
 _WARM_UP_PASSES = 2
 _WARM_UP_RATE = 0.01
+# A round has shards of at most the larger size. A short one is still cut into several, down to the smaller size.
+_SHARD_TOKENS, _FEWEST_SHARD_TOKENS, _SHARDS_OF_SHORT_ROUND = 2**21, 2**16, 8
+# Weights are averaged in fixed point, where the order of a sum does not matter.
+_UNITS_PER_ONE = 2**24
 
 
 @dataclass(frozen=True)
@@ -101,12 +108,12 @@ def fit_language_model(
     warm_up_tokens: int = 1_000_000,
     frequent_words: int = 400_000,
 ) -> LanguageModel:
-    """Count and learn from every token of ``docs``. A null text is empty, and repeated rows count each time.
+    """Count every token of ``docs``, repeated rows each time, and learn from every distinct text. A null one is empty.
 
     The network has ``hidden`` units and ``classes`` squared symbols. A hash deals the documents into one round per
-    learning rate in ``rates``. Before those, about ``warm_up_tokens`` give all tasks a common start, without which
-    their weights could not be averaged. At most ``frequent_words`` counts are broadcast. The counts never depend on
-    how ``docs`` is partitioned; the weights do, slightly.
+    learning rate in ``rates``. Before those, two short rounds over about ``warm_up_tokens`` give all shards a common
+    start, without which they would drift too far apart to be averaged. At most ``frequent_words`` counts are
+    broadcast. Neither the counts nor the weights depend on how ``docs`` is ordered or partitioned.
     """
     if classes % 2 or not 2 <= classes <= 256:
         raise ValueError("classes must be an even number from 2 to 256")
@@ -116,12 +123,14 @@ def fit_language_model(
     vocabulary, tokens, distinct = _summarise(counts, endings, frequent_words)
     network, shared = Network.untrained(hidden, vocabulary.masses), share(docs.sparkSession, vocabulary)
 
-    lot = F.pmod(F.xxhash64("text"), F.lit(2**48))
-    warm_up = texts.where(lot < 2**48 * (warm_up_tokens / max(tokens, 1))).distinct()
-    warm_up = warm_up.coalesce(1).sortWithinPartitions(lot)
-    network = _train_round(warm_up, shared, network, _WARM_UP_RATE, _WARM_UP_PASSES)
-    for number, rate in enumerate(rates):
-        network = _train_round(texts.where(lot % len(rates) == number), shared, network, rate)
+    encoded = texts.select(piecewise(partial(_encode, shared), F.col("text"), "binary", _PIECE_BYTES).alias("symbols"))
+    encoded, to_learn = keep_measured(materialize, encoded.distinct(), "coalesce(sum(length(symbols) div 2), 0)")
+    lot = F.pmod(F.xxhash64("symbols"), F.lit(2**48))
+    warm_up = encoded.where(lot < 2**48 * (warm_up_tokens / max(to_learn, 1))), min(warm_up_tokens, to_learn)
+    rounds = [(*warm_up, _WARM_UP_RATE)] * _WARM_UP_PASSES
+    rounds += [(encoded.where(lot % len(rates) == at), to_learn // len(rates), rate) for at, rate in enumerate(rates)]
+    for seed, (documents, size, rate) in enumerate(rounds):
+        network = _train_round(documents, size, network, rate, seed)
     return LanguageModel(counts.drop("ending"), tokens, distinct, shared, network)
 
 
@@ -210,21 +219,31 @@ def _summarise(counts: DataFrame, endings: int, frequent_words: int) -> tuple[Vo
     return Vocabulary(words, word_counts, masses + SMOOTHING), int(tokens.sum()), int(distinct.sum())
 
 
-def _train_round(texts: DataFrame, vocabulary: Broadcast, start: Network, rate: float, passes: int = 1) -> Network:
-    """Train a copy of ``start`` in each task, and average the copies by the number of tokens that they saw."""
+def _encode(vocabulary: Broadcast, texts: pa.Array) -> pa.Array:
+    """The symbols of each text, two bytes apiece."""
+    symbols = vocabulary.value.symbols(texts)
+    offsets = np.append(0, 2 * np.flatnonzero(symbols == END) + 2).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(symbols)])
+
+
+def _train_round(documents: DataFrame, tokens: int, start: Network, rate: float, seed: int) -> Network:
+    """Train a copy of ``start`` on each shard of about ``tokens`` in all, and average the copies by what they saw."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, seen = Trainer(start, rate), 0
-        for symbols in map(vocabulary.value.symbols, _text_pieces(batches)):
-            seen += len(symbols)
-            for _ in range(passes):
-                trainer.learn(symbols)
-        if seen:
-            values = trainer.network.parameters
-            yield pa.record_batch({"at": np.arange(len(values)), "value": values, "seen": np.full(len(values), seen)})
-
-    copies = texts.mapInArrow(train, "at long, value float, seen long")
-    means = copies.groupBy("at").agg(F.expr("sum(double(value) * seen) / sum(seen) AS value")).toArrow()
+        rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["symbols"].to_pylist()))
+        for _, own in groupby(rows, itemgetter(0)):
+            symbols, trainer = np.frombuffer(b"".join(map(itemgetter(1), own)), np.uint16), Trainer(start, rate)
+            trainer.learn(symbols)
+            units = np.rint(trainer.network.parameters * _UNITS_PER_ONE).astype(np.int64)
+            seen = np.full(len(units), len(symbols))
+            yield pa.record_batch({"at": np.arange(len(units)), "units": units, "seen": seen})
+
+    shards = max(math.ceil(tokens / _SHARD_TOKENS), min(tokens // _FEWEST_SHARD_TOKENS, _SHARDS_OF_SHORT_ROUND), 1)
+    place = F.xxhash64(F.lit(seed), "symbols")
+    dealt = documents.withColumn("shard", F.pmod(place, shards).cast("int")).repartitionById(shards, "shard")
+    in_order = dealt.withColumn("place", place).sortWithinPartitions("shard", "place", "symbols")
+    mean = f"double(sum(cast(units AS decimal(18)) * seen)) / sum(seen) / {_UNITS_PER_ONE} AS value"
+    means = in_order.mapInArrow(train, "at long, units long, seen long").groupBy("at").agg(F.expr(mean)).toArrow()
     return Network(start.hidden, start.width, means.sort_by("at")["value"].to_numpy()) if len(means) else start
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from aquifold.llm import language_model
 from aquifold.llm.gru import END, Network
 from aquifold.llm.jobs import language_model_scores, read_table
 from aquifold.llm.language_model import SMOOTHING, Vocabulary, fit_language_model, score_documents
@@ -106,6 +107,29 @@ def test_odd_rows_are_counted_exactly_however_few_counts_are_broadcast(odd_docs,
     assert all(-math.inf < row.score < 0 and row.word == "extra" for row in scored.collect())
 
 
+def test_a_likelihood_is_that_of_a_plain_network_taken_step_by_step(network):
+    symbols, state, total = [3, 9, 14, 14, 1, END], np.zeros(5), 0.0
+    to_update, to_reset, from_input, from_state = np.split(network.gate_weights.astype(float), 4)
+    for before, symbol in zip([END, *symbols], symbols):
+        given, nothing = network.embedding[before], np.zeros(5)
+        update, reset = (1 / (1 + np.exp(-2 * gate @ [*given, *state, 1])) for gate in (to_update, to_reset))
+        candidate = np.tanh(from_input @ [*given, *nothing, 1] + reset * (from_state @ [*nothing, *state, 1]))
+        state = update * state + (1 - update) * candidate
+        for softmax, choice in ((-1, symbol // 4), divmod(symbol, 4)):
+            odds = np.exp(network.output_weights[softmax] @ [*state, 1])
+            total += math.log(odds[choice] / odds.sum())
+    found = network.log_likelihoods(np.array(symbols, np.uint16), np.array([len(symbols)]))
+    assert found[0] == pytest.approx(total, rel=1e-5)
+
+
+def test_the_weights_do_not_depend_on_order_or_partitioning(texts, monkeypatch):
+    monkeypatch.setattr(language_model, "_SHARD_TOKENS", 1_000)
+    docs = texts([prose(Random(seed % 150), 40) for seed in range(200)])
+    layouts = docs.coalesce(1), docs.repartition(8).sortWithinPartitions("text")
+    first, second = (fit_language_model(layout, classes=4, warm_up_tokens=3_000).network for layout in layouts)
+    assert first.parameters.tolist() == second.parameters.tolist()
+
+
 def test_no_rows(odd_docs, no_docs):
     model = fit_language_model(no_docs)
     assert score_documents(no_docs, model).collect() == []
