@@ -124,6 +124,7 @@ LICENSES = (
 GRANTS = (
     "{}",
     "License: {}",
+    "SPDX-License-Identifier: {}",
     "Licensed under {}.",
     "Licensed under the {}.",
     "Released under the {}.",

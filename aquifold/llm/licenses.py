@@ -3,8 +3,8 @@
 The classifier is a multinomial logistic regression over the presence of words and word pairs. It learns the
 families from damaged and embedded copies of their notices, and the class ``unknown`` from a bounded sample of the
 corpus itself. A scale and an offset for ``unknown``, fitted on held-out examples, calibrate its probabilities. A
-prediction is confirmed if the paragraph holds most word pairs of one of the family's templates, which also names the
-licence. Scanning is one pass over the texts, without a shuffle.
+paragraph may state several families. Each is confirmed if the paragraph holds most word pairs of one of its templates,
+and all those with the version, which also names the licence. Scanning is one pass over the texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -41,28 +41,40 @@ _FINDING = pa.struct(
 )
 # A paragraph ends with a line that ends a sentence, or before a line without words. Other lines are only wrapped.
 _PARAGRAPH_END = re.compile(r"\n(?:[^\w\n]*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))")
+# From words that deny a licence, or only compare with one, to the end of their clause.
+_NOT_GRANTED = re.compile(
+    r"(?:(?:\bnot|n't|\bnever|\bno\s+longer)\s+(?:\w+\s+){0,2}(?:under|covered\s+by|subject\s+to)"
+    r"|\b(?:unlike|complements|(?:in)?compatible\s+with|similar\s+to|instead\s+of|rather\s+than))\b"
+    r".*?(?=[.;!?](?:\s|$)|,\s+(?!v)|\bbut\b|$)",
+    re.IGNORECASE | re.DOTALL,
+)
+_SPDX_TAG = "SPDX-License-Identifier:"
+_CLAUSE_END = re.compile(r"[.;!?]\s+|,?\s+(?:or|and)\s+")
 _FILTER_BITS = 20
 _EXAMPLES_PER_FAMILY = 300
 
 
 class Templates:
-    """The word pairs of every name and notice, by family."""
+    """By family, the word pairs of every name and notice, and among them those that hold a number."""
 
     def __init__(self, licenses: Sequence[License]):
-        self.pairs: dict[str, list[tuple[str, set[int]]]] = {}
+        self.pairs: dict[str, list[tuple[str, set[int], set[int]]]] = {}
         for known in licenses:
-            for pairs in filter(None, _word_pairs([*known.names, *known.notices])):
-                self.pairs.setdefault(known.family, []).append((known.identifier, pairs))
+            wordings = [*known.names, *known.notices]
+            unnumbered = _word_pairs([re.sub(r"\d", "x", wording) for wording in wordings])
+            for pairs, plain in zip(_word_pairs(wordings), unnumbered):
+                if pairs:
+                    self.pairs.setdefault(known.family, []).append((known.identifier, pairs, pairs - plain))
 
     def compare(self, pairs: set[int], family: str) -> tuple[float, str | None]:
-        """The share of a template's pairs that a paragraph holds, and its licence if that is enough.
+        """The share of a template's pairs that a paragraph holds, and its licence if that is enough and of its version.
 
         Of several confirmed templates, the one with most pairs found, less those missing, is the most specific.
         """
-        shared = [(len(pairs & wanted), len(wanted), name) for name, wanted in self.pairs[family]]
-        confirmed = [(2 * found - size, found / size, name) for found, size, name in shared]
+        shared = [(len(pairs & own), len(own), name, version <= pairs) for name, own, version in self.pairs[family]]
+        confirmed = [(2 * found - size, found / size, name) for found, size, name, has_version in shared if has_version]
         confirmed = [match for match in confirmed if match[1] >= MIN_SIMILARITY]
-        return max(confirmed)[1:] if confirmed else (max(found / size for found, size, _ in shared), None)
+        return max(confirmed)[1:] if confirmed else (max(found / size for found, size, *_ in shared), None)
 
 
 @dataclass(frozen=True)
@@ -92,15 +104,22 @@ class LicenseModel:
     def scan(self, texts: Sequence[str]) -> pa.Array:
         places = [(row, start, end) for row, text in enumerate(texts) for start, end in paragraph_spans(text)]
         paragraphs = [texts[row][start:end] for row, start, end in places]
-        probabilities = np.exp(log_softmax(self.logits(self.features(paragraphs))))
-        likeliest, findings = probabilities.argmax(axis=0), [[] for _ in texts]
-        flagged = np.flatnonzero(likeliest)
-        for at, pairs in zip(flagged, _word_pairs([paragraphs[at] for at in flagged])):
-            (row, start, end), family = places[at], self.classes[likeliest[at]]
-            verdict = self.templates.compare(pairs, family)
-            findings[row].append((start, end, family, probabilities[likeliest[at], at], *verdict))
+        flagged = np.flatnonzero(self.logits(self.features(paragraphs)).argmax(axis=0))
+        grants, findings = [_granting(paragraphs[at]) for at in flagged], [[] for _ in texts]
+        for at, families, pairs in zip(flagged, self._families(grants), _word_pairs(grants)):
+            row, start, end = places[at]
+            findings[row] += [(start, end, *found, *self.templates.compare(pairs, found[0])) for found in families]
         return pa.array(findings, pa.list_(_FINDING))
 
+    def _families(self, paragraphs: Sequence[str]) -> list[list[tuple[str, float]]]:
+        """Per paragraph, each family that is likeliest for it or for one of its clauses, with its best probability."""
+        parts = [(at, part) for at, whole in enumerate(paragraphs) for part in (whole, *_CLAUSE_END.split(whole))]
+        probabilities = np.exp(log_softmax(self.logits(self.features([part for _, part in parts]))))
+        found = [{} for _ in paragraphs]
+        for (at, _), likeliest, probability in zip(parts, probabilities.argmax(axis=0), probabilities.max(axis=0)):
+            found[at][likeliest] = max(probability, found[at].get(likeliest, 0))
+        return [[(self.classes[number], best) for number, best in families.items() if number] for families in found]
+
 
 def fit_license_model(
     docs: DataFrame,
@@ -158,6 +177,12 @@ def paragraph_spans(text: str) -> Iterator[tuple[int, int]]:
         yield start, len(text)
 
 
+def _granting(paragraph: str) -> str:
+    """A paragraph without the licences that it denies or only mentions, and with each of an SPDX expression tagged."""
+    before, tag, expression = _NOT_GRANTED.sub("", paragraph).partition(_SPDX_TAG)
+    return before + tag + re.sub(r"\s(?:OR|AND)\s", f"; {tag} ", expression)
+
+
 def _words_and_pairs(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     words = WordNgrams(texts)
     rows, hashes = zip(words.of_order(1), words.of_order(2))

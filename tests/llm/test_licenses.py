@@ -46,6 +46,29 @@ def test_other_talk_of_licences_stays_unknown(texts, model):
     assert [(row.license_family, row.licenses) for row in rows] == [("unknown", [])] * len(OTHER_TALK)
 
 
+def test_dual_licences_versions_denials_and_mentions(model):
+    notice = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version {}, or (at your option) any later "
+        "version."
+    )
+    expected = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": {"MIT", "Apache-2.0"},
+        "// SPDX-License-Identifier: (GPL-2.0 AND MIT)": {"GPL-2.0", "MIT"},
+        "Released under the MIT License. Images are licensed under CC BY-NC 4.0.": {"MIT", "CC-BY-NC-4.0"},
+        "Use it under the Apache License, Version 2.0 or the MIT license, as you like.": {"Apache-2.0", "MIT"},
+        notice.format("1"): {"GPL"},
+        notice.format("2 of the License"): {"GPL-2.0"},
+        "Licensed under the Apache License, Version 1.1.": {"Apache"},
+        "Shared as CC BY-NC-SA 2.5.": {"CC-BY-NC-SA"},
+        "This work is not released under the MIT License.": set(),
+        "It is no longer available under the MIT License but under the Mozilla Public License 2.0.": {"MPL-2.0"},
+        "It complements the GNU General Public License, which is a copyleft license designed for free software.": set(),
+    }
+    found = model.scan(list(expected)).to_pylist()
+    assert {text: {f["license"] for f in findings} - {None} for text, findings in zip(expected, found)} == expected
+
+
 def test_a_grant_at_the_end_of_a_long_paragraph_outranks_reserved_rights(texts, model):
     text = f"All rights reserved.\n{prose(Random(2), 50_000)} Released under the MIT License."
     (row,) = scan_licenses(texts([text]), model).collect()
