@@ -228,7 +228,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, text: str = "text",
     """Add ``token_ids`` and, with ``decode``, the ``decoded`` text of those ids, in place of any such columns.
 
     Every row is kept, repeats included. Nothing is truncated, padded or added; a special token spelt out in a text
-    gets its id. A null or empty text has no ids.
+    gets its id. A null or empty text has no ids, and no rows give no rows.
     """
     shared = share(docs.sparkSession, tokenizer)
 

@@ -156,7 +156,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier, text: str = "
     """Add ``lang_pred``, its probability ``score`` and ``lang_family``, in place of any columns of those names.
 
     Every row is kept and read whole. A text that is null or has no letter is ``und`` with score 0, and so is every
-    text if the model has learned no language. A full tie goes to the name that was learned first.
+    text if the model has learned no language. A full tie goes to the name that was learned first. No rows give no rows.
     """
     return with_fields(docs, _prediction(docs, model, text))
 

@@ -50,7 +50,10 @@ class _Node(NamedTuple):
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add each text's :func:`merkle_tree` as ``tree``, in place of any such column. Every row is kept, repeats too."""
+    """Add each text's :func:`merkle_tree` as ``tree``, in place of any such column.
+
+    Every row is kept, repeats too, and no rows give no rows.
+    """
     return docs.withColumn("tree", merkle_tree(text))
 
 

@@ -72,7 +72,8 @@ def plan_mixture(
 
     ``weights`` has the columns source and weight; :func:`source_targets` explains the targets. A null source is a
     source, and one without words or a positive weight gives nothing. Null and empty texts have size 0. Rows of equal
-    size are lined up by a hash. Repeated rows are drawn one by one, like any others. Other columns are not read.
+    size are lined up by a hash. Repeated rows are drawn one by one, like any others. Texts of any length are
+    counted whole, other columns are not read, and no rows give no rows.
     """
     return _draw(docs, weights, _identity(key, source, text), word_count(text), budget, max_epochs, seed).select(
         F.col("identity.key").alias(key),

@@ -56,7 +56,7 @@ def near_duplicate_groups(
 
     ``search`` takes the options of :func:`fingerprint_components`. Texts without words form one group. Rows that
     repeat a key are grouped each by its own text. A null key is never the smallest, unless a group has no other.
-    Other columns are not read.
+    Texts of any length are read whole, other columns not at all, and no rows give no rows.
     """
     members = _members(docs, column(key), simhash(text, shingle_words), search)
     groups = members.groupBy("component").agg(F.min("key").alias("smallest"), F.count("*").alias("rows"))

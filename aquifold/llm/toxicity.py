@@ -78,7 +78,7 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, in place of any column of that name. Every row is kept and read whole.
 
-    A null text scores like an empty one, which the model's intercept decides.
+    A null text scores like an empty one, which the model's intercept decides. No rows give no rows.
     """
     return docs.withColumn("score", _score(docs, model, text))
 
