@@ -63,15 +63,19 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(df, keys, "max", [quoted(name) for name in order])
 
 
-def drop_repeats(df: DataFrame, keys: Sequence[str], number: str, blocks: int = BLOCKS) -> DataFrame:
+def drop_repeats(
+    df: DataFrame, keys: Sequence[str], number: str, blocks: int = BLOCKS, *, telling: Sequence[str] = ()
+) -> DataFrame:
     """The row with the smallest ``number`` per key, for wide rows of which few repeat.
 
     Only a hash of each key is shuffled, and those that repeat go into a Bloom filter of at most ``blocks`` rows. Rows
     that it rejects are alone under their key and stay where they are read. The others are compared by their whole
     keys, so a collision costs time but never a row. ``df`` is read three times. If more hashes repeat than the filter
     can hold, all rows are shuffled instead, once.
+
+    Name the ``telling`` keys, which part nearly all rows, to hash no others.
     """
-    hashed = df.withColumn("_hash", F.xxhash64(*map(quoted, keys)))
+    hashed = df.withColumn("_hash", F.xxhash64(*map(quoted, telling or keys)))
     repeated = BloomFilter.of(hashed.groupBy("_hash").count().where("count > 1"), "_hash", blocks)
     if not repeated.hashes:
         return df

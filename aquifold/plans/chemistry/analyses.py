@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from aquifold.functions.dates import date_key
 from aquifold.functions.text import sample_key
-from aquifold.operators.aggregates import drop_repeats
+from aquifold.operators.aggregates import drop_repeats, first_per_key
 from aquifold.operators.joins import resolve_keys
 from aquifold.operators.sets import diff_tables, union_all
 from aquifold.plans.sites.register import with_site
+from aquifold.workspace import reads_at_most
 
 # Lines that agree on these columns are one analysis sent several times.
 DUPLICATE_KEY = (
@@ -28,9 +29,13 @@ DUPLICATE_KEY = (
     "cd_fraction",
     "cd_unite",
 )
+# Few lines agree on these without being copies.
+_TELLING = ("date_prelevement", "cd_site", "cd_parametre", "resultat")
 UNKNOWN_NETWORK = "0000000000"
 # Stored sample codes spell 2 January 2020 as 202001m02d.
 SAMPLE_CODE = "{date_prelevement:yyyyMM'm'dd'd'}{cd_site}"
+# Up to this size, reading a table three times costs more than shuffling it once.
+SMALL_TABLE_BYTES = 16 * 2**20
 
 # The code list and code column behind each id of a fact.
 CODED_IDS = {
@@ -76,9 +81,24 @@ def standardize_analyses(raw: DataFrame) -> DataFrame:
 
     Defaults are filled last, so that they cannot make different lines look like copies.
     """
+    return fill_lab_defaults(drop_repeats(_usable_lines(raw), DUPLICATE_KEY, "ligne_id", telling=_TELLING))
+
+
+def standardize_by_year(raw: DataFrame) -> DataFrame:
+    """The same rows, laid out for writing by year.
+
+    A large table is written by the tasks that read it. A small one would then give many tiny files, so it is gathered
+    by year, and loses its repeats in that one shuffle.
+    """
+    if not reads_at_most(raw, SMALL_TABLE_BYTES):
+        return standardize_analyses(raw)
+    years = _usable_lines(raw).repartition("year").withColumn("_hash", F.xxhash64(*_TELLING))
+    return fill_lab_defaults(first_per_key(years, ["_hash", "year", *DUPLICATE_KEY], ["ligne_id"]).drop("_hash"))
+
+
+def _usable_lines(raw: DataFrame) -> DataFrame:
     usable = raw.where("resultat IS NOT NULL AND date_prelevement IS NOT NULL")
-    kept = fill_lab_defaults(drop_repeats(usable, DUPLICATE_KEY, "ligne_id"))
-    return kept.selectExpr("ligne_id", "year(date_prelevement) AS year", "* EXCEPT (ligne_id)")
+    return usable.selectExpr("ligne_id", "year(date_prelevement) AS year", "* EXCEPT (ligne_id)")
 
 
 def line_counts(raw: DataFrame, kept: int) -> DataFrame:

@@ -25,7 +25,7 @@ from aquifold.plans.sites.register import with_site
 from aquifold.sinks.catalog import CatalogTable, catalog_schema
 from aquifold.sinks.database import Database, DatabaseTable, embedded_database
 from aquifold.sinks.exports import DECIMAL_COMMA, CsvFormat, export_csv, exported_lines
-from aquifold.sinks.loads import Target, append_missing, in_few_files, publish_checked, reload_table
+from aquifold.sinks.loads import Target, append_missing, publish_checked, reload_table
 from aquifold.sinks.store import Store, StoredTable
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import checkpoint
@@ -48,8 +48,8 @@ def _standard_table(store: Store) -> StoredTable:
 def _replace_years(raw: DataFrame, store: Store, years: Sequence[int] | None) -> int:
     """Standardise and store ``raw``, publishing only if the written files hold the rows that were computed."""
     table, computed = _standard_table(store), Observation()
-    standard = analyses.standardize_analyses(raw)
-    watched = in_few_files(standard, table).observe(computed, checksum(standard), F.collect_set("year").alias("years"))
+    standard = analyses.standardize_by_year(raw)
+    watched = standard.observe(computed, checksum(standard), F.collect_set("year").alias("years"))
 
     def stored_as_computed() -> bool:
         written = table.read().where(F.col("year").isin(computed.get["years"]))

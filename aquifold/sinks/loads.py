@@ -116,19 +116,23 @@ def append_newer(
     return inserted
 
 
-def append_missing(df: DataFrame, target: Target, keys: Sequence[str]) -> int:
+def append_missing(df: DataFrame, target: Target, keys: Sequence[str], partitions: list | None = None) -> int:
     """Append the rows whose key is not stored yet. Null equals null, or such rows would return on each run."""
     with _atomically(target):
-        return report_run(target, target.append(in_few_files(not_yet_loaded(df, target, keys), target)))
+        return report_run(target, target.append(in_few_files(not_yet_loaded(df, target, keys, partitions), target)))
 
 
-def not_yet_loaded(df: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key the target lacks; all of them while it does not exist."""
+def not_yet_loaded(df: DataFrame, target: Target, keys: Sequence[str], partitions: list | None = None) -> DataFrame:
+    """The rows whose key the target lacks; all of them while it does not exist.
+
+    A caller who knows the ``partitions`` in which all the rows lie spares the pass that would find them.
+    """
     if not target.exists():
         return df
+    prune = _pruning(df, target, keys, partitions)
     if isinstance(target, CatalogTable) and target.is_bucketed_within(keys):
-        return target.lacking(df, keys, _pruning(df, target, keys))
-    return unknown_keys(df, stored_beside(df, target, keys), keys)
+        return target.lacking(df, keys, prune)
+    return unknown_keys(df, prune(target.read()), keys)
 
 
 def stored_beside(rows: DataFrame, target: Target, keys: Sequence[str]) -> DataFrame:
@@ -136,11 +140,13 @@ def stored_beside(rows: DataFrame, target: Target, keys: Sequence[str]) -> DataF
     return _pruning(rows, target, keys)(target.read())
 
 
-def _pruning(rows: DataFrame, target: Target, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def _pruning(
+    rows: DataFrame, target: Target, keys: Sequence[str], partitions: list | None = None
+) -> Callable[[DataFrame], DataFrame]:
     name = getattr(target, "partition_by", None)
     if name not in keys:
         return lambda stored: stored
-    values = [value for (value,) in rows.select(name).distinct().collect()]
+    values = [value for (value,) in rows.select(name).distinct().collect()] if partitions is None else partitions
     return lambda stored: stored.where(F.col(name).isin(values) | (F.col(name).isNull() & F.lit(None in values)))
 
 

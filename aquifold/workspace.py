@@ -83,9 +83,13 @@ def broadcast_dimension(df: DataFrame, limit: int = BROADCAST_FILE_BYTES) -> Dat
 
     A larger table, or one that is not made of files, is left to Spark and its shuffle joins.
     """
+    return F.broadcast(df) if reads_at_most(df, limit) else df
+
+
+def reads_at_most(df: DataFrame, limit: int) -> bool:
+    """Whether ``df`` comes from files that hold at most ``limit`` bytes in all."""
     paths = df.inputFiles()
-    is_small = paths and all(total <= limit for total in accumulate(_sizes(df.sparkSession, paths)))
-    return F.broadcast(df) if is_small else df
+    return bool(paths) and all(total <= limit for total in accumulate(_sizes(df.sparkSession, paths)))
 
 
 def _sizes(spark: SparkSession, paths: Sequence[str]) -> Iterator[int]:

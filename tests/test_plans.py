@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from aquifold.catalogue import jobs
 from aquifold.operators.joins import join_children, unknown_keys
+from aquifold.plans.chemistry import analyses
 from aquifold.plans.chemistry.analyses import standardize_analyses
 from aquifold.sinks.store import Store
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import broadcast_dimension, broadcast_if_small, shared_folder
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_definition, assert_rows
 
 
 @pytest.fixture
@@ -78,6 +79,11 @@ def test_analyses_are_standardised_without_a_sort_and_stored_in_one_file_a_year(
     assert len(stored.inputFiles()) == stored.select("year").distinct().count()
 
 
+def test_analyses_are_the_same_when_their_table_is_too_large_to_be_shuffled(spark, rough, monkeypatch):
+    monkeypatch.setattr(analyses, "SMALL_TABLE_BYTES", 0)
+    assert_matches_definition(jobs()["lab_analyses_standardize"](spark, rough), "lab_analyses_standardize", rough)
+
+
 def test_stored_partitions_are_pruned(spark, frame, target, plan_of):
     table = Store(spark, target).table("facts", partition_by="year")
     table.replace(frame("year int, v int", [(2019, 1), (2020, 2)]))
