@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs and their options")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("source", help="folder of the raw tables")
+    run.add_argument("source", help="folder of the raw tables, or several joined by commas")
     run.add_argument("options", nargs="*", type=parse_option, metavar="name=value", help="options of the job")
     run.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
     run.add_argument("--master", help="Spark master, when not run through spark-submit")
@@ -64,7 +64,8 @@ def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = WATER
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("aquifold").setLevel(logging.INFO)
-    result = job(build_session(request.master), request.source, **options)
+    folders = request.source.split(",")
+    result = job(build_session(request.master), folders if len(folders) > 1 else request.source, **options)
     if request.output:
         result.write.parquet(request.output)
     else:

@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 
 from aquifold.catalogue import jobs
+from aquifold.sinks.catalog import catalog_schema
 from aquifold.sinks.exports import exported_lines
 from aquifold.sinks.store import Store
 from tests.builders import raw_folder, workbook
@@ -269,3 +270,37 @@ def test_cut_off_and_foreign_shapes_are_reported(run, target, stored):
     shapes = [whole, cut_off | {"geometrie": cut_off["geometrie"][:-1]}, foreign | {"epsg": 27572}]
     assert_rows(run("territory_shapes_load", {"territory_shapes": shapes}, target=target).select("code"), [("1",)])
     assert_rows(stored("unreadable_shapes").select("code"), [("2",), ("3",)])
+
+
+def test_a_withdrawal_counts_in_every_shape_around_its_works_or_once_outside_all(run):
+    def page(endpoint: str, records: list[dict]) -> dict:
+        body = json.dumps({"count": len(records), "data": records})
+        return {"request_id": 1, "endpoint": f"prelevements/{endpoint}", "page": 1, "status": 200, "body": body}
+
+    # The first works lies at the origin of Lambert-93.
+    works = [{"code_ouvrage": "in", "longitude": 3, "latitude": 46.5}, {"code_ouvrage": "unplaced"}]
+    records = [("in", "2019-01-01", 5), ("in", "2019-02-01", None), ("unplaced", "2020-01-01", 2), ("in", None, 9)]
+    withdrawals = [dict(zip(("code_ouvrage", "date_prelevement", "volume"), record)) for record in records]
+    pages = [page("ouvrages", [w | {"code_departement": "29"} for w in works]), page("chroniques", withdrawals)] * 2
+    shapes = [square("SAGE", "a", 699_000, 6_599_000, 2_000), square("BASSIN", "b", 699_500, 6_599_000, 2_000)]
+    sums = run("withdrawals_by_territory", {"api_pages": pages, "territory_shapes": shapes})
+    figures = sums.select("territory_code", "year", "works", "withdrawals", "missing_volumes", "volume")
+    assert_rows(figures, [("a", 2019, 1, 2, 1, 5.0), ("b", 2019, 1, 2, 1, 5.0), (None, 2020, 1, 1, 0, 2.0)])
+
+
+def test_a_fish_publication_replaces_the_one_before_and_leaves_other_tables_alone(spark, frame, run):
+    schema, point = catalog_schema(spark), {"pop_coordonnees_x": 5, "pop_coordonnees_y": 5, "typ_code_epsg": 2154}
+    frame("v int", [7]).write.saveAsTable(f"{schema}.other")
+    years = {1: 2019, 2: 2020, 3: 2020}
+    tables = {
+        "territory_shapes": [square("SAGE", "a", 0, 0, 9)],
+        "monitoring_sites": [{"code": "007", "territoires": [{"typeega": "EPCI", "cdega": code} for code in "AB"]}],
+        "fish_operations": [
+            point | {"ope_id": number, "sta_code_sandre": "007", "ope_date": datetime(year, 6, 1)}
+            for number, year in years.items()
+        ],
+        "fish_lots": [{"ope_id": number, "esp_code_alternatif": "TRF", "lop_effectif": number} for number in years],
+    }
+    figures = run("fish_catalog_publish", tables, schema=schema)
+    assert_rows(figures, [("atlas", "2019", "EPCI", 2, 1, 2, 2.0), ("atlas", "2020", "EPCI", 4, 1, 2, 10.0)])
+    assert_rows(spark.table(f"{schema}.other"), [(7,)])
