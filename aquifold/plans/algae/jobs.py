@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,16 +52,22 @@ def algae_dashboard_publish(
 
 
 def land_algae_campaign(
-    spark: SparkSession, source: str, target: str | None = None, *, workbooks: str, campaign: int
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    campaign: int | None = None,
+    workbooks: str | None = None,
 ) -> DataFrame:
     """Land a campaign's workbooks, publish the dashboard from them, and show its figures beside the campaign before.
 
-    ``workbooks`` is the folder that holds the senders' folders, with one workbook each; ``algae_rejections`` lists
-    those that break this rule or do not open. ``algae_campaign_figures`` keeps the figures of every ``campaign`` year.
+    ``campaign`` is a year, by default this one, under which ``algae_campaign_figures`` keeps the figures. The folder
+    ``workbooks``, by default the source's ``algae_<campaign>``, holds the senders' folders with one workbook each.
+    ``algae_rejections`` lists the workbooks that break this rule or do not open.
     """
-    store = Store(spark, target)
-    campaigns.land_campaign(workbooks, store)
-    dashboard = algae_dashboard_publish(spark, [store.root, *source_folders(source)], store.root)
+    store, folders, campaign = Store(spark, target), source_folders(source), campaign or date.today().year
+    campaigns.land_campaign(workbooks or f"{folders[0]}/algae_{campaign}", store)
+    dashboard = algae_dashboard_publish(spark, [store.root, *folders], store.root)
     figures = Store(spark, store.root).table("algae_campaign_figures", partition_by="campaign")
     own = campaigns.dashboard_figures(dashboard).withColumn("campaign", F.lit(campaign))
     figures.replace_partitions(own, [campaign])

@@ -64,16 +64,18 @@ def fish_atlas_publish(spark: SparkSession, source: str, target: str | None = No
     return stored
 
 
-def land_fish_dump(spark: SparkSession, source: str, target: str | None = None, *, dump: str) -> DataFrame:
+def land_fish_dump(
+    spark: SparkSession, source: str, target: str | None = None, *, dump: str | None = None
+) -> DataFrame:
     """Land the relational dump in the folder ``dump`` as the raw fish tables, and publish the atlas from them.
 
-    Lots without an operation are kept in ``fish_orphan_lots``. The result accounts for every operation and lot, and
-    ``fish_outcome_counts`` has the number of operations per outcome.
+    By default the dump is the source's folder ``fish_dump``. Lots without an operation go to ``fish_orphan_lots``. The
+    result accounts for every operation and lot, and ``fish_outcome_counts`` has the number of operations per outcome.
     """
     use_utc(spark)
-    store = Store(spark, target)
-    land_dump(read_dump(spark, dump), store)
-    fish_atlas_publish(spark, [store.root, *source_folders(source)], store.root)
+    store, folders = Store(spark, target), source_folders(source)
+    land_dump(read_dump(spark, dump or f"{folders[0]}/fish_dump"), store)
+    fish_atlas_publish(spark, [store.root, *folders], store.root)
     store = Store(spark, store.root)
     with store.transaction():
         outcomes = reload_table(operation_outcomes(store), store.table("fish_operation_outcomes"), SOURCE)

@@ -53,7 +53,7 @@ def land_groundwater_levels(
     source: str,
     target: str | None = None,
     *,
-    service: PagedApi | str,
+    service: PagedApi | str | None = None,
     row_limit: int = 20_000,
     page_size: int | None = None,
     stations_per_request: int = 50,
@@ -65,11 +65,11 @@ def land_groundwater_levels(
     ``level_readings`` is replaced and ``groundwater_levels`` appended to in one step, and only if no page is missing:
     the load would never go back for the readings of such a page. The result accounts for both, per station and day.
     """
-    raw, store = RawTables(spark, source), Store(spark, target)
+    api, raw, store = paged_api(spark, service, page_size), RawTables(spark, source), Store(spark, target)
     landed, loaded = store.table("level_readings"), store.table("groundwater_levels", partition_by="year")
     batches = key_batches(raw["monitoring_sites"].where(f"typesite = {GROUNDWATER}"), "code", stations_per_request)
     sharding = Sharding("code_bss", ("date_debut_mesure", "date_fin_mesure"), row_limit)
-    with fresh_pages(paged_api(service, page_size), landing.level_endpoint(), batches, sharding, landed) as pages:
+    with fresh_pages(api, landing.level_endpoint(), batches, sharding, landed) as pages:
         report_run(landed, landed.replace(landing.level_records(pages)))
         readings = levels.conform_readings(landed.read())
         _append_levels(levels.located_readings(readings, _positions(raw)), loaded, run=len(landed.runs()))

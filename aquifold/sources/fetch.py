@@ -14,7 +14,7 @@ from functools import partial
 from itertools import count, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.sources.api import REQUEST, SUCCESS, announced_pages, number_pages, parse_pages
@@ -22,6 +22,7 @@ from aquifold.workspace import materialize
 
 Transport = Callable[[str], tuple[int, str | None]]
 
+ADDRESS_SETTING = "spark.aquifold.api.address"
 NO_ANSWER = 0
 # A bad request and an unknown page, which no further attempt can mend.
 _REFUSED = (400, 404)
@@ -86,8 +87,10 @@ class PagedApi:
         return materialize(answers.withColumn("fetched_at", F.timestamp_micros("fetched_at")))
 
 
-def paged_api(service: PagedApi | str, page_size: int | None = None) -> PagedApi:
-    """``service`` itself, or the API at that address; with another page size if one is given."""
+def paged_api(spark: SparkSession, service: PagedApi | str | None, page_size: int | None = None) -> PagedApi:
+    """``service`` itself, or the API at that address, by default the session's; with another page size if given."""
+    if not (service := service or spark.conf.get(ADDRESS_SETTING, None)):
+        raise ValueError(f"give the API's address as the option service, or in the setting {ADDRESS_SETTING}")
     api = PagedApi(service) if isinstance(service, str) else service
     return replace(api, page_size=page_size or api.page_size)
 
