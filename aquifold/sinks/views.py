@@ -23,6 +23,9 @@ LOAD = "_load"
 # The property of a view that names its last commit, and which side of that commit it shows.
 _PROPERTY = "aquifold.commit"
 _BEFORE, _AFTER, _EITHER = "before", "after", "either"
+# The property of a plain table that names the commit which is putting a view in its place.
+_ADOPTING = "aquifold.adopting"
+_ADOPTED = "{}_unversioned"
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,8 @@ class Views:
         commit, side = self._mark(name)
         if side == _EITHER:
             self._settle(commit)
+        elif not commit and (adoption := self._property(_ADOPTED.format(name), _ADOPTING)):
+            self._cover(name, adoption)
 
     def commit(self, versions: Mapping[str, Version]) -> None:
         """Make each named view show its new version. One whose columns change follows just after the others."""
@@ -103,10 +108,16 @@ class Views:
     def adopt(self, name: str) -> None:
         """Put a view in the place of a plain table, which keeps its rows under the name ``<name>_unversioned``."""
         view = f"{self._schema}.{name}"
-        version = Version(dict(self._spark.table(view).dtypes), adopted=f"{view}_unversioned")
+        version = Version(dict(self._spark.table(view).dtypes), adopted=_ADOPTED.format(view))
         commit = self._new_record({name: None}, {name: version})
+        self._spark.sql(f"ALTER TABLE {view} SET TBLPROPERTIES ('{_ADOPTING}' = '{commit}')")
         self._spark.sql(f"ALTER TABLE {view} RENAME TO {'.'.join(version.adopted.split('.')[-2:])}")
-        self._spark.sql(f"CREATE VIEW {view} {_properties(commit, _AFTER)} AS {version.query()}")
+        self._cover(name, commit)
+
+    def _cover(self, name: str, commit: str) -> None:
+        version = Version(**self._record(commit)[name][_AFTER])
+        self._spark.sql(f"CREATE VIEW {self._schema}.{name} {_properties(commit, _AFTER)} AS {version.query()}")
+        self._spark.sql(f"ALTER TABLE {version.adopted} UNSET TBLPROPERTIES ('{_ADOPTING}')")
 
     def _settle(self, commit: str) -> None:
         side = self._outcome(commit)
@@ -120,10 +131,13 @@ class Views:
             else:
                 self._spark.sql(f"DROP VIEW {view}")
 
-    def _mark(self, name: str) -> tuple[str, str]:
+    def _property(self, name: str, key: str) -> str:
         view = f"{self._schema}.{name}"
         shown = self._spark.sql(f"SHOW TBLPROPERTIES {view}").collect() if self._spark.catalog.tableExists(view) else []
-        commit, _, side = dict(map(tuple, shown)).get(_PROPERTY, "").partition(":")
+        return dict(map(tuple, shown)).get(key, "")
+
+    def _mark(self, name: str) -> tuple[str, str]:
+        commit, _, side = self._property(name, _PROPERTY).partition(":")
         return commit, side
 
     def _switch(self, commit: str) -> str:

@@ -132,7 +132,10 @@ def stream_invertebrate_files(
         records = index_results(read_records(files, INDICES)).dropna(subset=_RESULT_KEY)
         current_index_results(store).add(records.select(*_RESULT, "received_at", "line_no"))
 
-    arrivals = partial(RawTables(spark, source).stream, "delivery_files", files_per_batch, reread=True)
+    def arrivals(progress: str) -> DataFrame:
+        files = RawTables(spark, source).stream("delivery_files", files_per_batch, progress, reread=True)
+        return files.where(F.col("family") == INDICES)
+
     store = run_stream(spark, target, "index_results", arrivals, upsert_results)
     return current_index_results(store).read().select(*_RESULT)
 

@@ -6,6 +6,7 @@ import re
 from datetime import date
 from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from aquifold.plans.invertebrates.jobs import invertebrate_catalog_load
 from aquifold.sinks import loads
 from aquifold.sinks.catalog import CatalogSchema, CatalogTable
+from aquifold.sinks.views import Views
 from tests.builders import raw_folder
 from tests.comparison import assert_rows
 
@@ -95,6 +97,15 @@ def test_a_plain_table_is_appended_to_as_it_is_and_keeps_its_files_when_replaced
     assert found(schema, "plain", "plain_unversioned") == [[2, 3], [1, 2]]
 
 
+def test_a_stop_while_a_plain_table_is_put_behind_a_view_loses_no_row(frame, schema, monkeypatch):
+    frame("v int", [1]).write.saveAsTable(f"{schema.name}.plain")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Views, "_cover", Mock(side_effect=InterruptedError))
+        schema.table("plain").replace(frame("v int", [9]))
+    schema.table("plain").append(frame("v int", [2]))
+    assert found(schema, "plain") == [[1, 2]]
+
+
 def test_a_keyed_load_reads_only_its_years_and_shuffles_no_stored_row(spark, frame, schema, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

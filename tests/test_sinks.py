@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from aquifold.plans.sites.onboarding import link_results
 from aquifold.sinks import exports, folds, loads
 from aquifold.sinks.catalog import CatalogTable
 from aquifold.sinks.database import DatabaseTable, embedded_database
@@ -205,6 +206,15 @@ def test_an_update_rewrites_only_the_files_in_which_a_value_changes(frame, store
     assert data_files(store) == written
 
 
+def test_linking_one_station_rewrites_only_the_file_that_holds_it(frame, store):
+    results, rows = store.table("results"), [(0, "known", 1), (1, "new", None), (1, "other", None), (2, "later", None)]
+    results.replace(frame("file int, station string, site_id bigint", rows).repartitionById(3, "file"))
+    others = results.files_with(lambda stored: stored.where("file <> 1"))
+    link_results(results, "station", frame("code string, site_id bigint", [("known", 1), ("new", 2)]))
+    assert len(others) == 2 and results.files_with(lambda stored: stored.where("file <> 1")) == others
+    assert_rows(results.read(), [rows[0], (1, "new", 2), *rows[2:]])
+
+
 def test_a_partly_rewritten_partition_can_be_merged_into_and_replaced(frame, store):
     table, columns = store.table("facts", "kind"), "id int, kind string, v string"
     before = in_six_files(frame, table)
