@@ -22,16 +22,18 @@ def bounded_sample(
 ) -> DataFrame:
     """Per non-null ``label``, at most ``max_rows`` distinct rows whose ``size`` adds up to at most ``max_size``.
 
-    Rows with the same label and ``key`` must be equal; they count once. A hash of the key deals the rows into lots of
-    geometrically falling size. The lots are measured by shuffling only hashes, and taken, largest first, if they still
-    fit. So the sample does not depend on partitioning, and a label that fits within the bounds is taken whole. No label
-    goes without a row: if none of its lots fits, its smallest row is taken.
+    A hash of ``key`` deals the rows into lots of geometrically falling size. The lots are measured by shuffling only
+    hashes, and taken, largest first, if they still fit. So the sample does not depend on partitioning, and a label that
+    fits within the bounds is taken whole. No label goes without a row: if none of its lots fits, its smallest is taken.
     """
-    hashed, label_hash, df = F.xxhash64(key), F.xxhash64(label), df.where(label.isNotNull())
+    uniform = (F.pmod(F.xxhash64(key), F.lit(2**_HASH_BITS)) + 1) / 2**_HASH_BITS
+    lot, row_hash = F.floor(-F.log2(uniform) * _LOTS_PER_HALVING), F.xxhash64(*map(column, df.columns))
+    label_hash, df = F.xxhash64(label), df.where(label.isNotNull())
     lots = (
-        df.select(label_hash.alias("label"), hashed.alias("hash"), (F.lit(0) if size is None else size).alias("size"))
+        df.select(label_hash, lot, row_hash, F.lit(0) if size is None else size)
+        .toDF("label", "lot", "hash", "size")
         .distinct()
-        .groupBy("label", _lot(F.col("hash")).alias("lot"))
+        .groupBy("label", "lot")
         .agg(F.count("*"), F.sum("size"), F.min(F.struct("size", "hash")))
         .orderBy("label", "lot")
         .limit(MAX_LABELS * _LOTS + 1)
@@ -48,13 +50,7 @@ def bounded_sample(
             size_so_far[group] += lot_size
             taken.append(group ^ number)
     alone = [group ^ least.hash for group, least in smallest.items() if not rows_so_far[group]]
-    is_taken = label_hash.bitwiseXOR(_lot(hashed)).isin(taken) | label_hash.bitwiseXOR(hashed).isin(alone)
-    return df.where(is_taken).distinct()
-
-
-def _lot(hashed: Column) -> Column:
-    uniform = (F.pmod(hashed, F.lit(2**_HASH_BITS)) + 1) / 2**_HASH_BITS
-    return F.floor(-F.log2(uniform) * _LOTS_PER_HALVING)
+    return df.where(label_hash.bitwiseXOR(lot).isin(taken) | label_hash.bitwiseXOR(row_hash).isin(alone)).distinct()
 
 
 def labelled_texts(df: DataFrame, text: str, label: str, max_rows: int, max_bytes: int) -> dict[Any, list[str]]:
