@@ -19,11 +19,15 @@ _TRIAL_QUERIES = 200
 
 @dataclass(frozen=True)
 class Forest:
-    """``directions`` is (tree, level, component) and ``cuts`` is (tree, node). A search opens ``probes`` leaves."""
+    """``directions`` is (tree, level, component) and ``cuts`` is (tree, node). A search opens ``probes`` leaves.
+
+    The trees of a large table stand on a common ``trunk``: one more tree, whose leaves are called cells.
+    """
 
     directions: np.ndarray
     cuts: np.ndarray
     probes: int
+    trunk: Forest | None = None
 
     @staticmethod
     def single_leaf(dimension: int) -> Forest:

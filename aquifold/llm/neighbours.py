@@ -1,30 +1,36 @@
 """Approximate nearest neighbours by cosine, from a forest of random-projection trees.
 
-The forest is fitted on a bounded sample. Every row is then filed under its leaf in each tree, and every query walks
-the forest once to list its most promising leaves. Rows and queries meet in blocks of bounded size, dealt by id, so
-that a crowd of equal vectors is spread over all blocks. There only the rows in a query's leaves are scored, exactly.
+The forest is fitted on a bounded sample. Its trees share their first levels, a trunk that gains a level whenever the
+table doubles and cuts it into cells of one task's size. Every row is filed under its cell and its leaf in each tree.
+Every query walks the trunk to choose cells, and the trees through one queue to choose leaves. A row is shuffled to its
+cell and a query only to the cells that it chose; there the rows in its leaves are scored, exactly. A crowded cell is
+shared between tasks by id.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquifold.llm.batches import column, piecewise, ranges, share
 from aquifold.llm.forest import Forest
 from aquifold.llm.sampling import bounded_sample
 from aquifold.operators.sets import union_all
-from aquifold.workspace import keep_measured, materialize
+from aquifold.workspace import keep_measured, materialize, task_count
 
-ROWS_PER_BLOCK = 8_192
+ROWS_PER_CELL = 8_192
+# Cuts are medians of a sample, so cells come out uneven. Up to this size, a cell is one block.
+ROWS_PER_BLOCK = 2 * ROWS_PER_CELL
 QUERIES_PER_BLOCK = 16_384
 MAX_LENGTHS = 64
 
+_BLOCK = ("cell", "row_block", "query_block")
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -57,13 +63,15 @@ def fit_forest(
     recall: float = 0.98,
     max_rows: int = 40_000,
     max_components: int = 2**24,
+    rows_per_cell: int = ROWS_PER_CELL,
     seed: int = 0,
 ) -> Forest:
     """Fit on at most ``max_rows`` vectors, and ``max_components`` numbers, of the commonest length.
 
-    The number of leaves that a search opens is set by brute force on the sample, so that it finds ``recall`` of the
-    nearest ``neighbours``. Clustered vectors need few leaves, and uniformly scattered ones many. A table too small to
-    cut, or an empty one, gives a single leaf.
+    The numbers of leaves and cells that a search opens are set by brute force on the sample: the leaves hold ``recall``
+    of the nearest ``neighbours``, and the cells miss half as many as the leaves. Clustered vectors need few of both,
+    and uniformly scattered ones many. A table too small to cut, or an empty one, gives a single leaf. A cell needs
+    ``neighbours + 1`` sampled vectors, so raise ``max_rows`` with the table, or cells outgrow ``rows_per_cell``.
     """
     rows = _usable(vectors, key, vector)
     commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
@@ -72,16 +80,22 @@ def fit_forest(
     rows = rows.where(F.size("vector") == commonest.length)
     sample = bounded_sample(rows, F.lit(0), F.col("id"), min(max_rows, max_components // commonest.length))
     units = _units(sample.select("vector").toArrow()["vector"].combine_chunks(), commonest.length)
-    return Forest.grow(np.unique(units, axis=0), trees, max(leaf_size, neighbours + 1), neighbours, recall, seed)
+    units = np.unique(units, axis=0)
+    forest = Forest.grow(units, trees, max(leaf_size, neighbours + 1), neighbours, recall, seed)
+    levels = (math.ceil(commonest["count"] / rows_per_cell) - 1).bit_length()
+    trunk = Forest.grow(units, 1, max(len(units) >> levels, neighbours + 1), neighbours, (1 + recall) / 2, seed + 1)
+    return replace(forest, trunk=trunk)
 
 
 def index_vectors(vectors: DataFrame, forest: Forest, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """The index, which can be stored like any table: every usable row's ``id``, ``vector`` and ``leaves``.
+    """The index, which can be stored like any table: every usable row's ``id``, ``vector``, ``leaves`` and ``cell``.
 
     A row takes no part if its id is null, or if its vector is null, all zero, not of the forest's length, or has a
     null or non-finite component. Other columns are not read.
     """
-    return _with_leaves(_usable(vectors, key, vector), forest, Forest.leaves)
+    rows = _with_leaves(_usable(vectors, key, vector), forest, Forest.leaves)
+    # A cell is never null. Saying so spares joins a filter that would walk the trunk a second time.
+    return rows.withColumn("cell", F.coalesce(_walk(rows.sparkSession, _trunk(forest), Forest.leaves)[0], F.lit(0)))
 
 
 def search_index(
@@ -102,17 +116,23 @@ def search_index(
     Only the queries of the forest's length are answered; :func:`nearest_neighbours` takes all lengths.
     """
     probing = _with_leaves(_usable(queries, key, vector), forest, Forest.probed_leaves)
-    probing, query_count = keep_measured(materialize, probing)
-    row_blocks = max(math.ceil(index.count() / rows_per_block), 1)
-    query_blocks = max(math.ceil(query_count / queries_per_block), 1)
-
-    def in_blocks(df: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        dealt = f"int(pmod(xxhash64(id), {own_count})) AS {own}"
-        return df.selectExpr("*", dealt, f"explode(sequence(0, {other_count - 1})) AS {other}")
-
-    rows = in_blocks(index, "row_block", row_blocks, "query_block", query_blocks)
-    asked = in_blocks(probing, "query_block", query_blocks, "row_block", row_blocks)
-    meetings = rows.groupBy("row_block", "query_block").cogroup(asked.groupBy("row_block", "query_block"))
+    probing = materialize(probing.withColumn("cells", _walk(index.sparkSession, _trunk(forest), Forest.probed_leaves)))
+    visits = probing.selectExpr("id", "vector", "leaves", "explode(cells) AS cell")
+    blocks = _blocks(index, rows_per_block, "row").join(_blocks(visits, queries_per_block, "query"), "cell")
+    blocks, crowded = keep_measured(materialize, blocks, "count_if(row_blocks > 1)")
+    # There are fewer cells than sampled vectors.
+    rows, visits = (df.join(F.broadcast(blocks), "cell") for df in (index, visits))
+    if crowded:
+        rows = rows.where("row_blocks = 1").unionByName(_first_copies(rows.where("row_blocks > 1"), neighbours + 1))
+
+    def in_blocks(df: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = f"pmod(xxhash64(id), {own}_blocks) AS {own}_block"
+        copied = f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block"
+        placed = df.selectExpr("id", "vector", "leaves", "cell", dealt, copied)
+        return placed.repartition(task_count(df.sparkSession), *_BLOCK)
+
+    rows, visits = in_blocks(rows, "row", "query"), in_blocks(visits, "query", "row")
+    meetings = rows.groupBy(*_BLOCK).cogroup(visits.groupBy(*_BLOCK))
     sizes = forest.dimension, forest.cuts.size, neighbours
     found = meetings.applyInArrow(lambda rows, queries: _rerank(rows, queries, *sizes), _FOUND)
 
@@ -149,15 +169,33 @@ def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(f"id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
 
 
-def _with_leaves(rows: DataFrame, forest: Forest, find: Callable[[Forest, np.ndarray], np.ndarray]) -> DataFrame:
-    shared = share(rows.sparkSession, forest)
+def _trunk(forest: Forest) -> Forest:
+    return forest.trunk or Forest.single_leaf(forest.dimension)
+
+
+def _walk(spark: SparkSession, forest: Forest, find: Callable[[Forest, np.ndarray], np.ndarray]) -> Column:
+    shared = share(spark, forest)
 
     def leaves(vectors: pa.Array) -> pa.Array:
         found = find(shared.value, _units(vectors, shared.value.dimension))
         return pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1]).cast(pa.list_(pa.int32()))
 
+    return piecewise(leaves, F.col("vector"), "array<int>")
+
+
+def _with_leaves(rows: DataFrame, forest: Forest, find: Callable[[Forest, np.ndarray], np.ndarray]) -> DataFrame:
     fitting = rows.where(F.size("vector") == forest.dimension)
-    return fitting.withColumn("leaves", piecewise(leaves, F.col("vector"), "array<int>"))
+    return fitting.withColumn("leaves", _walk(rows.sparkSession, forest, find))
+
+
+def _blocks(df: DataFrame, size: int, side: str) -> DataFrame:
+    return df.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(f"{side}_blocks"))
+
+
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors, the ``count`` smallest ids, which win every tie. Spark prunes them before the shuffle too."""
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
 def _scaled(vectors: pa.ListArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:

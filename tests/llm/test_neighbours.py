@@ -46,6 +46,24 @@ def test_clustered_vectors_are_found_among_few_candidates(frame):
     assert np.isin(forest.leaves(units), forest.probed_leaves(units[:1])).any(axis=1).mean() < 0.25
 
 
+def test_a_query_visits_few_cells_and_gets_the_best_rows_of_its_leaves_there(frame):
+    random = np.random.default_rng(2)
+    matrix = random.normal(size=(100, 24))[random.integers(0, 100, 6_400)] + random.normal(0, 0.2, (6_400, 24))
+    vectors = frame(VECTORS, list(enumerate(matrix.tolist())))
+    forest = fit_forest(vectors, max_rows=3_000, rows_per_cell=100)
+    assert forest.trunk.cuts.size == 64 and forest.trunk.probes <= 16
+    found = search_index(index_vectors(vectors, forest), forest, vectors.where("vec_id % 50 = 0")).collect()
+    assert recall_of(found, true_cosines(matrix)) >= 0.9
+
+    units, expected = matrix / np.linalg.norm(matrix, axis=1, keepdims=True), []
+    homes = [(part, part.leaves(units)) for part in (forest.trunk, forest)]
+    for query in range(0, len(units), 50):
+        in_cell, in_leaf = (np.isin(leaves, part.probed_leaves(units[[query]])).any(axis=1) for part, leaves in homes)
+        rows = np.flatnonzero(in_cell & in_leaf)
+        expected += [(query, row) for row in rows[np.argsort(-units[rows] @ units[query])][1:6]]
+    assert [(row.query_id, row.vec_id) for row in sorted(found)] == expected
+
+
 def test_recall_on_the_sample_embeddings(spark, small):
     rows = sorted(read_table(spark, small, "embeddings").select("vec_id", "embedding").collect())
     truth = true_cosines(np.array([row.embedding for row in rows]))
