@@ -33,7 +33,7 @@ class IncompleteFetch(Exception):
 
 @contextmanager
 def fresh_pages(
-    api: PagedApi, endpoint: Endpoint, batches: DataFrame, sharding: Sharding, table: StoredTable
+    api: PagedApi, endpoint: Endpoint, batches: DataFrame, sharding: Sharding, table: StoredTable, whole: bool = False
 ) -> Iterator[DataFrame]:
     """Fetch all records of ``batches``, each once, and open the transaction that lands their parsed pages in ``table``.
 
@@ -42,7 +42,8 @@ def fresh_pages(
 
     Two reports are published beside the table. ``<table>_requests`` has every request with its verdict, including
     those that cannot be made to fit the row limit and are left out. ``<table>_failed_pages`` has the pages that never
-    arrived whole; if there are any, :class:`IncompleteFetch` is raised.
+    arrived whole; if there are any, :class:`IncompleteFetch` is raised. A caller who takes an absent record for a
+    withdrawn one asks for the ``whole``: then a request that cannot be made to fit is a failure too.
     """
     store, saved, left_out = table.store, table.store.table(f"{table.name}_saved_pages"), Observation()
     requests = fit_requests(api, endpoint.path, batches, sharding)
@@ -59,8 +60,9 @@ def fresh_pages(
     for wave in range(waves):
         arrived += saved.append(_whole_pages(api, endpoint, pending.where(F.pmod(F.xxhash64(*_PAGE), waves) == wave)))
 
-    uncounted = requests.where(~F.col("verdict").isin(FITS, TOO_LARGE)).withColumn("page", F.lit(1))
-    failed = union_all(uncounted, lacking()) if arrived < count else uncounted
+    accepted = [FITS] if whole else [FITS, TOO_LARGE]
+    unfetched = requests.where(~F.col("verdict").isin(accepted)).withColumn("page", F.lit(1))
+    failed = union_all(unfetched, lacking()) if arrived < count else unfetched
     reported = requests.observe(left_out, F.expr(f"sum(IF(verdict = '{TOO_LARGE}', announced, 0)) AS records"))
     failures, _ = store.publish(
         lambda: store.table(f"{table.name}_failed_pages").replace(failed.select(*_PAGE, "parameters")),

@@ -13,6 +13,7 @@ from aquifold.functions.projection import to_lambert93
 from aquifold.functions.text import build_label
 from aquifold.operators.columns import without_provenance
 from aquifold.operators.joins import fixed_ids, resolve_keys
+from aquifold.operators.sets import count_copies, union_all
 from aquifold.operators.spatial import within_region
 from aquifold.plans.sites.register import TERRITORY, expand_territories, with_site
 from aquifold.sources.api import Endpoint
@@ -50,14 +51,17 @@ QUALITY_STATIONS = Endpoint(
 )
 
 NITRATES = "1340"
+SAMPLE_CODE = "{code_bss}_{sampled_text}"
 STATION_LABEL = "Piézomètre de {libelle_pe} ({nom_commune} - {num_departement})"
 # Concentrations in mg/l: the limit of good status, and the bounds of the quality classes.
 GOOD_STATUS_LIMIT = 50
 CLASS_BREAKS = (-math.inf, 10, 20, 50, 100, math.inf)
 CLASS_LABELS = ("Très bon", "Bon", "Moyen", "Médiocre", "Mauvais")
 
+SAMPLE_KEY = ("year", "code_bss", "sample_code")
+CHANGES = ("unchanged", "added", "revised", "withdrawn")
 # What makes an analysis the same analysis in a later run, whatever ids its codes have by then.
-FACT_KEY = ("year", "code_bss", "sample_code", "network_code", "remark_code", "result", "loq")
+FACT_KEY = (*SAMPLE_KEY, "network_code", "remark_code", "result", "loq")
 
 _IN_GOOD_STATUS = f"round(mean_result, 6) < {GOOD_STATUS_LIMIT}"
 # The published name, unit and value of each annual series.
@@ -107,7 +111,7 @@ def nitrates_within(analyses: DataFrame, areas: DataFrame) -> DataFrame:
 def nitrate_facts(nitrates: DataFrame, sites: DataFrame, codes: DataFrame) -> DataFrame:
     """The distinct analyses that have a result, in the fact layout and with their key. Unknown codes give null ids."""
     coded = {"network_id": ("rdd", "network_code"), "remark_id": ("remarque", "remark_code")}
-    sample = {"date_id": date_key("sampled_at"), "sample_code": build_label("{code_bss}_{sampled_text}")}
+    sample = {"date_id": date_key("sampled_at"), "sample_code": build_label(SAMPLE_CODE)}
     columns = (*sample, "network_id", *_FIXED_CODES, "result", "remark_id", "loq")
     facts = (
         resolve_keys(nitrates.where("result IS NOT NULL"), codes, coded)
@@ -123,6 +127,28 @@ def published_facts(facts: DataFrame) -> DataFrame:
     return without_provenance(facts).drop("network_code", "remark_code", "year").distinct()
 
 
+def sample_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """The ``change`` of every sample in either set of analyses. It is revised if any of its records came or went.
+
+    Analyses without a station or a time belong to no sample.
+    """
+    copies = count_copies(earlier, current).where("code_bss IS NOT NULL AND sampled_at IS NOT NULL")
+    change = """CASE
+        WHEN sum(stored_copies) = 0 THEN 'added'
+        WHEN sum(fresh_copies) = 0 THEN 'withdrawn'
+        WHEN min(least(stored_copies, fresh_copies)) = 0 THEN 'revised'
+        ELSE 'unchanged'
+    END AS change"""
+    return copies.withColumn("sample_code", build_label(SAMPLE_CODE)).groupBy(*SAMPLE_KEY).agg(F.expr(change))
+
+
+def refresh_accounts(changes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per station and year: the samples with each change, and the ``facts`` stored, those of other runs included."""
+    tallies = union_all(changes.select("code_bss", "year", "change"), facts.select("code_bss", "year"))
+    counts = (F.count_if(F.col("change") == change).alias(change) for change in CHANGES)
+    return tallies.groupBy("code_bss", "year").agg(*counts, F.expr("count_if(change IS NULL) AS facts"))
+
+
 def sampling_by_year(nitrates: DataFrame) -> DataFrame:
     """Per year, the exact numbers of sampling times, samples, stations and communes."""
     return nitrates.groupBy(F.year("sampled_at").alias("year")).agg(

@@ -3,18 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.functions.projection import WGS84
+from aquifold.functions.text import build_label
 from aquifold.operators.columns import with_provenance
+from aquifold.plans.intake.refresh import fresh_pages
 from aquifold.plans.nitrates import analyses
 from aquifold.plans.sites.register import GROUNDWATER, register_new_sites, stored_register
 from aquifold.plans.sites.territories import PLANNING_AREAS, layer
-from aquifold.sinks.loads import Target, merge_by_key, not_yet_loaded, open_table, reload_table, resume
+from aquifold.plans.withdrawals.jobs import DEPARTMENTS
+from aquifold.sinks.loads import (
+    Target,
+    merge_by_key,
+    not_yet_loaded,
+    open_table,
+    reload_table,
+    replace_groups,
+    replace_where,
+    resume,
+    stored_beside,
+)
 from aquifold.sinks.store import Store
 from aquifold.sources.api import Endpoint, missing_page_ranges, page_records, parse_pages, read_records
+from aquifold.sources.fetch import PagedApi, paged_api
+from aquifold.sources.sharding import Scope, Sharding
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import materialize
 
@@ -39,6 +55,53 @@ def api_sharded_read(spark: SparkSession, source: str, target: str | None = None
     return analyses.conform_analyses(page_records(parsed)).drop("sampled_text").distinct()
 
 
+def land_nitrate_analyses(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    service: PagedApi | str | None = None,
+    departments: Sequence[str] = DEPARTMENTS,
+    start: date | None = None,
+    end: date | None = None,
+    row_limit: int = 20_000,
+    day_parameters: Sequence[str] = ("date_debut_mesure", "date_fin_mesure"),
+) -> DataFrame:
+    """Ask anew for the nitrate analyses of some departments and days, and make the stored facts agree with them.
+
+    Requests are split by department, then by days, until each is within ``row_limit``. The answers take the place of
+    what ``nitrate_records`` holds for those departments from ``start`` to before ``end``, and ``nitrate_facts``
+    follows: it loses the analyses that were withdrawn or revised. Files with nothing of that scope are not rewritten.
+    Both tables change in one step, and only if every record has arrived. ``nitrate_sample_changes`` lists the samples
+    that differ.
+
+    The result counts, per station and year, the samples unchanged, added, revised and withdrawn, and the stored facts.
+    """
+    api, raw, store = paged_api(spark, service), RawTables(spark, source), Store(spark, target)
+    landed, loaded = (store.table(name, partition_by="year") for name in ("nitrate_records", "nitrate_facts"))
+    sharding = Sharding("num_departement", tuple(day_parameters), row_limit, {"code_param": analyses.NITRATES})
+    scope = Scope(departments, start, end)
+    is_asked = scope.holds(F.col("department"), F.col("sampled_at"))
+    with fresh_pages(api, analyses.ANALYSES, scope.batch(spark), sharding, landed, whole=True) as pages:
+        served = analyses.conform_analyses(page_records(pages)).withColumn("year", F.year("sampled_at"))
+        current = materialize(served.where(is_asked).distinct())
+        earlier = landed.read().where(is_asked) if landed.exists() else current.limit(0)
+        changes = materialize(analyses.sample_changes(earlier, current))
+        replace_where(current, landed, is_asked)
+
+        # A sample may also have records under a department that was not asked for.
+        samples = changes.select(*analyses.SAMPLE_KEY)
+        records = stored_beside(samples, landed, ["year"]).withColumn("sample_code", build_label(analyses.SAMPLE_CODE))
+        records = records.join(samples, samples.columns, "left_semi")
+        nitrates = analyses.nitrates_within(records, layer(raw["territory_shapes"], PLANNING_AREAS))
+        facts = analyses.nitrate_facts(nitrates, raw["monitoring_sites"], raw["code_lists"])
+        store.publish(
+            lambda: replace_groups(with_provenance(facts, SOURCE), loaded, samples, analyses.SAMPLE_KEY),
+            lambda: store.table("nitrate_sample_changes").replace(changes.where("change <> 'unchanged'")),
+        )
+    return analyses.refresh_accounts(changes, loaded.read())
+
+
 def nitrate_analyses_load(
     spark: SparkSession, source: str, target: str | None = None, *, years: Sequence[int] | None = None
 ) -> DataFrame:

@@ -13,9 +13,13 @@ from aquifold.functions.projection import to_lambert93
 from aquifold.operators.aggregates import first_per_key
 from aquifold.operators.joins import join_children
 from aquifold.operators.spatial import spatial_join
+from aquifold.plans.intake.refresh import fresh_pages
 from aquifold.plans.sites.territories import all_layers
+from aquifold.sinks.loads import replace_where
 from aquifold.sinks.store import Store
 from aquifold.sources.api import Endpoint, missing_page_ranges, page_records, parse_pages, read_records
+from aquifold.sources.fetch import PagedApi, paged_api
+from aquifold.sources.sharding import Scope, Sharding, key_batches
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import checkpoint, run_together
 
@@ -86,6 +90,44 @@ def withdrawals_extract(
     return join_children(works, withdrawals_between(page_records(volume_pages), start, end), ["works_code"])
 
 
+def land_withdrawals(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    service: PagedApi | str | None = None,
+    departments: Sequence[str] = DEPARTMENTS,
+    start: date | None = None,
+    end: date | None = None,
+    row_limit: int = 20_000,
+    works_per_request: int = 50,
+    day_parameters: Sequence[str] = ("date_debut_mesure", "date_fin_mesure"),
+) -> DataFrame:
+    """Fetch the works of some departments, then the withdrawals of those works in a period, and land both.
+
+    ``withdrawal_works`` is replaced for those departments, and ``withdrawal_volumes`` for their days from ``start`` to
+    before ``end``, so a history is built up or corrected period by period. Each table changes only if all its records
+    have arrived. ``source`` is not read. The result is every landed withdrawal of these works; idle works keep one row.
+    """
+    api, store, department = paged_api(spark, service), Store(spark, target), F.col("department")
+    region, period = Scope(departments), Scope(departments, start, end)
+    register, volumes = store.table("withdrawal_works"), store.table("withdrawal_volumes", partition_by="year")
+
+    sharding = Sharding("code_departement", row_limit=row_limit)
+    with fresh_pages(api, WORKS, region.batch(spark), sharding, register, whole=True) as pages:
+        replace_where(works_in(page_records(pages), departments), register, region.holds(department))
+    works = register.read().where(region.holds(department))
+
+    batches = period.dated(key_batches(works, "works_code", works_per_request))
+    sharding = Sharding("code_ouvrage", tuple(day_parameters), row_limit)
+    with fresh_pages(api, VOLUMES, batches, sharding, volumes, whole=True) as pages:
+        day = F.col("withdrawal_date")
+        drawn = withdrawals_between(page_records(pages)).join(works.select("works_code", "department"), "works_code")
+        replace_where(drawn.withColumn("year", F.year(day)), volumes, period.holds(department, day))
+    landed = volumes.read().where(region.holds(department)).drop("department", "year")
+    return join_children(works, landed, ["works_code"])
+
+
 def withdrawals_by_territory(
     spark: SparkSession, source: str, *, departments: Sequence[str] = DEPARTMENTS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.operators.columns import with_provenance, without_provenance
@@ -208,6 +208,18 @@ def merge_by_key(
     _rewrite_matching(table, rows, keys, merged)
 
 
+def replace_where(rows: DataFrame, table: StoredTable, scope: Column) -> None:
+    """Make ``rows`` the table's content where ``scope`` holds, rewriting only the files that have such a row.
+
+    Stored rows for which it is false or null stay. Offered rows of that kind are ignored, so a rerun adds nothing.
+    """
+    if not table.exists():
+        table.replace(rows.where(scope))
+        return
+    files = table.files_with(lambda stored: stored.where(scope))
+    table.replace_files(table.read(files).where(~scope.eqNullSafe(True)).unionByName(rows.where(scope)), files)
+
+
 def publish_checked(
     store: Store | CatalogSchema, writes: Sequence[Callable[[], object]], checks: Mapping[str, Callable[[], bool]]
 ) -> list:

@@ -8,11 +8,11 @@ third of all records takes few rounds. Shards are rows of a table; none is ever
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.operators.ranking import number_rows
@@ -53,6 +53,34 @@ class Sharding:
         return F.map_filter(named, lambda _, value: value.isNotNull())
 
 
+@dataclass(frozen=True)
+class Scope:
+    """What one run asks for: a few ``keys``, and the days from ``start`` to before ``end``, if those are given."""
+
+    keys: Sequence[str]
+    start: date | None = None
+    end: date | None = None
+
+    def __post_init__(self) -> None:
+        if isinstance(self.keys, str) or not self.keys or (self.start or date.min) >= (self.end or date.max):
+            raise ValueError("a scope needs a list of keys, and a start before its end")
+
+    def batch(self, spark: SparkSession) -> DataFrame:
+        """All of it, as one batch to be split."""
+        return self.dated(spark.range(1, numPartitions=1).select(F.lit(sorted({*map(str, self.keys)})).alias("keys")))
+
+    def dated(self, batches: DataFrame) -> DataFrame:
+        """Batches of other keys, for the same days."""
+        start, end = (F.lit(day).cast("date") for day in (self.start, self.end))
+        return batches.withColumns({"first_day": start, "last_day": F.date_sub(end, 1)})
+
+    def holds(self, key: Column, day: Column | None = None) -> Column:
+        """Whether a record lies within. An undated one does only if both ends are open."""
+        within = key.isin(*map(str, self.keys))
+        within = within & (day >= self.start) if self.start else within
+        return within & (day < self.end) if self.end else within
+
+
 def key_batches(df: DataFrame, key: str, size: int) -> DataFrame:
     """The distinct non-null values of the column ``key``, in order, as arrays ``keys`` of at most ``size``."""
     numbered = number_rows(df.select(F.col(key).cast("string").alias("key")).dropna().distinct(), "key", "number")

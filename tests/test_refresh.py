@@ -11,13 +11,17 @@ from pathlib import Path
 from urllib.parse import parse_qsl, unquote
 
 import pytest
+from pyspark.sql import functions as F
 
 from aquifold.plans.biology.jobs import land_bio_results
 from aquifold.plans.groundwater.jobs import groundwater_monthly_means, land_groundwater_levels
 from aquifold.plans.intake.refresh import IncompleteFetch
+from aquifold.plans.nitrates.jobs import land_nitrate_analyses
+from aquifold.plans.withdrawals.jobs import land_withdrawals
+from aquifold.sinks.loads import replace_where
 from aquifold.sinks.store import Store
 from aquifold.sources.fetch import PagedApi
-from aquifold.sources.sharding import FITS, TOO_LARGE, UNANSWERED, UNFILTERED, Sharding, fit_requests
+from aquifold.sources.sharding import FITS, TOO_LARGE, UNANSWERED, UNFILTERED, Scope, Sharding, fit_requests
 from aquifold.sources.tables import SCHEMAS
 from tests.builders import raw_folder
 from tests.comparison import assert_rows
@@ -33,7 +37,7 @@ def service(records: list[dict], calls: Path, limit: int = LIMIT, spoil: Callabl
     def answer(url: str) -> tuple[int, str]:
         asked = dict(parse_qsl(url.partition("?")[2], keep_blank_values=True))
         (calls / uuid.uuid4().hex).write_text(json.dumps(asked))
-        codes = {name: set(map(unquote, text.split(","))) for name, text in asked.items() if name.startswith("code")}
+        codes = {name: set(map(unquote, asked[name].split(","))) for name in asked if name.startswith(("code", "num"))}
         first, last = asked.get("date_debut_mesure", ""), asked.get("date_fin_mesure", "A")
         matching = [r for r in records if all(r[name] in codes[name] for name in codes)]
         matching = [r for r in matching if first <= r.get("date_mesure", "") <= last]
@@ -138,3 +142,67 @@ def test_the_same_biology_requests_show_what_changed(spark, tmp_path, target):
     expected += [("d", 2, None, None, "withdrawn"), ("e", None, 1, 1.0, "new")]
     assert_rows(refresh(a=1.5, b=3.5, c=2.1, e=1, far=1), expected)
     assert Store(spark, target).table("bio_results").read().count() == 4
+
+
+def test_a_scope_is_replaced_and_other_files_stay(spark, frame, target):
+    table, schema = Store(spark, target).table("values", partition_by="year"), "code string, value int, year int"
+    table.replace(frame(schema, [("a", 1, 2019), ("a", 2, 2020), ("b", 3, 2020), (None, 4, 2020)]).coalesce(1))
+    (untouched,) = [path for path in table.read().inputFiles() if "year=2019" in path]
+    for _ in range(2):
+        replace_where(frame(schema, [("a", 5, 2020), ("c", 6, 2020)]), table, F.expr("code = 'a' AND year = 2020"))
+    assert_rows(table.read().select("value"), [(1,), (3,), (4,), (5,)])
+    assert untouched in table.read().inputFiles()
+
+
+@pytest.mark.parametrize("arguments", [([],), ("29",), (["29"], date(2020, 1, 1), date(2020, 1, 1))])
+def test_a_scope_that_holds_nothing_is_refused(arguments):
+    with pytest.raises(ValueError, match="a scope needs"):
+        Scope(*arguments)
+
+
+def test_nitrate_facts_follow_the_service_within_the_scope_and_only_if_all_arrives(spark, tmp_path, target):
+    area = json.dumps({"type": "Polygon", "coordinates": [[[-4, 47], [-2, 47], [-2, 49], [-4, 49], [-4, 47]]]})
+    shape = {"feature_id": 1, "couche": "SAGE", "code": "S", "epsg": 4326, "geometrie": area}
+    source = raw_folder(tmp_path / "raw", territory_shapes=[shape])
+
+    def analysis(day: str, result: float, code: str = "a", department: str = "29") -> dict:
+        place = {"code_bss": code, "num_departement": department, "longitude": -3, "latitude": 48}
+        time = {"date_mesure": day, "date_debut_prelevement": f"{day}T23:30:00Z"}
+        return place | time | {"code_param": "1340", "resultat": result}
+
+    def refresh(records: list[dict], **scope):
+        api = service(records, tmp_path / "calls")
+        return land_nitrate_analyses(spark, source, target, service=api, row_limit=LIMIT, **scope)
+
+    def stored(name: str) -> list[float]:
+        return sorted(row.result for row in Store(spark, target).table(name).read().collect())
+
+    same = analysis("2020-01-01", 2)
+    outside = [analysis("2019-12-31", 1), analysis("2020-04-01", 5), analysis("2020-03-01", 6, department="56")]
+    refresh([*outside, same, same, analysis("2020-02-01", 3), analysis("2020-03-01", 4)])
+    later = [same, analysis("2020-02-01", 30), analysis("2020-03-31", 70, "b")]
+    accounts = refresh(later, departments=[29], start=date(2020, 1, 1), end=date(2020, 4, 1))
+    assert_rows(accounts, [("a", 2019, 0, 0, 0, 0, 1), ("a", 2020, 1, 0, 1, 1, 4), ("b", 2020, 0, 1, 0, 0, 1)])
+
+    with pytest.raises(IncompleteFetch):
+        refresh([same] * (LIMIT + 1), departments=["29"], start=date(2020, 1, 1), end=date(2020, 1, 2))
+    assert stored("nitrate_facts") == stored("nitrate_records") == [1, 2, 5, 6, 30, 70]
+
+
+def test_withdrawals_are_asked_for_by_works_and_corrected_period_by_period(spark, tmp_path, target):
+    places = {"a": "29", "idle": "29", "far": "75"}
+    works = [{"code_ouvrage": code, "code_departement": place} for code, place in places.items()]
+
+    def land(volumes: dict[str, float], **period):
+        records = [
+            {"code_ouvrage": code, "date_mesure": day, "date_prelevement": day, "volume": volume}
+            for day, volume in volumes.items()
+            for code in ("a", "far")
+        ]
+        listing, drawing = (service(rows, tmp_path / "calls").transport for rows in (works, records))
+        api = PagedApi("", 4, 2, transport=lambda url: (listing if "/ouvrages?" in url else drawing)(url))
+        return land_withdrawals(spark, str(tmp_path), target, service=api, row_limit=LIMIT, **period)
+
+    land({"2019-06-30": 1, "2019-07-01": 2, "2019-08-01": 3})
+    landed = land({"2019-06-30": 10, "2019-07-01": 20, "2020-01-01": 40}, start=date(2019, 7, 1))
+    assert_rows(landed.select("works_code", "volume"), [("a", 1.0), ("a", 20.0), ("a", 40.0), ("idle", None)])
