@@ -2,26 +2,27 @@
 
 Each step is a tournament of one-versus-one linear support vector machines over character n-gram frequencies. A
 machine for two close languages sees only those two, and so spends all its weights on what separates them. A text
-meets only the machines of its own family. The model is fitted on a bounded sample; prediction is one pass over
-the texts, without a shuffle.
+meets only the machines of its own family. The machines are fitted side by side in Spark tasks, on a bounded sample;
+prediction is one pass over the texts, without a shuffle.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.llm.batches import column, piecewise, share, struct_of, text_or_empty, text_pieces, with_fields
 from aquifold.llm.linear import SparseRows, fit_linear, logistic, minimize, squared_hinge
 from aquifold.llm.ngrams import CharacterNgrams
 from aquifold.llm.sampling import labelled_texts
+from aquifold.workspace import keep_measured, materialize, task_count
 
 UNDETERMINED = "und"
 # ISO 639-1 codes by language family. Any other language is a family of its own.
@@ -46,6 +47,9 @@ _HASH_BITS = 16
 _WIDTH = 2**_HASH_BITS
 # Besides each whole text, the machines learn from an excerpt of each of these lengths.
 _EXCERPT_LENGTHS = (12, 40, 120)
+# A task counts the n-grams of two teams of this many names once, and fits all machines between them.
+_TEAM_SIZE = 4
+_MACHINE = "tournament long, first long, second long, ngrams binary, weights binary, intercept double, sharpness double"
 
 
 @dataclass(frozen=True)
@@ -63,21 +67,31 @@ class Profiles:
         evidence = counts.dot(has_letter)
         return Profiles(counts.scale_columns(has_letter).scale_rows(1 / np.maximum(evidence, 1)), evidence)
 
+    def followed_by(self, other: Profiles) -> Profiles:
+        frequencies = SparseRows.stack([self.frequencies, other.frequencies])
+        return Profiles(frequencies, np.concatenate([self.evidence, other.evidence]))
+
     def where(self, wanted: np.ndarray) -> Profiles:
         return Profiles(self.frequencies.where(wanted), self.evidence[wanted])
 
 
 @dataclass(frozen=True)
 class Machine:
-    """A linear support vector machine. ``sharpness`` turns its margin into log-odds (Platt scaling)."""
+    """A linear support vector machine, with ``weights`` only for the hashed ``ngrams`` that it has met.
+
+    ``sharpness`` turns its margin into log-odds (Platt scaling).
+    """
 
+    ngrams: np.ndarray
     weights: np.ndarray
     intercept: float
     sharpness: float = 1.0
 
     def log_odds(self, profiles: Profiles) -> np.ndarray:
         """A margin is a mean over n-grams, so its noise falls with the square root of their number."""
-        return self.sharpness * (profiles.frequencies.dot(self.weights) + self.intercept) * np.sqrt(profiles.evidence)
+        weights = np.zeros(_WIDTH, np.float32)
+        weights[self.ngrams] = self.weights
+        return self.sharpness * (profiles.frequencies.dot(weights) + self.intercept) * np.sqrt(profiles.evidence)
 
 
 @dataclass(frozen=True)
@@ -129,11 +143,13 @@ def fit_language_identifier(
     max_rows: int = 600,
     max_bytes: int = 2**21,
     penalty: float = 1.0,
+    max_model_bytes: int = 2**28,
 ) -> LanguageIdentifier:
     """Fit on at most ``max_rows`` whole texts, and ``max_bytes`` of text, of each language.
 
     ``families`` lists the codes of each family; a tag such as ``pt-BR`` belongs where its first part does. Rows
-    without a label or a letter, or labelled ``und``, are ignored, and a repeated text counts once.
+    without a label or a letter, or labelled ``und``, are ignored, and a repeated text counts once. The model is
+    broadcast, so one of over ``max_model_bytes`` is an error; putting more codes into families makes it smaller.
     """
     rows = docs.select(column(text).alias("text"), column(label).cast("string").alias("label"))
     sample = labelled_texts(rows.where(F.col("label") != UNDETERMINED), "text", "label", max_rows, max_bytes)
@@ -148,8 +164,8 @@ def fit_language_identifier(
         family: [text for texts in members.values() for text in texts[:: len(members)]]
         for family, members in by_family.items()
     }
-    within = {family: _fit_tournament(members, penalty) for family, members in by_family.items()}
-    return LanguageIdentifier(_fit_tournament(pooled, penalty), within)
+    between, *within = _fit_tournaments(docs.sparkSession, [pooled, *by_family.values()], penalty, max_model_bytes)
+    return LanguageIdentifier(between, dict(zip(by_family, within)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier, text: str = "text") -> DataFrame:
@@ -195,32 +211,79 @@ def _excerpts(texts: Sequence[str], random: np.random.Generator) -> list[str]:
     return excerpts
 
 
-def _fit_tournament(texts: Mapping[str, list[str]], penalty: float) -> Tournament:
-    sides = list(texts.values())
-    pairs = combinations(range(len(sides)), 2)
-    return Tournament(list(texts), {(a, b): _fit_machine(sides[a], sides[b], penalty) for a, b in pairs})
+def _fit_tournaments(
+    spark: SparkSession, entrants: Sequence[Mapping[str, list[str]]], penalty: float, max_bytes: int
+) -> list[Tournament]:
+    """One tournament for each mapping of names to their texts. Its machines are measured before they are fetched."""
+    tournaments = [Tournament(list(names), {}) for names in entrants]
+    sides = [
+        {"tournament": number, "position": position, "last_team": (len(names) - 1) // _TEAM_SIZE, "texts": texts}
+        for number, names in enumerate(entrants)
+        for position, texts in enumerate(names.values())
+        if len(names) > 1
+    ]
+    if not sides:
+        return tournaments
+    teams = f"explode(transform(sequence(0, last_team), team -> sort_array(array(team, position div {_TEAM_SIZE}))))"
+    matches = spark.createDataFrame(pa.Table.from_pylist(sides)).withColumn("teams", F.expr(teams))
+    matches = matches.repartition(task_count(spark), "tournament", "teams").groupBy("tournament", "teams")
+    fitted = matches.applyInArrow(lambda match: _fit_match(match, penalty), _MACHINE)
+    fitted, size = keep_measured(materialize, fitted, "sum(length(ngrams) + length(weights))")
+    if size > max_bytes:
+        raise ValueError(f"the model takes {size} bytes, over the limit of {max_bytes}; put more codes into families")
+    for number, first, second, ngrams, weights, *scalars in fitted.collect():
+        arrays = np.frombuffer(ngrams, np.uint16), np.frombuffer(weights, np.float32)
+        tournaments[number].machines[first, second] = Machine(*arrays, *scalars)
+    return [replace(tournament, machines=dict(sorted(tournament.machines.items()))) for tournament in tournaments]
+
+
+def _fit_match(match: pa.Table, penalty: float) -> pa.Table:
+    """The machines between the names of two teams, or within one."""
+    number, teams = match["tournament"][0].as_py(), match["teams"][0].as_py()
+    sides = dict(zip(match["position"].to_pylist(), map(_Side.of, match["texts"].to_pylist())))
+    rows = []
+    for first, second in combinations(sorted(sides), 2):
+        if [first // _TEAM_SIZE, second // _TEAM_SIZE] == teams:
+            machine = _fit_machine(sides[first], sides[second], penalty)
+            packed = vars(machine) | {"ngrams": machine.ngrams.tobytes(), "weights": machine.weights.tobytes()}
+            rows.append({"tournament": number, "first": first, "second": second} | packed)
+    return pa.Table.from_pylist(rows)
+
+
+@dataclass(frozen=True)
+class _Side:
+    """What all machines of one name learn from, and the fresh excerpts on which they are calibrated."""
+
+    learned: Profiles
+    fresh: Profiles
+
+    @staticmethod
+    def of(texts: list[str]) -> _Side:
+        random = np.random.default_rng(0)
+        return _Side(Profiles.of(texts + _excerpts(texts, random)), Profiles.of(_excerpts(texts, random)))
 
 
-def _examples(first: list[str], second: list[str]) -> tuple[Profiles, np.ndarray]:
-    return Profiles.of(first + second), np.arange(len(first) + len(second)) < len(first)
+def _examples(first: Profiles, second: Profiles) -> tuple[Profiles, np.ndarray]:
+    both = first.followed_by(second)
+    return both, np.arange(len(both.evidence)) < len(first.evidence)
 
 
-def _fit_machine(first: list[str], second: list[str], penalty: float) -> Machine:
-    random = np.random.default_rng(0)
-    profiles, is_first = _examples(first + _excerpts(first, random), second + _excerpts(second, random))
+def _fit_machine(first: _Side, second: _Side, penalty: float) -> Machine:
+    profiles, is_first = _examples(first.learned, second.learned)
     # Dividing by the root of an n-gram's mean frequency keeps the commonest letters from drowning out the rest.
     means = profiles.frequencies.column_sums(np.full(len(is_first), 1 / len(is_first)), _WIDTH)
     scales = 1 / np.sqrt(means + 1e-4)
     scaled = profiles.frequencies.scale_columns(scales)
     weights, intercept = fit_linear(scaled, squared_hinge(is_first), (_WIDTH,), penalty, steps=30)
-    weights, intercept = (weights * scales).astype(np.float32), float(intercept)
+    ngrams = np.flatnonzero(weights).astype(np.uint16)
+    machine = Machine(ngrams, (weights * scales)[ngrams].astype(np.float32), float(intercept))
 
     # Fresh excerpts tell how far a margin can be trusted.
-    profiles, is_first = _examples(_excerpts(first, random), _excerpts(second, random))
-    margins, loss = Machine(weights, intercept).log_odds(profiles), logistic(is_first)
+    profiles, is_first = _examples(first.fresh, second.fresh)
+    margins, loss = machine.log_odds(profiles), logistic(is_first)
 
     def objective(sharpness: np.ndarray) -> tuple[float, np.ndarray]:
         value, slopes = loss(sharpness * margins)
         return value + np.square(sharpness - 1).sum() / 2, slopes @ margins + sharpness - 1
 
-    return Machine(weights, intercept, max(float(minimize(objective, np.ones(1))[0]), 1e-3))
+    return replace(machine, sharpness=max(float(minimize(objective, np.ones(1))[0]), 1e-3))

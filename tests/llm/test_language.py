@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -66,3 +67,20 @@ def test_models_of_no_language_and_of_one(frame, no_docs):
 def test_held_out_accuracy_on_the_sample_corpus(spark, small):
     predicted = document_languages(spark, small).join(read_table(spark, small, "documents"), "doc_id")
     assert predicted.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.97
+
+
+def test_many_languages_without_a_family_get_every_machine_once_and_a_checked_size(frame):
+    # Made-up languages, each with five letters of its own.
+    random = Random(3)
+    alphabets = {f"q{number:02}": [chr(0x4E00 + 5 * number + step) for step in range(5)] for number in range(13)}
+
+    def texts(count: int) -> list[tuple]:
+        return [("".join(random.choices(alphabets[code], k=40)), code) for code in alphabets for _ in range(count)]
+
+    labelled = frame(LABELLED, texts(8))
+    model, (unseen, codes) = fit_language_identifier(labelled), zip(*texts(3))
+    assert list(model.families.machines) == list(combinations(range(13), 2))
+    assert all(len(machine.weights) < 500 for machine in model.families.machines.values())
+    assert tuple(model.predict(unseen).field("lang_pred").to_pylist()) == codes
+    with pytest.raises(ValueError, match="put more codes into families"):
+        fit_language_identifier(labelled, max_model_bytes=10_000)
