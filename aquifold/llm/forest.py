@@ -7,14 +7,15 @@ their median. Nodes are numbered from 1 like a heap; leaves are numbered through
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from heapq import heappop, heappush
 from itertools import islice
 
 import numpy as np
 
-_TRIAL_QUERIES = 200
+# A unit vector, and a matrix of its true nearest neighbours.
+Trial = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,8 @@ class Forest:
         return Forest(np.zeros((1, 0, dimension)), np.zeros((1, 1)), 1)
 
     @staticmethod
-    def grow(sample: np.ndarray, trees: int, leaf_size: int, neighbours: int, recall: float, seed: int) -> Forest:
-        """Fit the cuts to distinct unit vectors, and open as many leaves as finding ``recall`` of them takes."""
+    def grow(sample: np.ndarray, trees: int, leaf_size: int, seed: int) -> Forest:
+        """Fit the cuts to distinct unit vectors. Until it is tuned, the forest opens one leaf of each tree."""
         random, depth = np.random.default_rng(seed), (len(sample) // leaf_size).bit_length() - 1
         if depth < 1:
             return Forest.single_leaf(sample.shape[1])
@@ -44,9 +45,12 @@ class Forest:
         directions = random.normal(size=(trees, depth, sample.shape[1]))
         directions /= np.linalg.norm(directions, axis=2, keepdims=True)
         evenly_divided = sample[: len(sample) >> depth << depth]
-        forest = Forest(directions, np.array([_median_cuts(tree @ evenly_divided.T) for tree in directions]), trees)
-        needed = np.quantile(forest._leaves_until_found(sample, neighbours), recall, method="higher")
-        return replace(forest, probes=max(int(needed), trees))
+        return Forest(directions, np.array([_median_cuts(tree @ evenly_divided.T) for tree in directions]), trees)
+
+    def tuned(self, trials: Sequence[Trial], recall: float) -> Forest:
+        """The forest that opens as many leaves as it takes to find ``recall`` of the trials' neighbours."""
+        needed = np.quantile(self._leaves_until_found(trials) or [0], recall, method="higher")
+        return replace(self, probes=max(int(needed), len(self.cuts)))
 
     @property
     def dimension(self) -> int:
@@ -77,13 +81,11 @@ class Forest:
                 heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield node + (tree - 1) * width
 
-    def _leaves_until_found(self, sample: np.ndarray, neighbours: int) -> list[int]:
-        """For the true neighbours of some sample vectors, the number of leaves opened until each turns up."""
-        homes, needed = self.leaves(sample), []
-        for position, unit in enumerate(sample[:_TRIAL_QUERIES]):
-            cosines = sample @ unit
-            cosines[position] = -np.inf
-            missing = [set(leaves) for leaves in homes[np.argpartition(-cosines, neighbours)[:neighbours]].tolist()]
+    def _leaves_until_found(self, trials: Sequence[Trial]) -> list[int]:
+        """For every true neighbour, the number of leaves opened until it turns up."""
+        needed = []
+        for unit, nearest in trials:
+            missing = [set(leaves) for leaves in self.leaves(nearest).tolist()]
             for opened, leaf in enumerate(self._best_first(unit), 1):
                 needed += [opened for leaves in missing if leaf in leaves]
                 if not (missing := [leaves for leaves in missing if leaf not in leaves]):

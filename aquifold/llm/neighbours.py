@@ -10,7 +10,7 @@ shared between tasks by id.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquifold.llm.batches import column, piecewise, ranges, share
-from aquifold.llm.forest import Forest
+from aquifold.llm.forest import Forest, Trial
 from aquifold.llm.sampling import bounded_sample
 from aquifold.operators.sets import union_all
 from aquifold.workspace import keep_measured, materialize, task_count
@@ -30,6 +30,8 @@ ROWS_PER_BLOCK = 2 * ROWS_PER_CELL
 QUERIES_PER_BLOCK = 16_384
 MAX_LENGTHS = 64
 
+_TRIALS = 200
+_SAME_DIRECTION = 1 - 1e-12
 _BLOCK = ("cell", "row_block", "query_block")
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -68,10 +70,11 @@ def fit_forest(
 ) -> Forest:
     """Fit on at most ``max_rows`` vectors, and ``max_components`` numbers, of the commonest length.
 
-    The numbers of leaves and cells that a search opens are set by brute force on the sample: the leaves hold ``recall``
-    of the nearest ``neighbours``, and the cells miss half as many as the leaves. Clustered vectors need few of both,
-    and uniformly scattered ones many. A table too small to cut, or an empty one, gives a single leaf. A cell needs
-    ``neighbours + 1`` sampled vectors, so raise ``max_rows`` with the table, or cells outgrow ``rows_per_cell``.
+    The numbers of leaves and cells that a search opens are set by brute force, for some sampled vectors against all
+    rows: the leaves hold ``recall`` of the nearest ``neighbours``, and the cells miss half as many as the leaves.
+    Clustered vectors need few of both, and uniformly scattered ones many. A table too small to cut, or an empty one,
+    gives a single leaf. A cell needs ``neighbours + 1`` sampled vectors, so raise ``max_rows`` with the table, or cells
+    outgrow ``rows_per_cell``.
     """
     rows = _usable(vectors, key, vector)
     commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
@@ -81,10 +84,11 @@ def fit_forest(
     sample = bounded_sample(rows, F.lit(0), F.col("id"), min(max_rows, max_components // commonest.length))
     units = _units(sample.select("vector").toArrow()["vector"].combine_chunks(), commonest.length)
     units = np.unique(units, axis=0)
-    forest = Forest.grow(units, trees, max(leaf_size, neighbours + 1), neighbours, recall, seed)
+    trials = _trials(rows, np.random.default_rng(seed).permutation(units)[:_TRIALS], neighbours)
     levels = (math.ceil(commonest["count"] / rows_per_cell) - 1).bit_length()
-    trunk = Forest.grow(units, 1, max(len(units) >> levels, neighbours + 1), neighbours, (1 + recall) / 2, seed + 1)
-    return replace(forest, trunk=trunk)
+    forest = Forest.grow(units, trees, max(leaf_size, neighbours + 1), seed)
+    trunk = Forest.grow(units, 1, max(len(units) >> levels, neighbours + 1), seed + 1)
+    return replace(forest.tuned(trials, recall), trunk=trunk.tuned(trials, (1 + recall) / 2))
 
 
 def index_vectors(vectors: DataFrame, forest: Forest, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -169,6 +173,32 @@ def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(f"id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)")
 
 
+def _trials(rows: DataFrame, units: np.ndarray, neighbours: int) -> list[Trial]:
+    """Each of a few ``units`` with its nearest rows, copies of it aside. A task hands on only its own nearest.
+
+    Neighbours within a sample would not do: they lie the farther off, the larger the table is.
+    """
+    count, dimension = units.shape
+
+    def nearest_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, found = units[:0], None
+        for batch in batches:
+            met = np.vstack([kept, _units(batch["vector"], dimension)])
+            cosines = units @ met.T
+            cosines[cosines > _SAME_DIRECTION] = -np.inf
+            best = np.argpartition(-cosines, min(neighbours, len(met)) - 1, axis=1)[:, :neighbours]
+            trial, at = np.repeat(np.arange(count), best.shape[1]), best.ravel()
+            kept, found = met[np.unique(at)], {"trial": trial, "score": cosines[trial, at], "unit": list(met[at])}
+        if found:
+            yield pa.record_batch(found)
+
+    scored = rows.select("vector").mapInArrow(nearest_of_task, "trial long, score double, unit array<double>")
+    rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "unit"))
+    nearest = scored.where(F.col("score") > -math.inf).withColumn("rank", rank).where(F.col("rank") <= neighbours)
+    lists = nearest.groupBy("trial").agg(F.collect_list("unit")).collect()
+    return [(units[trial], np.array(found)) for trial, found in lists]
+
+
 def _trunk(forest: Forest) -> Forest:
     return forest.trunk or Forest.single_leaf(forest.dimension)
 

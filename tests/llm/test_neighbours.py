@@ -64,6 +64,13 @@ def test_a_query_visits_few_cells_and_gets_the_best_rows_of_its_leaves_there(fra
     assert [(row.query_id, row.vec_id) for row in sorted(found)] == expected
 
 
+def test_a_sample_too_thin_to_show_the_clusters_does_not_widen_the_search(frame):
+    random = np.random.default_rng(3)
+    matrix = np.repeat(random.normal(size=(400, 24)), 10, axis=0) + random.normal(0, 0.05, (4_000, 24))
+    forest = fit_forest(frame(VECTORS, list(enumerate(matrix.tolist()))), max_rows=500, rows_per_cell=125)
+    assert forest.trunk.cuts.size == 32 and forest.trunk.probes <= 6
+
+
 def test_recall_on_the_sample_embeddings(spark, small):
     rows = sorted(read_table(spark, small, "embeddings").select("vec_id", "embedding").collect())
     truth = true_cosines(np.array([row.embedding for row in rows]))
