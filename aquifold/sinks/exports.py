@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +79,7 @@ def _publish_lines(lines: DataFrame, store: Store, name: str, encoding: str) ->
     with store.transaction():
         draft = store.draft(name)
         lines.write.options(**_WHOLE_LINES, encoding=encoding).csv(draft.path)
-        store.record(name, folders=[draft.name], encoding=encoding, header=lines.columns[0])
+        store.record(name, home=name, folders=[draft.name], encoding=encoding, header=lines.columns[0])
 
 
 def export_csv(df: DataFrame, store: Store, name: str, layout: CsvFormat = QUOTED) -> None:
@@ -93,11 +92,21 @@ def export_by_series(
 ) -> None:
     """Publish together one export per value of ``column``; ``names`` maps those values to export names.
 
-    Each export filters ``df``, which should therefore be stored or checkpointed.
+    ``df`` is read once, and written as a folder per export. A series without rows gets a file with only the header.
     """
-    line = layout.line(df.schema)
-    exports = {name: df.where(F.col(column) == value).select(line) for value, name in names.items()}
-    store.publish(*(partial(_publish_lines, lines, store, name, layout.encoding) for name, lines in exports.items()))
+    exports, home = sorted(set(names.values())), f"by_{column}"
+    numbers = F.create_map(*(F.lit(part) for value, name in names.items() for part in (value, exports.index(name))))
+    series = F.col(quoted(column))
+    lines = df.where(series.isin(*names)).select(layout.line(df.schema), numbers[series].alias("export_no"))
+    with store.transaction():
+        draft, facts = store.draft(home), {"encoding": layout.encoding, "header": lines.columns[0]}
+        lines.write.options(**_WHOLE_LINES, encoding=layout.encoding).partitionBy("export_no").csv(draft.path)
+        written = store.files.names(draft.path)
+        for number, name in enumerate(exports):
+            if (folder := f"export_no={number}") in written:
+                store.record(name, home=home, folders=[f"{draft.name}/{folder}"], **facts)
+            else:
+                _publish_lines(lines.drop("export_no").limit(0), store, name, layout.encoding)
 
 
 def exported_lines(store: Store, name: str) -> DataFrame:

@@ -64,7 +64,8 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that currently make up a table or an export; of one that is partly replaced, the files left."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._entries[name]["folders"]]
+        entry = self._entries[name]
+        return [f"{self.root}/{entry.get('home', name)}/{folder}" for folder in entry["folders"]]
 
     @contextmanager
     def transaction(self) -> Iterator[None]:

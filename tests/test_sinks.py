@@ -298,3 +298,20 @@ def test_each_series_gets_its_own_export(spark, frame, store):
     exports.export_by_series(frame("series string, v double", rows), store, "series", {"fish": "f", "plants": "p"})
     assert_rows(read_delimited(spark, store.folders("f")[0], "series string, v double"), rows[:2])
     assert exports.exported_lines(store, "p").isEmpty()
+
+
+def test_all_series_are_exported_in_one_pass_and_can_be_replaced_singly(spark, store):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    rows = spark.range(90).selectExpr("string(id % 3) AS series", "id")
+    exports.export_by_series(rows.mapInArrow(counted, rows.schema), store, "series", dict(zip("0129", "abcz")))
+    assert passed.value == 90
+    assert_rows(exports.exported_lines(store, "b"), [(f'"1";{number}',) for number in range(1, 90, 3)])
+    assert read_delimited(spark, store.folders("z"), "series string, id long").isEmpty()
+    exports.export_csv(rows, store, "b")
+    assert [exports.exported_lines(store, name).count() for name in "abc"] == [30, 90, 30]
