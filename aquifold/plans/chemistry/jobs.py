@@ -20,13 +20,15 @@ from aquifold.operators.profiling import (
 from aquifold.operators.sets import checksum, diff_tables, union_all
 from aquifold.operators.timeseries import consecutive_runs, decompose, fill_days
 from aquifold.operators.trends import kendall_trend
-from aquifold.plans.chemistry import analyses, quality
+from aquifold.plans.chemistry import analyses, extracts, quality
 from aquifold.plans.sites.register import with_site
+from aquifold.session import use_utc
 from aquifold.sinks.catalog import CatalogTable, catalog_schema
 from aquifold.sinks.database import Database, DatabaseTable, embedded_database
 from aquifold.sinks.exports import DECIMAL_COMMA, CsvFormat, export_csv, exported_lines
 from aquifold.sinks.loads import Target, append_missing, publish_checked, reload_table
 from aquifold.sinks.store import Store, StoredTable
+from aquifold.sources.splitting import RANGE_BYTES
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import checkpoint
 
@@ -77,6 +79,32 @@ def lab_analyses_standardize(
     return without_provenance(_standard_table(store).read()).drop("date_livraison")
 
 
+def land_lab_extracts(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    sep: str = ";",
+    encoding: str = "UTF-8",
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """Land the new and changed extracts under ``source/<day>/``, and standardise again only the years they affect.
+
+    An extract has the columns of ``lab_analyses`` but the day of delivery, and those of one run have the same header.
+    The raw table and ``standard_analyses`` change together. The result accounts for every line of every delivery.
+    """
+    use_utc(spark)
+    store = Store(spark, target)
+    with store.transaction():
+        years = extracts.land_extracts(str(source), store, sep=sep, encoding=encoding, range_bytes=range_bytes)
+        landed = store.table("lab_analyses").read()
+        if not _standard_table(store).exists():
+            _replace_years(landed, store, None)
+        elif years:
+            _replace_years(analyses.sampled_in(landed, years), store, years)
+    return extracts.delivery_accounts(store, _standard_table(store).read())
+
+
 def lab_year_reload(
     spark: SparkSession,
     source: str,

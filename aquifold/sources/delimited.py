@@ -19,12 +19,14 @@ LARGE_FILE_BYTES = 4 * 2**20
 
 # Unless it is told another spelling of null, Spark takes a quoted empty text for one too.
 _NEVER_WRITTEN = "\x00"
+# Spark gives a file's path as a URL, in which a plus sign is no space.
+_FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def read_delimited(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: str,
     *,
     sep: str = ";",
@@ -33,6 +35,7 @@ def read_delimited(
     encoding: str = "UTF-8",
     multi_line: bool = True,
     malformed: str | None = None,
+    origin: str | None = None,
     range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Read the columns of ``schema`` by their header, in any order. Declared types keep the leading zeros of codes.
@@ -41,6 +44,7 @@ def read_delimited(
     empty text. Quoted fields may hold line breaks, unless ``multi_line`` is off. Either way many tasks share a large
     file: with line breaks, in ranges of ``range_bytes``, provided that it is not compressed and that its encoding
     extends ASCII. A malformed line fails the read, unless ``malformed`` names a column in which to report it.
+    ``origin`` names a column for the path of each row's file.
     """
     options = {
         "sep": sep,
@@ -61,14 +65,17 @@ def read_delimited(
     columns = [F.col(quoted(headers[name])).alias(name) for name in types]
     if malformed:
         layout, columns = layout.add(malformed, StringType()), [*columns, malformed]
-    lines = reader.csv(path, layout)
+    if origin:
+        columns.append(F.col("_path").alias(origin))
+    files = reader.csv(path, layout)
+    lines = files.withColumn("_path", F.expr(_FILE_PATH))
 
     is_large = (F.col("_metadata.file_size") > range_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
     large = spark.read.format("binaryFile").load(path).where(is_large).selectExpr("path", "length AS size_bytes")
     if multi_line and list(f'{sep}"\n'.encode(encoding)) == [ord(sep[0]), *b'"\n'] and not large.isEmpty():
         records = csv_records(large, sep, trim, range_bytes)
         shared = _parse_records(records, layout, list(headers), options, encoding)
-        lines = lines.where(~is_large).select(*map(quoted, layout.names)).unionByName(shared)
+        lines = files.where(~is_large).withColumn("_path", F.expr(_FILE_PATH)).unionByName(shared)
     # Spark parses only the columns that a query uses, so the verdicts are written down while all are read.
     return materialize(lines.select(*columns)) if malformed else lines.select(*columns)
 
@@ -82,7 +89,8 @@ def _parse_records(
     is_known = found == F.struct(*(F.lit(header).alias(f"_{at}") for at, header in enumerate(headers)))
     refusal = F.raise_error(F.concat("path", F.lit(" has another CSV header than the other files")))
     rows = records.where(F.when(~F.col("is_header"), True).when(is_known, False).otherwise(refusal))
-    return with_costly_column(rows, "row", F.from_csv(text, layout.toDDL(), options)).select("row.*")
+    parsed = with_costly_column(rows, "row", F.from_csv(text, layout.toDDL(), options))
+    return parsed.selectExpr("row.*", "path AS _path")
 
 
 def _split_fields(line: str, sep: str, null_texts: Sequence[str]) -> str:
