@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aquifold.operators.proximity import nearby_groups
 from aquifold.plans.biology import jobs as biology
 from aquifold.plans.nitrates import jobs as nitrates
 from aquifold.plans.nitrates.analyses import published_facts
+from aquifold.plans.sites.dimensions import MOST_DETAILS, read_flat_tables, replace_dimensions
 from aquifold.plans.sites.onboarding import extend_bridge, link_results, station_report
 from aquifold.plans.sites.territories import build_territory_bridge, describe_shapes, in_both_systems
+from aquifold.session import use_utc
 from aquifold.sinks.loads import Target, open_table, reload_table
 from aquifold.sinks.store import Store
 from aquifold.sources.shapes import parse_polygons
@@ -19,6 +23,24 @@ from aquifold.workspace import materialize
 SOURCE = "territory shapes"
 
 
+def land_dimensions(
+    spark: SparkSession,
+    source: str | Mapping[str, Target],
+    target: str | None = None,
+    *,
+    most_details: int = MOST_DETAILS,
+) -> DataFrame:
+    """Make the raw tables ``monitoring_sites`` and ``code_lists`` from a warehouse's flat tables, and show the changes.
+
+    ``source`` is a folder, or a mapping to catalog or database tables, with ``sites``, ``site_links``, ``codes``,
+    ``quality_classes``, ``species`` and ``expected_abundances``. Equal rows count once, and details of unknown ids go
+    to ``dimension_orphans``. Nothing is published if a key is empty or repeated, if an id and a code of the landing
+    before are now paired otherwise, or if an id has over ``most_details`` details of one kind.
+    """
+    use_utc(spark)
+    return replace_dimensions(read_flat_tables(spark, source), Store(spark, target), most_details)
+
+
 def territory_shapes_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the territory layers as multipolygons in Lambert-93 and WGS84, and describe what was stored.
 
