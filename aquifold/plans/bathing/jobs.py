@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aquifold.operators.columns import with_provenance, without_provenance
 from aquifold.plans.bathing import season, workbooks
@@ -16,7 +17,7 @@ from aquifold.plans.bathing.workbooks import BAN_SHEET, BATHING_FAMILY, COUNT_SH
 from aquifold.sinks.loads import append_missing, in_few_files, not_yet_loaded, reload_table, report_run, stored_beside
 from aquifold.sinks.store import Store
 from aquifold.sources.deliveries import ambiguous_deliveries, usable_files
-from aquifold.sources.tables import RawTables
+from aquifold.sources.tables import SCHEMAS, RawTables
 from aquifold.sources.workbooks import read_sheets
 from aquifold.workspace import checkpoint, materialize
 
@@ -39,6 +40,37 @@ def _append_bans(rows: DataFrame, raw: RawTables, store: Store) -> DataFrame:
     return without_provenance(table.read()).drop("file_path")
 
 
+def _rejected_deliveries(files: DataFrame, rows: DataFrame, years: Sequence[int] | None) -> DataFrame:
+    ambiguous = ambiguous_deliveries(usable_files(files, BATHING_FAMILY, years=years))
+    return ambiguous.selectExpr(*_DELIVERY, "'several files' AS error").unionByName(
+        rows.where("error IS NOT NULL").select(*_DELIVERY, "error")
+    )
+
+
+def land_bathing_samples(
+    spark: SparkSession, source: str, target: str | None = None, *, years: Sequence[int] | None = None
+) -> DataFrame:
+    """Append the toxin sheet of each new workbook to the raw table ``bathing_samples``, which the alert jobs read.
+
+    Each row names its workbook and its row there. Rows are only ever added, so a stream can follow the table. A
+    workbook is decoded once; ``bathing_sample_rejections`` lists the ambiguous and unreadable deliveries, which every
+    run tries again.
+    """
+    files, store = RawTables(spark, source)["delivery_files"], Store(spark, target)
+    landed, samples = store.table("bathing_sample_deliveries"), store.table("bathing_samples")
+    pending = not_yet_loaded(workbooks.unambiguous_workbooks(files, years), landed, _DELIVERY)
+    rows = materialize(read_sheets(pending, TOXIN_SHEET))
+    read, broken = rows.where("error IS NULL"), rows.where("error IS NOT NULL")
+    opened = pending.select(*_DELIVERY, "file_path").join(broken, "file_path", "left_anti")
+    columns = *StructType.fromDDL(SCHEMAS["bathing_samples"]).names, "file_path", "row_no"
+    store.publish(
+        lambda: report_run(samples, samples.append(read.select(*columns))),
+        lambda: landed.append(opened),
+        lambda: store.table("bathing_sample_rejections").replace(_rejected_deliveries(files, rows, years)),
+    )
+    return samples.read()
+
+
 def bathing_workbook_load(
     spark: SparkSession, source: str, target: str | None = None, *, years: Sequence[int] | None = None
 ) -> DataFrame:
@@ -54,10 +86,7 @@ def bathing_workbook_load(
 
     pending = not_yet_loaded(workbooks.unambiguous_workbooks(files, years), loaded, _DELIVERY)
     rows = materialize(read_sheets(pending, SITE_SHEET, TOXIN_SHEET, BAN_SHEET))
-    ambiguous = ambiguous_deliveries(usable_files(files, BATHING_FAMILY, years=years))
-    rejected = ambiguous.selectExpr(*_DELIVERY, "'several files' AS error").unionByName(
-        rows.where("error IS NOT NULL").select(*_DELIVERY, "error")
-    )
+    rejected = _rejected_deliveries(files, rows, years)
     site_list = season.clean_site_list(workbooks.rows_of(rows, SITE_SHEET))
     samples = workbooks.rows_of(rows, TOXIN_SHEET)
     facts = analysis_facts(samples, sites, raw["code_lists"], carried=["file_path"])

@@ -20,6 +20,7 @@ from aquifold.plans.groundwater.jobs import groundwater_bulletin_load
 from aquifold.plans.intake import jobs as intake
 from aquifold.sinks.store import Store
 from aquifold.sources.tables import SCHEMAS
+from aquifold.streaming.jobs import stream_cyano_alert_state
 from tests.builders import arrow_table
 from tests.comparison import assert_rows, duckdb_over
 
@@ -281,3 +282,26 @@ def test_bulletins(spark, delivered):
                 if code
             ]
     assert_rows(groundwater_bulletin_load(spark, delivered.folder), expected)
+
+
+def test_samples_are_landed_once_and_feed_the_alert_stream(spark, delivered, tmp_path, target):
+    alerts = str(tmp_path / "alerts")
+    bathing.land_bathing_samples(spark, delivered.folder, target, years=[2020])
+    stream_cyano_alert_state(spark, [target, delivered.folder], alerts)
+    landed = bathing.land_bathing_samples(spark, delivered.folder, target)
+    sheet = list(delivered.bathing_rows("Cyanos_Toxines", 8))
+    assert_rows(
+        [(row.file_path, row.site_code, row.plv_date, *map(number, row[3:11])) for row in landed.collect()],
+        [
+            (path, row.get(SITE), day(row.get("PLV - Date")), *(number(row.get(name)) for name in MEASURES))
+            for path, _, row in sheet
+        ],
+    )
+    first = sum(year == 2020 for _, year, _ in sheet)
+    runs = Store(spark, target).table("bathing_samples").runs()
+    assert [run["rows_inserted"] for run in runs] == [first, len(sheet) - first] and 0 < first < len(sheet)
+
+    samples = ((row.get(SITE), day(row.get("PLV - Date"))) for _, _, row in sheet)
+    latest = dict(sorted(sample for sample in samples if None not in sample))
+    states = stream_cyano_alert_state(spark, [target, delivered.folder], alerts)
+    assert_rows(states.select("site_code", "last_date"), latest.items())
