@@ -3,8 +3,8 @@
 The classifier is a multinomial logistic regression over the presence of words and word pairs. It learns the
 families from damaged and embedded copies of their notices, and the class ``unknown`` from a bounded sample of the
 corpus itself. A scale and an offset for ``unknown``, fitted on held-out examples, calibrate its probabilities. A
-paragraph may state several families. Each is confirmed if the paragraph holds most word pairs of one of its templates,
-and all those with the version, which also names the licence. Scanning is one pass over the texts, without a shuffle.
+paragraph may state several families. Each is confirmed, and its licences are named, by the templates that align with
+the paragraph, version included. Scanning is one pass over the texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from aquifold.llm.batches import column, piecewise, share, text_or_empty
+from aquifold.llm.license_alignment import Templates, word_pairs
 from aquifold.llm.license_templates import GRANTS, LICENSES, LOOK_ALIKES, License
 from aquifold.llm.linear import SparseRows, cross_entropy, fit_linear, log_softmax, minimize
 from aquifold.llm.ngrams import WordNgrams
 from aquifold.llm.sampling import labelled_texts
 
 UNKNOWN = "unknown"
-MIN_SIMILARITY = 0.8
 
 _FINDING = pa.struct(
     {
@@ -54,29 +54,6 @@ _FILTER_BITS = 20
 _EXAMPLES_PER_FAMILY = 300
 
 
-class Templates:
-    """By family, the word pairs of every name and notice, and among them those that hold a number."""
-
-    def __init__(self, licenses: Sequence[License]):
-        self.pairs: dict[str, list[tuple[str, set[int], set[int]]]] = {}
-        for known in licenses:
-            wordings = [*known.names, *known.notices]
-            unnumbered = _word_pairs([re.sub(r"\d", "x", wording) for wording in wordings])
-            for pairs, plain in zip(_word_pairs(wordings), unnumbered):
-                if pairs:
-                    self.pairs.setdefault(known.family, []).append((known.identifier, pairs, pairs - plain))
-
-    def compare(self, pairs: set[int], family: str) -> tuple[float, str | None]:
-        """The share of a template's pairs that a paragraph holds, and its licence if that is enough and of its version.
-
-        Of several confirmed templates, the one with most pairs found, less those missing, is the most specific.
-        """
-        shared = [(len(pairs & own), len(own), name, version <= pairs) for name, own, version in self.pairs[family]]
-        confirmed = [(2 * found - size, found / size, name) for found, size, name, has_version in shared if has_version]
-        confirmed = [match for match in confirmed if match[1] >= MIN_SIMILARITY]
-        return max(confirmed)[1:] if confirmed else (max(found / size for found, size, *_ in shared), None)
-
-
 @dataclass(frozen=True)
 class LicenseModel:
     """``weights`` is (class, n-gram), for the ``classes``, ``unknown`` first, and the sorted ``ngrams`` hashes."""
@@ -105,12 +82,17 @@ class LicenseModel:
         places = [(row, start, end) for row, text in enumerate(texts) for start, end in paragraph_spans(text)]
         paragraphs = [texts[row][start:end] for row, start, end in places]
         flagged = np.flatnonzero(self.logits(self.features(paragraphs)).argmax(axis=0))
-        grants, findings = [_granting(paragraphs[at]) for at in flagged], [[] for _ in texts]
-        for at, families, pairs in zip(flagged, self._families(grants), _word_pairs(grants)):
+        distinct, findings = list(dict.fromkeys(paragraphs[at] for at in flagged)), [[] for _ in texts]
+        verdicts = dict(zip(distinct, self._verdicts([_granting(paragraph) for paragraph in distinct])))
+        for at in flagged:
             row, start, end = places[at]
-            findings[row] += [(start, end, *found, *self.templates.compare(pairs, found[0])) for found in families]
+            findings[row] += [(start, end, *verdict) for verdict in verdicts[paragraphs[at]]]
         return pa.array(findings, pa.list_(_FINDING))
 
+    def _verdicts(self, grants: Sequence[str]) -> Iterator[list[tuple[str, float, float, str | None]]]:
+        for families, pairs in zip(self._families(grants), word_pairs(grants)):
+            yield [(*found, *match) for found in families for match in self.templates.compare(pairs, found[0])]
+
     def _families(self, paragraphs: Sequence[str]) -> list[list[tuple[str, float]]]:
         """Per paragraph, each family that is likeliest for it or for one of its clauses, with its best probability."""
         parts = [(at, part) for at, whole in enumerate(paragraphs) for part in (whole, *_CLAUSE_END.split(whole))]
@@ -139,11 +121,7 @@ def fit_license_model(
     sample = labelled_texts(rows, "text", "label", max_rows, max_bytes).get(0, [])
     paragraphs = [text[start:end] for text in sample for start, end in paragraph_spans(text)]
     templates = Templates(licenses)
-    background = [
-        paragraph
-        for paragraph, pairs in zip(paragraphs, _word_pairs(paragraphs))
-        if not any(templates.compare(pairs, family)[1] for family in templates.pairs)
-    ]
+    background = [text for text, pairs in zip(paragraphs, word_pairs(paragraphs)) if not templates.confirm_any(pairs)]
     return _fit(licenses, templates, background, penalty, Random(seed))
 
 
@@ -151,10 +129,10 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, text: str = "text") -> D
     """Add ``license_family``, ``licenses`` and ``findings``, in place of any columns of those names.
 
     ``findings`` lists each paragraph that the classifier gives a family: its span in code points, the probability,
-    the similarity to the family's templates and, if confirmed, the licence. ``licenses`` has the confirmed ones,
-    sorted. ``license_family`` is that of the likeliest confirmed finding, the earlier in a tie; a bare reservation
-    of rights counts only if nothing is granted. Every row is kept and read whole. A text that is null, empty or
-    without a confirmed finding is ``unknown``.
+    the similarity to the family's templates and, if confirmed, the licence; once for each, if it states several.
+    ``licenses`` has the confirmed ones, sorted. ``license_family`` is that of the likeliest confirmed finding, the
+    earlier in a tie; a bare reservation of rights counts only if nothing is granted. Every row is kept and read whole.
+    A text that is null, empty or without a confirmed finding is ``unknown``.
     """
     shared, returns = share(docs.sparkSession, model), from_arrow_type(pa.list_(_FINDING))
     findings = piecewise(lambda texts: shared.value.scan(texts.to_pylist()), text_or_empty(text), returns)
@@ -189,11 +167,6 @@ def _words_and_pairs(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes)
 
 
-def _word_pairs(texts: Sequence[str]) -> list[set[int]]:
-    rows, hashes = WordNgrams(texts).of_order(2)
-    return [set(part.tolist()) for part in np.split(hashes, np.searchsorted(rows, np.arange(len(texts))))[1:]]
-
-
 def _wordings(known: License) -> list[str]:
     """The sentences that grant a licence. Notices are repeated, so as to weigh as much as a name in all its frames."""
     return [*(grant.format(name) for name in known.names for grant in GRANTS), *known.notices * len(GRANTS)]

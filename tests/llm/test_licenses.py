@@ -1,14 +1,19 @@
 from __future__ import annotations
 
+from functools import cache
 from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from aquifold.llm.jobs import document_licenses, read_table
+from aquifold.llm.license_alignment import MAX_GAP, Template
 from aquifold.llm.licenses import calibrate, fit_license_model, scan_licenses
 from aquifold.llm.linear import log_softmax
 from tests.llm.corpus import prose
+from tests.llm.license_wordings import WORDINGS
 
 # Licence statements made up for the test, in wordings that the model was not trained on.
 STATEMENTS = {
@@ -34,6 +39,10 @@ def model(texts):
     return fit_license_model(texts([f"{prose(random, 40)}.\nReleased under the MIT License." for _ in range(100)]))
 
 
+def named(model, *texts: str) -> list[set[str]]:
+    return [{finding["license"] for finding in findings} - {None} for findings in model.scan(texts).to_pylist()]
+
+
 def test_unseen_wordings_are_named_and_located(texts, model):
     before = prose(Random(1), 60) + " 🙂.\n"
     rows = scan_licenses(texts([f"{before}{statement}\n\nmore" for statement in STATEMENTS]), model).collect()
@@ -65,8 +74,40 @@ def test_dual_licences_versions_denials_and_mentions(model):
         "It is no longer available under the MIT License but under the Mozilla Public License 2.0.": {"MPL-2.0"},
         "It complements the GNU General Public License, which is a copyleft license designed for free software.": set(),
     }
-    found = model.scan(list(expected)).to_pylist()
-    assert {text: {f["license"] for f in findings} - {None} for text, findings in zip(expected, found)} == expected
+    assert dict(zip(expected, named(model, *expected))) == expected
+
+
+def test_precision_and_recall_on_wordings_outside_the_training(model):
+    found = named(model, *WORDINGS)
+    right = sum(len(names & granted) for names, granted in zip(found, WORDINGS.values()))
+    assert right >= 0.9 * sum(map(len, found)) and right >= 0.9 * sum(map(len, WORDINGS.values()))
+
+
+def test_templates_must_align_in_order_at_one_place_and_by_their_own_words(model):
+    filler = prose(Random(3), 40)
+    expected = {
+        "SPDX-License-Identifier: GPL-2.0 OR LGPL-2.1": {"GPL-2.0", "LGPL-2.1"},
+        "Under the GNU GPLv3; see the GNU General Public License for details.": {"GPL-3.0"},
+        "Version 2.0 of our license version history names the Apache License": {"Apache"},
+        f"Under the Apache License {filler} license version 2.0": {"Apache"},
+        "Licensed under the Eclipse Public License, Version 2.0.": set(),
+        "Released under the MIT License " * 5000: {"MIT"},
+    }
+    assert named(model, *expected) == list(expected.values())
+
+
+@given(st.lists(st.integers(0, 3), max_size=8), st.lists(st.integers(0, 4), max_size=MAX_GAP))
+def test_within_the_gap_an_alignment_is_a_longest_common_subsequence(template, paragraph):
+    @cache
+    def longest(ours: int, theirs: int) -> int:
+        if not ours or not theirs:
+            return 0
+        if template[ours - 1] == paragraph[theirs - 1]:
+            return 1 + longest(ours - 1, theirs - 1)
+        return max(longest(ours - 1, theirs), longest(ours, theirs - 1))
+
+    chains = Template("", template, set()).chains(list(enumerate(paragraph)), set())
+    assert max((chain.found for chain in chains), default=0) == longest(len(template), len(paragraph))
 
 
 def test_a_grant_at_the_end_of_a_long_paragraph_outranks_reserved_rights(texts, model):
