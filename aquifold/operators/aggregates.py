@@ -64,7 +64,13 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def drop_repeats(
-    df: DataFrame, keys: Sequence[str], number: str, blocks: int = BLOCKS, *, telling: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    number: str,
+    blocks: int = BLOCKS,
+    *,
+    telling: Sequence[str] = (),
+    written_by: str | None = None,
 ) -> DataFrame:
     """The row with the smallest ``number`` per key, for wide rows of which few repeat.
 
@@ -73,7 +79,8 @@ def drop_repeats(
     keys, so a collision costs time but never a row. ``df`` is read three times. If more hashes repeat than the filter
     can hold, all rows are shuffled instead, once.
 
-    Name the ``telling`` keys, which part nearly all rows, to hash no others.
+    Name the ``telling`` keys, which part nearly all rows, to hash no others. If the result will be
+    ``written_by`` a column, the few compared rows are gathered by it, or each of their tasks would write tiny files.
     """
     hashed = df.withColumn("_hash", F.xxhash64(*map(quoted, telling or keys)))
     repeated = BloomFilter.of(hashed.groupBy("_hash").count().where("count > 1"), "_hash", blocks)
@@ -84,7 +91,8 @@ def drop_repeats(
     probed = repeated.probe(hashed, "_hash", "_is_suspect")
     alone, suspects = (probed.where(F.col("_is_suspect") == flag).drop("_is_suspect") for flag in (False, True))
     # With the hash in front, sorting the suspects seldom has to look at their keys.
-    return alone.unionByName(checkpoint(first_per_key(suspects, ["_hash", *keys], [number]))).drop("_hash")
+    first = first_per_key(suspects, ["_hash", *keys], [number])
+    return alone.unionByName(checkpoint(first.hint("rebalance", written_by) if written_by else first)).drop("_hash")
 
 
 def season_totals(

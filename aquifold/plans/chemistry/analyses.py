@@ -76,12 +76,13 @@ def fill_lab_defaults(analyses: DataFrame, sample_code: str = SAMPLE_CODE) -> Da
     )
 
 
-def standardize_analyses(raw: DataFrame) -> DataFrame:
+def standardize_analyses(raw: DataFrame, written_by: str | None = None) -> DataFrame:
     """The first line of each analysis that has a result and a date, with its ``year`` and its defaults.
 
     Defaults are filled last, so that they cannot make different lines look like copies.
     """
-    return fill_lab_defaults(drop_repeats(_usable_lines(raw), DUPLICATE_KEY, "ligne_id", telling=_TELLING))
+    first = drop_repeats(_usable_lines(raw), DUPLICATE_KEY, "ligne_id", telling=_TELLING, written_by=written_by)
+    return fill_lab_defaults(first)
 
 
 def standardize_by_year(raw: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def standardize_by_year(raw: DataFrame) -> DataFrame:
     by year, and loses its repeats in that one shuffle.
     """
     if not reads_at_most(raw, SMALL_TABLE_BYTES):
-        return standardize_analyses(raw)
+        return standardize_analyses(raw, written_by="year")
     years = _usable_lines(raw).repartition("year").withColumn("_hash", F.xxhash64(*_TELLING))
     return fill_lab_defaults(first_per_key(years, ["_hash", "year", *DUPLICATE_KEY], ["ligne_id"]).drop("_hash"))
 

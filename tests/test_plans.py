@@ -79,9 +79,13 @@ def test_analyses_are_standardised_without_a_sort_and_stored_in_one_file_a_year(
     assert len(stored.inputFiles()) == stored.select("year").distinct().count()
 
 
-def test_analyses_are_the_same_when_their_table_is_too_large_to_be_shuffled(spark, rough, monkeypatch):
+def test_analyses_are_the_same_when_their_table_is_too_large_to_be_shuffled(spark, rough, target, monkeypatch):
     monkeypatch.setattr(analyses, "SMALL_TABLE_BYTES", 0)
-    assert_matches_definition(jobs()["lab_analyses_standardize"](spark, rough), "lab_analyses_standardize", rough)
+    stored = jobs()["lab_analyses_standardize"](spark, rough, target)
+    assert_matches_definition(stored, "lab_analyses_standardize", rough)
+    # A year has a file for each task that read the table, and one for the rows that had to be compared.
+    readers = RawTables(spark, rough)["lab_analyses"].select(F.spark_partition_id()).distinct().count()
+    assert len(stored.inputFiles()) <= (readers + 1) * stored.select("year").distinct().count()
 
 
 def test_stored_partitions_are_pruned(spark, frame, target, plan_of):
