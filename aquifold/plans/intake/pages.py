@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aquifold.sinks.loads import not_yet_loaded
 from aquifold.sinks.store import Store
 from aquifold.sources.api import REQUEST, parse_pages
-from aquifold.sources.fetch import PagedApi, further_pages
+from aquifold.sources.fetch import ANSWER_FILES, PagedApi, further_pages
 from aquifold.workspace import keep_measured, materialize
 
 PAGES_PER_WAVE = 20_000
@@ -24,7 +24,7 @@ def land_pages(api: PagedApi, requests: DataFrame, store: Store, pages_per_wave:
     Pages are fetched in waves. Every attempt of a wave is published together with the wave's lines in
     ``api_good_pages``, which spares a restart from parsing the landed bodies. ``api_failed_pages`` lists the rest.
     """
-    landed, good = store.table("api_pages"), store.table("api_good_pages")
+    landed, good = store.table("api_pages", options=ANSWER_FILES), store.table("api_good_pages")
 
     def fetch(pages: DataFrame) -> None:
         pending, count = keep_measured(materialize, not_yet_loaded(pages.select(*_PAGE), good, _PAGE))

@@ -8,18 +8,21 @@ from collections import Counter
 from collections.abc import Callable
 from datetime import date, timedelta
 from pathlib import Path
+from random import Random
 from urllib.parse import parse_qsl, unquote
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from aquifold.plans.biology.jobs import land_bio_results
 from aquifold.plans.groundwater.jobs import groundwater_monthly_means, land_groundwater_levels
-from aquifold.plans.intake.refresh import IncompleteFetch
+from aquifold.plans.intake.refresh import IncompleteFetch, fresh_pages
 from aquifold.plans.nitrates.jobs import land_nitrate_analyses
 from aquifold.plans.withdrawals.jobs import land_withdrawals
 from aquifold.sinks.loads import replace_where
 from aquifold.sinks.store import Store
+from aquifold.sources.api import Endpoint
 from aquifold.sources.fetch import PagedApi
 from aquifold.sources.sharding import FITS, TOO_LARGE, UNANSWERED, UNFILTERED, Scope, Sharding, fit_requests
 from aquifold.sources.tables import SCHEMAS
@@ -206,3 +209,26 @@ def test_withdrawals_are_asked_for_by_works_and_corrected_period_by_period(spark
     land({"2019-06-30": 1, "2019-07-01": 2, "2019-08-01": 3})
     landed = land({"2019-06-30": 10, "2019-07-01": 20, "2020-01-01": 40}, start=date(2019, 7, 1))
     assert_rows(landed.select("works_code", "volume"), [("a", 1.0), ("a", 20.0), ("a", 40.0), ("idle", None)])
+
+
+def row_group_sizes(df) -> list[int]:
+    files = (pq.read_metadata(unquote(path).removeprefix("file://")) for path in df.inputFiles())
+    return [file.row_group(number).num_rows for file in files for number in range(file.num_row_groups)]
+
+
+def test_large_answers_are_read_back_a_few_at_a_time(spark):
+    def answer(url: str) -> tuple[int, str]:
+        return 200, json.dumps({"count": 40, "data": [Random(url).randbytes(2**18).hex()]})
+
+    pages = spark.range(40).selectExpr("1 AS request_id", "'levels' AS endpoint", "int(id + 1) AS page")
+    sizes = row_group_sizes(PagedApi("", connections=1, transport=answer).fetch_pages(pages))
+    assert sum(sizes) == 40 and max(sizes) <= 10
+
+
+def test_parsed_pages_are_read_back_a_few_at_a_time(spark, target):
+    body = json.dumps({"count": 300_000, "data": [{"level": 1}] * 10_000})
+    api, table = PagedApi("", 10_000, 1, transport=lambda _: (200, body)), Store(spark, target).table("levels")
+    with fresh_pages(api, Endpoint("x", {"level": "int"}), Scope(["a"]).batch(spark), Sharding("code"), table) as pages:
+        assert pages.selectExpr("sum(size(data))").first() == (300_000,)
+        sizes = row_group_sizes(table.store.table("levels_saved_pages").read())
+    assert sum(sizes) == 30 and max(sizes) <= 10
