@@ -30,7 +30,7 @@ from aquifold.sinks.loads import (
 from aquifold.sinks.store import Store
 from aquifold.sources.api import Endpoint, missing_page_ranges, page_records, parse_pages, read_records
 from aquifold.sources.fetch import PagedApi, paged_api
-from aquifold.sources.sharding import Scope, Sharding
+from aquifold.sources.sharding import CODE_PARAMETERS, Scope, Sharding
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import materialize
 
@@ -66,10 +66,12 @@ def land_nitrate_analyses(
     end: date | None = None,
     row_limit: int = 20_000,
     day_parameters: Sequence[str] = ("date_debut_mesure", "date_fin_mesure"),
+    code_parameters: Sequence[str] = CODE_PARAMETERS,
 ) -> DataFrame:
     """Ask anew for the nitrate analyses of some departments and days, and make the stored facts agree with them.
 
-    Requests are split by department, then by days, until each is within ``row_limit``. The answers take the place of
+    Requests are split by department, then by days, then by ranges of station codes, until each is within ``row_limit``.
+    ``code_parameters`` are the API's names for the ends of such a range, if it has any. The answers take the place of
     what ``nitrate_records`` holds for those departments from ``start`` to before ``end``, and ``nitrate_facts``
     follows: it loses the analyses that were withdrawn or revised. Files with nothing of that scope are not rewritten.
     Both tables change in one step, and only if every record has arrived. ``nitrate_sample_changes`` lists the samples
@@ -79,7 +81,8 @@ def land_nitrate_analyses(
     """
     api, raw, store = paged_api(spark, service), RawTables(spark, source), Store(spark, target)
     landed, loaded = (store.table(name, partition_by="year") for name in ("nitrate_records", "nitrate_facts"))
-    sharding = Sharding("num_departement", tuple(day_parameters), row_limit, {"code_param": analyses.NITRATES})
+    fixed = {"code_param": analyses.NITRATES}
+    sharding = Sharding("num_departement", tuple(day_parameters), row_limit, fixed, "code_bss", tuple(code_parameters))
     scope = Scope(departments, start, end)
     is_asked = scope.holds(F.col("department"), F.col("sampled_at"))
     with fresh_pages(api, analyses.ANALYSES, scope.batch(spark), sharding, landed, whole=True) as pages:

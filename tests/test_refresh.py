@@ -232,3 +232,41 @@ def test_parsed_pages_are_read_back_a_few_at_a_time(spark, target):
         assert pages.selectExpr("sum(size(data))").first() == (300_000,)
         sizes = row_group_sizes(table.store.table("levels_saved_pages").read())
     assert sum(sizes) == 30 and max(sizes) <= 10
+
+
+def ranged_service(records: list[dict], field: str, calls: Path) -> PagedApi:
+    """Like :func:`service`, but it also filters by a range of the codes in ``field``."""
+
+    def answer(url: str) -> tuple[int, str]:
+        asked = dict(parse_qsl(url.partition("?")[2]))
+        low, high = asked.get("from_code", ""), asked.get("before_code", "\U0010ffff")
+        return service([record for record in records if low <= (record[field] or "") < high], calls).transport(url)
+
+    return PagedApi("", page_size=4, connections=2, transport=answer)
+
+
+def test_a_day_of_nitrates_over_the_limit_is_split_by_stations(spark, tmp_path, target):
+    common = {"num_departement": "29", "code_param": "1340", "date_mesure": "2020-01-01"}
+    common["date_debut_prelevement"] = "2020-01-01T10:00:00Z"
+    codes = ["m"] * LIMIT + ["m/2", "é", "a,b", None, "", "z", "z", "0"]
+    records = [common | {"code_bss": code, "resultat": result} for result, code in enumerate(codes)]
+    source, api = raw_folder(tmp_path / "raw"), ranged_service(records, "code_bss", tmp_path / "calls")
+    scope = {"departments": ["29"], "start": date(2020, 1, 1), "end": date(2020, 1, 2)}
+    land_nitrate_analyses(spark, source, target, service=api, row_limit=LIMIT, **scope)
+    store = Store(spark, target)
+    assert_rows(store.table("nitrate_records").read().selectExpr("int(result)", "code_bss"), enumerate(codes))
+    assert store.table("nitrate_records_requests").read().selectExpr("sum(announced)").first() == (len(codes),)
+
+
+def test_some_requests_are_split_by_days_while_others_are_by_codes(spark, tmp_path):
+    records = [{"num": "29", "station": str(n), "date_mesure": f"2020-01-0{day}"} for n in range(11) for day in (1, 5)]
+    api, sharding = ranged_service(records, "station", tmp_path), Sharding("num", DAYS, LIMIT, code_field="station")
+    requests = fit_requests(api, "analyses", Scope(["29"], date(2020, 1, 1), date(2020, 1, 6)).batch(spark), sharding)
+    assert_rows(requests.groupBy("verdict").sum("announced"), [(FITS, 22)])
+
+
+def test_one_code_over_the_limit_is_reported_alone(spark, tmp_path):
+    records = [{"num": "29", "station": code} for code in ["m"] * (LIMIT + 1) + ["a", "z"]]
+    api, sharding = ranged_service(records, "station", tmp_path), Sharding("num", (), LIMIT, code_field="station")
+    requests = fit_requests(api, "analyses", Scope(["29"]).batch(spark), sharding)
+    assert_rows(requests.select("announced", "verdict"), [(1, FITS), (LIMIT + 1, TOO_LARGE), (1, FITS)])
