@@ -19,7 +19,7 @@ from aquifold.sinks.loads import replace_where
 from aquifold.sinks.store import Store
 from aquifold.sources.api import Endpoint, missing_page_ranges, page_records, parse_pages, read_records
 from aquifold.sources.fetch import PagedApi, paged_api
-from aquifold.sources.sharding import Scope, Sharding, key_batches
+from aquifold.sources.sharding import CODE_PARAMETERS, Scope, Sharding, key_batches
 from aquifold.sources.tables import RawTables
 from aquifold.workspace import checkpoint, run_together
 
@@ -102,18 +102,24 @@ def land_withdrawals(
     row_limit: int = 20_000,
     works_per_request: int = 50,
     day_parameters: Sequence[str] = ("date_debut_mesure", "date_fin_mesure"),
+    code_parameters: Sequence[str] = CODE_PARAMETERS,
 ) -> DataFrame:
     """Fetch the works of some departments, then the withdrawals of those works in a period, and land both.
 
     ``withdrawal_works`` is replaced for those departments, and ``withdrawal_volumes`` for their days from ``start`` to
     before ``end``, so a history is built up or corrected period by period. Each table changes only if all its records
     have arrived. ``source`` is not read. The result is every landed withdrawal of these works; idle works keep one row.
+
+    A department with more works than ``row_limit`` is asked for by ranges of their codes. ``code_parameters`` are the
+    API's names for the ends of such a range, if it has any.
     """
     api, store, department = paged_api(spark, service), Store(spark, target), F.col("department")
     region, period = Scope(departments), Scope(departments, start, end)
     register, volumes = store.table("withdrawal_works"), store.table("withdrawal_volumes", partition_by="year")
 
-    sharding = Sharding("code_departement", row_limit=row_limit)
+    sharding = Sharding(
+        "code_departement", row_limit=row_limit, code_field="code_ouvrage", code_parameters=tuple(code_parameters)
+    )
     with fresh_pages(api, WORKS, region.batch(spark), sharding, register, whole=True) as pages:
         replace_where(works_in(page_records(pages), departments), register, region.holds(department))
     works = register.read().where(region.holds(department))

@@ -270,3 +270,13 @@ def test_one_code_over_the_limit_is_reported_alone(spark, tmp_path):
     api, sharding = ranged_service(records, "station", tmp_path), Sharding("num", (), LIMIT, code_field="station")
     requests = fit_requests(api, "analyses", Scope(["29"]).batch(spark), sharding)
     assert_rows(requests.select("announced", "verdict"), [(1, FITS), (LIMIT + 1, TOO_LARGE), (1, FITS)])
+
+
+def test_a_department_with_more_works_than_the_limit_is_landed_whole(spark, tmp_path, target):
+    codes = [f"W{number:02d}" for number in range(23)]
+    works = [{"code_ouvrage": code, "code_departement": "29"} for code in codes]
+    listing = ranged_service(works, "code_ouvrage", tmp_path / "calls").transport
+    drawing = service([{"code_ouvrage": "W22", "date_prelevement": "2019-06-30", "volume": 7}], tmp_path).transport
+    api = PagedApi("", 4, 2, transport=lambda url: (listing if "/ouvrages?" in url else drawing)(url))
+    landed = land_withdrawals(spark, str(tmp_path), target, service=api, departments=["29"], row_limit=LIMIT)
+    assert_rows(landed.select("works_code", "volume"), [(code, 7.0 if code == "W22" else None) for code in codes])
