@@ -68,6 +68,23 @@ def test_only_the_rows_of_differing_buckets_are_compared_whole(spark, monkeypatc
     assert compared[0] == 0 < compared[1] < 20
 
 
+@pytest.mark.parametrize("distinct_fresh", [False, True])
+def test_few_rows_are_compared_whole_although_every_bucket_differs(spark, monkeypatch, distinct_fresh):
+    compared, count_copies = [], sets.count_copies
+
+    def watched(stored, fresh, **options):
+        compared.append(stored.count() + fresh.count())
+        return count_copies(stored, fresh, **options)
+
+    monkeypatch.setattr(sets, "count_copies", watched)
+    rows = spark.range(150_000).selectExpr("id", "IF(id % 3 = 0, NULL, 'text') AS text")
+    fresh = rows.where("id % 100 > 0").union(rows.where("id = 3"))
+    expected = [(number, "text" if number % 3 else None, 1, 0) for number in range(0, 150_000, 100)]
+    found = sets.diff_tables(rows, fresh, distinct_fresh=distinct_fresh, buckets=16)
+    assert_rows(found, expected if distinct_fresh else [*expected, (3, None, 1, 2)])
+    assert compared[0] < 2_000
+
+
 @pytest.mark.parametrize(("sketch", "most_rows"), [({}, 100), ({"accuracy": 5, "margin": 0.002}, 20_100)])
 def test_quartiles_equal_a_full_sort_also_after_a_poor_sketch_has_missed(frame, sketch, most_rows):
     random = np.random.default_rng(0)
