@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -315,3 +316,20 @@ def test_all_series_are_exported_in_one_pass_and_can_be_replaced_singly(spark, s
     assert read_delimited(spark, store.folders("z"), "series string, id long").isEmpty()
     exports.export_csv(rows, store, "b")
     assert [exports.exported_lines(store, name).count() for name in "abc"] == [30, 90, 30]
+
+
+def test_partitions_are_written_without_sorting_the_rows_of_a_task(spark, target, tmp_path):
+    """A task that sorts has written nothing by the time it has read its last row."""
+
+    def noting_open_files(batches):
+        yield from batches
+        deadline = time.time() + 20
+        while len(found := list(Path(target).rglob("year=*/*.parquet"))) < 3 and time.time() < deadline:
+            time.sleep(0.1)
+        (tmp_path / "open").write_text(str(len(found)))
+
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "int(2019 + id % 3) AS year")
+    table = Store(spark, target).table("rows", partition_by="year")
+    assert table.replace(rows.mapInArrow(noting_open_files, rows.schema)) == table.read().distinct().count() == 100_000
+    assert (tmp_path / "open").read_text() == "3"
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
