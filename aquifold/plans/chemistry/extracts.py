@@ -7,7 +7,10 @@ from their names, sizes and times, without reading them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,8 +48,7 @@ def land_extracts(folder: str, store: Store, **reading: object) -> list[int]:
         store.table("lab_ignored_files").replace(listed.where(~is_extract).drop(DELIVERED))
         if not days:
             return []
-        paths = [f"{folder}/{{{day},{DELIVERED}={day}}}/{_EXTRACT_GLOB}" for day in days]
-        return _replace_deliveries(_read_lines(store, paths, reading), changed, days, store)
+        return _replace_deliveries(partial(_read_lines, store, folder, reading), changed, days, store)
 
 
 def delivery_accounts(store: Store, standard: DataFrame) -> DataFrame:
@@ -62,33 +64,53 @@ def _listings(files: DataFrame) -> DataFrame:
     return files.groupBy(DELIVERED).agg(F.count("*").alias("files"), listing.alias("listing"))
 
 
-def _read_lines(store: Store, paths: list[str], reading: dict) -> DataFrame:
-    """Every line with its ``file_path``, its day of delivery, and its ``problem`` if it has one."""
+def _read_lines(store: Store, folder: str, reading: dict, days: list) -> DataFrame:
+    """Every line delivered on ``days``, with its ``file_path``, that day, and its ``problem`` if it has one."""
+    paths = [f"{folder}/{{{day},{DELIVERED}={day}}}/{_EXTRACT_GLOB}" for day in days]
     sent = StructType([column for column in StructType.fromDDL(SCHEMAS["lab_analyses"]) if column.name != DELIVERED])
-    lines = read_delimited(store.spark, paths, sent.toDDL(), malformed="line", origin="file_path", **reading)
+    lines = read_delimited(store.spark, paths, sent.toDDL(), malformed="line", origin="file_path", lazy=True, **reading)
     problem = F.expr("CASE WHEN line IS NOT NULL THEN 'malformed' WHEN ligne_id IS NULL THEN 'unnumbered' END")
-    return lines.withColumns({DELIVERED: F.expr("date(right(split_part(file_path, '/', -2), 10))"), "problem": problem})
+    # This runs for every line, so it looks only at the end of the path.
+    day = F.expr("date(right(substring_index(substring_index(file_path, '/', -2), '/', 1), 10))")
+    return lines.withColumns({DELIVERED: day, "problem": problem})
 
 
 def _tally(lines: DataFrame) -> DataFrame:
+    """The figures of each delivery. Lines are added up per year first: a set kept over all of them would be slow."""
+    yearly = (
+        "count(*) AS lines",
+        "count_if(resultat IS NULL OR date_prelevement IS NULL) AS incomplete",
+        "min(date_prelevement) AS first_day",
+        "max(date_prelevement) AS last_day",
+        "min(ligne_id) AS first_line",
+        "max(ligne_id) AS last_line",
+    )
     sound = "FILTER (WHERE problem IS NULL)"
     figures = (
-        "count(*) AS received",
-        "count(problem) AS rejected",
-        f"count_if(resultat IS NULL OR date_prelevement IS NULL) {sound} AS incomplete",
-        f"min(date_prelevement) {sound} AS first_day",
-        f"max(date_prelevement) {sound} AS last_day",
-        f"collect_set(year(date_prelevement)) {sound} AS years",
-        f"min(ligne_id) {sound} AS first_line",
-        f"max(ligne_id) {sound} AS last_line",
+        "sum(lines) AS received",
+        "sum(nvl2(problem, lines, 0)) AS rejected",
+        "sum(nvl2(problem, 0, incomplete)) AS incomplete",
+        f"min(first_day) {sound} AS first_day",
+        f"max(last_day) {sound} AS last_day",
+        f"collect_set(year) {sound} AS years",
+        f"min(first_line) {sound} AS first_line",
+        f"max(last_line) {sound} AS last_line",
     )
-    return lines.groupBy(DELIVERED).agg(*map(F.expr, figures))
+    years = lines.groupBy(DELIVERED, "problem", F.year("date_prelevement").alias("year")).agg(*map(F.expr, yearly))
+    return years.groupBy(DELIVERED).agg(*map(F.expr, figures))
 
 
-def _replace_deliveries(lines: DataFrame, listings: DataFrame, days: list, store: Store) -> list[int]:
+def _replace_deliveries(read: Callable[[list], DataFrame], listings: DataFrame, days: list, store: Store) -> list[int]:
+    """In an open transaction: store sound lines as they are parsed, and read again the deliveries that have others."""
     landed, rejected = (store.table(name, DELIVERED) for name in ("lab_analyses", "lab_rejected_lines"))
-    ledger, is_sound = store.table("lab_deliveries"), F.col("problem").isNull()
-    tallies = listings.join(_tally(lines), DELIVERED, "left").fillna(0, ["received", "rejected", "incomplete"])
+    ledger, is_sound, faulty = store.table("lab_deliveries"), F.col("problem").isNull(), Observation()
+    lines = read(days)
+    watched = lines.observe(faulty, F.expr(f"collect_set(nvl2(problem, {DELIVERED}, NULL)) AS days"))
+    landed.replace_partitions(watched.where(is_sound).drop("file_path", "line", "problem"), days)
+    rejected.replace_partitions(read(again).where(~is_sound) if (again := faulty.get["days"]) else lines.limit(0), days)
+
+    stored = union_all(landed.read(), rejected.read()).where(F.col(DELIVERED).isin(days))
+    tallies = listings.join(_tally(stored), DELIVERED, "left").fillna(0, ["received", "rejected", "incomplete"])
     tallies, numbers = keep_measured(checkpoint, tallies, "array(min(first_line), max(last_line))")
     earlier = ledger.read() if ledger.exists() else tallies.limit(0)
 
@@ -99,11 +121,7 @@ def _replace_deliveries(lines: DataFrame, listings: DataFrame, days: list, store
 
     publish_checked(
         store,
-        [
-            lambda: landed.replace_partitions(lines.where(is_sound).drop("file_path", "line", "problem"), days),
-            lambda: rejected.replace_partitions(lines.where(~is_sound), days),
-            lambda: ledger.replace(union_all(unknown_keys(earlier, tallies, [DELIVERED]), tallies)),
-        ],
+        [lambda: ledger.replace(union_all(unknown_keys(earlier, tallies, [DELIVERED]), tallies))],
         {"no line number occurs twice": numbers_are_unique},
     )
     # A year that a corrected delivery no longer mentions is affected too.

@@ -37,6 +37,7 @@ def read_delimited(
     malformed: str | None = None,
     origin: str | None = None,
     range_bytes: int = RANGE_BYTES,
+    lazy: bool = False,
 ) -> DataFrame:
     """Read the columns of ``schema`` by their header, in any order. Declared types keep the leading zeros of codes.
 
@@ -45,6 +46,9 @@ def read_delimited(
     file: with line breaks, in ranges of ``range_bytes``, provided that it is not compressed and that its encoding
     extends ASCII. A malformed line fails the read, unless ``malformed`` names a column in which to report it.
     ``origin`` names a column for the path of each row's file.
+
+    With ``malformed``, the lines are first copied to the shared folder. A caller who uses every column of the result
+    can ask for it ``lazy``, without that copy.
     """
     options = {
         "sep": sep,
@@ -77,7 +81,7 @@ def read_delimited(
         shared = _parse_records(records, layout, list(headers), options, encoding)
         lines = files.where(~is_large).withColumn("_path", F.expr(_FILE_PATH)).unionByName(shared)
     # Spark parses only the columns that a query uses, so the verdicts are written down while all are read.
-    return materialize(lines.select(*columns)) if malformed else lines.select(*columns)
+    return materialize(lines.select(*columns)) if malformed and not lazy else lines.select(*columns)
 
 
 def _parse_records(

@@ -80,7 +80,7 @@ def _ranges(files: DataFrame, range_bytes: int) -> DataFrame:
 
 
 def _map_ranges(ranges: DataFrame, read: Callable[[pa.NativeFile, dict], dict], added: str) -> DataFrame:
-    """Deal out the ranges, and add to each the columns, of one row or of many, that ``read`` makes of it."""
+    """Deal out the ranges evenly, and add to each the columns, of one row or of many, that ``read`` makes of it."""
     schema = StructType([*ranges.schema, *StructType.fromDDL(added)]).toNullable()
     layout = to_arrow_schema(schema)
 
@@ -93,7 +93,7 @@ def _map_ranges(ranges: DataFrame, read: Callable[[pa.NativeFile, dict], dict],
             own = {name: pa.repeat(pa.scalar(value, layout.field(name).type), rows) for name, value in span.items()}
             yield pa.record_batch(own | found, layout)
 
-    return ranges.repartition(task_count(ranges.sparkSession), "path", "start").mapInArrow(read_all, schema)
+    return ranges.repartition(task_count(ranges.sparkSession)).mapInArrow(read_all, schema)
 
 
 def _read_aligned(file: pa.NativeFile, span: dict, border: re.Pattern) -> tuple[int, bytes]:

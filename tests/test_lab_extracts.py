@@ -9,11 +9,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aquifold.plans.chemistry import jobs
+from aquifold.plans.chemistry import extracts, jobs
 from aquifold.sinks.loads import CheckFailed
 from aquifold.sinks.store import Store
+from aquifold.sources import delimited
 from aquifold.sources.splitting import RANGE_BYTES
 from aquifold.sources.tables import SCHEMAS, RawTables
 from tests.comparison import assert_rows
@@ -104,3 +106,28 @@ def test_a_delivery_may_have_no_lines_but_a_first_landing_needs_a_delivery(spark
         jobs.land_lab_extracts(spark, str(inbox), target)
     deliver(inbox / f"{MARCH}/a.csv")
     assert_rows(jobs.land_lab_extracts(spark, str(inbox), target), [(MARCH, None, None, 0, 0, 0, 0, 0)])
+
+
+def test_lines_are_landed_without_a_copy_and_a_correction_clears_the_rejected(spark, inbox, target, monkeypatch):
+    monkeypatch.setattr(delimited, "materialize", lambda _: pytest.fail("the lines were copied"))
+    store = Store(spark, target)
+    for result, rejected in (("traces", 1), (3.0, 0)):
+        deliver(inbox / f"{JUNE}/b.csv", line(3, "2021-01-04", result))
+        extracts.land_extracts(str(inbox), store)
+        assert store.table("lab_rejected_lines").read().count() == rejected
+        assert store.table("lab_analyses").read().count() == 3 - rejected
+
+
+def test_lines_are_added_up_before_their_years_are_listed(frame, capsys):
+    schema = "date_livraison date, ligne_id bigint, date_prelevement date, resultat double, problem string"
+    early, late = date(2019, 5, 2), date(2020, 5, 2)
+    lines = [(MARCH, 1, early, 1.0, None), (MARCH, 2, late, None, None), (MARCH, 3, None, 1.0, None)]
+    lines += [(MARCH, 9, date(1999, 1, 1), None, "malformed"), (JUNE, None, late, None, "unnumbered")]
+    tallies = extracts._tally(frame(schema, lines))
+    tallies.explain()
+    over_lines = [step for step in capsys.readouterr().out.splitlines() if "Aggregate" in step][-1]
+    assert "collect_set" not in over_lines
+    assert_rows(
+        tallies.withColumn("years", F.concat_ws(" ", F.sort_array("years").cast("array<string>"))),
+        [(MARCH, 4, 1, 2, early, late, "2019 2020", 1, 3), (JUNE, 1, 1, 0, None, None, "", None, None)],
+    )
