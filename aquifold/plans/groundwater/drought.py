@@ -6,13 +6,17 @@ often a station measures.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.operators.timeseries import fill_days
+from aquifold.workspace import task_count
 
 # Metres. A smaller shortfall is only the rounding error of a mean.
 TOLERANCE = 0.000001
+DAYS_PER_TASK = 2_000_000
 
 
 def daily_levels(readings: DataFrame) -> DataFrame:
@@ -21,21 +25,26 @@ def daily_levels(readings: DataFrame) -> DataFrame:
     return filled.selectExpr("code_bss", "day", "level", "day = observed_on AS measured")
 
 
-def drought_spells(days: DataFrame, percent: int) -> DataFrame:
+def drought_spells(days: DataFrame, percent: int, days_per_task: int = DAYS_PER_TASK) -> DataFrame:
     """The unbroken runs of days below their month's threshold, if at least one of the days was measured.
 
     A station's threshold for a calendar month is the smallest of its measured levels in that month, over all years,
     that ``percent`` of them do not exceed. A month in which it was never measured has no low days.
+
+    ``days`` should be stored: they are counted, and then dealt out by station, about ``days_per_task`` to a task.
+    They meet their station's thresholds without being sorted.
     """
     if not 0 < percent <= 100:
         raise ValueError("the threshold must be a percentile from 1 to 100")
-    days = days.withColumn("month", F.month("day"))
+    tasks = max(task_count(days.sparkSession), math.ceil(days.count() / days_per_task))
+    days = days.repartition(tasks, "code_bss").withColumn("month", F.month("day"))
     threshold = f"sort_array(collect_list(level))[int((count(*) * {percent:d} - 1) div 100)] AS threshold"
     months = days.where("measured").groupBy("code_bss", "month").agg(F.expr(threshold), F.max("day").alias("latest"))
-    months = months.withColumn("latest", F.expr("max(latest) OVER (PARTITION BY code_bss)"))
+    thresholds = F.expr("map_from_entries(collect_list(struct(month, threshold))) AS thresholds")
+    stations = months.groupBy("code_bss").agg(thresholds, F.max("latest").alias("latest"))
     return (
-        days.join(months, ["code_bss", "month"])
-        .withColumn("shortfall", F.expr("threshold - level"))
+        days.join(stations.hint("shuffle_hash"), "code_bss")
+        .withColumn("shortfall", F.expr("try_element_at(thresholds, month) - level"))
         .where(F.col("shortfall") > TOLERANCE)
         .withColumn("spell", F.expr("day - row_number() OVER (PARTITION BY code_bss ORDER BY day)"))
         .groupBy("code_bss", "spell")
