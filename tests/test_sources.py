@@ -7,6 +7,7 @@ import os
 import re
 import subprocess
 import sys
+import tracemalloc
 from datetime import date
 from functools import partial
 from urllib.parse import parse_qs, urlsplit
@@ -134,6 +135,20 @@ def test_a_page_that_was_cut_off_can_be_fetched_again_on_its_own(frame):
     assert api.audit_requests(api.parse_pages(pages.unionByName(again))).first().complete
 
 
+def test_a_fetched_page_is_checked_without_holding_its_records():
+    body = json.dumps({"count": 5000, "data": [{"code": f"a/{n}", "size": n / 2} for n in range(5000)]})
+    broken = [None, body[:-1], "true", f"[{body}]", '{"data": {"data": []}}', '{"data": [NaN]}', '{"count": 1}']
+    answers = iter([*broken, body])
+    tracemalloc.start()
+    try:
+        attempts = list(fetch._attempts(lambda _: (200, next(answers)), None, 0, "things"))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert attempts == [(200, answer) for answer in [*broken, body]]
+    assert peak < len(body)
+
+
 def test_executors_do_not_need_the_library(frame, monkeypatch):
     files = frame(FILES, [])
     shipped, map_in_arrow = [], type(files).mapInArrow
