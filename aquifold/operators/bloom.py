@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifold.workspace import checkpoint, keep_measured
@@ -48,6 +48,11 @@ class BloomFilter:
         met = _addressed(df, hashed, self.blocks).join(F.broadcast(self.table), "_block", "left")
         return met.withColumn(flag, F.expr(f"({has_all_bits}) IS TRUE")).drop("_block", "_mixed", *_WORDS)
 
+    def passing(self, df: DataFrame, hashed: Column) -> DataFrame:
+        """The rows whose hash the filter holds, and a few others."""
+        probed = self.probe(df.withColumn("_hash", hashed), "_hash", "_passes")
+        return probed.where("_passes").drop("_hash", "_passes")
+
 
 def _addressed(df: DataFrame, hashed: str, blocks: int) -> DataFrame:
     return df.withColumns({"_block": F.pmod(hashed, F.lit(blocks)), "_mixed": F.xxhash64(hashed)})

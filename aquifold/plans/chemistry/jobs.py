@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aquifold.operators.aggregates import estimate_distinct
+from aquifold.operators.bloom import BloomFilter
 from aquifold.operators.columns import with_provenance, without_provenance
 from aquifold.operators.profiling import (
     column_summary,
@@ -242,16 +243,20 @@ def lab_catalog_reconcile(
     raw, store = RawTables(spark, source), Store(spark, reports)
     lines, table = raw["lab_analyses"], _named_table(spark, table or f"{catalog_schema(spark)}.analyses")
 
-    def standardized(offered: DataFrame) -> DataFrame:
-        return analyses.standardize_analyses(offered.drop("date_livraison"))
+    def standardized(offered: DataFrame, resent: BloomFilter | None) -> DataFrame:
+        return analyses.standardize_analyses(offered.drop("date_livraison"), resent=resent)
 
+    # One search for resent lines serves the runs too, unless the history has too many of them to narrow a run down.
+    resent, spans = analyses.resent_lines(lines), {}
     inserted, delivered = [], F.col("date_livraison")
     for first, last in delivery_years:
         offered = lines.where(delivered <= date(last, 12, 31))
         offered = offered.where(delivered >= date(first, 1, 1)) if first else offered
-        inserted.append(append_missing(with_provenance(standardized(offered), SOURCE), table, ["ligne_id"]))
+        if (first, last) not in spans:
+            spans[first, last] = standardized(offered, None if resent.is_overfull else resent)
+        inserted.append(append_missing(with_provenance(spans[first, last], SOURCE), table, ["ligne_id"]))
 
-    sides = {"stored": without_provenance(table.read()), "fresh": standardized(lines)}
+    sides = {"stored": without_provenance(table.read()), "fresh": standardized(lines, resent)}
     differences = analyses.reconcile(**sides)
     both = union_all(*(rows.withColumn("side", F.lit(side)) for side, rows in sides.items()))
     profiles = load_profile(both, ["side"], "date_prelevement", _COUNTED, "cd_site", raw["monitoring_sites"])

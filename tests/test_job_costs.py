@@ -50,6 +50,8 @@ def stages_of(job: str, source: str, scratch: Path) -> list[Counter]:
         ("quality_trends", "lab_analyses", 2, 0.75),
         # The repeated keys, the write, its checksum, the line counts, and the result itself.
         ("lab_analyses_standardize", "lab_analyses", 5, 2),
+        # The repeated keys, nine passes for the three runs, the fresh repeats, digests, profiles and differing rows.
+        ("lab_catalog_reconcile", "lab_analyses", 14, 4),
     ],
 )
 def test_a_job_passes_over_its_facts_few_times(small, tmp_path, job, table, most_scans, shuffled_per_fact):

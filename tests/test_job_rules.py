@@ -258,6 +258,14 @@ def test_a_catalog_table_is_loaded_once_and_can_be_compared_without_loading(spar
     assert_rows(run("lab_stored_comparison", {}, table=table).select("resultat"), [(2020.0,), (2021.0,)])
 
 
+def test_a_run_keeps_a_line_whose_only_copy_came_in_another_run(run, target, stored):
+    deliveries = {1: 2020, 2: 2021, 3: 2021, 4: 2022}
+    lines = [analysis(line, resultat=1, date_livraison=date(year, 1, 1)) for line, year in deliveries.items()]
+    compared = run("lab_catalog_reconcile", {"lab_analyses": [*lines, lines[1]]}, reports=target)
+    assert_rows(compared, [(2020, "S", 2, 1, 1, 0, False)])
+    assert_rows(stored("analysis_load_runs").select("run", "rows_inserted"), [(1, 1), (2, 1), (3, 0)])
+
+
 def test_a_job_of_one_table_can_load_the_catalog(spark, run):
     for _ in range(2):
         readings = [reading(datetime(2021, 1, 1), 1.0)]
