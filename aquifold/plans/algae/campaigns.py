Shuffle the series of algae_campaign_load fewer times

Symptom: algae_campaign_load shuffled 507 MB for about 3 MB of sheets and sites.
Evidence: Counting placements shuffled every dashboard row, one per territory, twice (298 MB). The dashboard also rebuilt the series that were being written beside it (62 MB).
Fix: Stop shuffling copies of a series row. A site's territories are gathered before the shuffle, and the dashboard reads the written series. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2158 -> 2032 s, shuffle 5.97 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.77 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 503 -> 149 MB; at 6 GB of input CPU 7677 -> 7442 s, shuffle 41.21 -> 24.94 GB, spill 3.30 -> 4.43 GB, read 6.17 -> 7.34 GB, longest task 39 -> 46 s, peak JVM execution memory of a task 1845 -> 638 MB; with hot keys, at 1 GB of input CPU 1794 -> 2133 s, shuffle 5.98 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.73 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 149 MB.

@@ -34,10 +34,15 @@ def land_campaign(folder: str, store: Store) -> None:
 
 
 def dashboard_figures(dashboard: DataFrame) -> DataFrame:
-    """Per site name, period and series: the greatest ``result``, and the sites and territories that show it."""
-    figures = dashboard.where("series IS NOT NULL").groupBy("site_name", "period", "series")
-    placements = F.count_distinct(F.struct("site_id", *TERRITORY))
-    return figures.agg(F.max("result").alias("result"), placements.alias("placements"))
+    """Per site name, period and series: the greatest ``result``, and the sites and territories that show it.
+
+    A site's territories are gathered before the shuffle, whereas a distinct count would shuffle every row twice. They
+    are gathered site by site, so that no set grows with the number of sites that share a name.
+    """
+    figure, greatest = ["site_name", "period", "series"], F.max("result").alias("result")
+    territories = F.size(F.collect_set(F.struct(*TERRITORY))).alias("territories")
+    per_site = dashboard.where("series IS NOT NULL").groupBy(*figure, "site_id").agg(greatest, territories)
+    return per_site.groupBy(*figure).agg(greatest, F.sum("territories").alias("placements"))
 
 
 def beside_previous(figures: DataFrame, campaign: int) -> DataFrame:

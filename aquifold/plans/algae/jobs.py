@@ -31,7 +31,8 @@ def algae_dashboard_publish(
 ) -> DataFrame:
     """Turn the wide sheets into fact tables, long series, the dashboard table and the map export.
 
-    All five are published together. The last three are derived from the written facts, side by side.
+    All five are published together. The series and the map are derived from the written facts, side by side, and the
+    dashboard from the written series.
     """
     raw, store = RawTables(spark, source), Store(spark, target)
     sheets, sites = raw["algae_sheets"], raw["monitoring_sites"]
@@ -41,14 +42,13 @@ def algae_dashboard_publish(
             lambda: reload_table(areas.annual_facts(sheets, sites), store.table("algae_annual"), SOURCE),
         )
         interannual = areas.interannual_means(annual, sites)
-        series = publication.long_series(monthly, annual, interannual)
-        dashboard = publication.dashboard(series, publication.silent_sites(sites, monthly, annual), sites)
-        published, *_ = store.publish(
-            lambda: reload_table(dashboard, store.table("algae_dashboard"), SOURCE),
-            lambda: reload_table(series, store.table("algae_series"), SOURCE),
+        long = publication.long_series(monthly, annual, interannual)
+        series, _ = store.publish(
+            lambda: reload_table(long, store.table("algae_series"), SOURCE),
             lambda: _export_map(publication.map_extract(interannual, sites, end_year), store),
         )
-        return published
+        dashboard = publication.dashboard(series, publication.silent_sites(sites, monthly, annual), sites)
+        return reload_table(dashboard, store.table("algae_dashboard"), SOURCE)
 
 
 def land_algae_campaign(
