@@ -121,6 +121,44 @@ def test_splitting_stops_where_the_service_is_down_or_ignores_the_dates(frame):
     assert_rows(requests.selectExpr("day(first_day)", "day(last_day)", "verdict"), [(1, 9, UNANSWERED), *quarters])
 
 
+def test_batches_are_computed_once_and_a_retried_request_is_listed_once(spark, frame, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    def answer(url: str) -> tuple[int, str | None]:
+        if "flaky" in url and not (tmp_path / "tried").exists():
+            (tmp_path / "tried").touch()
+            return 503, None
+        return (503, None) if "down" in url else (200, json.dumps({"count": None if "mute" in url else 3, "data": []}))
+
+    api, sharding = PagedApi("", connections=1, first_pause_seconds=0, transport=answer), Sharding("code", DAYS, LIMIT)
+    expected = [([key], 3, FITS) for key in ("flaky", "a,b", None)]
+    expected += [([key], None, UNANSWERED) for key in ("down", "mute")]
+    batches = frame("keys array<string>", [(keys,) for keys, *_ in expected])
+    requests = fit_requests(api, "levels", batches.mapInArrow(counting, batches.schema), sharding)
+    assert_rows(requests.select("keys", "announced", "verdict"), expected)
+    assert computed.value == len(expected)
+    assert fit_requests(api, "levels", batches.limit(0), sharding).isEmpty()
+    with pytest.raises(ValueError, match="at least one attempt"):
+        fit_requests(PagedApi("", attempts=0), "levels", batches, sharding)
+
+
+def test_a_page_that_announces_another_count_than_planned_is_not_landed(spark, tmp_path, target):
+    record = reading("a", date(2021, 1, 1))
+
+    def answer(url: str) -> tuple[int, str]:
+        count = 1 if "size=1&" in url else 2
+        return 200, json.dumps({"count": count, "data": [record] * count})
+
+    api = PagedApi("", page_size=4, connections=1, transport=answer)
+    with pytest.raises(IncompleteFetch, match="1 pages"):
+        land_groundwater_levels(spark, register(tmp_path / "raw", "a"), target, service=api)
+
+
 def test_the_same_biology_requests_show_what_changed(spark, tmp_path, target):
     area = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [9, 0], [9, 9], [0, 9], [0, 0]]]})
     bands = [{"classe": grade, "borne_inf": grade, "borne_sup": grade + 1, "valide": 1} for grade in (1, 2, 3)]
